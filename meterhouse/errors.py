@@ -15,3 +15,7 @@ class SchemaError(MeterhouseError):
 
 class DataQualityError(MeterhouseError):
     """Data that was about to be published breaks a post-condition."""
+
+
+class NotEnoughDataError(MeterhouseError):
+    """A model has no rows to learn from, or none to be tested on."""

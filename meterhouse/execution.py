@@ -1,4 +1,4 @@
-"""Running the steps of a job: side by side, and again after a passing failure."""
+"""Running the steps of a job: side by side, again after a passing failure, and into the log."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import MeterhouseError
 
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_STEPS = 16
+
 
 def run_together(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]
@@ -27,7 +29,7 @@ def run_together(
 
     All steps have ended when this returns or raises. They inherit the caller's job group.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = {
             key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()
         }
@@ -41,7 +43,7 @@ class Retry:
     retries: int
     pause_seconds: float
 
-    def run(self, description: str, step: Callable[[], Result]) -> Result:
+    def run(self, name: str, step: Callable[[], Result]) -> Result:
         """Run ``step``, which must be safe to repeat. Bad inputs fail at once."""
         for attempt in range(1, self.retries + 1):
             try:
@@ -49,6 +51,13 @@ class Retry:
             except MeterhouseError:
                 raise
             except Exception as error:
-                log.warning("%s failed, retry %d of %d: %s", description, attempt, self.retries, error)
+                log.warning("%s failed, retry %d of %d: %s", name, attempt, self.retries, error)
                 time.sleep(self.pause_seconds)
         return step()
+
+
+def preview(frame: DataFrame, rows: int = 25) -> str:
+    """The first rows as an aligned table, for a log message."""
+    lines = [frame.columns, *([str(value) for value in row] for row in frame.take(rows))]
+    widths = [max(map(len, column)) for column in zip(*lines, strict=True)]
+    return "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)

@@ -1,6 +1,4 @@
-"""Building blocks for expressions.
+"""Column expressions shared by the operators.
 
-The helpers take and return Spark SQL text, so they nest freely and a whole formula reaches the JVM
-in one call. They use built-in functions only, and give the same result in every session time zone,
-with ANSI mode on or off.
+They use built-in functions only, and give the same result in every session time zone.
 """

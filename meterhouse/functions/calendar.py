@@ -1,8 +1,8 @@
 """Wall-clock and calendar arithmetic.
 
-Meters record local time without a zone. ``date_trunc`` and ``timestampdiff`` would read such a time
-in the session's zone and shift it around clock changes. ``to_unix_timestamp`` does not, and is a
-plain integer division, so everything here starts from it.
+Meters record local time without a zone. ``date_trunc`` would read such a time in the session's
+zone and shift it around clock changes. ``to_unix_timestamp`` does not, and is a plain integer
+division, so everything here starts from it.
 """
 
 from __future__ import annotations
@@ -10,60 +10,63 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from meterhouse.functions.labels import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from meterhouse.functions.labels import lookup
 
 # Day names in the order of day_of_week: Sunday is 0.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+SUNDAY, SATURDAY = 0, 6
 
 
-def _ticks(timestamp: str, seconds: int) -> str:
-    return f"floor(to_unix_timestamp({timestamp}) / {seconds})"
+def _ticks(timestamp: str, seconds: int) -> Column:
+    return F.floor(F.to_unix_timestamp(timestamp) / seconds)
 
 
-def minutes_crossed(start: str, end: str) -> str:
+def minutes_crossed(start: str, end: str) -> Column:
     """Minute boundaries between two times: from 10:00:59 to 10:01:01 is one."""
-    return f"({_ticks(end, 60)} - {_ticks(start, 60)})"
+    return _ticks(end, 60) - _ticks(start, 60)
 
 
-def date_of(timestamp: str) -> str:
-    return f"date_from_unix_date(int({_ticks(timestamp, 86_400)}))"
+def date_of(timestamp: str) -> Column:
+    return F.date_from_unix_date(_ticks(timestamp, 86_400).cast("int"))
 
 
-def hour_of(timestamp: str) -> str:
-    return f"int(pmod({_ticks(timestamp, 3_600)}, 24))"
+def hour_of(timestamp: str) -> Column:
+    return F.pmod(_ticks(timestamp, 3_600), F.lit(24)).cast("int")
 
 
-def hour_start(day: str, hour: str) -> str:
+def hour_start(day: str, hour: str) -> Column:
     """The wall-clock time at which ``hour`` begins on ``day``."""
-    return f"make_timestamp_ntz(year({day}), month({day}), day({day}), {hour}, 0, 0)"
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, F.lit(0), F.lit(0))
 
 
-def month_start(day: str) -> str:
-    return f"trunc({day}, 'month')"
+def month_start(day: Column | str) -> Column:
+    return F.trunc(day, "month")
 
 
-def months_apart(later: str, earlier: str) -> str:
+def months_apart(later: str, earlier: str) -> Column:
     """Calendar months between two dates, whatever the days."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def day_of_week(day: str) -> str:
+def day_of_week(day: Column | str) -> Column:
     """0 for Sunday to 6 for Saturday. Day zero of the epoch was a Thursday."""
-    return f"pmod(unix_date({day}) + 4, 7)"
+    return F.pmod(F.unix_date(day) + 4, F.lit(7))
 
 
-def day_name(weekday: str) -> str:
-    return f"array({', '.join(map(text, DAY_NAMES))})[{weekday}]"
+def day_name(weekday: Column) -> Column:
+    return lookup(weekday, dict(enumerate(DAY_NAMES)))
 
 
-def is_weekend(weekday: str) -> str:
-    return f"({weekday} IN (0, 6))"
+def is_weekend(weekday: Column) -> Column:
+    return weekday.isin(SATURDAY, SUNDAY)
 
 
-def iso_date(value: str) -> str:
+def iso_date(text: Column) -> Column:
     """The date that a string spells as exactly yyyy-MM-dd, else null."""
-    pattern = text(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    return f"CASE WHEN {value} RLIKE {pattern} THEN try_cast({value} AS date) END"
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def next_month(day: date) -> date:
@@ -71,24 +74,23 @@ def next_month(day: date) -> date:
     return date(day.year + day.month // 12, day.month % 12 + 1, 1)
 
 
-def in_spans(column: str, spans: Iterable[tuple[date, date]]) -> str:
-    """True within any of the half-open date spans.
-
-    Unlike ``year(column) IN (...)``, ranges reach the scan, which then skips whole files.
-    """
-    joined: list[tuple[date, date]] = []
-    for start, end in sorted(spans):
-        if joined and start <= joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
-        else:
-            joined.append((start, end))
-    tests = (f"({column} >= DATE'{start}' AND {column} < DATE'{end}')" for start, end in joined)
-    return f"({' OR '.join(tests) or 'false'})"
+def months_between(start: date, end: date) -> list[date]:
+    """The first days of the months that the half-open period touches."""
+    months = [start.replace(day=1)]
+    while next_month(months[-1]) < end:
+        months.append(next_month(months[-1]))
+    return months
 
 
-def in_years(column: str, years: Iterable[int]) -> str:
-    return in_spans(column, ((date(year, 1, 1), date(year + 1, 1, 1)) for year in years))
+def in_months(day: str, months: Iterable[date]) -> Column:
+    """True if ``day`` lies in one of the months, which are given by their first days.
 
-
-def in_months(column: str, months: Iterable[date]) -> str:
-    return in_spans(column, ((month, next_month(month)) for month in months))
+    Runs of months become date ranges. Unlike ``trunc(day) IN (...)`` those reach the scan, which
+    then skips whole files.
+    """
+    starts = set(months)
+    ends = {next_month(month) for month in starts}
+    inside = F.lit(False)
+    for start, end in zip(sorted(starts - ends), sorted(ends - starts), strict=True):
+        inside |= (F.col(day) >= start) & (F.col(day) < end)
+    return inside

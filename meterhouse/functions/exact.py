@@ -1,46 +1,50 @@
-"""Sums of money and miles that are exact on the decimal values, at the speed of double sums.
+"""Sums of money and miles that are exact on the decimal values.
 
 Adding doubles makes a total depend on the order of the rows, and a mean such as 12.345 then rounds
-either way. Casting every value to a decimal cures that but is several times slower. So each amount
-is split into two parts that are whole numbers, which doubles add without any error:
+either way. So totals are decimals from the first aggregation on, can be added up again without
+error, and become doubles only when they are published.
+"""
 
-* ``<name>_cents``: the nearest whole number of hundredths;
-* ``<name>_rest``: what is left, in units of 1e-12. It is zero for an ordinary two-decimal amount,
-  so only unusual values take the slow path through decimals.
+from __future__ import annotations
 
-The parts can be summed again and again: across tasks, grains and incremental loads. Totals are
-exact up to about 1e13, where a double result stops resolving cents, and never overflow.
-"""
+from collections.abc import Callable
 
-_REST_PER_CENT = 10**10
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+_EXACT = "decimal(37, 18)"
 
-def part_names(name: str) -> tuple[str, str]:
-    return f"{name}_cents", f"{name}_rest"
 
+def exact_sum(amount: str, times: str = "1") -> Column:
+    """Sum a double column as a decimal, counting each row a whole number of ``times``.
 
-def split(name: str, amount: str) -> dict[str, str]:
-    """The two additive parts of ``amount``, keyed by their column names."""
+    Each double stands for the decimal that it prints as. Casting every row to a decimal would be
+    several times slower than a plain sum. Instead an amount is split into whole hundredths and a
+    remainder in units of 1e-12, which doubles add without error. The remainder of a two-decimal
+    amount is zero, so only unusual rows pay for a cast.
+    """
     cents = f"rint({amount} * 100)"
-    leftover = f"try_cast({amount} AS decimal(33, 20)) - try_cast({cents} / 100 AS decimal(15, 2))"
-    scaled = f"double(cast({leftover} AS decimal(21, 20)) * {100 * _REST_PER_CENT})"
-    rest = f"CASE WHEN {cents} / 100 = {amount} THEN 0D ELSE coalesce({scaled}, 0D) END"
-    return dict(zip(part_names(name), (cents, rest), strict=True))
+    leftover = f"cast({amount} AS {_EXACT}) - cast({cents} / 100 AS {_EXACT})"
+    remainder = f"double(cast({leftover} AS decimal(24, 18)) * 1e12BD)"
+    cent_sum = f"sum({times} * {cents})"
+    remainder_sum = f"sum({times} * if({cents} / 100 = {amount}, 0, {remainder}))"
+    return F.expr(
+        f"cast(cast({cent_sum} AS decimal(21, 0)) * 0.01 AS {_EXACT})"
+        f" + cast(cast({remainder_sum} AS decimal(24, 6)) * 1e-12BD AS {_EXACT})"
+    )
 
 
-def value(name: str) -> str:
-    """The amount that summed parts stand for. Equal decimal totals give equal doubles."""
-    cents, rest = part_names(name)
-    unit = f"{_REST_PER_CENT}D"
-    return f"(({cents} + floor({rest} / {unit}) + pmod({rest}, {unit}) / {unit}) / 100)"
+def rounded(frame: DataFrame) -> DataFrame:
+    """Publish every decimal column as a double, rounded half up to two decimals."""
+    return _publish(frame, lambda name: f"double(round({name}, 2))")
 
 
-def rounded(name: str, per: str = "1") -> str:
-    """The amount divided by the whole number ``per``, rounded half up to two decimals.
+def unrounded(frame: DataFrame) -> DataFrame:
+    """Publish every decimal column as the nearest double."""
+    return _publish(frame, lambda name: f"double({name})")
 
-    Only whole half-cents can decide the result. Adding half of one moves every tie upwards and
-    nothing else across a boundary.
-    """
-    cents, rest = part_names(name)
-    half_cents = f"2 * {cents} + floor({rest} / {_REST_PER_CENT // 2}D)"
-    return f"(rint(({half_cents} + 0.5D) / (2 * {per})) / 100)"
+
+def _publish(frame: DataFrame, convert: Callable[[str], str]) -> DataFrame:
+    decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
+    return frame.withColumns({name: F.expr(convert(name)) for name in decimals})

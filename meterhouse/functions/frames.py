@@ -11,15 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as named columns, for ``select``, ``groupBy`` and ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
-
-
-def derive(frame: DataFrame, **expressions: str) -> DataFrame:
-    """Add or replace columns, each given as a SQL expression."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,25 +19,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A handful of Python rows as a DataFrame that needs no Python worker and has a known size."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def fan_out(variants: Iterable[Mapping[str, object]]) -> str:
-    """A generator expression that turns each row into one row per variant.
-
-    Every variant maps the same column names to SQL expressions.
-    """
+def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
+    """Turn each row into one row per variant, which maps column names to columns or constants."""
     structs = (
-        "struct(" + ", ".join(f"{sql} AS `{name}`" for name, sql in variant.items()) + ")"
+        F.struct(*(F.lit(value).alias(name) for name, value in variant.items()))
         for variant in variants
     )
-    return f"inline(array({', '.join(structs)}))"
+    return F.inline(F.array(*structs))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join on ``keys`` in which null matches null."""
+    theirs = {key: f"right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def broadcast_if_small(frame: DataFrame, rows: int, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a frame of ``rows`` narrow, fixed-width rows; beyond the limit, let it shuffle."""
-    return F.broadcast(frame) if rows <= max_rows else frame
+def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a frame of at most ``max_rows`` narrow rows, unless that is too many."""
+    return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame

@@ -1,34 +1,40 @@
 """Strict JSON reading on top of Spark's variant type.
 
-``from_json`` forgives too much to validate a feed: it accepts single quotes and NaN, turns an object
-into a list of one, and reads numbers as strings. A variant keeps each value's JSON type.
+``from_json`` forgives too much to validate a feed: it accepts single quotes and NaN, turns an
+object into a list of one, and reads numbers as strings. A variant keeps each value's JSON type.
 """
 
-from meterhouse.functions.labels import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _END_MARK = "end of document"
 
 
-def parse_document(body: str) -> str:
+def parse_document(body: str) -> Column:
     """The variant of a text that is exactly one complete JSON value, else null.
 
     The parser stops after the first value and ignores what follows. Parsing the text inside a list,
     ahead of a mark, shows whether anything did follow.
     """
-    closing = text(f',"{_END_MARK}"]')
-    wrapped = f"try_cast(try_parse_json(concat('[', {body}, {closing})) AS array<variant>)"
-    is_whole = f"size(list) = 2 AND try_cast(get(list, 1) AS string) = {text(_END_MARK)}"
-    return f"get(get(filter(array({wrapped}), list -> {is_whole}), 0), 0)"
 
+    def sole_value(items: Column) -> Column:
+        is_whole = (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == _END_MARK)
+        return F.when(is_whole, F.get(items, 0))
 
-def elements(document: str, path: str = "$") -> str:
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    # The lambda binds the parsed list to a name, so that it is parsed only once.
+    return F.transform(F.array(elements(marked)), sole_value)[0]
+
+
+def elements(document: Column | str, path: str = "$") -> Column:
     """The elements of the JSON array at ``path``, or null if there is no array."""
-    return f"try_variant_get({document}, {text(path)}, 'array<variant>')"
+    return F.try_variant_get(document, path, "array<variant>")
 
 
-def is_object(value: str) -> str:
-    return f"coalesce(startswith(schema_of_variant({value}), 'OBJECT'), false)"
+def is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
-def is_number_or_null(value: str) -> str:
-    return f"coalesce(schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE|VOID)', true)"
+def is_number_or_null(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return F.coalesce(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)"), F.lit(True))

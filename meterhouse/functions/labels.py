@@ -1,49 +1,34 @@
-"""Text: literals, display labels, and keys made from labels that people typed."""
+"""Display labels, and keys made from labels that people typed."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def text(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
 
-
-def literal(value: str | float | bool) -> str:
-    return text(value) if isinstance(value, str) else repr(value)
-
-
-def one_of(column: str, values: Iterable[str | int]) -> str:
-    """SQL ``IN`` that is false for an empty list."""
-    listed = ", ".join(map(literal, values))
-    return f"({column} IN ({listed}))" if listed else "false"
-
-
-def lookup(column: str, mapping: Mapping) -> str:
+def lookup(key: Column, mapping: Mapping) -> Column:
     """Translate values by a short mapping; others become null."""
-    arms = " ".join(f"WHEN {literal(key)} THEN {literal(to)}" for key, to in mapping.items())
-    return f"CASE {column} {arms} END"
+    return F.coalesce(*(F.when(key == known, value) for known, value in mapping.items()))
 
 
-def label_key(label: str) -> str:
+def label_key(label: str) -> Column:
     """Strip outer spaces and lower-case the ASCII letters.
 
     ``lower`` would also fold look-alikes such as the Kelvin sign into a valid key.
     """
-    return f"translate(trim({label}), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return F.translate(F.trim(label), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def period_label(year: str, month: str) -> str:
+def period_label(year: str, month: str) -> Column:
     """Such as '2025-03'."""
-    return f"format_string('%04d-%02d', {year}, {month})"
+    return F.format_string("%04d-%02d", year, month)
 
 
-def compact_count(count: str) -> str:
+def compact_count(count: str) -> Column:
     """Such as '37K' or '3.4M'; exact halves go to the even digit."""
-    tenths = f"bround({count}, -5) div 100000"
-    millions = f"format_string('%d.%dM', ({tenths}) div 10, ({tenths}) % 10)"
-    thousands = f"format_string('%dK', bround({count}, -3) div 1000)"
-    return f"CASE WHEN {count} >= 1000000 THEN {millions} ELSE {thousands} END"
+    millions = F.format_string("%.1fM", F.bround(count, -5) / 1_000_000)
+    thousands = F.format_string("%.0fK", F.bround(count, -3) / 1_000)
+    return F.when(F.col(count) >= 1_000_000, millions).otherwise(thousands)

@@ -1,46 +1,44 @@
 """Arithmetic that tolerates dirty numbers."""
 
-INFINITY = "double('inf')"
+from __future__ import annotations
 
+import math
 
-def is_finite(value: str) -> str:
-    """False for NaN and both infinities. Spark orders NaN above infinity."""
-    return f"abs({value}) < {INFINITY}"
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def finite(value: str) -> str:
-    """The value, or null if it is NaN or infinite."""
-    return f"CASE WHEN {is_finite(value)} THEN {value} END"
 
-
-def is_positive(column: str) -> str:
-    """Above zero and finite, in a form that Parquet can evaluate on its statistics."""
-    return f"{column} > 0 AND {column} < {INFINITY}"
+def is_finite(value: Column | str) -> Column:
+    """False for NaN and both infinities. Spark orders NaN above infinity."""
+    return F.abs(value) < math.inf
 
 
-def nan_to_null(value: str) -> str:
-    return f"nanvl({value}, NULL)"
+def finite(name: str) -> Column:
+    """The column's value, or null if it is NaN or infinite."""
+    return F.when(is_finite(name), F.col(name))
 
 
-def ratio(part: str, whole: str) -> str:
-    """``part / whole`` as a double, null where ``whole`` is zero."""
-    return f"try_divide(double({part}), {whole})"
+def nan_to_null(name: str) -> Column:
+    return F.when(~F.isnan(name), F.col(name))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` in percent of ``whole``, 0 where ``whole`` is zero."""
-    return f"coalesce(try_divide(100D * ({part}), {whole}), 0D)"
+    return F.coalesce(F.try_divide(F.try_multiply(part, F.lit(100.0)), whole), F.lit(0.0))
 
 
-def cyclical(name: str, value: str, period: int) -> dict[str, str]:
+def cyclical(name: str, value: Column, period: int) -> list[Column]:
     """Place a repeating value on a circle, so that December lies next to January.
 
-    Twelve decimals are kept, which makes the zeros exact.
+    Gives ``<name>_sin`` and ``<name>_cos`` with twelve decimals, which makes the zeros exact.
     """
-    angle = f"2 * pi() * {value} / {period}"
-    return {f"{name}_{wave}": f"round({wave}({angle}), 12)" for wave in ("sin", "cos")}
+    angle = value * math.tau / period
+    return [
+        F.round(F.sin(angle), 12).alias(f"{name}_sin"),
+        F.round(F.cos(angle), 12).alias(f"{name}_cos"),
+    ]
 
 
-def uniform_hash(*values: str) -> str:
-    """A number in [0, 1) that looks random but depends only on ``values``."""
-    return f"(shiftrightunsigned(xxhash64({', '.join(values)}), 11) / {2**53}D)"
+def uniform_hash(seed: int, *columns: Column | str) -> Column:
+    """A number in [0, 1) that looks random but depends only on the seed and the values."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)

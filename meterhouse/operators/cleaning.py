@@ -6,7 +6,8 @@ trips that pass rules 1 to 8. There are two ways to deal with that:
 
 * for rows, :func:`passenger_medians` scans once for the medians, and :func:`clean_trips` is then a
   plain filter;
-* for aggregates, :func:`judge_groups` groups first and applies rule 9 to the groups, in one scan.
+* for aggregates, :func:`judge_groups` and :func:`clean_groups` group first and apply rule 9 to the
+  groups, so they need a single scan.
 
 All functions take raw trips in the shared layout of :func:`meterhouse.sources.inputs.unify`.
 """
@@ -16,13 +17,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
 from meterhouse.functions import calendar
-from meterhouse.functions.frames import derive, named
 from meterhouse.functions.labels import lookup
-from meterhouse.functions.numeric import INFINITY, finite, is_positive
+from meterhouse.functions.numeric import finite
+from meterhouse.session import materialize
+from meterhouse.sources.schemas import TRIP_VALUES
 
 PASSED = 0
 TOTAL_RULE = 5
@@ -33,32 +36,17 @@ CLEAN_COLUMNS = (
     "taxi_type",
     "pickup_datetime",
     "dropoff_datetime",
-    "pulocationid",
-    "dolocationid",
-    "trip_distance",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-    "payment_type",
-    "passenger_count",
+    *TRIP_VALUES,
     "trip_date",
     "pickup_hour",
     "day_of_week",
     "duration_minutes",
 )
 
-CORRECTED_TIP = f"CASE WHEN {is_positive('tip_amount')} THEN tip_amount ELSE 0D END"
-
-_RAW_NUMBERS = (
-    "trip_distance",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-    "payment_type",
-    "passenger_count",
-)
-
+# The passenger count to assume where it is missing, by taxi type.
 PassengerFill = Mapping[str, int]
+Keys = Sequence[Column | str]
+Measures = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
@@ -76,29 +64,28 @@ def in_period(rules: CleaningRules) -> str:
 
 
 def trip_rules(rules: CleaningRules = DEFAULT_RULES) -> list[Rule]:
-    """The rules in order. Where they can, they test stored columns, so that scans can apply them."""
-    zones = f"BETWEEN {rules.min_zone} AND {rules.max_zone}"
-    passengers = f"BETWEEN {rules.min_passengers} AND {rules.max_passengers}"
-    duration = f"BETWEEN {rules.min_duration} AND {rules.max_duration}"
-    min_fare = f"fare_amount >= {rules.min_fare}D AND fare_amount < {INFINITY}"
+    """The rules in order. Where they can, they test stored columns, so that scans apply them."""
+    zones = f"between {rules.min_zone} and {rules.max_zone}"
+    passengers = f"between {rules.min_passengers} and {rules.max_passengers}"
+    minutes = f"between {rules.min_duration} and {rules.max_duration}"
     conditions = {
         "dropoff after pickup": "dropoff_datetime > pickup_datetime",
         f"pickup from {rules.period_start} and before {rules.period_end}": in_period(rules),
-        f"fare at least {rules.min_fare:g}": min_fare,
-        f"fare at most {rules.max_fare:g}": f"fare_amount <= {rules.max_fare}D",
-        "total above 0": is_positive("total_amount"),
-        "distance above 0": is_positive("trip_distance"),
-        f"distance at most {rules.max_distance:g}": f"trip_distance <= {rules.max_distance}D",
-        f"both zones {zones.lower()}": f"pulocationid {zones} AND dolocationid {zones}",
-        f"passengers {passengers.lower()}": f"coalesce(passengers, passenger_fill) {passengers}",
-        f"minutes {duration.lower()}": f"duration_minutes {duration}",
+        f"fare at least {rules.min_fare:g}": _finite_and("fare_amount", f">= {rules.min_fare}"),
+        f"fare at most {rules.max_fare:g}": f"fare_amount <= {rules.max_fare}",
+        "total above 0": _finite_and("total_amount", "> 0"),
+        "distance above 0": _finite_and("trip_distance", "> 0"),
+        f"distance at most {rules.max_distance:g}": f"trip_distance <= {rules.max_distance}",
+        f"both zones {zones}": f"pulocationid {zones} AND dolocationid {zones}",
+        f"passengers {passengers}": f"coalesce(passengers, passenger_fill) {passengers}",
+        f"minutes {minutes}": f"duration_minutes {minutes}",
     }
     return [Rule(number, *entry) for number, entry in enumerate(conditions.items(), start=1)]
 
 
-def got_past(rule_number: int) -> str:
+def got_past(rule_number: int) -> Column:
     """True for judged rows that pass all rules up to and including the given one."""
-    return f"(rule_no = {PASSED} OR rule_no > {rule_number})"
+    return (F.col("rule_no") == PASSED) | (F.col("rule_no") > rule_number)
 
 
 def with_derived_values(trips: DataFrame) -> DataFrame:
@@ -107,32 +94,23 @@ def with_derived_values(trips: DataFrame) -> DataFrame:
     ``passengers`` is the count rounded half to even, or null if there is no usable count.
     """
     trip_date = calendar.date_of("pickup_datetime")
-    return derive(
-        trips,
-        passengers=f"rint({finite('passenger_count')})",
-        trip_date=trip_date,
-        pickup_hour=calendar.hour_of("pickup_datetime"),
-        day_of_week=calendar.day_of_week(trip_date),
-        duration_minutes=calendar.minutes_crossed("pickup_datetime", "dropoff_datetime"),
+    return trips.withColumns(
+        {
+            "passengers": F.rint(finite("passenger_count")),
+            "trip_date": trip_date,
+            "trip_year": F.year(trip_date),
+            "pickup_hour": calendar.hour_of("pickup_datetime"),
+            "day_of_week": calendar.day_of_week(trip_date),
+            "duration_minutes": calendar.minutes_crossed("pickup_datetime", "dropoff_datetime"),
+        }
     )
 
 
-def plausible_trips(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The trips that pass the rules ahead of the passenger rule, and so decide the medians."""
-    return trips.where(_all_hold(trip_rules(rules)[: PASSENGER_RULE - 1]))
-
-
 def passenger_medians(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> PassengerFill:
-    """The value that fills each fleet's missing passenger counts. Runs one scan.
-
-    Spark's median keeps a counter per distinct value, and there are only a handful of those.
-    """
-    medians = (
-        with_derived_values(plausible_trips(trips, rules))
-        .groupBy("taxi_type")
-        .agg(*named(passenger_fill=_fill_from("median(passengers)")))
-    )
-    return {row.taxi_type: int(row.passenger_fill) for row in medians.collect()}
+    """The value that fills each fleet's missing passenger counts. Runs one scan."""
+    passengers = F.rint(finite("passenger_count")).alias("passengers")
+    counts = _plausible(trips, rules).groupBy("taxi_type", passengers).agg(_trip_count())
+    return _fill_of(counts)
 
 
 def clean_trips(
@@ -144,22 +122,18 @@ def clean_trips(
     by default the medians of ``trips``. Repeated trips all stay.
     """
     fill = passenger_medians(trips, rules) if fill is None else fill
-    repairs = {
-        "tip_amount": CORRECTED_TIP,
-        "payment_type": "try_cast(rint(payment_type) AS int)",
-        "passenger_count": "try_cast(coalesce(passengers, passenger_fill) AS int)",
-        "duration_minutes": "try_cast(duration_minutes AS int)",
-    }
     return (
-        _with_fill(trips, fill)
+        _with_fill(with_derived_values(trips), fill)
         .where(_all_hold(trip_rules(rules)))
-        .selectExpr(*(f"{repairs.get(name, name)} AS {name}" for name in CLEAN_COLUMNS), "file_month")
+        .withColumns({**_repairs(), "passenger_count": _filled_passengers()})
+        .selectExpr(*CLEAN_COLUMNS, "file_month")
     )
 
 
 def judge_trips(trips: DataFrame, rules: CleaningRules, fill: PassengerFill) -> DataFrame:
     """Add ``rule_no``: the first rule that a trip breaks, or :data:`PASSED`."""
-    return derive(_with_fill(trips, fill), rule_no=_first_broken(trip_rules(rules)))
+    derived = _with_fill(with_derived_values(trips), fill)
+    return derived.withColumn("rule_no", _first_broken(trip_rules(rules)))
 
 
 def rejected_trips(
@@ -167,12 +141,17 @@ def rejected_trips(
 ) -> DataFrame:
     """The trips that :func:`clean_trips` drops, unrepaired, each with the first rule it breaks."""
     fill = passenger_medians(trips, rules) if fill is None else fill
-    kept = (f"{finite(name)} AS {name}" if name in _RAW_NUMBERS else name for name in trips.columns)
-    return judge_trips(trips, rules, fill).where(f"rule_no != {PASSED}").selectExpr(*kept, "rule_no")
+    numbers = [name for name, data_type in TRIP_VALUES.items() if data_type == "double"]
+    return (
+        judge_trips(trips, rules, fill)
+        .where(F.col("rule_no") != PASSED)
+        .withColumns({name: finite(name) for name in numbers})
+        .select(*trips.columns, "rule_no")
+    )
 
 
 def judge_groups(
-    trips: DataFrame, rules: CleaningRules, keys: Mapping[str, str], measures: Mapping[str, str]
+    trips: DataFrame, rules: CleaningRules, keys: Keys, measures: Measures
 ) -> DataFrame:
     """Aggregate raw trips and judge the groups, in a single scan.
 
@@ -183,35 +162,98 @@ def judge_groups(
     A fleet's groups meet in one window, so ``keys`` must not grow with the number of trips: days,
     hours and zones are fine, amounts and timestamps are not.
     """
-    others = trip_rules(rules)
-    passenger_rule = others.pop(PASSENGER_RULE - 1)
-    groups = (
-        derive(with_derived_values(trips), rule_no=_first_broken(others), **keys)
-        .groupBy("taxi_type", *keys, "passengers", "rule_no")
-        .agg(*named(trips="count(*)", **measures))
-    )
-    reached = got_past(PASSENGER_RULE - 1)
-    median = f"percentile(if({reached}, passengers, NULL), 0.5, trips) OVER (PARTITION BY taxi_type)"
-    return derive(
-        derive(groups, passenger_fill=_fill_from(median)),
-        rule_no=f"if({reached} AND NOT ({passenger_rule.condition}), {PASSENGER_RULE}, rule_no)",
+    others = [rule for rule in trip_rules(rules) if rule.number != PASSENGER_RULE]
+    groups = _group(with_derived_values(trips), others, keys, measures)
+    return _apply_passenger_rule(_with_own_fill(groups), rules)
+
+
+def clean_groups(
+    trips: DataFrame, rules: CleaningRules, keys: Keys, measures: Measures, saved: bool = False
+) -> DataFrame:
+    """Aggregate the trips that cleaning would keep, repaired, straight from the raw trips.
+
+    Gives ``trips`` and ``measures`` by fleet, ``keys`` and the filled ``passenger_count``. ``keys``
+    are limited as in :func:`judge_groups`, unless the groups are ``saved``: those are computed at
+    once into the shared folder, may be many, and are cheap to read repeatedly.
+    """
+    repaired = with_derived_values(_plausible(trips, rules)).withColumns(_repairs())
+    groups = _group(repaired, trip_rules(rules)[PASSENGER_RULE:], keys, measures)
+    if saved:
+        groups = materialize(groups)
+        groups = _with_fill(groups, _fill_of(groups))
+    else:
+        groups = _with_own_fill(groups)
+    return (
+        _apply_passenger_rule(groups, rules)
+        .where(F.col("rule_no") == PASSED)
+        .withColumn("passenger_count", _filled_passengers())
+        .drop("passengers", "passenger_fill", "rule_no")
     )
 
 
-def _fill_from(median: str) -> str:
+def _finite_and(column: str, test: str) -> str:
+    # Spark orders NaN above infinity, so one upper bound keeps out both.
+    return f"{column} {test} AND {column} < double('inf')"
+
+
+def _all_hold(rules: Sequence[Rule]) -> Column:
+    return F.expr(" AND ".join(f"({rule.condition})" for rule in rules))
+
+
+def _first_broken(rules: Sequence[Rule]) -> Column:
+    arms = " ".join(f"WHEN ({rule.condition}) IS NOT TRUE THEN {rule.number}" for rule in rules)
+    return F.expr(f"CASE {arms} ELSE {PASSED} END")
+
+
+def _repairs() -> dict[str, Column]:
+    return {
+        "tip_amount": F.expr(f"if({_finite_and('tip_amount', '> 0')}, tip_amount, 0)"),
+        "payment_type": F.expr("try_cast(rint(payment_type) AS int)"),
+        "duration_minutes": F.expr("try_cast(duration_minutes AS int)"),
+    }
+
+
+def _plausible(trips: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The trips that reach the passenger rule, and so decide the medians."""
+    return trips.where(_all_hold(trip_rules(rules)[: PASSENGER_RULE - 1]))
+
+
+def _trip_count() -> Column:
+    return F.count("*").alias("trips")
+
+
+def _group(trips: DataFrame, rules: Sequence[Rule], keys: Keys, measures: Measures) -> DataFrame:
+    verdict = _first_broken(rules).alias("rule_no")
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return trips.groupBy("taxi_type", *keys, "passengers", verdict).agg(_trip_count(), *named)
+
+
+def _whole_passengers(median: Column) -> Column:
     """The median cut to a whole number. An absurd one is held within bigint, and still fails."""
-    return f"bigint(greatest(-9e18, least(9e18, coalesce({median}, {DEFAULT_PASSENGERS}))))"
+    known = F.coalesce(median, F.lit(DEFAULT_PASSENGERS))
+    return F.greatest(F.lit(-9e18), F.least(F.lit(9e18), known)).cast("bigint")
 
 
-def _with_fill(trips: DataFrame, fill: PassengerFill) -> DataFrame:
+def _fill_of(groups: DataFrame) -> PassengerFill:
+    median = _whole_passengers(F.percentile("passengers", 0.5, F.col("trips")))
+    return dict(groups.groupBy("taxi_type").agg(median).collect())
+
+
+def _with_fill(frame: DataFrame, fill: PassengerFill) -> DataFrame:
     values = {taxi_type: fill.get(taxi_type, DEFAULT_PASSENGERS) for taxi_type in TAXI_TYPES}
-    return derive(with_derived_values(trips), passenger_fill=lookup("taxi_type", values))
+    return frame.withColumn("passenger_fill", lookup(F.col("taxi_type"), values))
 
 
-def _all_hold(rules: Sequence[Rule]) -> str:
-    return " AND ".join(f"({rule.condition})" for rule in rules)
+def _with_own_fill(groups: DataFrame) -> DataFrame:
+    counted = F.when(got_past(PASSENGER_RULE - 1), F.col("passengers"))
+    median = F.percentile(counted, 0.5, F.col("trips")).over(Window.partitionBy("taxi_type"))
+    return groups.withColumn("passenger_fill", _whole_passengers(median))
 
 
-def _first_broken(rules: Sequence[Rule]) -> str:
-    arms = " ".join(f"WHEN ({rule.condition}) IS NOT TRUE THEN {rule.number}" for rule in rules)
-    return f"CASE {arms} ELSE {PASSED} END"
+def _filled_passengers() -> Column:
+    return F.expr("try_cast(coalesce(passengers, passenger_fill) AS int)")
+
+
+def _apply_passenger_rule(groups: DataFrame, rules: CleaningRules) -> DataFrame:
+    breaks = got_past(PASSENGER_RULE - 1) & ~_all_hold([trip_rules(rules)[PASSENGER_RULE - 1]])
+    return groups.withColumn("rule_no", F.when(breaks, PASSENGER_RULE).otherwise(F.col("rule_no")))

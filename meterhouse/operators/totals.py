@@ -1,4 +1,4 @@
-"""Additive trip totals, from which the marts and reports are derived.
+"""Additive trip totals, and the metrics that marts and reports derive from them.
 
 "Totals by X" is a frame with ``taxi_type``, the keys X and the :data:`MEASURES`. Measures only ever
 get added, so totals can be rolled up to a coarser grain or merged with later totals, and a key may
@@ -8,68 +8,70 @@ join, which is why a zone or day with a large share of all trips does no harm.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
-from meterhouse.functions import exact
-from meterhouse.functions.frames import derive, named
-from meterhouse.functions.labels import text
+from meterhouse.functions.exact import exact_sum
 from meterhouse.operators import cleaning
 
-_AMOUNTS = {
-    "revenue": "total_amount",
-    "fare": "fare_amount",
-    "tip": "tip_amount",
-    "distance": "trip_distance",
-}
-
-_SUMS = {
+MEASURES = ("trips", "revenue", "fare", "tip", "distance", "minutes", "riders")
+
+# Every published metric is defined here once, as an aggregate over totals. Amounts and means are
+# exact decimals. A fleet without trips has 0 trips and a null revenue.
+METRICS = {
+    "total_trips": "coalesce(sum(trips), 0)",
+    "total_revenue": "sum(revenue)",
+    "total_fare": "sum(fare)",
+    "total_tip": "sum(tip)",
+    "avg_revenue_per_trip": "sum(revenue) / sum(trips)",
+    "avg_fare": "sum(fare) / sum(trips)",
+    "avg_tip": "sum(tip) / sum(trips)",
+    "avg_distance_miles": "sum(distance) / sum(trips)",
+    "avg_duration_min": "cast(sum(minutes) AS decimal(20, 0)) / sum(trips)",
+    "avg_passengers": "cast(sum(riders) AS decimal(20, 0)) / sum(trips)",
     **{
-        part: f"sum({expression})"
-        for name, column in _AMOUNTS.items()
-        for part, expression in exact.split(name, column).items()
+        f"{taxi_type}_trips": f"coalesce(sum(trips) FILTER (WHERE taxi_type = '{taxi_type}'), 0)"
+        for taxi_type in TAXI_TYPES
+    },
+    **{
+        f"{taxi_type}_revenue": f"sum(revenue) FILTER (WHERE taxi_type = '{taxi_type}')"
+        for taxi_type in TAXI_TYPES
     },
-    "minutes": "sum(bigint(duration_minutes))",
 }
 
-MEASURES = ("trips", *_SUMS, "riders")
 
-_FLEET_MEASURES = {
-    f"{taxi_type}_{measure}": f"if(taxi_type = {text(taxi_type)}, {measure}, {otherwise})"
-    for taxi_type in TAXI_TYPES
-    for measure, otherwise in {"trips": "0", **dict.fromkeys(exact.part_names("revenue"), "NULL")}.items()
-}
+def metric(name: str) -> Column:
+    return F.expr(METRICS[name])
+
+
+def metrics(*names: str) -> list[Column]:
+    """The named :data:`METRICS`, for ``agg`` over totals."""
+    return [F.expr(f"{METRICS[name]} AS {name}") for name in names]
 
 
 def trip_totals(trips: DataFrame, *keys: str) -> DataFrame:
     """Totals of cleaned trips or fact rows by ``keys``. Measures that nobody reads cost nothing."""
-    sums = named(trips="count(*)", **_SUMS, riders="sum(passenger_count)")
-    return trips.groupBy("taxi_type", *keys).agg(*sums)
+    measures = {"trips": F.count("*"), **_sums(), "riders": F.sum("passenger_count")}
+    return trips.groupBy("taxi_type", *keys).agg(*(measures[name].alias(name) for name in MEASURES))
 
 
-def clean_totals(raw_trips: DataFrame, *keys: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_totals(
+    raw_trips: DataFrame, *keys: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Totals of the trips that cleaning would keep, straight from the raw trips in one scan."""
-    plausible = derive(cleaning.plausible_trips(raw_trips, rules), tip_amount=cleaning.CORRECTED_TIP)
-    groups = cleaning.judge_groups(plausible, rules, {key: key for key in keys}, _SUMS)
-    return groups.where(f"rule_no = {cleaning.PASSED}").selectExpr(
-        "taxi_type",
-        *keys,
-        "trips",
-        *_SUMS,
-        "trips * bigint(coalesce(passengers, passenger_fill)) AS riders",
+    return (
+        cleaning.clean_groups(raw_trips, rules, keys, _sums())
+        .withColumn("riders", F.col("trips") * F.col("passenger_count"))
+        .drop("passenger_count")
     )
 
 
-def with_fleet_measures(totals: DataFrame) -> DataFrame:
-    """Give each fleet its own trip and revenue measures, which survive a roll-up across fleets.
-
-    A fleet without trips sums to 0 trips and a null revenue.
-    """
-    return derive(totals, **_FLEET_MEASURES)
-
-
-def roll_up(totals: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
-    """Add up whichever measures ``totals`` has, to one row per key."""
-    present = [name for name in totals.columns if name in MEASURES or name in _FLEET_MEASURES]
-    sums = named(**{name: f"sum({name})" for name in present})
-    return totals.groupBy(*keys, *named(**derived_keys)).agg(*sums)
+def _sums() -> dict[str, Column]:
+    return {
+        "revenue": exact_sum("total_amount"),
+        "fare": exact_sum("fare_amount"),
+        "tip": exact_sum("tip_amount"),
+        "distance": exact_sum("trip_distance"),
+        "minutes": F.sum("duration_minutes"),
+    }

@@ -1,0 +1,56 @@
+"""Which monthly files of cleaned trips a stored table has already taken in."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.config import TAXI_TYPES
+from meterhouse.sources.dataset import Notes, require
+from meterhouse.sources.lake import Lake
+
+FileMonths = Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class NewFiles:
+    """The cleaned files, as months by taxi type, that a table's notes do not list yet."""
+
+    lake: Lake
+    loaded: FileMonths
+    months: FileMonths
+
+    @classmethod
+    def find(cls, lake: Lake, notes: Notes, before: date | None = None) -> NewFiles:
+        """Look at folder names only, and if given only at the months ``before``."""
+        require(*map(lake.clean, TAXI_TYPES), advice="run the cleaning first")
+        loaded = {name: notes.get("files", {}).get(name, []) for name in TAXI_TYPES}
+        months = {
+            taxi_type: [
+                month
+                for month in lake.clean(taxi_type).partition_values("file_month")
+                if month not in loaded[taxi_type] and date.fromisoformat(month) < (before or date.max)
+            ]
+            for taxi_type in TAXI_TYPES
+        }
+        return cls(lake, loaded, months)
+
+    def __bool__(self) -> bool:
+        return any(self.months.values())
+
+    def scans(self) -> list[DataFrame]:
+        """The trips of the new files, one scan per taxi type."""
+        return [
+            self.lake.clean(taxi_type)
+            .read()
+            .where(F.col("file_month").isin([date.fromisoformat(month) for month in months]))
+            for taxi_type, months in self.months.items()
+        ]
+
+    def notes(self) -> Notes:
+        """The entry to commit together with the new files' rows."""
+        return {"files": {name: [*self.loaded[name], *self.months[name]] for name in TAXI_TYPES}}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -12,7 +13,7 @@ from meterhouse.errors import MeterhouseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on any of these; they only make the jobs faster.
+# Results do not depend on any of these.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_folder_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,25 +38,34 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    with _folder_lock:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder and not context.master.startswith("local"):
             raise MeterhouseError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="meterhouse-"))
-    return context.getCheckpointDir()
+        folder = folder or tempfile.mkdtemp(prefix="meterhouse-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize` for large frames: Parquet is smaller, and readers can prune it."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -5,7 +5,7 @@ job dies. So every write goes to a new ``commit=<n>`` folder, and counts only on
 names it. The manifest also carries the job's bookkeeping, such as the files loaded so far, so rows
 and bookkeeping always change together. That is what makes every job safe to restart.
 
-A dataset has one writer at a time. Nothing is deleted here: see :meth:`Dataset.unused_commits`.
+A dataset has one writer at a time. Nothing is deleted here: see ``unused_commits``.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import MissingInputError
-from meterhouse.sources.filesystem import Folder
+from meterhouse.sources.filesystem import Folder, escape_glob
 
 Notes = Mapping[str, Any]
 
@@ -44,6 +43,10 @@ class VersionedFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    @property
+    def name(self) -> str:
+        return self.folder.path.rsplit("/", 1)[-1]
+
     def exists(self) -> bool:
         """True once something has been published, even if it has no rows."""
         return bool(self.folder.find("_manifests/*.json"))
@@ -56,110 +59,112 @@ class VersionedFolder:
     def notes(self) -> Notes:
         return self.manifest().notes
 
-    def unused_commits(self) -> list[str]:
-        """Paths of replaced and abandoned writes, for a retention policy to expire."""
-        live = {folder.split("/")[0] for folder in self.manifest().folders}
-        return [self.folder / name for name in self.folder.find("commit=*") if name not in live]
-
-    def _new_commit(self) -> str:
+    def next_commit(self) -> str:
+        """The name of a folder that no earlier write, finished or not, has used."""
         taken = (int(name.removeprefix("commit=")) for name in self.folder.find("commit=*"))
         return f"commit={max(taken, default=0) + 1}"
 
-    def _publish(self, manifest: Manifest) -> None:
+    def publish(self, manifest: Manifest) -> None:
+        """Make ``manifest`` the current state. Fails if another writer took its version."""
         name = f"_manifests/{manifest.version:010d}.json"
         self.folder.create_text(name, json.dumps(asdict(manifest), indent=1))
 
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet visible. Publishing fails if another writer came first."""
-
-    dataset: Dataset
-    base: Manifest
-    folders: Sequence[str]
-    schema: StructType
-
-    def replace(self, notes: Notes | None = None) -> None:
-        """Publish in place of all earlier rows and notes."""
-        self._publish([], notes or {})
-
-    def append(self, notes: Notes | None = None) -> None:
-        """Publish next to the earlier rows, updating the given notes."""
-        self._publish(self.base.folders, {**self.base.notes, **(notes or {})})
-
-    def replace_partitions(self, notes: Notes | None = None) -> None:
-        """Publish in place of the partitions that the draft has rows for; others stay untouched."""
-        rewritten = {_partition(folder) for folder in self.folders}
-        kept = [folder for folder in self.base.folders if _partition(folder) not in rewritten]
-        self._publish(kept, {**self.base.notes, **(notes or {})})
-
-    def months(self) -> list[date]:
-        """The months that the draft has rows for, if the dataset is partitioned by month."""
-        return _months(self.folders)
-
-    def _publish(self, kept: Sequence[str], notes: Notes) -> None:
-        folders = [*kept, *self.folders]
-        self.dataset._publish(Manifest(self.base.version + 1, folders, self.schema.jsonValue(), notes))
+    def unused_commits(self) -> list[str]:
+        """Paths of replaced and abandoned writes, for a retention policy to expire."""
+        live = {folder.split("/")[0] for folder in self.manifest().folders}
+        return [self.folder / name for name in self.folder.find("commit=*") if name not in live]
 
 
 class Dataset(VersionedFolder):
     """A table at a path, which can be replaced or extended in one step."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         super().__init__(spark, path)
-        self.partition_by = tuple(partition_by)
         self.file_format = file_format
 
-    @property
-    def name(self) -> str:
-        return self.folder.path.rsplit("/", 1)[-1]
-
     def read(self) -> DataFrame:
         """The rows published now. Later writes don't change what the DataFrame returns."""
         manifest = self.manifest()
         if not manifest.version:
             raise MissingInputError(f"dataset {self.folder.path} is absent")
-        schema = StructType.fromJson(manifest.schema)
+        return self.read_folders(manifest.folders, StructType.fromJson(manifest.schema))
+
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         rows = self.spark.read.load(
-            [self.folder / name for name in manifest.folders],
+            [escape_glob(self.folder / name) for name in folders],
             self.file_format,
             schema,
             basePath=self.folder.path,
             **_FORMAT_OPTIONS[self.file_format],
         )
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return rows.select(*schema.names)
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write ``rows`` without publishing them, so that they can be checked first."""
-        base, commit = self.manifest(), self._new_commit()
+        base, commit = self.manifest(), self.next_commit()
         rows.write.save(
             self.folder / commit,
             self.file_format,
-            partitionBy=list(self.partition_by),
+            partitionBy=list(partition_by),
             **_FORMAT_OPTIONS[self.file_format],
         )
-        leaves = "/".join([commit, *(f"{column}=*" for column in self.partition_by)])
+        leaves = "/".join([commit, *(f"{column}=*" for column in partition_by)])
         return Draft(self, base, self.folder.find(leaves), rows.schema)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Create or replace the dataset, and read it back."""
-        self.draft(rows).replace(notes)
-        return self.read()
+        draft = self.draft(rows)
+        draft.replace(notes)
+        return draft.read()
+
+    def register(self) -> DataFrame:
+        """Make the published rows available to ``spark.table`` and SQL under the dataset's name."""
+        self.read().createOrReplaceTempView(self.name)
+        return self.spark.table(self.name)
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of a partition column that have rows, without reading any."""
+        return _partition_values(self.manifest().folders, column)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet visible. Publishing fails if another writer came first."""
+
+    dataset: Dataset
+    base: Manifest
+    folders: Sequence[str]
+    schema: StructType
 
-    def months(self) -> list[date]:
-        """The months that have rows, if the dataset is partitioned by month."""
-        return _months(self.manifest().folders)
+    def read(self) -> DataFrame:
+        return self.dataset.read_folders(self.folders, self.schema)
+
+    def partition_values(self, column: str) -> list[str]:
+        return _partition_values(self.folders, column)
+
+    def replace(self, notes: Notes | None = None) -> None:
+        """Publish in place of all earlier rows and notes."""
+        self._publish([], notes or {})
+
+    def append(self, notes: Notes | None = None) -> None:
+        """Publish next to the earlier rows, updating the given notes."""
+        self._publish(self.base.folders, {**self.base.notes, **(notes or {})})
+
+    def replace_partitions(self, notes: Notes | None = None) -> None:
+        """Publish in place of the partitions that the draft has rows for; others stay untouched."""
+        rewritten = {_partition(folder) for folder in self.folders}
+        kept = [folder for folder in self.base.folders if _partition(folder) not in rewritten]
+        self._publish(kept, {**self.base.notes, **(notes or {})})
+
+    def _publish(self, kept: Sequence[str], notes: Notes) -> None:
+        folders = [*kept, *self.folders]
+        version = self.base.version + 1
+        self.dataset.publish(Manifest(version, folders, self.schema.jsonValue(), notes))
 
 
-def require(*datasets: Dataset, advice: str) -> None:
-    """Fail, naming every one of ``datasets`` that is absent."""
-    absent = [dataset.folder.path for dataset in datasets if not dataset.exists()]
+def require(*stored: VersionedFolder, advice: str) -> None:
+    """Fail, naming every one of ``stored`` that is absent."""
+    absent = [item.folder.path for item in stored if not item.exists()]
     if absent:
         raise MissingInputError(f"absent: {', '.join(absent)}; {advice}")
 
@@ -168,5 +173,6 @@ def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _months(folders: Sequence[str]) -> list[date]:
-    return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
+def _partition_values(folders: Sequence[str], column: str) -> list[str]:
+    levels = (level.partition("=") for folder in folders for level in folder.split("/"))
+    return sorted({value for name, _, value in levels if name == column})

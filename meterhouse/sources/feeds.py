@@ -1,22 +1,28 @@
 """Turning the stored answers of the weather and holiday feeds into rows.
 
 A response is usable only if it came with status 200 and its body is complete JSON of the expected
-shape. Anything else gives no rows at all, since a partly read answer would land as if it were whole.
+shape. Anything else gives no rows at all, since a partly read answer would land as if it were
+whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.functions import json
 from meterhouse.functions.calendar import iso_date
-from meterhouse.functions.frames import derive, named
+from meterhouse.functions.frames import union_all
 from meterhouse.sources.schemas import WEATHER_MEASURES
 
-USABLE = "usable"
+OUTCOMES = ("usable", "timeout", "http_error", "invalid_json", "wrong_shape")
 
 # The array in a weather answer's "daily" member that feeds each column.
 WEATHER_ARRAYS = {
+    "day": "time",
     "temp_mean_c": "temperature_2m_mean",
     "temp_max_c": "temperature_2m_max",
     "temp_min_c": "temperature_2m_min",
@@ -25,39 +31,23 @@ WEATHER_ARRAYS = {
 }
 
 
-def _outcome(has_expected_shape: str) -> str:
-    return f"""CASE
-        WHEN http_status IS NULL THEN 'timeout'
-        WHEN http_status != 200 THEN 'http_error'
-        WHEN document IS NULL THEN 'invalid_json'
-        WHEN {has_expected_shape} THEN '{USABLE}'
-        ELSE 'wrong_shape'
-    END"""
-
-
-def _midnight(date_text: str) -> str:
-    return f"cast({iso_date(date_text)} AS timestamp_ntz)"
-
-
-def _if_usable(expression: str) -> str:
-    # A filter would be pushed below the parse, and repeat it for every array that it tests.
-    return f"CASE WHEN outcome = '{USABLE}' THEN {expression} END"
-
-
 def check_weather(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and its six daily arrays, which must be equally long."""
-    arrays = {"days": "time", **WEATHER_ARRAYS}
-    parsed = derive(
-        derive(responses, document=json.parse_document("body")),
-        **{column: json.elements("document", f"$.daily.{key}") for column, key in arrays.items()},
-    )
+    arrays = {
+        column: json.elements("document", f"$.daily.{member}")
+        for column, member in WEATHER_ARRAYS.items()
+    }
     tests = [
-        "days IS NOT NULL",
-        *(f"size({column}) = size(days)" for column in WEATHER_ARRAYS),
-        *(f"forall({column}, x -> {json.is_number_or_null('x')})" for column in WEATHER_ARRAYS),
-        "forall(weathercode, x -> try_cast(x AS double) <=> try_cast(x AS int))",
+        F.col("day").isNotNull(),
+        *(F.size(column) == F.size("day") for column in WEATHER_MEASURES),
+        *(F.forall(column, json.is_number_or_null) for column in WEATHER_MEASURES),
+        F.forall("weathercode", lambda x: x.try_cast("double").eqNullSafe(x.try_cast("int"))),
     ]
-    return derive(parsed, outcome=_outcome(" AND ".join(tests)))
+    return (
+        responses.withColumn("document", json.parse_document("body"))
+        .withColumns(arrays)
+        .withColumn("outcome", _outcome(reduce(operator.and_, tests)))
+    )
 
 
 def weather_days(responses: DataFrame, latest: bool = False) -> DataFrame:
@@ -65,32 +55,31 @@ def weather_days(responses: DataFrame, latest: bool = False) -> DataFrame:
 
     The first report of a day wins, or with ``latest`` its last revision.
     """
-    positions = _if_usable(f"arrays_zip(days, {', '.join(WEATHER_ARRAYS)})")
-    reports = (
-        check_weather(responses)
-        .selectExpr("response_id", f"posexplode({positions}) AS (position, report)")
-        .selectExpr(
-            f"{_midnight('try_cast(report.days AS string)')} AS weather_date",
-            *(f"cast(report.{name} AS {kind}) AS {name}" for name, kind in WEATHER_MEASURES.items()),
-            "response_id",
-            "position",
-        )
-        .where("weather_date IS NOT NULL")
+    reports = check_weather(responses).select(
+        "response_id",
+        F.posexplode(_if_usable(F.arrays_zip(*WEATHER_ARRAYS))).alias("position", "report"),
     )
-    pick = "max_by" if latest else "min_by"
-    report = f"struct({', '.join(WEATHER_MEASURES)}, response_id)"
+    measures = [
+        F.col("report")[name].cast(data_type).alias(name)
+        for name, data_type in WEATHER_MEASURES.items()
+    ]
+    pick = F.max_by if latest else F.min_by
+    winner = pick(F.struct(*measures, "response_id"), F.struct("response_id", "position"))
     return (
-        reports.groupBy("weather_date")
-        .agg(*named(winner=f"{pick}({report}, struct(response_id, position))"))
+        reports.groupBy(_midnight(F.col("report.day").try_cast("string")).alias("weather_date"))
+        .agg(winner.alias("winner"))
+        .where("weather_date IS NOT NULL")
         .select("weather_date", "winner.*")
     )
 
 
 def check_holidays(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and its ``entries``, which must all be objects."""
-    parsed = derive(responses, document=json.parse_document("body"))
-    parsed = derive(parsed, entries=json.elements("document"))
-    return derive(parsed, outcome=_outcome(f"forall(entries, x -> {json.is_object('x')})"))
+    return (
+        responses.withColumn("document", json.parse_document("body"))
+        .withColumn("entries", json.elements("document"))
+        .withColumn("outcome", _outcome(F.forall("entries", json.is_object)))
+    )
 
 
 def holiday_lists(responses: DataFrame, latest: bool = False) -> DataFrame:
@@ -98,21 +87,61 @@ def holiday_lists(responses: DataFrame, latest: bool = False) -> DataFrame:
 
     The first answer for a year wins, or with ``latest`` the last one.
     """
-    day, name = (f"try_variant_get(x, '$.{member}', 'string')" for member in ("date", "name"))
-    listed = f"transform(entries, x -> struct({_midnight(day)} AS holiday_date, {name} AS holiday_name))"
-    answers = derive(
-        check_holidays(responses),
-        holidays=f"filter({listed}, x -> x.holiday_date IS NOT NULL)",
-        usable_id=_if_usable("response_id"),
-    )
-    pick = "max_by" if latest else "min_by"
+
+    def holiday(entry: Column) -> Column:
+        return F.struct(
+            _midnight(F.try_variant_get(entry, "$.date", "string")).alias("holiday_date"),
+            F.try_variant_get(entry, "$.name", "string").alias("holiday_name"),
+        )
+
+    holidays = F.filter(F.transform("entries", holiday), lambda x: x.holiday_date.isNotNull())
+    pick = F.max_by if latest else F.min_by
     return (
-        answers.groupBy(*named(holiday_year="request_year"))
-        .agg(*named(holidays=f"{pick}(holidays, usable_id)"))
+        check_holidays(responses)
+        .withColumns({"holidays": holidays, "usable_id": _if_usable(F.col("response_id"))})
+        .groupBy(F.col("request_year").alias("holiday_year"))
+        .agg(pick("holidays", "usable_id").alias("holidays"))
         .where("holidays IS NOT NULL")
     )
 
 
 def listed_holidays(lists: DataFrame) -> DataFrame:
     """One row per entry of :func:`holiday_lists`; repeats stay."""
-    return lists.selectExpr("inline(holidays)", "holiday_year")
+    return lists.select(F.inline("holidays"), "holiday_year")
+
+
+def feed_health(weather_responses: DataFrame, holiday_responses: DataFrame) -> DataFrame:
+    """Count the attempts per feed and requested year by their outcome."""
+    checked = {
+        "weather": check_weather(weather_responses),
+        "holidays": check_holidays(holiday_responses),
+    }
+    attempts = union_all(
+        responses.select(F.lit(feed).alias("feed"), "request_year", "outcome")
+        for feed, responses in checked.items()
+    )
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+    return (
+        attempts.groupBy("feed", "request_year")
+        .agg(F.count("*").alias("attempts"), *counts)
+        .withColumn("needs_refetch", F.col("usable") == 0)
+    )
+
+
+def _outcome(has_expected_shape: Column) -> Column:
+    return (
+        F.when(F.isnull("http_status"), "timeout")
+        .when(F.col("http_status") != 200, "http_error")
+        .when(F.isnull("document"), "invalid_json")
+        .when(has_expected_shape, "usable")
+        .otherwise("wrong_shape")
+    )
+
+
+def _if_usable(value: Column) -> Column:
+    # A filter would be pushed below the parse, and repeat it for every array that it tests.
+    return F.when(F.col("outcome") == "usable", value)
+
+
+def _midnight(date_text: Column) -> Column:
+    return iso_date(date_text).cast("timestamp_ntz")

@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.config import FLEETS, Fleet
 from meterhouse.errors import MissingInputError
 from meterhouse.execution import run_together
-from meterhouse.functions.frames import derive, union_all
-from meterhouse.functions.labels import text
+from meterhouse.functions.frames import union_all
 from meterhouse.sources import schemas
-from meterhouse.sources.filesystem import Folder
+from meterhouse.sources.filesystem import Folder, escape_glob
 
 WEATHER_TABLE = "weather_daily.parquet"
 HOLIDAY_TABLE = "holidays.parquet"
+WEATHER_RESPONSE_TABLE = "weather_responses.parquet"
+HOLIDAY_RESPONSE_TABLE = "holiday_responses.parquet"
 PRICE_REQUEST_TABLE = "price_requests.parquet"
+ZONE_SHAPE_TABLE = "zone_shapes.parquet"
 ZONE_LOOKUPS = ("zone_lookup.parquet", "zone_lookup.csv", "taxi_zone_lookup.csv")
 
-_MONTH_IN_FILE_NAME = re.compile(r"_(\d{4})-(0[1-9]|1[0-2])\.parquet$")
+MONTH_IN_FILE_NAME = r"_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet$"
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,7 @@ def trip_table_name(fleet: Fleet) -> str:
 def unify(trips: DataFrame, fleet: Fleet) -> DataFrame:
     """Bring one fleet's trips into the layout that all fleets share. No value changes."""
     return trips.selectExpr(
-        f"{text(fleet.taxi_type)} AS taxi_type",
+        f"'{fleet.taxi_type}' AS taxi_type",
         f"{fleet.pickup_column} AS pickup_datetime",
         f"{fleet.dropoff_column} AS dropoff_datetime",
         *schemas.TRIP_VALUES,
@@ -49,18 +53,51 @@ def unify(trips: DataFrame, fleet: Fleet) -> DataFrame:
     )
 
 
-class Inputs:
+class RawData(ABC):
+    """What cleaning starts from, whether it was just delivered or has been landed."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def fleet_trips(self, fleet: Fleet) -> DataFrame | None:
+        """The fleet's raw trips in the layout of :func:`unify`, or None if it has no files."""
+
+    @abstractmethod
+    def weather(self) -> DataFrame:
+        """The daily weather."""
+
+    @abstractmethod
+    def holidays(self) -> DataFrame:
+        """The public holidays."""
+
+    def trips_by_fleet(self) -> dict[Fleet, DataFrame]:
+        """The raw trips of the fleets that have files."""
+        steps = {fleet: partial(self.fleet_trips, fleet) for fleet in FLEETS}
+        opened = run_together(self.spark, steps)
+        return {fleet: trips for fleet, trips in opened.items() if trips is not None}
+
+    def trips(self) -> DataFrame:
+        """The raw trips of all fleets together."""
+        by_fleet = self.trips_by_fleet()
+        if not by_fleet:
+            raise MissingInputError("there are no trip files of any taxi type")
+        return union_all(by_fleet.values())
+
+
+class Inputs(RawData):
     """Reads the tables of an input folder in their declared layouts, and never writes to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        if not self.folder.exists():
+            raise MissingInputError(f"input folder {path} is absent")
 
-    def require(self, name: str) -> str:
-        """The path of an input that must be there."""
+    def open(self, name: str) -> DataFrame:
+        """A Parquet file or folder as it is stored."""
         if not self.folder.exists(name):
             raise MissingInputError(f"input {self.folder / name} is absent")
-        return self.folder / name
+        return self.spark.read.parquet(escape_glob(self.folder / name))
 
     def table(self, name: str, layout: schemas.Layout) -> DataFrame:
         """Read a Parquet table and hold it to ``layout``.
@@ -68,37 +105,35 @@ class Inputs:
         The layout is not forced on the reader: that would turn a missing column into nulls, and
         fail on a count that is stored as an integer instead of a float.
         """
-        path = self.require(name)
-        return schemas.conform(self.spark.read.parquet(path), layout, path)
+        return schemas.conform(self.open(name), layout, self.folder / name)
 
     def deliveries(self, fleet: Fleet) -> list[Delivery]:
         """The fleet's trip table, or else its files named like yellow_tripdata_2025-03.parquet."""
         if self.folder.exists(trip_table_name(fleet)):
             return [Delivery(fleet, trip_table_name(fleet))]
-        pattern = f"{fleet.taxi_type}_tripdata_*.parquet"
-        names = self.folder.find(pattern) or self.folder.find(f"{fleet.taxi_type}/{pattern}")
         return [
-            Delivery(fleet, name, date(int(found[1]), int(found[2]), 1))
-            for name in names
-            if (found := _MONTH_IN_FILE_NAME.search(name))
+            Delivery(fleet, name, date.fromisoformat(f"{found[1]}-01"))
+            for name in self.folder.find(self.monthly_file_pattern(fleet))
+            if (found := re.search(MONTH_IN_FILE_NAME, name))
         ]
 
+    def monthly_file_pattern(self, fleet: Fleet) -> str:
+        """Monthly files lie in a subfolder named after the taxi type if there is one."""
+        pattern = f"{fleet.taxi_type}_tripdata_????-??.parquet"
+        return f"{fleet.taxi_type}/{pattern}" if self.folder.exists(fleet.taxi_type) else pattern
+
     def delivered_trips(self, delivery: Delivery) -> DataFrame:
         """The ten trip columns under the fleet's own names, and ``file_month``."""
         if delivery.month is None:
             return self.table(delivery.name, schemas.trip_table_layout(delivery.fleet))
         trips = self.table(delivery.name, schemas.trip_layout(delivery.fleet))
-        return derive(trips, file_month=f"DATE'{delivery.month}'")
+        return trips.withColumn("file_month", F.lit(delivery.month))
 
-    def trips(self) -> DataFrame:
-        """The raw trips of all fleets in the shared layout."""
-        deliveries = [delivery for fleet in FLEETS for delivery in self.deliveries(fleet)]
+    def fleet_trips(self, fleet: Fleet) -> DataFrame | None:
+        deliveries = self.deliveries(fleet)
         if not deliveries:
-            raise MissingInputError(f"{self.folder.path} holds no trip files")
-        opened = run_together(
-            self.spark, {delivery: partial(self.delivered_trips, delivery) for delivery in deliveries}
-        )
-        return union_all(unify(trips, delivery.fleet) for delivery, trips in opened.items())
+            return None
+        return unify(union_all(map(self.delivered_trips, deliveries)), fleet)
 
     def weather(self) -> DataFrame:
         return self.table(WEATHER_TABLE, schemas.WEATHER)
@@ -107,18 +142,19 @@ class Inputs:
         return self.table(HOLIDAY_TABLE, schemas.HOLIDAYS)
 
     def weather_responses(self) -> DataFrame:
-        return self.table("weather_responses.parquet", schemas.FEED_RESPONSES)
+        return self.table(WEATHER_RESPONSE_TABLE, schemas.FEED_RESPONSES)
 
     def holiday_responses(self) -> DataFrame:
-        return self.table("holiday_responses.parquet", schemas.FEED_RESPONSES)
+        return self.table(HOLIDAY_RESPONSE_TABLE, schemas.FEED_RESPONSES)
 
     def price_requests(self) -> DataFrame:
         return self.table(PRICE_REQUEST_TABLE, schemas.PRICE_REQUESTS)
 
     def zone_shapes(self) -> DataFrame:
-        """Read with the layout forced, which matches ``lon`` and ``lat`` by name, not position."""
-        path = self.require("zone_shapes.parquet")
-        return self.spark.read.schema(schemas.ddl(schemas.ZONE_SHAPES)).parquet(path)
+        """Not cast to a layout, which would match ``lon`` and ``lat`` by position, not by name."""
+        shapes = self.open(ZONE_SHAPE_TABLE)
+        schemas.require_columns(shapes, schemas.ZONE_SHAPES, self.folder / ZONE_SHAPE_TABLE)
+        return shapes.select(*schemas.ZONE_SHAPES)
 
     @property
     def zone_lookup_path(self) -> str:

@@ -2,62 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.config import TAXI_TYPES
-from meterhouse.session import scratch_folder
+from meterhouse.config import TAXI_TYPES, Fleet
+from meterhouse.session import scratch_path
+from meterhouse.sources import schemas
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.filesystem import Folder
+from meterhouse.sources.inputs import RawData, unify
 
 FACT = "fact_trips"
 DIMENSIONS = ("dim_location", "dim_time", "dim_weather", "dim_taxi_type")
 WAREHOUSE_TABLES = (FACT, *DIMENSIONS)
 STAGED_DATASETS = (*TAXI_TYPES, "weather", "holidays")
 
-# The partition column of aggregates that are kept up to date month by month.
-STORED_MONTH = "stored_month"
-
 
 class Lake:
-    """Names the datasets under one root folder. Creating it touches nothing."""
+    """Names the datasets under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    Without a root it is an empty lake in the session's shared folder, which suits one-off runs.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the session's shared folder, for one-off runs."""
-        return cls(spark, scratch_folder(spark))
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = str(root or scratch_path(spark, "lake")).rstrip("/")
 
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))
 
     def raw(self, name: str) -> Dataset:
         """A landed dataset: a taxi type, 'weather' or 'holidays'."""
-        return self._staged("raw", name)
+        return Dataset(self.spark, self.path("raw", name))
 
     def clean(self, name: str) -> Dataset:
         """A cleaned dataset: a taxi type, 'weather' or 'holidays'."""
-        return self._staged("clean", name)
+        return Dataset(self.spark, self.path("clean", name))
 
     def quarantine(self) -> Dataset:
-        return Dataset(self.spark, self.path("clean", "rejected_trips"))
+        return self.clean("rejected_trips")
 
     def zone_coordinates(self) -> Dataset:
         return Dataset(self.spark, self.path("raw", "zone_coordinates"), file_format="csv")
 
     def table(self, name: str) -> Dataset:
-        """A table of the star schema.
+        """A table of the star schema."""
+        return Dataset(self.spark, self.path("warehouse", name))
 
-        The fact is partitioned by what the dashboard filters on. Finer partitions would scatter
-        each file's few late trips into many tiny files; date filters use Parquet statistics instead.
-        """
-        partition_by = ("taxi_type", "trip_year") if name == FACT else ()
-        return Dataset(self.spark, self.path("warehouse", name), partition_by)
-
-    def mart(self, name: str, by_month: bool = False) -> Dataset:
-        return Dataset(self.spark, self.path("marts", name), (STORED_MONTH,) if by_month else ())
+    def mart(self, name: str) -> Dataset:
+        return Dataset(self.spark, self.path("marts", name))
 
     def report(self, name: str) -> Dataset:
         return Dataset(self.spark, self.path("reports", name))
@@ -68,17 +60,41 @@ class Lake:
 
     def live_table(self, name: str) -> Dataset:
         """An aggregate that a stream keeps current."""
-        return Dataset(self.spark, self.path("live", name), (STORED_MONTH,))
+        return Dataset(self.spark, self.path("live", name))
 
     def register_views(self) -> list[str]:
-        """Make every stored table, mart and report available to ``spark.sql`` under its name."""
-        names = Folder(self.spark, self.root).find("{warehouse,marts,reports}/*")
-        datasets = [Dataset(self.spark, self.path(name)) for name in names]
-        published = [dataset for dataset in datasets if dataset.exists()]
+        """Make every table, mart, report and finding available to SQL under its name."""
+        published = [
+            dataset
+            for dataset in self._datasets("{warehouse,marts,reports,analysis,live}/*")
+            if dataset.exists()
+        ]
         for dataset in published:
-            dataset.read().createOrReplaceTempView(dataset.name)
+            dataset.register()
         return [dataset.name for dataset in published]
 
-    def _staged(self, stage: str, name: str) -> Dataset:
-        partition_by = ("file_month",) if name in TAXI_TYPES else ()
-        return Dataset(self.spark, self.path(stage, name), partition_by)
+    def unused_paths(self) -> list[str]:
+        """Replaced and abandoned writes, which can be expired while no job is running."""
+        return [path for dataset in self._datasets("*/*") for path in dataset.unused_commits()]
+
+    def _datasets(self, pattern: str) -> list[Dataset]:
+        names = Folder(self.spark, self.root).find(pattern)
+        return [Dataset(self.spark, self.path(name)) for name in names]
+
+
+class Landed(RawData):
+    """The raw data that ingestion has stored in a lake."""
+
+    def __init__(self, lake: Lake) -> None:
+        self.spark = lake.spark
+        self.lake = lake
+
+    def fleet_trips(self, fleet: Fleet) -> DataFrame | None:
+        landed = self.lake.raw(fleet.taxi_type)
+        return unify(landed.read(), fleet) if landed.exists() else None
+
+    def weather(self) -> DataFrame:
+        return self.lake.raw("weather").read().select(*schemas.WEATHER)
+
+    def holidays(self) -> DataFrame:
+        return self.lake.raw("holidays").read().select(*schemas.HOLIDAYS)

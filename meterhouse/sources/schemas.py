@@ -92,12 +92,18 @@ def ddl(layout: Layout) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in layout.items())
 
 
-def conform(frame: DataFrame, layout: Layout, source: str) -> DataFrame:
-    """Keep the declared columns, in their declared types. Names match in any case."""
-    present = {name.lower(): name for name in frame.columns}
+def require_columns(frame: DataFrame, layout: Layout, source: str) -> None:
+    """Fail, naming every declared column that ``frame`` lacks. Names match in any case."""
+    present = {name.lower() for name in frame.columns}
     missing = [name for name in layout if name not in present]
     if missing:
         raise SchemaError(f"{source} lacks the columns {', '.join(missing)}")
+
+
+def conform(frame: DataFrame, layout: Layout, source: str) -> DataFrame:
+    """Keep the declared columns, in their declared types and with lower-case names."""
+    require_columns(frame, layout, source)
+    stored = {name.lower(): name for name in frame.columns}
     return frame.selectExpr(
-        *(f"cast(`{present[name]}` AS {data_type}) AS {name}" for name, data_type in layout.items())
+        *(f"cast(`{stored[name]}` AS {data_type}) AS {name}" for name, data_type in layout.items())
     )

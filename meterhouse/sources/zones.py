@@ -9,23 +9,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.config import DEFAULT_RULES, CleaningRules
-from meterhouse.errors import MeterhouseError, MissingInputError, SchemaError
+from meterhouse.errors import MissingInputError, SchemaError
+from meterhouse.session import materialize
 from meterhouse.sources import schemas
-from meterhouse.sources.filesystem import Folder
+from meterhouse.sources.filesystem import Folder, escape_glob
 
 log = logging.getLogger(__name__)
 
-UNREADABLE = (MeterhouseError, PySparkException, Py4JJavaError)
-
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet or CSV lookup. Its four columns count by position, whatever their names."""
     if not Folder(spark, path).exists():
         raise MissingInputError(f"zone lookup {path} is absent")
     if path.lower().endswith(".csv"):
-        lookup = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
+        reader = spark.read.options(header=True, multiLine=True, escape='"', mode="FAILFAST")
+        lookup = reader.csv(escape_glob(path))
     else:
-        lookup = spark.read.parquet(path)
+        lookup = spark.read.parquet(escape_glob(path))
     if len(lookup.columns) != len(schemas.ZONES):
         raise SchemaError(f"zone lookup {path} must have four columns, not {lookup.columns}")
     return schemas.conform(lookup.toDF(*schemas.ZONES), schemas.ZONES, path)
@@ -44,9 +44,12 @@ def fallback_zones(spark: SparkSession, rules: CleaningRules = DEFAULT_RULES) ->
 def zones_or_fallback(
     spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The lookup, or with a warning the stand-in if it is absent, damaged or of another shape."""
+    """The lookup, or with a warning the stand-in if it is absent, damaged or of another shape.
+
+    The lookup is read to its end here, since damage may sit in any row.
+    """
     try:
-        return read_zone_lookup(spark, path)
-    except UNREADABLE as error:
+        return materialize(read_zone_lookup(spark, path))
+    except (MissingInputError, SchemaError, PySparkException, Py4JJavaError) as error:
         log.warning("zone lookup could not be read, going on with stand-in zones: %s", error)
         return fallback_zones(spark, rules)
