@@ -19,7 +19,7 @@ from meterhouse.operators import cleaning, dimensions, totals
 from meterhouse.operators.geometry import zone_centroids
 from meterhouse.operators.weather import clean_weather
 from meterhouse.session import materialize
-from meterhouse.sources.dataset import require
+from meterhouse.sources.dataset import Notes, require
 from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import FACT, WAREHOUSE_TABLES, Lake
 from meterhouse.sources.zones import read_zone_lookup
@@ -148,8 +148,10 @@ class StoredStar(Star):
     def years(self) -> tuple[int, ...]:
         return tuple(map(int, self.lake.table(FACT).partition_values("trip_year")))
 
-    def fact_version(self) -> int:
-        return self.lake.table(FACT).manifest().version
+    def fact_state(self) -> Notes:
+        """What a summary must note to be as new as the fact: its build and its latest load."""
+        notes = self.lake.table(FACT).notes()
+        return {key: notes[key] for key in ("build_id", "load_no")}
 
     def trips(self) -> DataFrame:
         whole = {name: F.col(name).cast("int") for name in ("duration_minutes", "payment_type")}
@@ -163,7 +165,7 @@ class StoredStar(Star):
         return totals.trip_totals(self.trips(), *keys)
 
     def is_current(self, summary: str) -> bool:
-        return self.lake.mart(summary).notes().get("fact_version") == self.fact_version()
+        return self.lake.mart(summary).notes() == self.fact_state()
 
     def aggregate(self, *keys: Column | str, saved: bool = False, **measures: Column) -> DataFrame:
         named = [measure.alias(name) for name, measure in measures.items()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.analytics.star import Star
@@ -10,12 +10,11 @@ from meterhouse.functions.exact import unrounded
 from meterhouse.functions.frames import fan_out
 from meterhouse.functions.labels import period_label
 from meterhouse.operators import random_walk
-from meterhouse.operators.statistics import moments, pooled_mean, pooled_std
+from meterhouse.operators.statistics import moments, percentiles, pooled_mean, pooled_std
 from meterhouse.operators.totals import metric, metrics
+from meterhouse.session import materialize
 
 PERCENTILES = (50, 90, 99)
-# A quantile is off by at most this fraction of the group's trips.
-QUANTILE_RANK_ERROR = 0.001
 # Sketches of 2 ** 14 registers miss a distinct count by 0.8% (one standard deviation).
 SKETCH_BITS = 14
 
@@ -98,22 +97,32 @@ def zone_balance(star: Star) -> DataFrame:
 
 
 def zone_quantiles(star: Star) -> DataFrame:
-    """Estimated :data:`PERCENTILES` of fare and duration per taxi type and pickup zone.
+    """The :data:`PERCENTILES` of fare and duration per taxi type and pickup zone.
 
-    Every scan task keeps one small summary per zone, so a busy zone costs no more than a quiet one.
+    Fares and minutes repeat so often that counting each value is several times faster than keeping
+    quantile sketches, and exact as well.
     """
-    columns = {"fare": "fare_amount", "duration": "duration_minutes"}
-    shares = [percentile / 100 for percentile in PERCENTILES]
-    accuracy = round(1 / QUANTILE_RANK_ERROR)
-    estimates = [
-        F.percentile_approx(column, shares, accuracy)[index].alias(f"{name}_p{percentile}")
-        for name, column in columns.items()
-        for index, percentile in enumerate(PERCENTILES)
-    ]
+    zone, measures = ["taxi_type", "location_id"], ["fare", "duration"]
+    trips = star.trips().select("taxi_type", "pulocationid", "fare_amount", "duration_minutes")
+    counts = materialize(
+        trips.toDF(*zone, *measures)
+        .groupingSets([[*zone, measure] for measure in measures], *zone, *measures)
+        .agg(F.count("*").alias("trips"))
+        .withColumns({"is_fare": F.isnotnull("fare"), "value": F.coalesce(*measures)})
+    )
+
+    def picked(percent: int, is_fare: bool) -> Column:
+        wanted = (F.col("percent") == percent) & (F.col("is_fare") == is_fare)
+        return F.max(F.when(wanted, F.col("lower")))
+
     return (
-        star.trips()
-        .groupBy("taxi_type", F.col("pulocationid").alias("location_id"))
-        .agg(F.count("*").alias("trips"), *estimates)
+        percentiles(counts, [*zone, "is_fare"], "value", PERCENTILES)
+        .groupBy(*zone)
+        .agg(
+            F.max("size").alias("trips"),
+            *(picked(p, is_fare=True).alias(f"fare_p{p}") for p in PERCENTILES),
+            *(picked(p, is_fare=False).cast("int").alias(f"duration_p{p}") for p in PERCENTILES),
+        )
     )
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,7 +52,7 @@ class Retry:
                 raise
             except Exception as error:
                 log.warning("%s failed, retry %d of %d: %s", name, attempt, self.retries, error)
-                time.sleep(self.pause_seconds)
+                sleep(self.pause_seconds)
         return step()
 
 

@@ -16,22 +16,20 @@ from pyspark.sql.types import DecimalType
 _EXACT = "decimal(37, 18)"
 
 
-def exact_sum(amount: str, times: str = "1") -> Column:
-    """Sum a double column as a decimal, counting each row a whole number of ``times``.
+def exact_sum(amount: str) -> Column:
+    """Sum a double column as a decimal; each double stands for the decimal that it prints as.
 
-    Each double stands for the decimal that it prints as. Casting every row to a decimal would be
-    several times slower than a plain sum. Instead an amount is split into whole hundredths and a
-    remainder in units of 1e-12, which doubles add without error. The remainder of a two-decimal
-    amount is zero, so only unusual rows pay for a cast.
+    Casting every row to a decimal would be several times slower than a plain sum. Instead an amount
+    is split into whole hundredths and a remainder in units of 1e-12, which doubles add without
+    error. The remainder of a two-decimal amount is zero, so only unusual rows pay for a cast.
     """
     cents = f"rint({amount} * 100)"
     leftover = f"cast({amount} AS {_EXACT}) - cast({cents} / 100 AS {_EXACT})"
     remainder = f"double(cast({leftover} AS decimal(24, 18)) * 1e12BD)"
-    cent_sum = f"sum({times} * {cents})"
-    remainder_sum = f"sum({times} * if({cents} / 100 = {amount}, 0, {remainder}))"
+    remainders = f"sum(if({cents} / 100 = {amount}, 0, {remainder}))"
     return F.expr(
-        f"cast(cast({cent_sum} AS decimal(21, 0)) * 0.01 AS {_EXACT})"
-        f" + cast(cast({remainder_sum} AS decimal(24, 6)) * 1e-12BD AS {_EXACT})"
+        f"cast(cast(sum({cents}) AS decimal(21, 0)) * 0.01 AS {_EXACT})"
+        f" + cast(cast({remainders} AS decimal(24, 6)) * 1e-12BD AS {_EXACT})"
     )
 
 

@@ -23,7 +23,8 @@ def daily_revenue_problem() -> Problem:
             maxIter=300, stepSize=0.05, maxDepth=4, subsamplingRate=0.8, featureSubsetStrategy="0.8"
         ),
     }
-    return Problem("daily_revenue", "total_revenue", DAILY_FEATURES, candidates)
+    unbinned = {feature: feature for feature in DAILY_FEATURES}
+    return Problem("daily_revenue", "total_revenue", unbinned, candidates)
 
 
 def split_days(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -37,5 +38,5 @@ def split_days(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def compare_daily_revenue_models(star: Star, seed: int = DEFAULT_SEED) -> Comparison:
     """Train the candidates on four fifths of the days, and score them on the rest."""
-    days = split_days(daily_revenue_features(star), seed).withColumn("copies", F.lit(1))
+    days = split_days(daily_revenue_features(star), seed)
     return compare(daily_revenue_problem(), materialize(days), seed)

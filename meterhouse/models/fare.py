@@ -6,7 +6,6 @@ import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -16,19 +15,20 @@ from meterhouse.analytics.star import Star
 from meterhouse.config import DEFAULT_SEED, DEFAULT_SELECTION, Selection
 from meterhouse.execution import run_together
 from meterhouse.functions.frames import local_table
-from meterhouse.models.features import FARE_FEATURES, MAX_MODELLED_MINUTES, fare_features
-from meterhouse.models.training import Comparison, Problem, compare
-from meterhouse.operators.sampling import split_counts
+from meterhouse.models.features import FARE_FLAGS, MAX_MODELLED_MINUTES, fare_split
+from meterhouse.models.training import Comparison, Problem, compare, predict_by_cell
 from meterhouse.session import materialize_as_table
 from meterhouse.sources.dataset import Manifest, VersionedFolder, require
 from meterhouse.sources.lake import Lake
 
 # Bins widen with the value, as the noise in a price does: by 6% in distance and 10% in duration.
 # Fixed edges make the model independent of how the trips are partitioned, which quantiles are not.
+# Flags count from 1 because zeros would make the feature vectors sparse, and those are slow to read.
 FARE_BINS = {
-    "trip_distance": (np.geomspace(1, 101, 80)[1:] - 1).tolist(),
-    "duration_minutes": np.unique(np.rint(np.geomspace(2, MAX_MODELLED_MINUTES, 44))).tolist(),
-    "temp_mean_c": np.arange(-8.0, 40.0, 4.0).tolist(),
+    "trip_distance": "width_bucket(log1p(trip_distance), 0, log1p(100), 80)",
+    "duration_minutes": f"width_bucket(log(duration_minutes), 0, log({MAX_MODELLED_MINUTES}), 50)",
+    "temp_mean_c": "width_bucket(temp_mean_c, -8, 36, 11)",
+    **{flag: f"{flag} + 1" for flag in FARE_FLAGS},
 }
 
 
@@ -41,7 +41,7 @@ def fare_problem() -> Problem:
             maxIter=150, stepSize=0.1, maxDepth=5, subsamplingRate=0.8
         ),
     }
-    return Problem("fare", "total_amount", FARE_FEATURES, candidates, FARE_BINS)
+    return Problem("fare", "total_amount", FARE_BINS, candidates)
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,11 @@ class FareModel:
         price = F.col(f"pred_{self.name}").alias("predicted_price")
         return self._pipeline.transform(rows).select(*rows.columns, price)
 
+    def price_many(self, rows: DataFrame) -> DataFrame:
+        """The same as :meth:`price`, and much faster for a batch of millions of rows."""
+        priced = predict_by_cell(self._pipeline, rows)
+        return priced.withColumnRenamed(f"pred_{self.name}", "predicted_price")
+
 
 class FareModelStore(VersionedFolder):
     """Keeps the best fare model for one selection of taxi types and years."""
@@ -73,10 +78,9 @@ class FareModelStore(VersionedFolder):
 
     def train(self, star: Star, seed: int = DEFAULT_SEED) -> Comparison:
         """Compare the candidates on the selected trips, and store the winner."""
-        comparison = compare(fare_problem(), _split_rows(star, self.selection, seed), seed)
+        comparison = compare(fare_problem(), fare_split(star, self.selection, seed=seed), seed)
         best, version, commit = comparison.best, self.manifest().version, self.next_commit()
-        stages = [*comparison.problem.encoder().stages, comparison.models[best]]
-        PipelineModel(stages).save(self.folder / commit)
+        comparison.problem.pipeline(comparison.models[best]).save(self.folder / commit)
         notes = {
             "name": best,
             "test_r2": comparison.scores[best].r2,
@@ -98,26 +102,35 @@ class FareModelStore(VersionedFolder):
 
 
 def boosting_curve(star: Star, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The errors of the plain boosting candidate after each of its trees."""
-    problem, rows = fare_problem(), _split_rows(star, None, seed)
-    model = problem.fit("boosting", problem.cells(rows), seed)
-    encoded = problem.encoder().transform(rows)
-    losses = [("train", "squared"), ("test", "squared"), ("test", "absolute")]
+    """The errors of the plain boosting candidate after each of its trees.
+
+    The squared training error is that of the cells' means plus the scatter within the cells. An
+    absolute error can't be split like that, so test rows are merged only if their prices agree too.
+    """
+    problem, rows = fare_problem(), fare_split(star, seed=seed)
+    cells = problem.cells(rows)
+    model = problem.fit("boosting", cells, seed)
+    held_out = problem.assembler().transform(
+        materialize_as_table(
+            problem.binning()
+            .transform(rows.where("split = 'test'"))
+            .groupBy(*problem.bin_columns, F.col(problem.target).alias("label"))
+            .agg(F.count("*").alias("weight"))
+        )
+    )
     steps = {
-        (side, loss): partial(model.evaluateEachIteration, encoded.where(encoded.split == side), loss)
-        for side, loss in losses
+        "cell_mse": partial(model.evaluateEachIteration, cells.training, "squared"),
+        "test_mse": partial(model.evaluateEachIteration, held_out, "squared"),
+        "test_mae": partial(model.evaluateEachIteration, held_out, "absolute"),
     }
-    train_mse, test_mse, test_mae = run_together(star.spark, steps).values()
-    best = int(np.argmin(test_mse))
+    errors = run_together(star.spark, steps)
+    scatter = cells.training.agg(F.sum("scatter")).first()[0] / cells.train_rows
+    train_rmse = [math.sqrt(mse + scatter) for mse in errors["cell_mse"]]
+    test_rmse = [math.sqrt(mse) for mse in errors["test_mse"]]
+    best = test_rmse.index(min(test_rmse)) + 1
+    curve = enumerate(zip(train_rmse, test_rmse, errors["test_mae"], strict=True), start=1)
     return local_table(
         star.spark,
-        [
-            (i + 1, math.sqrt(train_mse[i]), math.sqrt(test_mse[i]), test_mae[i], i == best)
-            for i in range(len(train_mse))
-        ],
+        [(trees, *point, trees == best) for trees, point in curve],
         "round_no int, train_rmse double, test_rmse double, test_mae double, is_best boolean",
     )
-
-
-def _split_rows(star: Star, selection: Selection | None, seed: int) -> DataFrame:
-    return materialize_as_table(split_counts(fare_features(star, selection), seed=seed))

@@ -113,7 +113,9 @@ def zone_price_map(
     return model.price(trips).select(
         "day_type",
         "weather",
-        *profile.columns,
+        *profile.drop("avg_distance", "avg_duration").columns,
+        "avg_distance",
+        "avg_duration",
         price,
         ((price - lowest) / (highest - lowest + _MIN_PRICE_SPAN)).alias("price_ratio"),
         lowest.alias("min_price"),

@@ -5,26 +5,28 @@ trips themselves. A tree can only tell apart rows that differ in some feature's
 squared error a cell of rows with equal bins pulls on a split exactly as its mean does, weighted by
 its size. One scan reduces all training rows to such cells, and their number is bounded by the bins,
 not by the trips. Bagging and row subsampling then draw whole cells.
+
+Prediction works the same way: the trees price each cell once, and rows look their cell up.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_SEED
 from meterhouse.errors import NotEnoughDataError
 from meterhouse.execution import run_together
 from meterhouse.functions.exact import exact_sum
-from meterhouse.functions.frames import local_table
+from meterhouse.functions.frames import broadcast_if_small, local_table
 from meterhouse.session import materialize
 
 log = logging.getLogger(__name__)
@@ -37,60 +39,74 @@ _MAX_BINS = 128
 class Problem:
     """What to predict from what, and the candidates in order of preference.
 
-    Rows for a problem have the features, the target, their ``split`` and a number of ``copies``.
-    ``bins`` gives the inner bin edges of the features that have many values.
+    ``bins`` maps each feature to the SQL expression that bins it. Rows for a problem have the
+    features, the target and their ``split``, 'train' or 'test'.
     """
 
     name: str
     target: str
-    features: Sequence[str]
+    bins: Mapping[str, str]
     candidates: Mapping[str, Estimator]
-    bins: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
-    def encoder(self) -> PipelineModel:
-        """Turns rows into the ``features`` vector that the candidates read."""
-        return PipelineModel([*self._binning(), self._assembler()])
+    @property
+    def bin_columns(self) -> list[str]:
+        return [f"{feature}_bin" for feature in self.bins]
+
+    def binning(self) -> SQLTransformer:
+        columns = ", ".join(f"{sql} AS {feature}_bin" for feature, sql in self.bins.items())
+        return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+    def assembler(self) -> VectorAssembler:
+        return VectorAssembler(inputCols=self.bin_columns, outputCol="features")
+
+    def pipeline(self, *models: Model) -> PipelineModel:
+        """Takes rows with the features all the way to the models' predictions."""
+        return PipelineModel([self.binning(), self.assembler(), *models])
 
-    def cells(self, rows: DataFrame) -> DataFrame:
-        """The training rows as cells, laid out the same way whatever the input's order."""
-        inputs = self._assembler().getInputCols()
+    def cells(self, rows: DataFrame) -> Cells:
+        """Reduce the rows to cells in one scan. Fails unless there are training and test rows."""
+        mean = (exact_sum(self.target) / F.count("*")).cast("double")
+        scatter = F.var_pop(self.target) * F.count("*")
         cells = materialize(
-            PipelineModel(self._binning())
-            .transform(rows.where("split = 'train'"))
-            .groupBy(*inputs)
-            .agg(
-                (exact_sum(self.target, "copies") / F.sum("copies")).cast("double").alias("mean"),
-                F.sum("copies").alias("copies"),
-            )
-            .withColumnRenamed("mean", self.target)
+            self.binning()
+            .transform(rows)
+            .groupBy("split", *self.bin_columns)
+            .agg(F.count("*").alias("weight"), mean.alias("label"), scatter.alias("scatter"))
         )
-        tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
-        if not tasks:
-            raise NotEnoughDataError(f"the {self.name} model has no rows to learn from")
-        ordered = cells.repartition(tasks, *inputs).sortWithinPartitions(*inputs)
-        return materialize(self._assembler().transform(ordered).drop(*inputs))
+        sizes = cells.groupBy("split").agg(F.count("*").alias("cells"), F.sum("weight").alias("rows"))
+        sides = {side.split: side for side in sizes.collect()}
+        for side in ("train", "test"):
+            if side not in sides:
+                raise NotEnoughDataError(f"the {self.name} model has no rows to {side} on")
+        # Random draws are seeded per task, so the layout must follow from the cells alone.
+        training = (
+            cells.where("split = 'train'")
+            .repartition(math.ceil(sides["train"].cells / _CELLS_PER_TASK), *self.bin_columns)
+            .sortWithinPartitions(*self.bin_columns)
+        )
+        training = materialize(self.assembler().transform(training))
+        return Cells(cells, training, sides["train"].rows, sides["test"].rows)
 
-    def fit(self, candidate: str, cells: DataFrame, seed: int = DEFAULT_SEED) -> Model:
+    def fit(self, candidate: str, cells: Cells, seed: int = DEFAULT_SEED) -> Model:
         """Train one candidate. It predicts into the column ``pred_<candidate>``."""
         estimator = self.candidates[candidate].setParams(
-            labelCol=self.target,
-            weightCol="copies",
-            predictionCol=f"pred_{candidate}",
-            maxBins=_MAX_BINS,
-            seed=seed,
+            weightCol="weight", predictionCol=f"pred_{candidate}", maxBins=_MAX_BINS, seed=seed
         )
-        return estimator.fit(cells)
+        return estimator.fit(cells.training)
 
-    def _binning(self) -> list[Transformer]:
-        if not self.bins:
-            return []
-        splits = [[-math.inf, *edges, math.inf] for edges in self.bins.values()]
-        outputs = [f"{name}_bin" for name in self.bins]
-        return [Bucketizer(splitsArray=splits, inputCols=list(self.bins), outputCols=outputs)]
 
-    def _assembler(self) -> VectorAssembler:
-        inputs = [f"{name}_bin" if name in self.bins else name for name in self.features]
-        return VectorAssembler(inputCols=inputs, outputCol="features")
+@dataclass(frozen=True)
+class Cells:
+    """The cells of both sides of the split, and the training side as the candidates read it.
+
+    A cell has its bins, its number of rows as ``weight``, their mean target as ``label``, and the
+    sum of their squared deviations from that as ``scatter``.
+    """
+
+    both_sides: DataFrame
+    training: DataFrame
+    train_rows: int
+    test_rows: int
 
 
 @dataclass(frozen=True)
@@ -104,11 +120,11 @@ class Score:
 
 @dataclass(frozen=True)
 class Comparison:
-    """The trained candidates of a problem, and how each did on the test rows."""
+    """The trained candidates of a problem, their predictions, and how each did on the test rows."""
 
     problem: Problem
-    rows: DataFrame
     models: Mapping[str, Model]
+    predicted: DataFrame
     scores: Mapping[str, Score]
     train_rows: int
     test_rows: int
@@ -120,14 +136,13 @@ class Comparison:
 
     def predictions(self) -> DataFrame:
         """The rows with every candidate's prediction, and the name of the ``best_model``."""
-        predicted = _predict(self.problem, self.models, self.rows)
-        return predicted.withColumn("best_model", F.lit(self.best))
+        return self.predicted.withColumn("best_model", F.lit(self.best))
 
     def scoreboard(self) -> DataFrame:
         """One row per candidate with the row counts, its test scores and whether it won."""
         sizes = (self.train_rows + self.test_rows, self.train_rows, self.test_rows)
         return local_table(
-            self.rows.sparkSession,
+            self.predicted.sparkSession,
             [
                 (self.problem.name, name, *sizes, score.r2, score.mae, name == self.best)
                 for name, score in self.scores.items()
@@ -139,10 +154,10 @@ class Comparison:
     def importances(self) -> DataFrame:
         """Each feature's share of the error reduction in the best model, strongest first."""
         shares = self.models[self.best].featureImportances.toArray().tolist()
-        pairs = zip(self.problem.features, shares, strict=True)
+        pairs = zip(self.problem.bins, shares, strict=True)
         ranked = enumerate(sorted(pairs, key=lambda pair: (-pair[1], pair[0])), start=1)
         return local_table(
-            self.rows.sparkSession,
+            self.predicted.sparkSession,
             [(name, self.best, 100 * share, rank, rank <= 3) for rank, (name, share) in ranked],
             "feature string, model string, importance_pct double, importance_rank int, "
             "is_top3 boolean",
@@ -150,39 +165,40 @@ class Comparison:
 
 
 def compare(problem: Problem, rows: DataFrame, seed: int = DEFAULT_SEED) -> Comparison:
-    """Train all candidates side by side and score them. ``rows`` is read more than once."""
-    sizes = dict(rows.groupBy("split").sum("copies").collect())
-    if not sizes.get("test"):
-        raise NotEnoughDataError(f"the {problem.name} model has no rows to be tested on")
+    """Train all candidates side by side and score them, in two scans of ``rows``."""
     cells = problem.cells(rows)
     steps = {name: partial(problem.fit, name, cells, seed) for name in problem.candidates}
     models = run_together(rows.sparkSession, steps)
-    scores = _score(problem, models, rows.where("split = 'test'"))
+    predicted = predict_by_cell(problem.pipeline(*models.values()), rows, cells.both_sides)
+    scores = _score(problem, predicted.where("split = 'test'"))
     for name, score in scores.items():
         log.info("%s model %s: test R2 %s, MAE %.2f", problem.name, name, score.r2, score.mae)
-    return Comparison(problem, rows, models, scores, sizes["train"], sizes["test"])
-
-
-def _predict(problem: Problem, models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    predicted = PipelineModel([problem.encoder(), *models.values()]).transform(rows)
-    return predicted.select(*rows.columns, *(f"pred_{name}" for name in models))
-
-
-def _score(problem: Problem, models: Mapping[str, Model], rows: DataFrame) -> dict[str, Score]:
-    target = F.col(problem.target)
-    terms = {"mean": target, "square": target**2}
-    for name in models:
-        error = F.col(f"pred_{name}") - target
-        terms |= {f"mse_{name}": error**2, f"mae_{name}": F.abs(error)}
-    weighted = [(F.sum(F.col("copies") * x) / F.sum("copies")).alias(n) for n, x in terms.items()]
-    varies = (F.min(target) < F.max(target)).alias("varies")
-    means = _predict(problem, models, rows).agg(*weighted, varies).first()
-    variance = means["square"] - means["mean"] ** 2 if means["varies"] else 0
-    return {
-        name: Score(
-            mse=means[f"mse_{name}"],
-            mae=means[f"mae_{name}"],
-            r2=1 - means[f"mse_{name}"] / variance if variance > 0 else None,
-        )
-        for name in models
-    }
+    return Comparison(problem, models, predicted, scores, cells.train_rows, cells.test_rows)
+
+
+def predict_by_cell(
+    pipeline: PipelineModel, rows: DataFrame, cells: DataFrame | None = None
+) -> DataFrame:
+    """Add the predictions of a :meth:`Problem.pipeline` to many rows.
+
+    Unless their ``cells`` are given, finding them takes a scan. Walking hundreds of trees for each
+    row would cost far more.
+    """
+    binning, assembler, *models = pipeline.stages
+    binned, bins = binning.transform(rows), assembler.getInputCols()
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    cells = (binned if cells is None else cells).select(*bins).distinct().repartition(tasks, *bins)
+    prices = materialize(PipelineModel([assembler, *models]).transform(cells).drop("features"))
+    predicted = binned.join(broadcast_if_small(prices, prices.count()), bins)
+    return predicted.select(*rows.columns, *(model.getPredictionCol() for model in models))
+
+
+def _score(problem: Problem, predicted: DataFrame) -> dict[str, Score]:
+    def score(candidate: str) -> Column:
+        error = F.col(f"pred_{candidate}") - F.col(problem.target)
+        mse = F.avg(error * error)
+        r2 = 1 - F.try_divide(mse, F.var_pop(problem.target))
+        return F.struct(mse, F.avg(F.abs(error)), r2).alias(candidate)
+
+    scores = predicted.agg(*map(score, problem.candidates)).first()
+    return {candidate: Score(*scores[candidate]) for candidate in problem.candidates}

@@ -1,77 +1,54 @@
 """Repeatable samples and train/test splits.
 
-Rows have no id, so chance comes from a hash of their values: the outcome is the same however the
-input is ordered or partitioned, and after any task is run again. A hash alone would send all copies
-of a repeated row the same way, and one stuck meter could then fill a sample or a test set. So equal
-rows are counted first, and the ``c`` copies of a row with hash ``u`` get the evenly spaced lots
-``u / c``, ``(u + 1) / c`` and so on. Every lot is uniform on [0, 1).
+Every row draws a lot, uniform on [0, 1), from a hash of its values. So the outcome is the same
+however the input is ordered or partitioned and after any task is run again, and it needs no
+shuffle. But all copies of a repeated row draw the same lot, and one stuck meter could then fill a
+sample or a test set. The outcome is therefore checked, and only if it is lopsided are equal rows
+counted: the ``c`` copies of a row with hash ``u`` then get the lots ``u / c``, ``(u + 1) / c`` and
+so on.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_SEED
-from meterhouse.functions.frames import fan_out
 from meterhouse.functions.numeric import uniform_hash
+from meterhouse.session import materialize_as_table
+
+log = logging.getLogger(__name__)
 
 DEFAULT_TEST_SHARE = 0.2
 DEFAULT_SAMPLE_SIZE = 100_000
 
-_COPIES_PER_PIECE = 100_000
-
+# Named groupings with few values, such as the month, in each of which the outcome must be even.
+Strata = Mapping[str, Column]
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
-def expand_copies(counted: DataFrame, copies_per_piece: int = _COPIES_PER_PIECE) -> DataFrame:
-    """Undo :func:`count_copies`. A row with very many copies is shared out between tasks."""
-    copies, piece = F.col("copies"), F.lit(copies_per_piece)
-    pieces = (
-        counted.where(copies > piece)
-        .withColumn("remaining", F.explode(F.sequence(copies, F.lit(1), -piece)))
-        .withColumn("copies", F.least("remaining", piece))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "remaining")
-        .drop("remaining")
-    )
-    return (
-        counted.where(copies <= piece)
-        .unionByName(pieces)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-        .drop("copy", "copies")
-    )
-
-
-def split_counts(
-    rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The distinct rows with their ``copies`` on each side of the ``split``: 'train' or 'test'."""
-    if not 0 <= test_share <= 1:
-        raise ValueError("test_share must lie between 0 and 1")
-    held_out = F.col("held_out")
-    sides = {"test": held_out, "train": F.col("copies") - held_out}
-    return (
-        count_copies(rows)
-        .withColumn("held_out", _lots_below(test_share, uniform_hash(seed, *rows.columns)))
-        .select(*rows.columns, fan_out({"split": side, "copies": n} for side, n in sides.items()))
-        .where("copies > 0")
-    )
+_MAX_STANDARD_DEVIATIONS = 3.5
+_COPIES_PER_PIECE = 100_000
 
 
 def train_test_split(
-    rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    strata: Strata,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``split``: 'test' with probability ``test_share`` for every row, else 'train'."""
-    return expand_copies(split_counts(rows, test_share, seed))
+    if not 0 <= test_share <= 1:
+        raise ValueError("test_share must lie between 0 and 1")
+    lots = _even_lots(rows, uniform_hash(seed, *rows.columns), strata, test_share)
+    side = F.when(F.col("lot") < test_share, "test").otherwise("train")
+    return lots.select(*rows.columns, side.alias("split"))
 
 
 def sample_rows(
-    rows: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
+    rows: DataFrame, strata: Strata, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw exactly ``size`` rows without replacement, or all rows if there are no more.
 
@@ -84,19 +61,40 @@ def sample_rows(
     if population <= size:
         return rows
     threshold = min(1.0, (size + 10 * math.sqrt(size) + 100) / population)
-    draw = F.col("draw")
+    # Salted, so that a sample is not simply the test side of a split with the same seed.
+    draw = uniform_hash(seed, F.lit("sample"), *rows.columns)
+    candidates = _even_lots(rows, draw, strata, threshold).where(F.col("lot") < threshold)
+    return candidates.orderBy("lot", *rows.columns).limit(size).drop("lot")
+
+
+def spread_lots(
+    rows: DataFrame, draw: Column, copies_per_piece: int = _COPIES_PER_PIECE
+) -> DataFrame:
+    """Add ``lot``, evenly spaced among the copies of a row. Very many copies are split up."""
+    counted = materialize_as_table(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    copies, first, piece = F.col("copies"), F.col("first_copy"), F.lit(copies_per_piece)
+    pieces = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, piece)))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        count_copies(rows)
-        .withColumn("draw", uniform_hash(seed, F.lit("sample"), *rows.columns))
-        .withColumn("candidates", _lots_below(threshold, draw))
-        .where("candidates > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("candidates") - 1)))
-        .withColumn("lot", (draw + F.col("copy")) / F.col("copies"))
-        .orderBy("lot", *rows.columns)
-        .limit(size)
-        .select(*rows.columns)
+        pieces.where(copies <= piece)
+        .unionByName(pieces.where(copies > piece).repartition(tasks, "first_copy", *rows.columns))
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + piece, copies) - 1)))
+        .select(*rows.columns, ((draw + F.col("copy")) / copies).alias("lot"))
     )
 
 
-def _lots_below(share: float, draw: Column) -> Column:
-    return F.ceil(F.col("copies") * share - draw)
+def _even_lots(rows: DataFrame, draw: Column, strata: Strata, share: float) -> DataFrame:
+    """Add ``lot`` so that the rows below ``share`` are as even as independent draws would be."""
+    lots = rows.withColumn("lot", draw)
+    expected = F.sum("size") * share
+    allowed = _MAX_STANDARD_DEVIATIONS * F.sqrt(expected * (1 - share)) + 1
+    verdicts = (
+        lots.groupBy(*(stratum.alias(name) for name, stratum in strata.items()))
+        .agg(F.count("*").alias("size"), F.count_if(F.col("lot") < share).alias("chosen"))
+        .cube(*strata)
+        .agg((F.abs(F.sum("chosen") - expected) <= allowed).alias("is_even"))
+    )
+    if all(verdict.is_even for verdict in verdicts.collect()):
+        return lots
+    log.info("repeated rows unbalance the draw; spreading their copies")
+    return spread_lots(rows, draw)

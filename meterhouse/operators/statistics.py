@@ -1,4 +1,4 @@
-"""Exact medians and spreads from pre-aggregated groups."""
+"""Exact percentiles and spreads from pre-aggregated groups."""
 
 from __future__ import annotations
 
@@ -13,41 +13,48 @@ _BANDS_PER_E_FOLD = 256
 _ROUNDING_NOISE = 1e-14
 
 
-def medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of a positive ``value`` per ``keys``; each row stands for ``trips``.
+def percentiles(
+    counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
+    """Exact percentiles of a positive ``value`` per ``keys``; each row stands for its ``trips``.
+
+    Gives the group's ``size`` and, for each ``percent``, the ``lower`` and ``upper`` value at that
+    point of the order. They differ only if it falls right between two trips.
 
-    Spark's own median gathers all distinct values of a group in one task. Here values are first
-    counted in narrow logarithmic bands, of which there are few, and only the one or two bands that
-    hold the middle are sorted. ``counts`` is read twice.
+    Spark's own percentile gathers all distinct values of a group in one task. Here values are first
+    counted in narrow logarithmic bands, of which there are few, and only the bands that hold a
+    percentile are sorted. ``counts`` is read twice.
     """
     band = F.floor(F.log1p(value) * _BANDS_PER_E_FOLD)
     values = counts.where(F.isnotnull(value)).select(*keys, value, "trips", band.alias("band"))
-
-    def holds_middle(last_position: Column) -> Column:
-        first_position = last_position - F.col("trips") + 1
-        return (2 * last_position >= F.col("size")) & (2 * first_position <= F.col("size") + 2)
-
+    holds_percentile = F.expr("percent * size BETWEEN 100 * (reached - trips) AND 100 * reached")
     group = Window.partitionBy(*keys)
-    middle_bands = (
+    bands = (
         values.groupBy(*keys, "band")
         .agg(F.sum("trips").alias("trips"))
         .withColumn("size", F.sum("trips").over(group))
         .withColumn("reached", F.sum("trips").over(group.orderBy("band")))
-        .where(holds_middle(F.col("reached")))
-        .select(*keys, "band", "size", (F.col("reached") - F.col("trips")).alias("below"))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(holds_percentile)
+        .select(*keys, "band", "percent", "size", F.expr("reached - trips AS below"))
     )
-    within_band = Window.partitionBy(*keys, "band").orderBy(value)
+    within_band = Window.partitionBy(*keys, "band", "percent").orderBy(value)
     return (
-        join_null_safe(values, middle_bands, [*keys, "band"], "inner")
-        .groupBy(*keys, "band", "size", "below", value)
-        .agg(F.sum("trips").alias("trips"))
+        join_null_safe(values, bands, [*keys, "band"], "inner")
         .withColumn("reached", F.col("below") + F.sum("trips").over(within_band))
-        .where(holds_middle(F.col("reached")))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"))
+        .withColumn("trips", F.sum("trips").over(within_band.rangeBetween(0, 0)))
+        .where(holds_percentile)
+        .groupBy(*keys, "size", "percent")
+        .agg(F.min(value).alias("lower"), F.max(value).alias("upper"))
     )
 
 
+def medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` by :func:`percentiles`: the middle value, or the mean of the middle two."""
+    middles = percentiles(counts, keys, value, [50])
+    return middles.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias("median"))
+
+
 def moments(value: str) -> dict[str, Column]:
     """Measures of a group from which :func:`pooled_mean` and :func:`pooled_std` are derived."""
     return {"mean": F.avg(value), "variance": F.var_pop(value)}

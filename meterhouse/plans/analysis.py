@@ -58,5 +58,5 @@ def run_predictive_analysis(lake: Lake, selection: Selection = DEFAULT_SELECTION
 def score_trips(star: Star, lake: Lake, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Price every modelled trip with the stored fare model, store the result and read it back."""
     model = FareModelStore(lake, selection).load()
-    priced = model.price(fare_features(star, selection, keep=["pulocationid"]))
+    priced = model.price_many(fare_features(star, selection, keep=["pulocationid"]))
     return lake.finding("scored_trips").replace(priced)

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterhouse.config import DEFAULT_RULES, FLEETS, CleaningRules
+from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
 from meterhouse.execution import Retry, preview, run_together
 from meterhouse.functions.calendar import month_start
 from meterhouse.functions.frames import local_table, union_all
 from meterhouse.functions.numeric import percent
 from meterhouse.operators import cleaning, quality, weather
 from meterhouse.plans.accounting import row_counts
-from meterhouse.sources.dataset import Dataset, Draft
+from meterhouse.plans.ledger import Ledger
+from meterhouse.sources.dataset import Dataset, Draft, require
 from meterhouse.sources.inputs import RawData
 from meterhouse.sources.lake import STAGED_DATASETS, Lake
 
@@ -55,9 +55,8 @@ def store_clean_trips(
     post-conditions measured on the way. Nothing is published unless all fleets meet them.
     """
     by_fleet = {fleet.taxi_type: trips for fleet, trips in raw.trips_by_fleet().items()}
-    for fleet in FLEETS:
-        if fleet.taxi_type not in by_fleet:
-            log.warning("skipping %s trips: there are no files", fleet.taxi_type)
+    for taxi_type in set(TAXI_TYPES) - set(by_fleet):
+        log.warning("skipping %s trips: there are no files", taxi_type)
     if not by_fleet:
         return {}
     counted = quality.verdict_counts(union_all(by_fleet.values()), rules)
@@ -69,19 +68,52 @@ def store_clean_trips(
     }
     report = partial(_report, local_table(lake.spark, verdicts, counted.schema), rules)
     done = run_together(lake.spark, {**writes, "report": report})
-    rows_in = Counter(dict.fromkeys(by_fleet, 0))
     for taxi_type in by_fleet:
-        done[taxi_type].replace()
-    for verdict in verdicts:
-        rows_in[verdict.taxi_type] += verdict.trips
-    return dict(rows_in)
+        done[taxi_type].replace({"passenger_fill": fill})
+    return {
+        taxi_type: sum(verdict.trips for verdict in verdicts if verdict.taxi_type == taxi_type)
+        for taxi_type in by_fleet
+    }
+
+
+def append_clean_trips(raw: RawData, lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> None:
+    """Clean and append only the files that the cleaned trips lack.
+
+    Missing passenger counts take the medians of the last full cleaning, so that old and new rows
+    are repaired alike without reading the old ones again.
+    """
+    require(*map(lake.clean, TAXI_TYPES), advice="run the cleaning first")
+    is_new = cleaned_files(lake).is_new()
+
+    def append(dataset: Dataset, trips: DataFrame) -> None:
+        if not trips.isEmpty():
+            _checked_draft(dataset, trips, rules, dataset.notes()["passenger_fill"]).append()
+
+    steps = {
+        fleet: partial(append, lake.clean(fleet.taxi_type), trips.where(is_new))
+        for fleet, trips in raw.trips_by_fleet().items()
+    }
+    run_together(lake.spark, steps)
+
+
+def cleaned_files(lake: Lake) -> Ledger:
+    """The monthly files that have cleaned trips, as their folder names tell."""
+    return Ledger().including(
+        (taxi_type, date.fromisoformat(month))
+        for taxi_type in TAXI_TYPES
+        for month in lake.clean(taxi_type).partition_values("file_month")
+    )
+
+
+def stored_fleet_trips(lake: Lake, taxi_type: str) -> DataFrame:
+    """One fleet's cleaned trips. Their type is a constant, so filters on it skip whole files."""
+    return lake.clean(taxi_type).read().withColumn("taxi_type", F.lit(taxi_type))
 
 
 def stored_clean_trips(lake: Lake) -> DataFrame:
-    """The cleaned trips of all fleets that have been cleaned."""
-    datasets = [lake.clean(fleet.taxi_type) for fleet in FLEETS]
-    present = [dataset for dataset in datasets if dataset.exists()]
-    return union_all(dataset.read() for dataset in present or datasets)
+    """The cleaned trips of all fleets that have been cleaned. Fails if there is none."""
+    cleaned = [taxi_type for taxi_type in TAXI_TYPES if lake.clean(taxi_type).exists()]
+    return union_all(stored_fleet_trips(lake, taxi_type) for taxi_type in cleaned or TAXI_TYPES)
 
 
 def store_rejected_trips(

@@ -1,29 +1,62 @@
-"""From delivered files to a validated star schema in one run."""
+"""From delivered files to a validated star schema: all of it at once, or only what is new."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from meterhouse.config import DEFAULT_RULES, CleaningRules
 from meterhouse.functions.frames import local_table
+from meterhouse.plans import cleaning, warehouse
 from meterhouse.plans.accounting import row_counts
-from meterhouse.plans.cleaning import run_cleaning
 from meterhouse.plans.ingestion import run_ingestion
-from meterhouse.plans.warehouse import build_warehouse
+from meterhouse.plans.marts import DAILY_MART, refresh_daily_mart
+from meterhouse.sources.dataset import require
 from meterhouse.sources.inputs import WEATHER_TABLE, Inputs
 from meterhouse.sources.lake import STAGED_DATASETS, WAREHOUSE_TABLES, Lake, Landed
 
 
-def run_end_to_end(inputs: Inputs, lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def run_end_to_end(
+    inputs: Inputs, lake: Lake, rules: CleaningRules = DEFAULT_RULES, before: date | None = None
+) -> DataFrame:
     """Land, clean and build the warehouse, and return the rows in every stored dataset.
 
     A stage that fails raises, so no later one starts. Running again is always safe: landing skips
-    what it has, and the other stages replace their outputs. Weather and holidays come from
-    ready-made tables if the inputs have them, else from the feeds' answers.
+    what it has, and the other stages replace their outputs. ``before`` holds back the trip files of
+    later months.
+    """
+    _land(inputs, lake, before)
+    cleaning.run_cleaning(Landed(lake), lake, rules)
+    warehouse.build_warehouse(lake, inputs.zone_lookup_path, rules)
+    return _inventory(lake)
+
+
+def run_increment(inputs: Inputs, lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Carry newly delivered files into an existing warehouse and its daily mart.
+
+    The work grows with the new files, not with the history. Every stage finds out by itself which
+    files it lacks, so a run that stopped anywhere is completed by the next one.
     """
-    run_ingestion(inputs, lake, from_feeds=not inputs.folder.exists(WEATHER_TABLE))
-    run_cleaning(Landed(lake), lake, rules)
-    build_warehouse(lake, inputs.zone_lookup_path, rules)
+    require(*map(lake.table, WAREHOUSE_TABLES), advice="build the warehouse first")
+    _land(inputs, lake, None)
+    landed = Landed(lake)
+    cleaning.append_clean_trips(landed, lake, rules)
+    cleaning.store_clean_weather(landed, lake)
+    holidays = cleaning.store_clean_holidays(landed, lake)
+    refresh_daily_mart(cleaning.stored_clean_trips(lake), holidays, lake)
+    # Dimensions come first, so that a reader never meets a fact row without its calendar day.
+    warehouse.update_dimensions(lake, trip_dates=lake.mart(DAILY_MART).read())
+    warehouse.append_to_fact(lake)
+    return _inventory(lake)
+
+
+def _land(inputs: Inputs, lake: Lake, before: date | None) -> None:
+    """Weather and holidays come from ready-made tables if there are any, else from the feeds."""
+    run_ingestion(inputs, lake, from_feeds=not inputs.folder.exists(WEATHER_TABLE), before=before)
+
+
+def _inventory(lake: Lake) -> DataFrame:
     counts = row_counts(
         {
             **{("raw", name): lake.raw(name) for name in STAGED_DATASETS},

@@ -29,10 +29,13 @@ FEED_RETRY = Retry(retries=2, pause_seconds=5)
 _BYTES_PER_MB = 1024 * 1024
 
 
-def run_ingestion(inputs: Inputs, lake: Lake, from_feeds: bool = True) -> dict[str, int]:
+def run_ingestion(
+    inputs: Inputs, lake: Lake, from_feeds: bool = True, before: date | None = None
+) -> dict[str, int]:
     """Land trips, weather and holidays, and return the rows added to each dataset.
 
     Weather and holidays are parsed from the feeds' answers, or else taken from ready-made tables.
+    ``before`` holds back the trip files of later months.
     """
 
     def weather() -> int:
@@ -45,7 +48,7 @@ def run_ingestion(inputs: Inputs, lake: Lake, from_feeds: bool = True) -> dict[s
         return land_holidays(inputs.holidays(), lake)
 
     steps = {
-        **_trip_steps(inputs, lake, None),
+        **_trip_steps(inputs, lake, before),
         "weather": partial(FEED_RETRY.run, "landing the weather", weather),
         "holidays": partial(FEED_RETRY.run, "landing the holidays", holidays),
     }

@@ -1,56 +1,51 @@
-"""Which monthly files of cleaned trips a stored table has already taken in."""
+"""Which monthly trip files a stored table has already taken in."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterhouse.config import TAXI_TYPES
-from meterhouse.sources.dataset import Notes, require
-from meterhouse.sources.lake import Lake
+from meterhouse.functions.calendar import in_months
+from meterhouse.sources.dataset import Notes
 
-FileMonths = Mapping[str, Sequence[str]]
+# A taxi type and the first day of a month.
+TripFile = tuple[str, date]
 
 
 @dataclass(frozen=True)
-class NewFiles:
-    """The cleaned files, as months by taxi type, that a table's notes do not list yet."""
+class Ledger:
+    """The files loaded so far. It lives in a table's notes, and so changes only with its rows."""
 
-    lake: Lake
-    loaded: FileMonths
-    months: FileMonths
+    files: frozenset[TripFile] = frozenset()
 
     @classmethod
-    def find(cls, lake: Lake, notes: Notes, before: date | None = None) -> NewFiles:
-        """Look at folder names only, and if given only at the months ``before``."""
-        require(*map(lake.clean, TAXI_TYPES), advice="run the cleaning first")
-        loaded = {name: notes.get("files", {}).get(name, []) for name in TAXI_TYPES}
-        months = {
-            taxi_type: [
-                month
-                for month in lake.clean(taxi_type).partition_values("file_month")
-                if month not in loaded[taxi_type] and date.fromisoformat(month) < (before or date.max)
-            ]
-            for taxi_type in TAXI_TYPES
-        }
-        return cls(lake, loaded, months)
-
-    def __bool__(self) -> bool:
-        return any(self.months.values())
-
-    def scans(self) -> list[DataFrame]:
-        """The trips of the new files, one scan per taxi type."""
-        return [
-            self.lake.clean(taxi_type)
-            .read()
-            .where(F.col("file_month").isin([date.fromisoformat(month) for month in months]))
-            for taxi_type, months in self.months.items()
-        ]
-
-    def notes(self) -> Notes:
-        """The entry to commit together with the new files' rows."""
-        return {"files": {name: [*self.loaded[name], *self.months[name]] for name in TAXI_TYPES}}
+    def from_notes(cls, notes: Notes) -> Ledger:
+        listed = notes.get("files", [])
+        return cls(frozenset((taxi_type, date.fromisoformat(month)) for taxi_type, month in listed))
+
+    def to_notes(self) -> Notes:
+        return {"files": [(taxi_type, str(month)) for taxi_type, month in sorted(self.files)]}
+
+    def including(self, files: Iterable[TripFile]) -> Ledger:
+        return Ledger(self.files | {(taxi_type, month) for taxi_type, month in files})
+
+    def until(self, before: date | None) -> Ledger:
+        """Only the files of the months ``before``, if that is given."""
+        limit = before.replace(day=1) if before else date.max
+        return Ledger().including((of_type, month) for of_type, month in self.files if month < limit)
+
+    def is_new(self, before: date | None = None) -> Column:
+        """True for trips of files that are not listed and, if given, are from months ``before``.
+
+        The test reaches the scan, so files that are loaded already are not read again.
+        """
+        is_new = F.col("file_month") < before.replace(day=1) if before else F.lit(True)
+        for taxi_type in TAXI_TYPES:
+            months = [month for of_type, month in self.files if of_type == taxi_type]
+            is_new &= (F.col("taxi_type") != taxi_type) | ~in_months("file_month", months)
+        return is_new

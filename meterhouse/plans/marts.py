@@ -17,10 +17,12 @@ from meterhouse.analytics.reports import REPORTS
 from meterhouse.analytics.star import SUMMARIES, Star, StoredStar
 from meterhouse.config import DEFAULT_SELECTION, Selection
 from meterhouse.execution import preview, run_together
-from meterhouse.functions.frames import local_table, union_all
+from meterhouse.functions.calendar import month_start
+from meterhouse.functions.frames import local_table
 from meterhouse.operators.totals import trip_totals
 from meterhouse.plans.accounting import row_counts
-from meterhouse.plans.ledger import NewFiles
+from meterhouse.plans.ledger import Ledger
+from meterhouse.session import materialize
 from meterhouse.sources.dataset import require
 from meterhouse.sources.lake import Lake
 from meterhouse.sources.running import RunningTable
@@ -29,6 +31,8 @@ log = logging.getLogger(__name__)
 
 Mart = Callable[[Star], DataFrame]
 
+DAILY_MART = marts.agg_revenue_daily.__name__
+
 
 def publish_mart(mart: Mart, star: Star, lake: Lake) -> DataFrame:
     """Create or replace a mart in the lake and as a view, both under its function's name."""
@@ -62,39 +66,51 @@ def build_reports(lake: Lake, selection: Selection = DEFAULT_SELECTION) -> DataF
     return local_table(lake.spark, counts.items(), "report string, row_count bigint")
 
 
-def refresh_daily_mart(lake: Lake, before: date | None = None) -> int:
-    """Merge the cleaned files that the daily mart lacks into it; returns its latest load's number.
+def refresh_daily_mart(
+    trips: DataFrame, holidays: DataFrame, lake: Lake, before: date | None = None
+) -> int:
+    """Merge the files of cleaned ``trips`` that the daily mart lacks; returns its latest load.
 
     Only new files are read, and only the months that they have trips for are rewritten. A mart from
     :func:`build_marts` does not record its files, so the first refresh after one reads them all.
     ``before`` holds back the files of later months.
     """
-    present = partial(marts.present_days, holidays=lake.clean("holidays").read())
-    table = RunningTable(lake.mart(marts.agg_revenue_daily.__name__), ["trip_date"], present)
-    files = NewFiles.find(lake, table.dataset.notes(), before)
+    present = partial(marts.present_days, holidays=holidays)
+    table = RunningTable(lake.mart(DAILY_MART), ["trip_date"], present)
+    loaded = Ledger.from_notes(table.dataset.notes())
+    new_trips = trips.where(loaded.is_new(before)).withColumn("month", month_start("file_month"))
+    totals = materialize(trip_totals(new_trips, "month", "trip_date"))
+    files = totals.select("taxi_type", "month").distinct().collect()
     if files or not table.last_load():
-        arrived = marts.daily_sums(trip_totals(union_all(files.scans()), "trip_date"))
-        table.add(arrived, table.last_load() + 1, files.notes())
+        notes = loaded.including(files).to_notes()
+        table.add(marts.daily_sums(totals), table.last_load() + 1, notes)
     return table.last_load()
 
 
 def _summarised_star(lake: Lake) -> StoredStar:
     """The warehouse with its summaries brought up to date, after which nothing scans the fact."""
     star = StoredStar(lake)
-    notes = {"fact_version": star.fact_version()}
-
-    def store(name: str) -> None:
-        lake.mart(name).draft(trip_totals(star.trips(), *SUMMARIES[name])).replace(notes)
-
     stale = [name for name in SUMMARIES if not star.is_current(name)]
-    run_together(lake.spark, {name: partial(store, name) for name in stale})
+    run_together(lake.spark, {name: partial(_update_summary, star, name) for name in stale})
     return star
 
 
+def _update_summary(star: StoredStar, name: str) -> None:
+    """Totals are additive, so if the fact has only grown, its new loads are all there is to read."""
+    summary, state = star.lake.mart(name), star.fact_state()
+    covered = summary.notes()
+    if covered.get("build_id") == state["build_id"]:
+        new_trips = star.trips().where(F.col("load_no") > covered["load_no"])
+        summary.draft(trip_totals(new_trips, *SUMMARIES[name])).append(state)
+    else:
+        summary.draft(trip_totals(star.trips(), *SUMMARIES[name])).replace(state)
+
+
 def _publish_and_test(mart: Mart, star: Star, lake: Lake) -> tuple[str, int, int, bool, list[str]]:
     name = mart.__name__
     try:
-        published = publish_mart(mart, star, lake)
+        publish_mart(mart, star, lake)
+        published = lake.spark.table(name)
         rows, trips = published.agg(F.count("*"), F.zeroifnull(F.sum("total_trips"))).first()
         schema = published.schema.toDDL()
         log.info("%s has %d rows of (%s):\n%s", name, rows, schema, preview(published, 10))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -10,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.config import DEFAULT_RULES, CleaningRules
+from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
 from meterhouse.execution import preview, run_together
 from meterhouse.functions.frames import fan_out, local_table, union_all
 from meterhouse.operators import dimensions, fact
 from meterhouse.plans.accounting import row_counts
-from meterhouse.plans.cleaning import stored_clean_trips
-from meterhouse.plans.ledger import NewFiles
+from meterhouse.plans.cleaning import cleaned_files, stored_clean_trips, stored_fleet_trips
+from meterhouse.plans.ledger import Ledger
 from meterhouse.sources.dataset import Draft, Notes, require
 from meterhouse.sources.lake import DIMENSIONS, FACT, STAGED_DATASETS, WAREHOUSE_TABLES, Lake
 from meterhouse.sources.zones import zones_or_fallback
@@ -45,7 +46,7 @@ def build_warehouse(
         return lake.table(name).draft(builders[name]()), {}
 
     steps = {
-        FACT: partial(_draft_load, NewFiles.find(lake, {}), {}),
+        FACT: partial(_draft_load, lake, {}),
         **{name: partial(draft_dimension, name) for name in DIMENSIONS},
     }
     for draft, notes in run_together(lake.spark, steps).values():
@@ -55,7 +56,7 @@ def build_warehouse(
 
 def build_fact(lake: Lake) -> DataFrame:
     """Create or replace the fact alone, and read it back."""
-    draft, notes = _draft_load(NewFiles.find(lake, {}), {})
+    draft, notes = _draft_load(lake, {})
     draft.replace(notes)
     return lake.table(FACT).register()
 
@@ -69,15 +70,25 @@ def append_to_fact(lake: Lake, before: date | None = None) -> int:
     """
     table = lake.table(FACT)
     earlier = table.notes()
-    files = NewFiles.find(lake, earlier, before)
-    if table.exists() and not files:
+    if earlier and _ledger_after_load(lake, earlier, before) == Ledger.from_notes(earlier):
         log.info("%s has all cleaned files already", FACT)
         return 0
-    draft, notes = _draft_load(files, earlier)
+    draft, notes = _draft_load(lake, earlier, before)
     draft.append(notes)
     return notes["last_trip_id"] - earlier.get("last_trip_id", 0)
 
 
+def update_dimensions(lake: Lake, trip_dates: DataFrame) -> None:
+    """Rebuild the weather dimension, and add the ``trip_date`` values that the calendar lacks.
+
+    Days that the calendar has stay as they are, so amended holiday flags are not lost.
+    """
+    lake.table("dim_weather").replace(dimensions.dim_weather(lake.clean("weather").read()))
+    known = lake.table("dim_time").read()
+    days = dimensions.dim_time(trip_dates, lake.clean("holidays").read())
+    lake.table("dim_time").replace(known.unionByName(days.join(known, "date", "left_anti")))
+
+
 def validate_warehouse(lake: Lake) -> DataFrame:
     """Each stored table's rows and columns, and how many fact rows find a row in it."""
     tables = {name: lake.table(name).register() for name in WAREHOUSE_TABLES}
@@ -122,8 +133,22 @@ def _describe(table_name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def _draft_load(files: NewFiles, earlier: Notes) -> tuple[Draft, Notes]:
+def _ledger_after_load(lake: Lake, earlier: Notes, before: date | None) -> Ledger:
+    require(*map(lake.clean, TAXI_TYPES), advice="run the cleaning first")
+    return Ledger.from_notes(earlier).including(cleaned_files(lake).until(before).files)
+
+
+def _draft_load(lake: Lake, earlier: Notes, before: date | None = None) -> tuple[Draft, Notes]:
+    """Write the trips that a fact with the ``earlier`` notes lacks, and give its new notes."""
+    ledger = _ledger_after_load(lake, earlier, before)
     load_no, last_id = earlier.get("load_no", 0) + 1, earlier.get("last_trip_id", 0)
-    numbered, count = fact.number_rows(files.scans(), "trip_id", first=last_id + 1)
-    draft = files.lake.table(FACT).draft(fact.fact_rows(numbered, load_no), fact.FACT_PARTITIONS)
-    return draft, {**files.notes(), "load_no": load_no, "last_trip_id": last_id + count}
+    is_new = Ledger.from_notes(earlier).is_new(before)
+    scans = [stored_fleet_trips(lake, taxi_type).where(is_new) for taxi_type in TAXI_TYPES]
+    numbered, count = fact.number_rows(scans, "trip_id", first=last_id + 1)
+    draft = lake.table(FACT).draft(fact.fact_rows(numbered, load_no), fact.FACT_PARTITIONS)
+    return draft, {
+        "build_id": earlier.get("build_id", uuid.uuid4().hex),
+        "load_no": load_no,
+        "last_trip_id": last_id + count,
+        **ledger.to_notes(),
+    }

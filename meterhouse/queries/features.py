@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.analytics.star import InputStar
 from meterhouse.config import DEFAULT_SEED, DEFAULT_SELECTION, Selection
 from meterhouse.models import features, pricing
-from meterhouse.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_TEST_SHARE, train_test_split
+from meterhouse.operators.sampling import DEFAULT_SAMPLE_SIZE, DEFAULT_TEST_SHARE
 
 
 def daily_revenue_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def fare_train_test_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The fare model's input, split repeatably into training and test rows."""
-    return train_test_split(fare_features(spark, input_dir), test_share, seed)
+    return features.fare_split(InputStar(spark, input_dir), test_share=test_share, seed=seed)
 
 
 def zone_profile(

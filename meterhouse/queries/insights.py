@@ -64,7 +64,7 @@ def zone_balance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_zone_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of fare and duration per zone and taxi type."""
+    """Median and upper percentiles of fare and duration per pickup zone and taxi type."""
     return zones.zone_quantiles(InputStar(spark, input_dir))
 
 

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.analytics import marts
 from meterhouse.analytics.star import InputStar
-from meterhouse.plans import cleaning
 from meterhouse.plans import marts as jobs
-from meterhouse.queries.warehouse import LAST_QUARTER, warehouse_of
-from meterhouse.sources.inputs import Inputs
+from meterhouse.queries.warehouse import LAST_QUARTER, build_warehouse
 from meterhouse.sources.lake import Lake
 from meterhouse.sources.running import change_since
 
 
 def build_marts(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the warehouse, publish the five marts over it and smoke-test each."""
-    return jobs.build_marts(warehouse_of(spark, input_dir, lake_dir))
+    lake = Lake(spark, lake_dir)
+    build_warehouse(spark, input_dir, lake.root)
+    return jobs.build_marts(lake)
 
 
 def agg_revenue_daily(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -70,13 +71,12 @@ def refresh_daily_mart(
 
     A last refresh confirms that no file is left, and that none is counted twice.
     """
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
-    cleaning.store_clean_trips(inputs, lake)
-    cleaning.store_clean_holidays(inputs, lake)
-    backfill = jobs.refresh_daily_mart(lake, before=backfill_until)
-    jobs.refresh_daily_mart(lake)
-    jobs.refresh_daily_mart(lake)
-    stored = lake.mart(marts.agg_revenue_daily.__name__).read()
+    star, lake = InputStar(spark, input_dir), Lake(spark, lake_dir)
+    refresh = partial(jobs.refresh_daily_mart, star.trips(), star.holidays(), lake)
+    backfill = refresh(before=backfill_until)
+    refresh()
+    refresh()
+    stored = lake.mart(jobs.DAILY_MART).read()
     return stored.select(*marts.DAILY_COLUMNS, change_since(backfill).alias("change_type"))
 
 

@@ -16,10 +16,9 @@ from meterhouse.functions.frames import local_table
 from meterhouse.models import demand, fare, pricing
 from meterhouse.models.daily_revenue import compare_daily_revenue_models
 from meterhouse.models.fare import FareModelStore
-from meterhouse.models.features import fare_features
-from meterhouse.operators.sampling import expand_copies
+from meterhouse.models.features import DAILY_FEATURES, fare_features
 from meterhouse.plans import analysis
-from meterhouse.queries.warehouse import warehouse_of
+from meterhouse.queries.warehouse import build_warehouse
 from meterhouse.sources.lake import Lake
 
 DECEMBER = date(2025, 12, 1)
@@ -29,13 +28,15 @@ def run_predictive_analysis(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Build the warehouse, then train, compare and select the daily revenue and fare models."""
-    return analysis.run_predictive_analysis(warehouse_of(spark, input_dir, lake_dir))
+    lake = Lake(spark, lake_dir)
+    build_warehouse(spark, input_dir, lake.root)
+    return analysis.run_predictive_analysis(lake)
 
 
 def daily_revenue_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every day's revenue as three tree models predict it, and which did best on held-out days."""
     comparison = compare_daily_revenue_models(InputStar(spark, input_dir))
-    return comparison.predictions().drop(*comparison.problem.features, "copies")
+    return comparison.predictions().drop(*DAILY_FEATURES)
 
 
 def daily_revenue_importances(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def daily_revenue_importances(spark: SparkSession, input_dir: str) -> DataFrame:
 def fare_model(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every trip's price as three tree models predict it. The best on held-out trips is stored."""
     comparison = FareModelStore(Lake(spark, lake_dir)).train(InputStar(spark, input_dir))
-    return expand_copies(comparison.predictions())
+    return comparison.predictions()
 
 
 def fare_scenarios(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from meterhouse.analytics.star import InputStar
 from meterhouse.config import DEFAULT_SELECTION, Selection
 from meterhouse.plans import marts as jobs
 from meterhouse.plans.ingestion import store_zone_coordinates
-from meterhouse.queries.warehouse import warehouse_of
+from meterhouse.queries.warehouse import build_warehouse
 from meterhouse.sources.inputs import Inputs
+from meterhouse.sources.lake import Lake
 
 
 def build_reports(
@@ -20,7 +21,8 @@ def build_reports(
     selection: Selection = DEFAULT_SELECTION,
 ) -> DataFrame:
     """Build the warehouse and the zone coordinates, and store all twelve reports from them."""
-    lake = warehouse_of(spark, input_dir, lake_dir)
+    lake = Lake(spark, lake_dir)
+    build_warehouse(spark, input_dir, lake.root)
     store_zone_coordinates(Inputs(spark, input_dir), lake)
     return jobs.build_reports(lake, selection)
 

@@ -18,18 +18,27 @@ from meterhouse.sources.zones import zones_or_fallback
 LAST_QUARTER = date(2025, 10, 1)
 
 
-def warehouse_of(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> Lake:
-    """Clean the inputs and build the warehouse, for the jobs that start from there."""
-    lake = Lake(spark, lake_dir)
-    build_warehouse(spark, input_dir, lake.root)
-    return lake
-
-
 def run_end_to_end(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land, clean and build the warehouse in one restartable run, and count what is stored."""
     return end_to_end.run_end_to_end(Inputs(spark, input_dir), Lake(spark, lake_dir))
 
 
+def run_increment(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    backfill_until: date = LAST_QUARTER,
+) -> DataFrame:
+    """Carry only the new files into the warehouse and its daily mart, and count what is stored.
+
+    A lake that has no warehouse yet first gets one from the older files.
+    """
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    if not lake.table(FACT).exists():
+        end_to_end.run_end_to_end(inputs, lake, before=backfill_until)
+    return end_to_end.run_increment(inputs, lake)
+
+
 def build_warehouse(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Clean the inputs, build the fact and the four dimensions, and validate their joins."""
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
@@ -39,7 +48,9 @@ def build_warehouse(spark: SparkSession, input_dir: str, lake_dir: str | None =
 
 def warehouse_columns(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the warehouse, and list every stored column with its type and number of nulls."""
-    return warehouse.describe_warehouse(warehouse_of(spark, input_dir, lake_dir))
+    lake = Lake(spark, lake_dir)
+    build_warehouse(spark, input_dir, lake.root)
+    return warehouse.describe_warehouse(lake)
 
 
 def fact_trips(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:

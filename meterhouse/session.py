@@ -5,22 +5,20 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import MeterhouseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Results do not depend on any of these.
-RECOMMENDED_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # A task's rows fall into a few months, so it can keep a file open for each and skip the sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Sketches are kept per zone and fleet; the default of 128 groups would force a sort.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,7 +32,23 @@ def build_session(
     builder = SparkSession.builder.appName("meterhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes skip their sort within the block, unless the session says otherwise.
+
+    A task's rows fall into a few months, so it can simply keep a file open for each.
+    """
+    is_unset = spark.conf.get(OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(OPEN_FILES_SETTING, "16")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(OPEN_FILES_SETTING)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import MissingInputError
+from meterhouse.session import unsorted_writes
 from meterhouse.sources.filesystem import Folder, escape_glob
 
 Notes = Mapping[str, Any]
@@ -102,12 +103,9 @@ class Dataset(VersionedFolder):
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write ``rows`` without publishing them, so that they can be checked first."""
         base, commit = self.manifest(), self.next_commit()
-        rows.write.save(
-            self.folder / commit,
-            self.file_format,
-            partitionBy=list(partition_by),
-            **_FORMAT_OPTIONS[self.file_format],
-        )
+        writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format]).partitionBy(*partition_by)
+        with unsorted_writes(rows.sparkSession):
+            writer.save(self.folder / commit, self.file_format)
         leaves = "/".join([commit, *(f"{column}=*" for column in partition_by)])
         return Draft(self, base, self.folder.find(leaves), rows.schema)
 
@@ -118,9 +116,10 @@ class Dataset(VersionedFolder):
         return draft.read()
 
     def register(self) -> DataFrame:
-        """Make the published rows available to ``spark.table`` and SQL under the dataset's name."""
-        self.read().createOrReplaceTempView(self.name)
-        return self.spark.table(self.name)
+        """Read the dataset, and make it available to ``spark.table`` and SQL under its name."""
+        rows = self.read()
+        rows.createOrReplaceTempView(self.name)
+        return rows
 
     def partition_values(self, column: str) -> list[str]:
         """The values of a partition column that have rows, without reading any."""

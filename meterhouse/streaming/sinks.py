@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterhouse.session import unsorted_writes
 from meterhouse.sources.running import RunningTable
 from meterhouse.streaming.sources import Pace
 
@@ -43,7 +44,8 @@ def append_rows(rows: DataFrame, path: str, pace: Pace, partition_by: Sequence[s
     def read() -> DataFrame:
         return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    return Stream([_start(writer, path, pace)], read)
+    with unsorted_writes(rows.sparkSession):
+        return Stream([_start(writer, path, pace)], read)
 
 
 def keep_current(
