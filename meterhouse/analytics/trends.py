@@ -45,7 +45,7 @@ def revenue_trend(star: Star) -> DataFrame:
 
 
 def service_gaps(star: Star) -> DataFrame:
-    """Runs of days on which a fleet has no trips at all, which point to an outage or a lost file."""
+    """Runs of days on which a fleet has no trips, which point to an outage or a lost file."""
     day_before = F.lag("trip_date").over(Window.partitionBy("taxi_type").orderBy("trip_date"))
     return (
         star.totals("trip_date")

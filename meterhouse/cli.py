@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -38,7 +37,7 @@ _ARGUMENTS = {
     "--input": {"required": True, "help": "folder with the delivered files"},
     "--lake": {"required": True, "help": "folder in which the jobs store their results"},
     "--years": {"type": int, "nargs": "+", "default": DEFAULT_RULES.years},
-    "--taxi-types": {"nargs": "+", "default": [ALL_FLEETS], "help": "such as yellow or 'Green Cab'"},
+    "--taxi-types": {"nargs": "+", "default": [ALL_FLEETS], "help": "such as 'Green Cab'"},
     "--every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
     "--max-files": {"type": int, "help": "the most files of a taxi type in one batch"},
 }

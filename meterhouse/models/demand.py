@@ -7,7 +7,7 @@ gets its usual share of that.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -32,19 +32,18 @@ def zone_demand_forecast(star: Star, month: date) -> DataFrame:
     """
     month = month.replace(day=1)
     start = date(min(star.years, default=month.year), 1, 1)
-    end = calendar.next_month(month)
     zone_days = star.aggregate(F.col("pulocationid").alias("location_id"), "trip_date", saved=True)
     history = zone_days.where(F.col("trip_date") < month)
     past_trips = history.agg(F.sum("trips")).first()[0]
     if not past_trips:
         raise NotEnoughDataError(f"there are no trips before {month} to learn from")
 
-    city = _city_forecast(star, history, start, month, end)
+    city = _city_forecast(star, history, start, month)
     actual = zone_days.groupBy("location_id", "trip_date").agg(F.sum("trips").alias("actual"))
     return (
         history.groupBy("location_id")
         .agg(F.sum("trips").alias("zone_trips"))
-        .withColumn("trip_date", _each_day(month, end))
+        .withColumn("trip_date", _days_through(month, month))
         .join(city, "trip_date")
         .join(actual.where(F.col("trip_date") >= month), ["location_id", "trip_date"], "left")
         .select(
@@ -57,15 +56,16 @@ def zone_demand_forecast(star: Star, month: date) -> DataFrame:
     )
 
 
-def _city_forecast(star: Star, history: DataFrame, start: date, month: date, end: date) -> DataFrame:
-    """The whole city's expected trips, as ``prediction``, for each day from ``month`` on."""
+def _city_forecast(star: Star, history: DataFrame, start: date, month: date) -> DataFrame:
+    """The whole city's expected trips, as ``prediction``, for each day of ``month``."""
     older_months = calendar.months_between(start, month)[:-RECENT_MONTHS]
+    own_month = calendar.month_start("trip_date")
     effects = {
         **{flag: F.col(flag) for flag in ("is_holiday", "is_rainy", "is_snowy")},
         **{f"weekday_{day}": F.col("day_of_week") == day for day in range(1, 7)},
-        **{f"level_{past:%Y%m}": calendar.month_start("trip_date") == past for past in older_months},
+        **{f"level_{past:%Y%m}": own_month == past for past in older_months},
     }
-    dates = star.spark.range(1, numPartitions=1).select(_each_day(start, end).alias("trip_date"))
+    dates = star.spark.range(1).select(_days_through(start, month).alias("trip_date"))
     days = (
         with_calendar(dates, star.holidays())
         .join(star.weather_by_trip_date(), "trip_date", "left")
@@ -78,8 +78,9 @@ def _city_forecast(star: Star, history: DataFrame, start: date, month: date, end
     # The slight penalty keeps the fit defined when a flag never occurs or a month has no trips.
     regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4)
     model = regression.fit(days.where(F.col("trip_date") < month))
-    return model.transform(days.where(F.col("trip_date") >= month)).select("trip_date", "prediction")
+    forecast = model.transform(days.where(F.col("trip_date") >= month))
+    return forecast.select("trip_date", "prediction")
 
 
-def _each_day(start: date, end: date) -> Column:
-    return F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(days=1))))
+def _days_through(first_day: date, last_month: date) -> Column:
+    return F.explode(F.sequence(F.lit(first_day), F.last_day(F.lit(last_month))))

@@ -23,7 +23,7 @@ from meterhouse.sources.lake import Lake
 
 # Bins widen with the value, as the noise in a price does: by 6% in distance and 10% in duration.
 # Fixed edges make the model independent of how the trips are partitioned, which quantiles are not.
-# Flags count from 1 because zeros would make the feature vectors sparse, and those are slow to read.
+# Flags count from 1 because zeros would make the feature vectors sparse, and so slow to read.
 FARE_BINS = {
     "trip_distance": "width_bucket(log1p(trip_distance), 0, log1p(100), 80)",
     "duration_minutes": f"width_bucket(log(duration_minutes), 0, log({MAX_MODELLED_MINUTES}), 50)",

@@ -73,8 +73,8 @@ class Problem:
             .groupBy("split", *self.bin_columns)
             .agg(F.count("*").alias("weight"), mean.alias("label"), scatter.alias("scatter"))
         )
-        sizes = cells.groupBy("split").agg(F.count("*").alias("cells"), F.sum("weight").alias("rows"))
-        sides = {side.split: side for side in sizes.collect()}
+        sizes = [F.count("*").alias("cells"), F.sum("weight").alias("rows")]
+        sides = {side.split: side for side in cells.groupBy("split").agg(*sizes).collect()}
         for side in ("train", "test"):
             if side not in sides:
                 raise NotEnoughDataError(f"the {self.name} model has no rows to {side} on")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
 from meterhouse.errors import DataQualityError
 from meterhouse.functions import calendar
-from meterhouse.functions.exact import exact_sum, unrounded
 from meterhouse.functions.frames import local_table
 from meterhouse.functions.numeric import finite, percent
 from meterhouse.operators import cleaning
@@ -173,15 +172,12 @@ def lateness(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         calendar.month_start("file_month").alias("file_month"),
         calendar.months_apart("file_month", "trip_date").alias("months_late"),
     ]
-    priced = raw_trips.withColumn("paid", finite("total_amount"))
-    groups = cleaning.judge_groups(priced, rules, keys, {"revenue": exact_sum("paid")})
+    groups = cleaning.judge_groups(raw_trips, rules, keys, {"revenue": F.sum("total_amount")})
     is_clean = F.col("rule_no") == PASSED
-    return unrounded(
-        groups.groupBy("taxi_type", "file_month", "months_late").agg(
-            F.sum("trips").alias("row_count"),
-            _sum_where("trips", is_clean).alias("clean_rows"),
-            _sum_where("revenue", is_clean).alias("clean_revenue"),
-        )
+    return groups.groupBy("taxi_type", "file_month", "months_late").agg(
+        F.sum("trips").alias("row_count"),
+        _sum_where("trips", is_clean).alias("clean_rows"),
+        _sum_where("revenue", is_clean).alias("clean_revenue"),
     )
 
 

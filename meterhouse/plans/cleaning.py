@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -39,7 +40,8 @@ def run_cleaning(raw: RawData, lake: Lake, rules: CleaningRules = DEFAULT_RULES)
     }
     rows_out = row_counts({name: lake.clean(name) for name in rows_in})
     counts = [(name, rows_in.get(name, 0), rows_out.get(name, 0)) for name in STAGED_DATASETS]
-    return local_table(lake.spark, counts, "dataset string, rows_in bigint, rows_out bigint").select(
+    account = local_table(lake.spark, counts, "dataset string, rows_in bigint, rows_out bigint")
+    return account.select(
         "*",
         (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"),
         percent("rows_out", "rows_in").alias("pct_kept"),

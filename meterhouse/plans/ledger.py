@@ -37,7 +37,7 @@ class Ledger:
     def until(self, before: date | None) -> Ledger:
         """Only the files of the months ``before``, if that is given."""
         limit = before.replace(day=1) if before else date.max
-        return Ledger().including((of_type, month) for of_type, month in self.files if month < limit)
+        return Ledger(frozenset((fleet, month) for fleet, month in self.files if month < limit))
 
     def is_new(self, before: date | None = None) -> Column:
         """True for trips of files that are not listed and, if given, are from months ``before``.
@@ -46,6 +46,6 @@ class Ledger:
         """
         is_new = F.col("file_month") < before.replace(day=1) if before else F.lit(True)
         for taxi_type in TAXI_TYPES:
-            months = [month for of_type, month in self.files if of_type == taxi_type]
+            months = [month for fleet, month in self.files if fleet == taxi_type]
             is_new &= (F.col("taxi_type") != taxi_type) | ~in_months("file_month", months)
         return is_new

@@ -42,7 +42,7 @@ def publish_mart(mart: Mart, star: Star, lake: Lake) -> DataFrame:
 
 
 def build_marts(lake: Lake) -> DataFrame:
-    """Publish the five marts and smoke-test them. One that is empty or fails only gets a warning."""
+    """Publish the five marts and smoke-test them. An empty or failing one only gets a warning."""
     star = _summarised_star(lake)
     steps = {mart: partial(_publish_and_test, mart, star, lake) for mart in marts.MARTS}
     return local_table(
@@ -96,7 +96,7 @@ def _summarised_star(lake: Lake) -> StoredStar:
 
 
 def _update_summary(star: StoredStar, name: str) -> None:
-    """Totals are additive, so if the fact has only grown, its new loads are all there is to read."""
+    """Totals are additive, so if the fact has only grown, just its new loads are read."""
     summary, state = star.lake.mart(name), star.fact_state()
     covered = summary.notes()
     if covered.get("build_id") == state["build_id"]:

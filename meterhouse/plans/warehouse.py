@@ -105,7 +105,7 @@ def validate_warehouse(lake: Lake) -> DataFrame:
     matched = {join.dimension: join.matched_rows for join in found["joins"]}
     summary = local_table(
         lake.spark,
-        [(name, rows, matched.get(name), tables[name].columns) for name, rows in found["rows"].items()],
+        [(name, found["rows"][name], matched.get(name), tables[name].columns) for name in tables],
         "table_name string, row_count bigint, matched_trips bigint, column_names array<string>",
     )
     log.info("warehouse:\n%s", preview(summary))

@@ -22,7 +22,9 @@ def build_marts(spark: SparkSession, input_dir: str, lake_dir: str | None = None
     return jobs.build_marts(lake)
 
 
-def agg_revenue_daily(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def agg_revenue_daily(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Trips, revenue, fares and tips per day, in total and per taxi type."""
     return _publish(marts.agg_revenue_daily, spark, input_dir, lake_dir)
 
@@ -57,7 +59,7 @@ def agg_holiday_comparison(
 
 
 def revenue_rollup(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Trips and revenue by taxi type, month and borough with all subtotals, for dashboard filters."""
+    """Trips and revenue by taxi type, month and borough, with all subtotals."""
     return _publish(marts.revenue_rollup, spark, input_dir, lake_dir)
 
 
@@ -86,5 +88,7 @@ def mart_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return marts.reconcile({mart.__name__: mart(star) for mart in marts.MARTS}, star.totals())
 
 
-def _publish(mart: jobs.Mart, spark: SparkSession, input_dir: str, lake_dir: str | None) -> DataFrame:
+def _publish(
+    mart: jobs.Mart, spark: SparkSession, input_dir: str, lake_dir: str | None
+) -> DataFrame:
     return jobs.publish_mart(mart, InputStar(spark, input_dir), Lake(spark, lake_dir))

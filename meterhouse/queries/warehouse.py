@@ -46,7 +46,9 @@ def build_warehouse(spark: SparkSession, input_dir: str, lake_dir: str | None =
     return warehouse.build_warehouse(lake, inputs.zone_lookup_path)
 
 
-def warehouse_columns(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def warehouse_columns(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Build the warehouse, and list every stored column with its type and number of nulls."""
     lake = Lake(spark, lake_dir)
     build_warehouse(spark, input_dir, lake.root)
@@ -117,7 +119,7 @@ def fleet_metadata(spark: SparkSession, input_dir: str, lake_dir: str | None = N
 def update_holiday_flags(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed's amended holiday lists to the stored calendar, building it if it is absent."""
+    """Apply the feed's amended holiday lists to the stored calendar, building it if need be."""
     lake = Lake(spark, lake_dir)
     if not lake.table("dim_time").exists():
         dim_time(spark, input_dir, lake.root)

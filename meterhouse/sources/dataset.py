@@ -95,7 +95,7 @@ class Dataset(VersionedFolder):
             [escape_glob(self.folder / name) for name in folders],
             self.file_format,
             schema,
-            basePath=self.folder.path,
+            basePath=self.folder.path if folders else None,
             **_FORMAT_OPTIONS[self.file_format],
         )
         return rows.select(*schema.names)

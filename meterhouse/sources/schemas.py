@@ -12,6 +12,8 @@ from meterhouse.errors import SchemaError
 Layout = Mapping[str, str]
 
 # Payment types and passenger counts are whole numbers in some files and floats in others.
+TRIP_COUNTS = ("payment_type", "passenger_count")
+
 TRIP_VALUES: Layout = {
     "pulocationid": "bigint",
     "dolocationid": "bigint",
@@ -19,8 +21,7 @@ TRIP_VALUES: Layout = {
     "fare_amount": "double",
     "tip_amount": "double",
     "total_amount": "double",
-    "payment_type": "double",
-    "passenger_count": "double",
+    **dict.fromkeys(TRIP_COUNTS, "double"),
 }
 
 WEATHER_MEASURES: Layout = {

@@ -38,7 +38,7 @@ class Stream:
 
 
 def append_rows(rows: DataFrame, path: str, pace: Pace, partition_by: Sequence[str] = ()) -> Stream:
-    """Append to Parquet. Spark's file sink logs the files of whole batches; readers see no others."""
+    """Append to Parquet. Spark's file sink shows readers only the files of whole batches."""
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
 
     def read() -> DataFrame:
@@ -69,6 +69,6 @@ def keep_current(
 
 
 def _start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
-    # The checkpoint lies inside the output, so that neither can be moved or reset without the other.
+    # The checkpoint lies inside the output, so that the two are moved or reset together.
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()

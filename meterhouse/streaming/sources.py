@@ -38,38 +38,42 @@ def trip_stream(inputs: Inputs, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
 
 def request_stream(inputs: Inputs, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
     """The what-if requests of the price page, as their files appear."""
-    return _table_stream(inputs, PRICE_REQUEST_TABLE, schemas.PRICE_REQUESTS, pace)
+    requests = _table_stream(inputs, PRICE_REQUEST_TABLE, schemas.PRICE_REQUESTS, pace)
+    return schemas.conform(requests, schemas.PRICE_REQUESTS, inputs.folder.path)
 
 
 def _fleet_stream(inputs: Inputs, fleet: Fleet, pace: Pace) -> DataFrame:
-    if inputs.folder.exists(trip_table_name(fleet)):
-        return _table_stream(inputs, trip_table_name(fleet), schemas.trip_table_layout(fleet), pace)
-    latest = next((delivery.name for delivery in reversed(inputs.deliveries(fleet))), None)
-    layout = schemas.trip_layout(fleet)
-    files = _open(inputs, inputs.monthly_file_pattern(fleet), layout, latest, pace)
-    month = F.regexp_extract("_metadata.file_name", MONTH_IN_FILE_NAME, 1).cast("date")
-    dated = files.withColumn("file_month", month)
-    return schemas.conform(dated, schemas.trip_table_layout(fleet), inputs.folder.path)
-
-
-def _table_stream(inputs: Inputs, name: str, layout: schemas.Layout, pace: Pace) -> DataFrame:
-    # A stream watches a folder or a pattern, so a single file is given as a pattern of one choice.
-    pattern = f"{{{name}}}" if inputs.folder.is_file(name) else name
-    has_files = inputs.folder.is_file(name) or inputs.folder.find(f"{name}/[!_.]*")
-    files = _open(inputs, pattern, layout, name if has_files else None, pace)
-    return schemas.conform(files, layout, inputs.folder / name)
+    counts = dict.fromkeys(schemas.TRIP_COUNTS, fleet.count_type)
+    table, layout = trip_table_name(fleet), schemas.trip_table_layout(fleet)
+    if inputs.folder.exists(table):
+        trips = _table_stream(inputs, table, {**layout, **counts}, pace)
+    else:
+        latest = max((delivery.name for delivery in inputs.deliveries(fleet)), default=None)
+        declared = {**schemas.trip_layout(fleet), **counts}
+        files = _open(inputs, inputs.monthly_file_pattern(fleet), declared, latest, pace)
+        month = F.regexp_extract("_metadata.file_name", MONTH_IN_FILE_NAME, 1)
+        trips = files.withColumn("file_month", month.cast("date"))
+    return schemas.conform(trips, layout, inputs.folder.path)
+
+
+def _table_stream(inputs: Inputs, name: str, declared: schemas.Layout, pace: Pace) -> DataFrame:
+    if inputs.folder.is_file(name):
+        # A stream watches a folder or a pattern, so a single file is given as a choice of one.
+        return _open(inputs, f"{{{name}}}", declared, name, pace)
+    has_files = inputs.folder.find(f"{name}/[!_.]*")
+    return _open(inputs, name, declared, name if has_files else None, pace)
 
 
 def _open(
-    inputs: Inputs, pattern: str, layout: schemas.Layout, example: str | None, pace: Pace
+    inputs: Inputs, pattern: str, declared: schemas.Layout, example: str | None, pace: Pace
 ) -> DataFrame:
     """Stream the declared columns. Where there is an ``example`` file, its number types apply."""
     if example:
         stored = inputs.open(example)
-        schemas.require_columns(stored, layout, inputs.folder / example)
+        schemas.require_columns(stored, declared, inputs.folder / example)
         stored_types = {name.lower(): data_type for name, data_type in stored.dtypes}
-        layout = {name: stored_types[name] for name in layout}
-    reader = inputs.spark.readStream.schema(schemas.ddl(layout))
+        declared = {name: stored_types[name] for name in declared}
+    reader = inputs.spark.readStream.schema(schemas.ddl(declared))
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
     return reader.parquet(f"{escape_glob(inputs.folder.path)}/{pattern}")

@@ -46,7 +46,7 @@ def land_trips(inputs: Inputs, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP) -> Stre
 def clean_trips(
     inputs: Inputs, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP, rules: CleaningRules = DEFAULT_RULES
 ) -> Stream:
-    """Append good trips to the cleaned dataset, which is the result, and bad ones to a quarantine."""
+    """Append good trips to the cleaned dataset, which is the result, and quarantine the others."""
     trips = trip_stream(inputs, pace)
     good = cleaning.clean_trips(trips, rules, _FILL).select(*cleaning.CLEAN_COLUMNS)
     bad = cleaning.rejected_trips(trips, rules, _FILL)
@@ -77,19 +77,22 @@ def zone_hourly_demand(
     inputs: Inputs, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP, rules: CleaningRules = DEFAULT_RULES
 ) -> Stream:
     """Keep pickups and revenue per zone and clock hour current."""
-    boroughs = read_zone_lookup(lake.spark, inputs.zone_lookup_path).select("location_id", "borough")
+    zones = read_zone_lookup(lake.spark, inputs.zone_lookup_path)
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (
             cleaning.clean_trips(batch, rules, _FILL)
             .groupBy(F.col("pulocationid").alias("location_id"), "trip_date", "pickup_hour")
-            .agg(F.count("*").alias("total_trips"), exact_sum("total_amount").alias("total_revenue"))
+            .agg(
+                F.count("*").alias("total_trips"),
+                exact_sum("total_amount").alias("total_revenue"),
+            )
             .withColumn("hour_start", calendar.hour_start("trip_date", "pickup_hour"))
             .drop("trip_date", "pickup_hour")
         )
 
     def present(hours: DataFrame) -> DataFrame:
-        return unrounded(hours.join(boroughs, "location_id", "left"))
+        return unrounded(hours.join(zones.select("location_id", "borough"), "location_id", "left"))
 
     keys = ["hour_start", "location_id"]
     table = RunningTable(lake.live_table("zone_hourly_demand"), keys, present)

@@ -119,7 +119,7 @@ TABLES = {
         (3, "Green Cab", "Weekend", "Rainy", -10, None),
         (4, "green", "Weekend", "Rainy", 40, 264),
         (5, "Yellow\tCab", "Weekday", "Clear", 5, 1),
-        (6, "Yellow Cab", "WeeKday", "Clear", 5, 1),
+        (6, "Yellow Cab", "Wee\N{KELVIN SIGN}day", "Clear", 5, 1),
         (7, None, "Weekday", "Clear", 5, 1),
         (8, "All", "", None, 5, 1),
     ],

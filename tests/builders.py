@@ -138,5 +138,8 @@ def square(lon, lat, side):
 
 
 def _write(table, path):
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path)
+    """Let the file appear whole, since a stream may be watching its folder."""
+    hidden = Path(path).with_name(".incoming")
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, hidden)
+    hidden.replace(path)

@@ -37,7 +37,8 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert list(found) == list(wanted)
-        assert found == wanted or found == pytest.approx(wanted, rel=1e-11, abs=1e-11, nan_ok=True)
+        if found != wanted:
+            assert found == {column: _about(value) for column, value in wanted.items()}
 
 
 def only(rows, *columns):
@@ -63,6 +64,11 @@ def crash_before_publishing(dataset_path, times=1_000):
         yield
 
 
+def _about(value):
+    is_float = isinstance(value, float)
+    return pytest.approx(value, rel=1e-11, abs=1e-11, nan_ok=True) if is_float else value
+
+
 def _order(row):
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.8g}" for value in row.values() if isinstance(value, float)]
