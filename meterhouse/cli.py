@@ -13,6 +13,7 @@ from meterhouse.analytics.star import StoredStar
 from meterhouse.config import ALL_FLEETS, DEFAULT_RULES, CleaningRules, Selection
 from meterhouse.errors import MeterhouseError
 from meterhouse.plans import analysis, cleaning, end_to_end, ingestion, marts, revisions, warehouse
+from meterhouse.plans.verification import verify_landing
 from meterhouse.queries.catalog import QUERIES, purpose
 from meterhouse.session import build_session
 from meterhouse.sources.inputs import Inputs
@@ -80,7 +81,7 @@ class Commands:
     def ingest(self) -> DataFrame:
         """Land the trip files and the feeds' answers, and verify the landed files."""
         ingestion.run_ingestion(self.inputs, self.lake)
-        return ingestion.verify_landing(self.lake, self.rules)
+        return verify_landing(self.lake, self.rules)
 
     def clean(self) -> DataFrame:
         """Clean everything that is landed."""

@@ -7,16 +7,14 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from meterhouse.config import DEFAULT_RULES, FLEETS, TAXI_TYPES, CleaningRules, Fleet
-from meterhouse.execution import Retry, preview, run_together
+from meterhouse.config import FLEETS, Fleet
+from meterhouse.execution import Retry, run_together
 from meterhouse.functions import calendar
-from meterhouse.functions.frames import local_table, union_all
 from meterhouse.operators.geometry import zone_centroids
-from meterhouse.sources import feeds, schemas
+from meterhouse.sources import feeds
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.inputs import Delivery, Inputs
 from meterhouse.sources.lake import Lake
@@ -26,8 +24,6 @@ log = logging.getLogger(__name__)
 TRIP_FILE_RETRY = Retry(retries=3, pause_seconds=10)
 FEED_RETRY = Retry(retries=2, pause_seconds=5)
 
-_BYTES_PER_MB = 1024 * 1024
-
 
 def run_ingestion(
     inputs: Inputs, lake: Lake, from_feeds: bool = True, before: date | None = None
@@ -107,43 +103,6 @@ def store_zone_coordinates(inputs: Inputs, lake: Lake) -> DataFrame:
     return lake.zone_coordinates().replace(zone_centroids(inputs.zone_shapes()))
 
 
-def landed_files(lake: Lake) -> DataFrame:
-    """One row per landed monthly file: the run that landed it, its size, rows and pickup range."""
-    runs = local_table(
-        lake.spark,
-        [
-            (taxi_type, date.fromisoformat(month), run_no)
-            for taxi_type in TAXI_TYPES
-            for month, run_no in lake.raw(taxi_type).notes().get("landed_in_run", {}).items()
-        ],
-        "taxi_type string, file_month date, landed_in_run int",
-    )
-    measured = union_all(_measure_files(lake, fleet) for fleet in FLEETS)
-    return runs.join(measured, ["taxi_type", "file_month"]).withColumn("file_name", _file_name())
-
-
-def verify_landing(lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Set the landed trip files against the months of the cleaning period, and log a first look."""
-    run_together(lake.spark, {name: partial(_show_first_file, lake, name) for name in TAXI_TYPES})
-    months = calendar.months_between(rules.period_start, rules.period_end)
-    expected = local_table(
-        lake.spark,
-        [(taxi_type, month, True) for taxi_type in TAXI_TYPES for month in months],
-        "taxi_type string, file_month date, is_expected boolean",
-    )
-    status = F.when(F.isnull("row_count"), "missing").when(F.col("is_expected"), "ok")
-    files_of_type = F.count("row_count").over(Window.partitionBy("taxi_type"))
-    return expected.join(landed_files(lake), ["taxi_type", "file_month"], "full").select(
-        _file_name().alias("file_name"),
-        "taxi_type",
-        status.otherwise("unexpected").alias("status"),
-        F.zeroifnull("row_count").alias("row_count"),
-        "column_count",
-        files_of_type.cast("int").alias("files_of_type"),
-        "size_mb",
-    )
-
-
 def _trip_steps(inputs: Inputs, lake: Lake, before: date | None) -> dict[str, Callable[[], int]]:
     return {fleet.taxi_type: partial(_land_fleet, inputs, lake, fleet, before) for fleet in FLEETS}
 
@@ -178,37 +137,3 @@ def _land_delivery(
     new_files = dict.fromkeys(draft.partition_values("file_month"), run_no)
     draft.append({"run_no": run_no, "landed_in_run": {**landed_in_run, **new_files}})
     return added
-
-
-def _measure_files(lake: Lake, fleet: Fleet) -> DataFrame:
-    dataset = lake.raw(fleet.taxi_type)
-    schema = StructType.fromDDL(schemas.ddl(schemas.trip_table_layout(fleet)))
-    trips = dataset.read_folders(dataset.manifest().folders, schema)
-    parts = trips.groupBy("file_month", "_metadata.file_path", "_metadata.file_size").agg(
-        F.count("*").alias("row_count"),
-        F.min(fleet.pickup_column).alias("first_pickup"),
-        F.max(fleet.pickup_column).alias("last_pickup"),
-    )
-    return parts.groupBy("file_month").agg(
-        F.lit(fleet.taxi_type).alias("taxi_type"),
-        F.sum("row_count").alias("row_count"),
-        F.lit(len(trips.drop("file_month").columns)).alias("column_count"),
-        (F.sum("file_size") / _BYTES_PER_MB).alias("size_mb"),
-        F.min("first_pickup").alias("first_pickup"),
-        F.max("last_pickup").alias("last_pickup"),
-    )
-
-
-def _show_first_file(lake: Lake, taxi_type: str) -> None:
-    dataset = lake.raw(taxi_type)
-    months = dataset.partition_values("file_month")
-    if not months:
-        log.warning("no %s trip files are landed", taxi_type)
-        return
-    first = dataset.read().where(F.col("file_month") == date.fromisoformat(months[0]))
-    log.info("first %s file, %s:\n%s", taxi_type, months[0], preview(first.drop("file_month"), 3))
-
-
-def _file_name() -> Column:
-    month = (F.year("file_month"), F.month("file_month"))
-    return F.format_string("%s_tripdata_%04d-%02d.parquet", "taxi_type", *month)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.frames import local_table
-from meterhouse.plans import ingestion, revisions
+from meterhouse.plans import ingestion, revisions, verification
 from meterhouse.plans.accounting import row_counts
 from meterhouse.sources import feeds, schemas
 from meterhouse.sources.inputs import Inputs
@@ -36,7 +36,7 @@ def ingest_trip_files(
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
     ingestion.land_trips(inputs, lake, before=backfill_until)
     ingestion.land_trips(inputs, lake)
-    return ingestion.landed_files(lake).select(
+    return verification.landed_files(lake).select(
         "file_name", "taxi_type", "landed_in_run", "row_count", "first_pickup", "last_pickup"
     )
 
@@ -45,7 +45,7 @@ def verify_landing(spark: SparkSession, input_dir: str, lake_dir: str | None = N
     """Land the trip files, and report which months are there, missing or unexpected."""
     lake = Lake(spark, lake_dir)
     ingestion.land_trips(Inputs(spark, input_dir), lake)
-    return ingestion.verify_landing(lake)
+    return verification.verify_landing(lake)
 
 
 def ingest_weather(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
