@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,10 +20,13 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # A task's rows fall into a few months, so it can keep a file open for each and skip the sort.
+    OPEN_FILES_SETTING: "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_folder_lock = threading.Lock()
+_lock = threading.Lock()
+_loans: Counter[SparkSession] = Counter()
 
 
 def build_session(
@@ -37,18 +41,25 @@ def build_session(
 
 @contextmanager
 def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let partitioned writes skip their sort within the block, unless the session says otherwise.
+    """Lend a session that lacks it the setting with which partitioned writes skip their sort.
 
-    A task's rows fall into a few months, so it can simply keep a file open for each.
+    A write fails if the setting goes away between its planning and its start. So blocks that
+    overlap in time share the loan, and the last one to end takes it back.
     """
-    is_unset = spark.conf.get(OPEN_FILES_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(OPEN_FILES_SETTING, "16")
+    with _lock:
+        is_lent = _loans[spark] > 0 or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_lent:
+            _loans[spark] += 1
+            spark.conf.set(OPEN_FILES_SETTING, SESSION_SETTINGS[OPEN_FILES_SETTING])
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(OPEN_FILES_SETTING)
+        if is_lent:
+            with _lock:
+                _loans[spark] -= 1
+                if not _loans[spark]:
+                    del _loans[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _folder_lock:
+    with _lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder and not context.master.startswith("local"):
             raise MeterhouseError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
