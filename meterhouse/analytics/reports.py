@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from meterhouse.analytics.marts import daily_sums
 from meterhouse.analytics.star import Star
 from meterhouse.config import DEFAULT_SELECTION, FLEETS, Selection
-from meterhouse.functions.calendar import SUNDAY
 from meterhouse.functions.exact import rounded, unrounded
 from meterhouse.functions.frames import fan_out
 from meterhouse.functions.labels import compact_count, lookup, period_label
@@ -94,6 +93,7 @@ def monthly_revenue(star: Star, selection: Selection = DEFAULT_SELECTION) -> Dat
         _with_period(days)
         .groupBy("selection", "period", "year", "month")
         .agg(*(F.sum(name).alias(name) for name in ("revenue", "revenue_all_days")))
+        .orderBy("selection", "period")
     )
 
 
@@ -104,6 +104,7 @@ def monthly_trips(star: Star, selection: Selection = DEFAULT_SELECTION) -> DataF
         .groupBy("selection", "period", "year", "month")
         .agg(*metrics("total_trips", "yellow_trips", "green_trips"))
         .withColumn("trips_label", compact_count("total_trips"))
+        .orderBy("selection", "period")
     )
 
 
@@ -127,6 +128,7 @@ def revenue_by_borough(star: Star, selection: Selection = DEFAULT_SELECTION) ->
         .groupBy("selection", "borough")
         .agg(*metrics("total_revenue"))
         .withColumn("revenue_rank", _revenue_rank("borough"))
+        .orderBy("selection", "revenue_rank")
     )
 
 
@@ -142,6 +144,7 @@ def top_zones_by_revenue(
         .withColumn("revenue_rank", _revenue_rank("zone_name", "borough"))
         .where(F.col("revenue_rank") <= top)
         .select("selection", "revenue_rank", "zone_name", "borough", "total_revenue", "total_trips")
+        .orderBy("selection", "revenue_rank")
     )
 
 
@@ -187,9 +190,7 @@ def hour_weekday_matrix(star: Star, selection: Selection = DEFAULT_SELECTION) ->
         {"day_order": order, "day_label": label}
         for order, label in enumerate(WEEKDAY_LABELS, start=1)
     ]
-    own_row = F.col("day_order") == F.when(F.col("day_of_week") == SUNDAY, 7).otherwise(
-        F.col("day_of_week")
-    )
+    own_row = F.col("day_order") % 7 == F.col("day_of_week")
     # Every cell is offered to all seven rows, so a weekday without trips keeps its row.
     return (
         _by_selection(star.totals("trip_year", "day_of_week", "pickup_hour"), selection)
@@ -197,6 +198,7 @@ def hour_weekday_matrix(star: Star, selection: Selection = DEFAULT_SELECTION) ->
         .groupBy("selection", "day_order", "day_label")
         .pivot("hour", [f"h{hour:02d}" for hour in range(24)])
         .agg(F.sum(F.when(own_row, F.col("trips"))))
+        .orderBy("selection", "day_order")
     )
 
 

@@ -7,14 +7,12 @@ Each kind of star then picks its cheapest way to get the totals.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_RULES, CleaningRules
-from meterhouse.execution import run_together
 from meterhouse.operators import cleaning, dimensions, totals
 from meterhouse.operators.geometry import zone_centroids
 from meterhouse.operators.weather import clean_weather
@@ -24,13 +22,6 @@ from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import FACT, WAREHOUSE_TABLES, Lake
 from meterhouse.sources.zones import read_zone_lookup
 
-# Totals that are stored with the marts, and their keys. Between them they serve every mart and
-# dashboard report, with at most a row per hour of the calendar or per zone and year.
-SUMMARIES = {
-    "totals_by_hour": ("trip_year", "trip_date", "day_of_week", "pickup_hour"),
-    "totals_by_zone": ("trip_year", "pulocationid"),
-}
-
 
 class Star(ABC):
     """Cleaned trips and their dimensions. Trips have the cleaned columns and ``trip_year``."""
@@ -47,8 +38,12 @@ class Star(ABC):
         """One row per cleaned trip."""
 
     @abstractmethod
-    def totals(self, *keys: str) -> DataFrame:
-        """The standard totals of :mod:`meterhouse.operators.totals` by days, hours or zones."""
+    def summary(self) -> DataFrame | None:
+        """The summary of all trips, if an up-to-date one is at hand."""
+
+    @abstractmethod
+    def scan_totals(self, *keys: str) -> DataFrame:
+        """:meth:`totals` computed from the trips."""
 
     @abstractmethod
     def aggregate(self, *keys: Column | str, saved: bool = False, **measures: Column) -> DataFrame:
@@ -74,6 +69,15 @@ class Star(ABC):
     def holidays(self) -> DataFrame:
         """At least one row, with its ``holiday_date``, for every holiday that has trips."""
 
+    def totals(self, *keys: str) -> DataFrame:
+        """The totals of :mod:`meterhouse.operators.totals` by days, hours or zones."""
+        summary = self.summary()
+        for grain, grain_keys in totals.SUMMARY_GRAINS.items():
+            if summary is not None and set(keys) <= set(grain_keys):
+                at_grain = summary.where(F.col("grain") == grain)
+                return at_grain.select("taxi_type", *keys, *totals.MEASURES)
+        return self.scan_totals(*keys)
+
     def weather_by_trip_date(self) -> DataFrame:
         return self.weather().withColumnRenamed("date", "trip_date")
 
@@ -89,7 +93,7 @@ class InputStar(Star):
         self.spark = spark
         self.inputs = Inputs(spark, path)
         self.rules = rules
-        self._summaries: dict[str, DataFrame] = {}
+        self._summary: DataFrame | None = None
 
     @property
     def years(self) -> tuple[int, ...]:
@@ -107,17 +111,15 @@ class InputStar(Star):
         trips = cleaning.clean_trips(self._raw_trips, self.rules, self._passenger_fill)
         return trips.withColumn("trip_year", F.year("trip_date"))
 
-    def totals(self, *keys: str) -> DataFrame:
-        for name in _summaries_with(keys):
-            if name in self._summaries:
-                return self._summaries[name].select("taxi_type", *keys, *totals.MEASURES)
-        return totals.clean_totals(self._raw_trips, *keys, rules=self.rules)
+    def summarise(self) -> None:
+        """Compute the summary now, so that many marts and reports can share one scan."""
+        self._summary = materialize(totals.summarise(self.trips()))
 
-    def summarised(self) -> InputStar:
-        """Compute the :data:`SUMMARIES` now, so that many analyses can share their scans."""
-        steps = {name: partial(materialize, self.totals(*keys)) for name, keys in SUMMARIES.items()}
-        self._summaries = run_together(self.spark, steps)
-        return self
+    def summary(self) -> DataFrame | None:
+        return self._summary
+
+    def scan_totals(self, *keys: str) -> DataFrame:
+        return totals.clean_totals(self._raw_trips, *keys, rules=self.rules)
 
     def aggregate(self, *keys: Column | str, saved: bool = False, **measures: Column) -> DataFrame:
         return cleaning.clean_groups(self._raw_trips, self.rules, keys, measures, saved)
@@ -149,7 +151,7 @@ class StoredStar(Star):
         return tuple(map(int, self.lake.table(FACT).partition_values("trip_year")))
 
     def fact_state(self) -> Notes:
-        """What a summary must note to be as new as the fact: its build and its latest load."""
+        """What the summary must note to be as new as the fact: its build and its latest load."""
         notes = self.lake.table(FACT).notes()
         return {key: notes[key] for key in ("build_id", "load_no")}
 
@@ -157,15 +159,12 @@ class StoredStar(Star):
         whole = {name: F.col(name).cast("int") for name in ("duration_minutes", "payment_type")}
         return self.lake.table(FACT).read().withColumns(whole)
 
-    def totals(self, *keys: str) -> DataFrame:
-        """Served from a stored summary if one has the keys and is as new as the fact."""
-        for name in _summaries_with(keys):
-            if self.is_current(name):
-                return self.lake.mart(name).read().select("taxi_type", *keys, *totals.MEASURES)
-        return totals.trip_totals(self.trips(), *keys)
+    def summary(self) -> DataFrame | None:
+        stored = self.lake.summary()
+        return stored.read() if stored.notes() == self.fact_state() else None
 
-    def is_current(self, summary: str) -> bool:
-        return self.lake.mart(summary).notes() == self.fact_state()
+    def scan_totals(self, *keys: str) -> DataFrame:
+        return totals.trip_totals(self.trips(), *keys)
 
     def aggregate(self, *keys: Column | str, saved: bool = False, **measures: Column) -> DataFrame:
         named = [measure.alias(name) for name, measure in measures.items()]
@@ -185,7 +184,3 @@ class StoredStar(Star):
     def holidays(self) -> DataFrame:
         calendar = self.lake.table("dim_time").read()
         return calendar.where("is_holiday").select(F.col("date").alias("holiday_date"))
-
-
-def _summaries_with(keys: Sequence[str]) -> list[str]:
-    return [name for name, summary_keys in SUMMARIES.items() if set(keys) <= set(summary_keys)]

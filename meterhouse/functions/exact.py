@@ -1,8 +1,8 @@
 """Sums of money and miles that are exact on the decimal values.
 
-Adding doubles makes a total depend on the order of the rows, and a mean such as 12.345 then rounds
-either way. So totals are decimals from the first aggregation on, can be added up again without
-error, and become doubles only when they are published.
+Adding doubles makes a total depend on the order of the rows, and a mean such as 12.345 can then be
+rounded either way. So totals are decimals from the first aggregation on, can be added up again
+without error, and become doubles only when they are published.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ def zone_demand_forecast(star: Star, month: date) -> DataFrame:
     """Forecast every day of ``month`` for each zone that had pickups before it.
 
     The model sees no trip from ``month`` onwards. ``actual_trips`` and ``baseline_trips``, the
-    zone's plain daily mean so far, are there to judge it.
+    zone's plain daily mean so far, are there to compare it with.
     """
     month = month.replace(day=1)
     start = date(min(star.years, default=month.year), 1, 1)

@@ -1,13 +1,13 @@
 """The ten trip rules, and the repairs made to the trips that pass them.
 
 A trip is charged to the first rule that it breaks; a null, NaN or infinite value breaks its rule.
-Rule 9 is the awkward one: it judges a missing passenger count by the fleet's median count among the
+Rule 9 is the awkward one: it reads a missing passenger count as the fleet's median count among the
 trips that pass rules 1 to 8. There are two ways to deal with that:
 
 * for rows, :func:`passenger_medians` scans once for the medians, and :func:`clean_trips` is then a
   plain filter;
-* for aggregates, :func:`judge_groups` and :func:`clean_groups` group first and apply rule 9 to the
-  groups, so they need a single scan.
+* for aggregates, :func:`classify_groups` and :func:`clean_groups` group first and apply rule 9 to
+  the groups, so they need a single scan.
 
 All functions take raw trips in the shared layout of :func:`meterhouse.sources.inputs.unify`.
 """
@@ -84,7 +84,7 @@ def trip_rules(rules: CleaningRules = DEFAULT_RULES) -> list[Rule]:
 
 
 def got_past(rule_number: int) -> Column:
-    """True for judged rows that pass all rules up to and including the given one."""
+    """True for classified rows that pass all rules up to and including the given one."""
     return (F.col("rule_no") == PASSED) | (F.col("rule_no") > rule_number)
 
 
@@ -130,7 +130,7 @@ def clean_trips(
     )
 
 
-def judge_trips(trips: DataFrame, rules: CleaningRules, fill: PassengerFill) -> DataFrame:
+def classify_trips(trips: DataFrame, rules: CleaningRules, fill: PassengerFill) -> DataFrame:
     """Add ``rule_no``: the first rule that a trip breaks, or :data:`PASSED`."""
     derived = _with_fill(with_derived_values(trips), fill)
     return derived.withColumn("rule_no", _first_broken(trip_rules(rules)))
@@ -143,19 +143,19 @@ def rejected_trips(
     fill = passenger_medians(trips, rules) if fill is None else fill
     numbers = [name for name, data_type in TRIP_VALUES.items() if data_type == "double"]
     return (
-        judge_trips(trips, rules, fill)
+        classify_trips(trips, rules, fill)
         .where(F.col("rule_no") != PASSED)
         .withColumns({name: finite(name) for name in numbers})
         .select(*trips.columns, "rule_no")
     )
 
 
-def judge_groups(
+def classify_groups(
     trips: DataFrame, rules: CleaningRules, keys: Keys, measures: Measures
 ) -> DataFrame:
-    """Aggregate raw trips and judge the groups, in a single scan.
+    """Aggregate raw trips and classify the groups, in a single scan.
 
-    Trips are grouped by fleet, ``keys``, passenger count and their verdict under the other nine
+    Trips are grouped by fleet, ``keys``, passenger count and their outcome under the other nine
     rules. The medians follow from the sizes of those groups, and with them rule 9. Each group has
     its ``trips``, ``measures``, ``passengers``, ``passenger_fill`` and final ``rule_no``.
 
@@ -173,8 +173,8 @@ def clean_groups(
     """Aggregate the trips that cleaning would keep, repaired, straight from the raw trips.
 
     Gives ``trips`` and ``measures`` by fleet, ``keys`` and the filled ``passenger_count``. ``keys``
-    are limited as in :func:`judge_groups`, unless the groups are ``saved``: those are computed at
-    once into the shared folder, may be many, and are cheap to read repeatedly.
+    are limited as in :func:`classify_groups`, unless the groups are ``saved``: those are computed
+    at once into the shared folder, may be many, and are cheap to read repeatedly.
     """
     repaired = with_derived_values(_plausible(trips, rules)).withColumns(_repairs())
     groups = _group(repaired, trip_rules(rules)[PASSENGER_RULE:], keys, measures)
@@ -223,9 +223,9 @@ def _trip_count() -> Column:
 
 
 def _group(trips: DataFrame, rules: Sequence[Rule], keys: Keys, measures: Measures) -> DataFrame:
-    verdict = _first_broken(rules).alias("rule_no")
+    rule_no = _first_broken(rules).alias("rule_no")
     named = [measure.alias(name) for name, measure in measures.items()]
-    return trips.groupBy("taxi_type", *keys, "passengers", verdict).agg(_trip_count(), *named)
+    return trips.groupBy("taxi_type", *keys, "passengers", rule_no).agg(_trip_count(), *named)
 
 
 def _whole_passengers(median: Column) -> Column:

@@ -84,11 +84,11 @@ def validate_joins(key_counts: DataFrame, dimensions: Mapping[str, DataFrame]) -
     ``key_counts`` holds ``trips`` by taxi type, trip date and pickup zone, so the fact is scanned
     once and never joined.
     """
-    verdicts = []
+    findings = []
     for name, (column, key) in LINKS.items():
         known = dimensions[name].select(F.col(key).alias(column), F.lit(True).alias(name))
         key_counts = key_counts.join(known.distinct(), column, "left")
-        verdicts.append(
+        findings.append(
             {
                 "dimension": name,
                 "fact_rows": F.zeroifnull(F.sum("trips")),
@@ -97,4 +97,4 @@ def validate_joins(key_counts: DataFrame, dimensions: Mapping[str, DataFrame]) -
                 "orphan_keys": F.count_distinct(F.when(F.isnull(name), F.col(column))),
             }
         )
-    return key_counts.select(fan_out(verdicts))
+    return key_counts.select(fan_out(findings))

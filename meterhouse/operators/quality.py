@@ -21,11 +21,11 @@ from meterhouse.sources.schemas import TRIP_VALUES
 TRIP_IDENTITY = ("taxi_type", "pickup_datetime", "dropoff_datetime", *TRIP_VALUES)
 
 
-def verdict_counts(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def counts_by_rule(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Raw trips by fleet and first broken rule. This one scan feeds the funnel and the medians."""
     negative_tips = F.count_if(finite("tip_amount") < 0)
     return (
-        cleaning.judge_groups(raw_trips, rules, [], {"negative_tips": negative_tips})
+        cleaning.classify_groups(raw_trips, rules, [], {"negative_tips": negative_tips})
         .groupBy("taxi_type", "passenger_fill", "rule_no")
         .agg(
             F.sum("trips").alias("trips"),
@@ -35,11 +35,11 @@ def verdict_counts(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     )
 
 
-def funnel(verdicts: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The rows that enter and leave each rule, per fleet, from :func:`verdict_counts`."""
+def funnel(counts: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The rows that enter and leave each rule, per fleet, from :func:`counts_by_rule`."""
     labels = {rule.number: rule.label for rule in cleaning.trip_rules(rules)} | {PASSED: "passed"}
     steps = local_table(
-        verdicts.sparkSession,
+        counts.sparkSession,
         [(taxi_type, *step) for taxi_type in TAXI_TYPES for step in labels.items()],
         "taxi_type string, rule_no int, rule_label string",
     )
@@ -49,7 +49,7 @@ def funnel(verdicts: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )
     return (
-        steps.join(verdicts, ["taxi_type", "rule_no"], "left")
+        steps.join(counts, ["taxi_type", "rule_no"], "left")
         .withColumn("rows_removed", F.zeroifnull("trips"))
         .withColumn("rows_before", F.sum("rows_removed").over(from_here_on))
         .where(F.col("rule_no") != PASSED)
@@ -64,12 +64,12 @@ def funnel(verdicts: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
     )
 
 
-def corrections(verdicts: DataFrame) -> DataFrame:
-    """The tips and passenger counts repaired per fleet, from :func:`verdict_counts`."""
-    fleets = local_table(verdicts.sparkSession, zip(TAXI_TYPES), "taxi_type string")
+def corrections(counts: DataFrame) -> DataFrame:
+    """The tips and passenger counts repaired per fleet, from :func:`counts_by_rule`."""
+    fleets = local_table(counts.sparkSession, zip(TAXI_TYPES), "taxi_type string")
     fill = F.coalesce(F.max("passenger_fill"), F.lit(cleaning.DEFAULT_PASSENGERS))
     return (
-        fleets.join(verdicts, "taxi_type", "left")
+        fleets.join(counts, "taxi_type", "left")
         .groupBy("taxi_type")
         .agg(
             F.zeroifnull(F.sum("trips")).alias("raw_rows"),
@@ -142,7 +142,7 @@ def check_before_and_after(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_
     postconditions = Postconditions(rules)
     measures = postconditions.measures()
     raw = (
-        cleaning.judge_groups(raw_trips, rules, [], measures)
+        cleaning.classify_groups(raw_trips, rules, [], measures)
         .groupBy("taxi_type", "passenger_fill")
         .agg(*(check.combine(check.name).alias(check.name) for check in postconditions.checks))
         .collect()
@@ -172,7 +172,7 @@ def lateness(raw_trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         calendar.month_start("file_month").alias("file_month"),
         calendar.months_apart("file_month", "trip_date").alias("months_late"),
     ]
-    groups = cleaning.judge_groups(raw_trips, rules, keys, {"revenue": F.sum("total_amount")})
+    groups = cleaning.classify_groups(raw_trips, rules, keys, {"revenue": F.sum("total_amount")})
     is_clean = F.col("rule_no") == PASSED
     return groups.groupBy("taxi_type", "file_month", "months_late").agg(
         F.sum("trips").alias("row_count"),

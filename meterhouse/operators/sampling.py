@@ -88,13 +88,13 @@ def _even_lots(rows: DataFrame, draw: Column, strata: Strata, share: float) -> D
     lots = rows.withColumn("lot", draw)
     expected = F.sum("size") * share
     allowed = _MAX_STANDARD_DEVIATIONS * F.sqrt(expected * (1 - share)) + 1
-    verdicts = (
+    groups = (
         lots.groupBy(*(stratum.alias(name) for name, stratum in strata.items()))
         .agg(F.count("*").alias("size"), F.count_if(F.col("lot") < share).alias("chosen"))
         .cube(*strata)
         .agg((F.abs(F.sum("chosen") - expected) <= allowed).alias("is_even"))
     )
-    if all(verdict.is_even for verdict in verdicts.collect()):
+    if all(group.is_even for group in groups.collect()):
         return lots
     log.info("repeated rows unbalance the draw; spreading their copies")
     return spread_lots(rows, draw)

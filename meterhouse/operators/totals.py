@@ -17,6 +17,13 @@ from meterhouse.operators import cleaning
 
 MEASURES = ("trips", "revenue", "fare", "tip", "distance", "minutes", "riders")
 
+# The two grains of a summary. Between them they serve every mart and dashboard report, with at most
+# one row per fleet and hour of the calendar, or per fleet, zone and year.
+SUMMARY_GRAINS = {
+    "hour": ("trip_year", "trip_date", "day_of_week", "pickup_hour"),
+    "zone": ("trip_year", "pulocationid"),
+}
+
 # Every published metric is defined here once, as an aggregate over totals. Amounts and means are
 # exact decimals. A fleet without trips has 0 trips and a null revenue.
 METRICS = {
@@ -52,8 +59,15 @@ def metrics(*names: str) -> list[Column]:
 
 def trip_totals(trips: DataFrame, *keys: str) -> DataFrame:
     """Totals of cleaned trips or fact rows by ``keys``. Measures that nobody reads cost nothing."""
-    measures = {"trips": F.count("*"), **_sums(), "riders": F.sum("passenger_count")}
-    return trips.groupBy("taxi_type", *keys).agg(*(measures[name].alias(name) for name in MEASURES))
+    return trips.groupBy("taxi_type", *keys).agg(*_measures())
+
+
+def summarise(trips: DataFrame) -> DataFrame:
+    """Totals at both :data:`SUMMARY_GRAINS` from a single scan; ``grain`` tells them apart."""
+    sets = [["taxi_type", *keys] for keys in SUMMARY_GRAINS.values()]
+    all_keys = dict.fromkeys(key for keys in sets for key in keys)
+    grain = F.when(F.grouping("pulocationid") == 0, "zone").otherwise("hour")
+    return trips.groupingSets(sets, *all_keys).agg(grain.alias("grain"), *_measures())
 
 
 def clean_totals(
@@ -67,6 +81,11 @@ def clean_totals(
     )
 
 
+def _measures() -> list[Column]:
+    measures = {"trips": F.count("*"), **_sums(), "riders": F.sum("passenger_count")}
+    return [measures[name].alias(name) for name in MEASURES]
+
+
 def _sums() -> dict[str, Column]:
     return {
         "revenue": exact_sum("total_amount"),

@@ -61,19 +61,19 @@ def store_clean_trips(
         log.warning("skipping %s trips: there are no files", taxi_type)
     if not by_fleet:
         return {}
-    counted = quality.verdict_counts(union_all(by_fleet.values()), rules)
-    verdicts = counted.collect()
-    fill = {verdict.taxi_type: verdict.passenger_fill for verdict in verdicts}
+    counted = quality.counts_by_rule(union_all(by_fleet.values()), rules)
+    counts = counted.collect()
+    fill = {count.taxi_type: count.passenger_fill for count in counts}
     writes = {
         taxi_type: partial(_checked_draft, lake.clean(taxi_type), trips, rules, fill)
         for taxi_type, trips in by_fleet.items()
     }
-    report = partial(_report, local_table(lake.spark, verdicts, counted.schema), rules)
+    report = partial(_report, local_table(lake.spark, counts, counted.schema), rules)
     done = run_together(lake.spark, {**writes, "report": report})
     for taxi_type in by_fleet:
         done[taxi_type].replace({"passenger_fill": fill})
     return {
-        taxi_type: sum(verdict.trips for verdict in verdicts if verdict.taxi_type == taxi_type)
+        taxi_type: sum(count.trips for count in counts if count.taxi_type == taxi_type)
         for taxi_type in by_fleet
     }
 
@@ -152,6 +152,6 @@ def _checked_draft(
     return draft
 
 
-def _report(verdicts: DataFrame, rules: CleaningRules) -> None:
-    log.info("rows removed per rule:\n%s", preview(quality.funnel(verdicts, rules)))
-    log.info("values repaired:\n%s", preview(quality.corrections(verdicts)))
+def _report(counts: DataFrame, rules: CleaningRules) -> None:
+    log.info("rows removed per rule:\n%s", preview(quality.funnel(counts, rules)))
+    log.info("values repaired:\n%s", preview(quality.corrections(counts)))

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from meterhouse.analytics.star import StoredStar
 from meterhouse.config import DEFAULT_RULES, CleaningRules
 from meterhouse.functions.frames import local_table
 from meterhouse.plans import cleaning, warehouse
 from meterhouse.plans.accounting import row_counts
 from meterhouse.plans.ingestion import run_ingestion
-from meterhouse.plans.marts import DAILY_MART, refresh_daily_mart
+from meterhouse.plans.marts import refresh_daily_mart
 from meterhouse.sources.dataset import require
 from meterhouse.sources.inputs import WEATHER_TABLE, Inputs
 from meterhouse.sources.lake import STAGED_DATASETS, WAREHOUSE_TABLES, Lake, Landed
@@ -43,11 +44,9 @@ def run_increment(inputs: Inputs, lake: Lake, rules: CleaningRules = DEFAULT_RUL
     landed = Landed(lake)
     cleaning.append_clean_trips(landed, lake, rules)
     cleaning.store_clean_weather(landed, lake)
-    holidays = cleaning.store_clean_holidays(landed, lake)
-    refresh_daily_mart(cleaning.stored_clean_trips(lake), holidays, lake)
-    # Dimensions come first, so that a reader never meets a fact row without its calendar day.
-    warehouse.update_dimensions(lake, trip_dates=lake.mart(DAILY_MART).read())
-    warehouse.append_to_fact(lake)
+    cleaning.store_clean_holidays(landed, lake)
+    warehouse.extend_warehouse(lake)
+    refresh_daily_mart(cleaning.stored_clean_trips(lake), StoredStar(lake).holidays(), lake)
     return _inventory(lake)
 
 

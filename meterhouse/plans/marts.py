@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from meterhouse.analytics import marts
 from meterhouse.analytics.reports import REPORTS
-from meterhouse.analytics.star import SUMMARIES, Star, StoredStar
+from meterhouse.analytics.star import Star, StoredStar
 from meterhouse.config import DEFAULT_SELECTION, Selection
 from meterhouse.execution import preview, run_together
 from meterhouse.functions.calendar import month_start
 from meterhouse.functions.frames import local_table
-from meterhouse.operators.totals import trip_totals
+from meterhouse.operators.totals import summarise, trip_totals
 from meterhouse.plans.accounting import row_counts
 from meterhouse.plans.ledger import Ledger
 from meterhouse.session import materialize
@@ -88,22 +88,18 @@ def refresh_daily_mart(
 
 
 def _summarised_star(lake: Lake) -> StoredStar:
-    """The warehouse with its summaries brought up to date, after which nothing scans the fact."""
-    star = StoredStar(lake)
-    stale = [name for name in SUMMARIES if not star.is_current(name)]
-    run_together(lake.spark, {name: partial(_update_summary, star, name) for name in stale})
-    return star
-
+    """The warehouse with its summary brought up to date, after which nothing scans the fact.
 
-def _update_summary(star: StoredStar, name: str) -> None:
-    """Totals are additive, so if the fact has only grown, just its new loads are read."""
-    summary, state = star.lake.mart(name), star.fact_state()
-    covered = summary.notes()
-    if covered.get("build_id") == state["build_id"]:
+    Totals are additive, so if the fact has only grown, just its new loads are read.
+    """
+    star, summary = StoredStar(lake), lake.summary()
+    covered, state = summary.notes(), star.fact_state()
+    if covered.get("build_id") != state["build_id"]:
+        summary.draft(summarise(star.trips())).replace(state)
+    elif covered != state:
         new_trips = star.trips().where(F.col("load_no") > covered["load_no"])
-        summary.draft(trip_totals(new_trips, *SUMMARIES[name])).append(state)
-    else:
-        summary.draft(trip_totals(star.trips(), *SUMMARIES[name])).replace(state)
+        summary.draft(summarise(new_trips)).append(state)
+    return star
 
 
 def _publish_and_test(mart: Mart, star: Star, lake: Lake) -> tuple[str, int, int, bool, list[str]]:

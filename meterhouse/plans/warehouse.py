@@ -78,15 +78,18 @@ def append_to_fact(lake: Lake, before: date | None = None) -> int:
     return notes["last_trip_id"] - earlier.get("last_trip_id", 0)
 
 
-def update_dimensions(lake: Lake, trip_dates: DataFrame) -> None:
-    """Rebuild the weather dimension, and add the ``trip_date`` values that the calendar lacks.
+def extend_warehouse(lake: Lake) -> None:
+    """Append the new cleaned files to the fact, and bring weather and calendar up to date.
 
-    Days that the calendar has stay as they are, so amended holiday flags are not lost.
+    The dimensions come first, so that a reader never meets a fact row without its calendar day.
+    Days that the calendar has stay as they are, which keeps amended holiday flags.
     """
     lake.table("dim_weather").replace(dimensions.dim_weather(lake.clean("weather").read()))
+    new_trips = stored_clean_trips(lake).where(Ledger.from_notes(lake.table(FACT).notes()).is_new())
+    days = dimensions.dim_time(new_trips, lake.clean("holidays").read())
     known = lake.table("dim_time").read()
-    days = dimensions.dim_time(trip_dates, lake.clean("holidays").read())
     lake.table("dim_time").replace(known.unionByName(days.join(known, "date", "left_anti")))
+    append_to_fact(lake)
 
 
 def validate_warehouse(lake: Lake) -> DataFrame:

@@ -42,12 +42,12 @@ def rejected_trips(spark: SparkSession, input_dir: str, lake_dir: str | None = N
 
 def clean_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many trips each rule removes, in rule order, per taxi type."""
-    return quality.funnel(quality.verdict_counts(Inputs(spark, input_dir).trips()))
+    return quality.funnel(quality.counts_by_rule(Inputs(spark, input_dir).trips()))
 
 
 def clean_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many negative tips and missing passenger counts cleaning repairs."""
-    return quality.corrections(quality.verdict_counts(Inputs(spark, input_dir).trips()))
+    return quality.corrections(quality.counts_by_rule(Inputs(spark, input_dir).trips()))
 
 
 def clean_postconditions(spark: SparkSession, input_dir: str) -> DataFrame:

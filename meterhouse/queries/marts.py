@@ -84,7 +84,8 @@ def refresh_daily_mart(
 
 def mart_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The trips and revenue that each mart loses to missing zones or weather days."""
-    star = InputStar(spark, input_dir).summarised()
+    star = InputStar(spark, input_dir)
+    star.summarise()
     return marts.reconcile({mart.__name__: mart(star) for mart in marts.MARTS}, star.totals())
 
 

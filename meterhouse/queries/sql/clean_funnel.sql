@@ -1,4 +1,4 @@
--- uses: judged_trips, dim_taxi_type
+-- uses: classified_trips, dim_taxi_type
 SELECT taxi_type, steps.rule_no::INT AS rule_no,
        ['dropoff after pickup', 'pickup from 2025-01-01 and before 2026-01-01', 'fare at least 3',
         'fare at most 500', 'total above 0', 'distance above 0', 'distance at most 100',
@@ -9,5 +9,5 @@ SELECT taxi_type, steps.rule_no::INT AS rule_no,
        rows_before - rows_removed AS rows_after,
        if(rows_before = 0, 0, 100 * rows_removed / rows_before) AS pct_removed
 FROM (SELECT taxi_type, unnest(range(1, 11)) AS rule_no FROM dim_taxi_type) AS steps
-LEFT JOIN judged_trips AS trips USING (taxi_type)
+LEFT JOIN classified_trips AS trips USING (taxi_type)
 GROUP BY taxi_type, steps.rule_no

@@ -1,4 +1,4 @@
--- uses: agg_revenue_daily, judged_trips
+-- uses: agg_revenue_daily, classified_trips
 SELECT *
 FROM agg_revenue_daily
 JOIN (SELECT pickup_datetime::DATE AS trip_date,
@@ -6,6 +6,6 @@ JOIN (SELECT pickup_datetime::DATE AS trip_date,
                   WHEN max(file_month) >= DATE '2025-10-01' THEN 'updated'
                   ELSE 'kept'
              END AS change_type
-      FROM judged_trips
+      FROM classified_trips
       WHERE rule_no = 0
       GROUP BY 1) USING (trip_date)

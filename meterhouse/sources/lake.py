@@ -51,6 +51,10 @@ class Lake:
     def mart(self, name: str) -> Dataset:
         return Dataset(self.spark, self.path("marts", name))
 
+    def summary(self) -> Dataset:
+        """The trip totals that marts and reports are computed from."""
+        return self.mart("trip_totals")
+
     def report(self, name: str) -> Dataset:
         return Dataset(self.spark, self.path("reports", name))
 

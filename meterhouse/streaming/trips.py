@@ -107,7 +107,7 @@ def quality_monitor(
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (
-            cleaning.judge_trips(batch, rules, _FILL)
+            cleaning.classify_trips(batch, rules, _FILL)
             .groupBy(calendar.month_start("file_month").alias("file_month"), "taxi_type", "rule_no")
             .agg(F.count("*").alias("row_count"))
         )

@@ -15,7 +15,7 @@ from meterhouse.plans import cleaning as jobs
 from tests.builders import trip, write_inputs
 from tests.checks import assert_same_rows, by_key, crash_before_publishing, records
 
-VERDICTS = [
+CASES = [
     (trip(seconds=0), 1),
     (trip(dropoff_datetime=None), 1),
     (trip("2024-12-31 23:59:59"), 2),
@@ -56,13 +56,13 @@ def raw(spark, tmp_path):
 
 
 def test_each_trip_is_charged_to_the_first_rule_that_it_breaks(raw):
-    trips = raw(green=[{**row, "payment_type": case} for case, (row, _) in enumerate(VERDICTS)])
+    trips = raw(green=[{**row, "payment_type": case} for case, (row, _) in enumerate(CASES)])
     fill = cleaning.passenger_medians(trips)
-    by_row = cleaning.judge_trips(trips, DEFAULT_RULES, fill)
-    by_group = cleaning.judge_groups(trips, DEFAULT_RULES, ["payment_type"], {})
-    for judged in (by_row, by_group):
-        found = [row.rule_no for row in judged.orderBy("payment_type").collect()]
-        assert found == [rule_no for _, rule_no in VERDICTS]
+    by_row = cleaning.classify_trips(trips, DEFAULT_RULES, fill)
+    by_group = cleaning.classify_groups(trips, DEFAULT_RULES, ["payment_type"], {})
+    for classified in (by_row, by_group):
+        found = [row.rule_no for row in classified.orderBy("payment_type").collect()]
+        assert found == [rule_no for _, rule_no in CASES]
 
 
 @pytest.mark.parametrize(

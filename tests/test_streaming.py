@@ -70,7 +70,7 @@ def test_every_dropped_trip_is_quarantined_under_its_rule(spark, inputs, lake, a
     arrive(inputs, *range(PARTS))
     trips.clean_trips(inputs, lake).finish()
     quarantine = spark.read.parquet(lake.path("streams", "rejected_trips"))
-    verdicts = [row["stream_rule_no"] for row in defined("judged_trips", awkward_dir)]
+    verdicts = [row["stream_rule_no"] for row in defined("classified_trips", awkward_dir)]
     assert sorted(row[0] for row in quarantine.select("rule_no").collect()) == sorted(
         filter(None, verdicts)
     )

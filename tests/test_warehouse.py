@@ -142,7 +142,7 @@ def test_an_increment_adds_new_files_without_rewriting_old_ones(spark, tmp_path)
     deliver(input_dir, GREEN, "2025-01", [trip("2025-01-06")])
     end_to_end.run_end_to_end(inputs, lake)
     build_marts(lake)
-    kept = [lake.clean("yellow"), lake.table(FACT), lake.mart("totals_by_zone")]
+    kept = [lake.clean("yellow"), lake.table(FACT), lake.summary()]
     old_folders = [set(dataset.manifest().folders) for dataset in kept]
 
     arrivals = [trip("2025-01-05"), trip("2025-02-01", passenger_count=None), trip(seconds=0)]
