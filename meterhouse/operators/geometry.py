@@ -9,7 +9,7 @@ from meterhouse.functions.numeric import is_finite
 from meterhouse.sources.schemas import ZONE_COORDINATES
 
 # An area this small against the terms that were added up to get it is rounding noise.
-_FLAT = 1e-9
+_FLAT = 1e-11
 
 
 def zone_centroids(shapes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_SEED
 from meterhouse.functions.numeric import uniform_hash
-from meterhouse.session import materialize_as_table
+from meterhouse.session import materialize, materialize_as_table
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,11 @@ def train_test_split(
     """Add ``split``: 'test' with probability ``test_share`` for every row, else 'train'."""
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
-    lots = _even_lots(rows, uniform_hash(seed, *rows.columns), strata, test_share)
-    side = F.when(F.col("lot") < test_share, "test").otherwise("train")
-    return lots.select(*rows.columns, side.alias("split"))
+    draw, is_test = uniform_hash(seed, *rows.columns), F.col("lot") < test_share
+    lots = rows.withColumn("lot", draw)
+    if not _is_even(_tally(lots, strata, F.count("*"), F.count_if(is_test)), test_share):
+        lots = spread_lots(rows, draw)
+    return lots.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("lot")
 
 
 def sample_rows(
@@ -57,13 +59,17 @@ def sample_rows(
     """
     if size < 0:
         raise ValueError("size must not be negative")
-    population = rows.count()
+    sizes = materialize(_tally(rows, strata, size=F.count("*"), chosen=F.lit(0)))
+    population = sizes.agg(F.sum("size")).first()[0] or 0
     if population <= size:
         return rows
     threshold = min(1.0, (size + 10 * math.sqrt(size) + 100) / population)
     # Salted, so that a sample is not simply the test side of a split with the same seed.
     draw = uniform_hash(seed, F.lit("sample"), *rows.columns)
-    candidates = _even_lots(rows, draw, strata, threshold).where(F.col("lot") < threshold)
+    candidates = materialize(rows.withColumn("lot", draw).where(F.col("lot") < threshold))
+    drawn = _tally(candidates, strata, size=F.lit(0), chosen=F.count("*"))
+    if not _is_even(sizes.unionByName(drawn), threshold):
+        candidates = spread_lots(rows, draw).where(F.col("lot") < threshold)
     return candidates.orderBy("lot", *rows.columns).limit(size).drop("lot")
 
 
@@ -71,6 +77,7 @@ def spread_lots(
     rows: DataFrame, draw: Column, copies_per_piece: int = _COPIES_PER_PIECE
 ) -> DataFrame:
     """Add ``lot``, evenly spaced among the copies of a row. Very many copies are split up."""
+    log.info("counting repeated rows to spread their copies")
     counted = materialize_as_table(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     copies, first, piece = F.col("copies"), F.col("first_copy"), F.lit(copies_per_piece)
     pieces = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, piece)))
@@ -83,18 +90,15 @@ def spread_lots(
     )
 
 
-def _even_lots(rows: DataFrame, draw: Column, strata: Strata, share: float) -> DataFrame:
-    """Add ``lot`` so that the rows below ``share`` are as even as independent draws would be."""
-    lots = rows.withColumn("lot", draw)
+def _tally(rows: DataFrame, strata: Strata, size: Column, chosen: Column) -> DataFrame:
+    keys = [stratum.alias(name) for name, stratum in strata.items()]
+    return rows.groupBy(*keys).agg(size.alias("size"), chosen.alias("chosen"))
+
+
+def _is_even(tally: DataFrame, share: float) -> bool:
+    """True if every stratum and subtotal is as close to ``share`` as independent draws would be."""
     expected = F.sum("size") * share
     allowed = _MAX_STANDARD_DEVIATIONS * F.sqrt(expected * (1 - share)) + 1
-    groups = (
-        lots.groupBy(*(stratum.alias(name) for name, stratum in strata.items()))
-        .agg(F.count("*").alias("size"), F.count_if(F.col("lot") < share).alias("chosen"))
-        .cube(*strata)
-        .agg((F.abs(F.sum("chosen") - expected) <= allowed).alias("is_even"))
-    )
-    if all(group.is_even for group in groups.collect()):
-        return lots
-    log.info("repeated rows unbalance the draw; spreading their copies")
-    return spread_lots(rows, draw)
+    is_close = F.abs(F.sum("chosen") - expected) <= allowed
+    groups = tally.cube(*tally.drop("size", "chosen").columns).agg(is_close.alias("is_close"))
+    return all(group.is_close for group in groups.collect())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -16,8 +15,8 @@ from meterhouse.functions.frames import local_table, union_all
 from meterhouse.functions.numeric import percent
 from meterhouse.operators import cleaning, quality, weather
 from meterhouse.plans.accounting import row_counts
-from meterhouse.plans.ledger import Ledger
-from meterhouse.sources.dataset import Dataset, Draft, require
+from meterhouse.session import materialize
+from meterhouse.sources.dataset import Dataset, Draft
 from meterhouse.sources.inputs import RawData
 from meterhouse.sources.lake import STAGED_DATASETS, Lake
 
@@ -61,21 +60,18 @@ def store_clean_trips(
         log.warning("skipping %s trips: there are no files", taxi_type)
     if not by_fleet:
         return {}
-    counted = quality.counts_by_rule(union_all(by_fleet.values()), rules)
-    counts = counted.collect()
-    fill = {count.taxi_type: count.passenger_fill for count in counts}
+    counts = materialize(quality.counts_by_rule(union_all(by_fleet.values()), rules))
+    repairs = {row.taxi_type: row for row in quality.corrections(counts).collect()}
+    fill = {taxi_type: row.median_passengers for taxi_type, row in repairs.items()}
+    log.info("rows removed per rule:\n%s", preview(quality.funnel(counts, rules)))
+    log.info("values repaired: %s", [row.asDict() for row in repairs.values()])
     writes = {
         taxi_type: partial(_checked_draft, lake.clean(taxi_type), trips, rules, fill)
         for taxi_type, trips in by_fleet.items()
     }
-    report = partial(_report, local_table(lake.spark, counts, counted.schema), rules)
-    done = run_together(lake.spark, {**writes, "report": report})
-    for taxi_type in by_fleet:
-        done[taxi_type].replace({"passenger_fill": fill})
-    return {
-        taxi_type: sum(count.trips for count in counts if count.taxi_type == taxi_type)
-        for taxi_type in by_fleet
-    }
+    for draft in run_together(lake.spark, writes).values():
+        draft.noting({"passenger_fill": fill}).replace()
+    return {taxi_type: repairs[taxi_type].raw_rows for taxi_type in by_fleet}
 
 
 def append_clean_trips(raw: RawData, lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> None:
@@ -84,8 +80,7 @@ def append_clean_trips(raw: RawData, lake: Lake, rules: CleaningRules = DEFAULT_
     Missing passenger counts take the medians of the last full cleaning, so that old and new rows
     are repaired alike without reading the old ones again.
     """
-    require(*map(lake.clean, TAXI_TYPES), advice="run the cleaning first")
-    is_new = cleaned_files(lake).is_new()
+    is_new = lake.cleaned_files().is_new()
 
     def append(dataset: Dataset, trips: DataFrame) -> None:
         if not trips.isEmpty():
@@ -98,26 +93,6 @@ def append_clean_trips(raw: RawData, lake: Lake, rules: CleaningRules = DEFAULT_
     run_together(lake.spark, steps)
 
 
-def cleaned_files(lake: Lake) -> Ledger:
-    """The monthly files that have cleaned trips, as their folder names tell."""
-    return Ledger().including(
-        (taxi_type, date.fromisoformat(month))
-        for taxi_type in TAXI_TYPES
-        for month in lake.clean(taxi_type).partition_values("file_month")
-    )
-
-
-def stored_fleet_trips(lake: Lake, taxi_type: str) -> DataFrame:
-    """One fleet's cleaned trips. Their type is a constant, so filters on it skip whole files."""
-    return lake.clean(taxi_type).read().withColumn("taxi_type", F.lit(taxi_type))
-
-
-def stored_clean_trips(lake: Lake) -> DataFrame:
-    """The cleaned trips of all fleets that have been cleaned. Fails if there is none."""
-    cleaned = [taxi_type for taxi_type in TAXI_TYPES if lake.clean(taxi_type).exists()]
-    return union_all(stored_fleet_trips(lake, taxi_type) for taxi_type in cleaned or TAXI_TYPES)
-
-
 def store_rejected_trips(
     raw: RawData, lake: Lake, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -150,8 +125,3 @@ def _checked_draft(
     else:
         log.warning("no %s trip passed cleaning", dataset.name)
     return draft
-
-
-def _report(counts: DataFrame, rules: CleaningRules) -> None:
-    log.info("rows removed per rule:\n%s", preview(quality.funnel(counts, rules)))
-    log.info("values repaired:\n%s", preview(quality.corrections(counts)))

@@ -46,7 +46,7 @@ def run_increment(inputs: Inputs, lake: Lake, rules: CleaningRules = DEFAULT_RUL
     cleaning.store_clean_weather(landed, lake)
     cleaning.store_clean_holidays(landed, lake)
     warehouse.extend_warehouse(lake)
-    refresh_daily_mart(cleaning.stored_clean_trips(lake), StoredStar(lake).holidays(), lake)
+    refresh_daily_mart(lake.cleaned_trips(), StoredStar(lake).holidays(), lake)
     return _inventory(lake)
 
 

@@ -94,7 +94,7 @@ def land_holidays(holidays: DataFrame, lake: Lake, covered: DataFrame | None = N
         return 0
     draft = dataset.draft(holidays.where(F.col("holiday_year").isin(new_years)))
     added = draft.read().count()
-    draft.append({"years": sorted(landed | new_years)})
+    draft.noting({"years": sorted(landed | new_years)}).append()
     return added
 
 
@@ -135,5 +135,5 @@ def _land_delivery(
     draft = dataset.draft(trips, partition_by=["file_month"])
     added = draft.read().count()
     new_files = dict.fromkeys(draft.partition_values("file_month"), run_no)
-    draft.append({"run_no": run_no, "landed_in_run": {**landed_in_run, **new_files}})
+    draft.noting({"run_no": run_no, "landed_in_run": {**landed_in_run, **new_files}}).append()
     return added

@@ -21,10 +21,10 @@ from meterhouse.functions.calendar import month_start
 from meterhouse.functions.frames import local_table
 from meterhouse.operators.totals import summarise, trip_totals
 from meterhouse.plans.accounting import row_counts
-from meterhouse.plans.ledger import Ledger
 from meterhouse.session import materialize
 from meterhouse.sources.dataset import require
 from meterhouse.sources.lake import Lake
+from meterhouse.sources.ledger import Ledger
 from meterhouse.sources.running import RunningTable
 
 log = logging.getLogger(__name__)
@@ -95,10 +95,10 @@ def _summarised_star(lake: Lake) -> StoredStar:
     star, summary = StoredStar(lake), lake.summary()
     covered, state = summary.notes(), star.fact_state()
     if covered.get("build_id") != state["build_id"]:
-        summary.draft(summarise(star.trips())).replace(state)
+        summary.draft(summarise(star.trips())).noting(state).replace()
     elif covered != state:
         new_trips = star.trips().where(F.col("load_no") > covered["load_no"])
-        summary.draft(summarise(new_trips)).append(state)
+        summary.draft(summarise(new_trips)).noting(state).append()
     return star
 
 

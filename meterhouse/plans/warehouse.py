@@ -1,24 +1,21 @@
-"""Building the star schema from the cleaned datasets, and adding new files to its fact."""
+"""Building the star schema from the cleaned datasets, extending it and checking it."""
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Callable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
+from meterhouse.config import DEFAULT_RULES, CleaningRules
 from meterhouse.execution import preview, run_together
 from meterhouse.functions.frames import fan_out, local_table, union_all
-from meterhouse.operators import dimensions, fact
+from meterhouse.operators import dimensions
+from meterhouse.operators.fact import validate_joins
 from meterhouse.plans.accounting import row_counts
-from meterhouse.plans.cleaning import cleaned_files, stored_clean_trips, stored_fleet_trips
-from meterhouse.plans.ledger import Ledger
-from meterhouse.sources.dataset import Draft, Notes, require
+from meterhouse.plans.fact import Progress, append_to_fact, draft_fact
+from meterhouse.sources.dataset import require
 from meterhouse.sources.lake import DIMENSIONS, FACT, STAGED_DATASETS, WAREHOUSE_TABLES, Lake
 from meterhouse.sources.zones import zones_or_fallback
 
@@ -33,51 +30,18 @@ def build_warehouse(
     All five tables are written before any is published, so a failure leaves the old ones in place.
     """
     require(*map(lake.clean, STAGED_DATASETS), advice="run the cleaning first")
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "dim_location": lambda: zones_or_fallback(lake.spark, zone_lookup_path, rules),
-        "dim_time": lambda: dimensions.dim_time(
-            stored_clean_trips(lake), lake.clean("holidays").read()
-        ),
-        "dim_weather": lambda: dimensions.dim_weather(lake.clean("weather").read()),
-        "dim_taxi_type": lambda: dimensions.dim_taxi_type(lake.spark),
+    rows = {
+        "dim_location": zones_or_fallback(lake.spark, zone_lookup_path, rules),
+        "dim_time": dimensions.dim_time(lake.cleaned_trips(), lake.clean("holidays").read()),
+        "dim_weather": dimensions.dim_weather(lake.clean("weather").read()),
+        "dim_taxi_type": dimensions.dim_taxi_type(lake.spark),
     }
-
-    def draft_dimension(name: str) -> tuple[Draft, Notes]:
-        return lake.table(name).draft(builders[name]()), {}
-
-    steps = {
-        FACT: partial(_draft_load, lake, {}),
-        **{name: partial(draft_dimension, name) for name in DIMENSIONS},
-    }
-    for draft, notes in run_together(lake.spark, steps).values():
-        draft.replace(notes)
+    steps = {name: partial(lake.table(name).draft, rows[name]) for name in DIMENSIONS}
+    for draft in run_together(lake.spark, {**steps, FACT: partial(draft_fact, lake)}).values():
+        draft.replace()
     return validate_warehouse(lake)
 
 
-def build_fact(lake: Lake) -> DataFrame:
-    """Create or replace the fact alone, and read it back."""
-    draft, notes = _draft_load(lake, {})
-    draft.replace(notes)
-    return lake.table(FACT).register()
-
-
-def append_to_fact(lake: Lake, before: date | None = None) -> int:
-    """Append the cleaned files that the fact lacks as one more load; returns the trips added.
-
-    ``trip_id`` carries on without a gap. The list of loaded files and the last id are committed
-    with the rows, so a load that stops midway is simply done again. ``before`` holds back the files
-    of later months.
-    """
-    table = lake.table(FACT)
-    earlier = table.notes()
-    if earlier and _ledger_after_load(lake, earlier, before) == Ledger.from_notes(earlier):
-        log.info("%s has all cleaned files already", FACT)
-        return 0
-    draft, notes = _draft_load(lake, earlier, before)
-    draft.append(notes)
-    return notes["last_trip_id"] - earlier.get("last_trip_id", 0)
-
-
 def extend_warehouse(lake: Lake) -> None:
     """Append the new cleaned files to the fact, and bring weather and calendar up to date.
 
@@ -85,7 +49,7 @@ def extend_warehouse(lake: Lake) -> None:
     Days that the calendar has stay as they are, which keeps amended holiday flags.
     """
     lake.table("dim_weather").replace(dimensions.dim_weather(lake.clean("weather").read()))
-    new_trips = stored_clean_trips(lake).where(Ledger.from_notes(lake.table(FACT).notes()).is_new())
+    new_trips = lake.cleaned_trips().where(Progress.of(lake).loaded.is_new())
     days = dimensions.dim_time(new_trips, lake.clean("holidays").read())
     known = lake.table("dim_time").read()
     lake.table("dim_time").replace(known.unionByName(days.join(known, "date", "left_anti")))
@@ -96,7 +60,7 @@ def validate_warehouse(lake: Lake) -> DataFrame:
     """Each stored table's rows and columns, and how many fact rows find a row in it."""
     tables = {name: lake.table(name).register() for name in WAREHOUSE_TABLES}
     keys = tables[FACT].groupBy("taxi_type", "trip_date", "pulocationid")
-    joins = fact.validate_joins(keys.agg(F.count("*").alias("trips")), tables)
+    joins = validate_joins(keys.agg(F.count("*").alias("trips")), tables)
     steps = {
         "joins": joins.collect,
         "rows": partial(row_counts, {name: lake.table(name) for name in WAREHOUSE_TABLES}),
@@ -134,24 +98,3 @@ def _describe(table_name: str, table: DataFrame) -> DataFrame:
             for position, (name, data_type) in enumerate(table.dtypes, start=1)
         )
     )
-
-
-def _ledger_after_load(lake: Lake, earlier: Notes, before: date | None) -> Ledger:
-    require(*map(lake.clean, TAXI_TYPES), advice="run the cleaning first")
-    return Ledger.from_notes(earlier).including(cleaned_files(lake).until(before).files)
-
-
-def _draft_load(lake: Lake, earlier: Notes, before: date | None = None) -> tuple[Draft, Notes]:
-    """Write the trips that a fact with the ``earlier`` notes lacks, and give its new notes."""
-    ledger = _ledger_after_load(lake, earlier, before)
-    load_no, last_id = earlier.get("load_no", 0) + 1, earlier.get("last_trip_id", 0)
-    is_new = Ledger.from_notes(earlier).is_new(before)
-    scans = [stored_fleet_trips(lake, taxi_type).where(is_new) for taxi_type in TAXI_TYPES]
-    numbered, count = fact.number_rows(scans, "trip_id", first=last_id + 1)
-    draft = lake.table(FACT).draft(fact.fact_rows(numbered, load_no), fact.FACT_PARTITIONS)
-    return draft, {
-        "build_id": earlier.get("build_id", uuid.uuid4().hex),
-        "load_no": load_no,
-        "last_trip_id": last_id + count,
-        **ledger.to_notes(),
-    }

@@ -22,7 +22,7 @@ def clean_trips(spark: SparkSession, input_dir: str, lake_dir: str | None = None
     """Store the trips that pass the ten rules, repaired, and read them back."""
     lake = Lake(spark, lake_dir)
     cleaning.store_clean_trips(Inputs(spark, input_dir), lake)
-    return cleaning.stored_clean_trips(lake).select(*CLEAN_COLUMNS)
+    return lake.cleaned_trips().select(*CLEAN_COLUMNS)
 
 
 def clean_weather(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from meterhouse.analytics.star import InputStar
 from meterhouse.operators import dimensions, fact
 from meterhouse.operators.totals import metric
 from meterhouse.plans import cleaning, end_to_end, revisions, warehouse
+from meterhouse.plans.fact import append_to_fact, draft_fact
 from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import FACT, Lake
 from meterhouse.sources.zones import zones_or_fallback
@@ -59,7 +60,8 @@ def fact_trips(spark: SparkSession, input_dir: str, lake_dir: str | None = None)
     """Store all cleaned trips with a dense surrogate key."""
     lake = Lake(spark, lake_dir)
     cleaning.store_clean_trips(Inputs(spark, input_dir), lake)
-    return warehouse.build_fact(lake).select(*fact.FACT_COLUMNS)
+    draft_fact(lake).replace()
+    return lake.table(FACT).register().select(*fact.FACT_COLUMNS)
 
 
 def append_fact_month(
@@ -72,7 +74,7 @@ def append_fact_month(
     lake = Lake(spark, lake_dir)
     cleaning.store_clean_trips(Inputs(spark, input_dir), lake)
     for before in (backfill_until, None, None):
-        warehouse.append_to_fact(lake, before)
+        append_to_fact(lake, before)
     trip = ("taxi_type", "trip_date", "pickup_hour", "pulocationid", "dolocationid", "total_amount")
     return lake.table(FACT).read().select("trip_id", "load_no", *trip)
 

@@ -20,6 +20,7 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task's rows fall into a few months, so it can keep a file open for each and skip the sort.
     OPEN_FILES_SETTING: "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

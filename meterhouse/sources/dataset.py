@@ -109,10 +109,10 @@ class Dataset(VersionedFolder):
         leaves = "/".join([commit, *(f"{column}=*" for column in partition_by)])
         return Draft(self, base, self.folder.find(leaves), rows.schema)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Create or replace the dataset, and read it back."""
         draft = self.draft(rows)
-        draft.replace(notes)
+        draft.replace()
         return draft.read()
 
     def register(self) -> DataFrame:
@@ -134,6 +134,7 @@ class Draft:
     base: Manifest
     folders: Sequence[str]
     schema: StructType
+    notes: Notes = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         return self.dataset.read_folders(self.folders, self.schema)
@@ -141,24 +142,33 @@ class Draft:
     def partition_values(self, column: str) -> list[str]:
         return _partition_values(self.folders, column)
 
-    def replace(self, notes: Notes | None = None) -> None:
+    def noting(self, notes: Notes) -> Draft:
+        """The same draft with bookkeeping, which is published together with its rows."""
+        return Draft(self.dataset, self.base, self.folders, self.schema, notes)
+
+    def replace(self) -> None:
         """Publish in place of all earlier rows and notes."""
-        self._publish([], notes or {})
+        self._publish([], {})
 
-    def append(self, notes: Notes | None = None) -> None:
-        """Publish next to the earlier rows, updating the given notes."""
-        self._publish(self.base.folders, {**self.base.notes, **(notes or {})})
+    def append(self) -> None:
+        """Publish next to the earlier rows and notes."""
+        self._publish(self.base.folders, self.base.notes)
 
-    def replace_partitions(self, notes: Notes | None = None) -> None:
-        """Publish in place of the partitions that the draft has rows for; others stay untouched."""
+    def replace_partitions(self) -> None:
+        """Like :meth:`append`, but in place of the partitions that the draft has rows for."""
         rewritten = {_partition(folder) for folder in self.folders}
         kept = [folder for folder in self.base.folders if _partition(folder) not in rewritten]
-        self._publish(kept, {**self.base.notes, **(notes or {})})
-
-    def _publish(self, kept: Sequence[str], notes: Notes) -> None:
-        folders = [*kept, *self.folders]
-        version = self.base.version + 1
-        self.dataset.publish(Manifest(version, folders, self.schema.jsonValue(), notes))
+        self._publish(kept, self.base.notes)
+
+    def _publish(self, kept_folders: Sequence[str], kept_notes: Notes) -> None:
+        self.dataset.publish(
+            Manifest(
+                version=self.base.version + 1,
+                folders=[*kept_folders, *self.folders],
+                schema=self.schema.jsonValue(),
+                notes={**kept_notes, **self.notes},
+            )
+        )
 
 
 def require(*stored: VersionedFolder, advice: str) -> None:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.config import TAXI_TYPES, Fleet
+from meterhouse.functions.frames import union_all
 from meterhouse.session import scratch_path
 from meterhouse.sources import schemas
-from meterhouse.sources.dataset import Dataset
+from meterhouse.sources.dataset import Dataset, require
 from meterhouse.sources.filesystem import Folder
 from meterhouse.sources.inputs import RawData, unify
+from meterhouse.sources.ledger import Ledger
 
 FACT = "fact_trips"
 DIMENSIONS = ("dim_location", "dim_time", "dim_weather", "dim_taxi_type")
@@ -38,6 +43,26 @@ class Lake:
         """A cleaned dataset: a taxi type, 'weather' or 'holidays'."""
         return Dataset(self.spark, self.path("clean", name))
 
+    def cleaned_trips(self, *taxi_types: str) -> DataFrame:
+        """The cleaned trips of the given fleets, by default of all that have been cleaned.
+
+        Each fleet's ``taxi_type`` is a constant, so that filters on it skip whole files.
+        """
+        chosen = taxi_types or [name for name in TAXI_TYPES if self.clean(name).exists()]
+        return union_all(
+            self.clean(taxi_type).read().withColumn("taxi_type", F.lit(taxi_type))
+            for taxi_type in chosen or TAXI_TYPES
+        )
+
+    def cleaned_files(self) -> Ledger:
+        """The monthly files that have cleaned trips, as their folder names tell."""
+        require(*map(self.clean, TAXI_TYPES), advice="run the cleaning first")
+        return Ledger().including(
+            (taxi_type, date.fromisoformat(month))
+            for taxi_type in TAXI_TYPES
+            for month in self.clean(taxi_type).partition_values("file_month")
+        )
+
     def quarantine(self) -> Dataset:
         return self.clean("rejected_trips")
 

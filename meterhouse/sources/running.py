@@ -40,12 +40,12 @@ class RunningTable:
         notes = {**(notes or {}), "load_no": load_no}
         arrived = arrived.withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)})
         if not last_load:
-            self.dataset.draft(self._merged(arrived), ["stored_month"]).replace(notes)
+            self.dataset.draft(self._merged(arrived), ["stored_month"]).noting(notes).replace()
             return
         arrived.persist()
         try:
             merged = self._merged(arrived.unionByName(self._stored_sums(arrived)))
-            self.dataset.draft(merged, ["stored_month"]).replace_partitions(notes)
+            self.dataset.draft(merged, ["stored_month"]).noting(notes).replace_partitions()
         finally:
             arrived.unpersist()
 

@@ -25,10 +25,13 @@ def by_key(frame, key):
 
 def defined(name, input_dir):
     """What the SQL definition of ``name`` gives on an input folder."""
+    statement = definitions.statement(name)
+    tables = [table for table in Path(input_dir).glob("*.parquet") if table.stem in statement]
     with duckdb.connect() as connection:
-        for table in Path(input_dir).glob("*.parquet"):
-            connection.read_parquet(str(table)).create_view(table.stem)
-        result = connection.sql(definitions.statement(name))
+        for table in tables:
+            # Not a view: DuckDB would trust Parquet statistics, which say nothing of NaN.
+            connection.execute(f"CREATE TABLE {table.stem} AS FROM read_parquet(?)", [str(table)])
+        result = connection.sql(statement)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 

@@ -110,7 +110,7 @@ def test_trips_that_break_a_postcondition_are_not_published(spark, tmp_path, lak
         jobs.run_cleaning(inputs, lake)
     with pytest.raises(DataQualityError, match="green.*min_tip"):
         quality.check_before_and_after(inputs.trips())
-    assert [row.tip_amount for row in jobs.stored_clean_trips(lake).collect()] == [1.0, 1.0]
+    assert [row.tip_amount for row in lake.cleaned_trips().collect()] == [1.0, 1.0]
     assert not lake.clean("weather").exists()
 
 

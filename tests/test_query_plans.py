@@ -11,10 +11,9 @@ from meterhouse.analytics.star import InputStar, StoredStar
 from meterhouse.functions.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from meterhouse.models.features import fare_split
 from meterhouse.operators.fact import number_rows
-from meterhouse.plans.cleaning import stored_fleet_trips
-from meterhouse.plans.ledger import Ledger
 from meterhouse.plans.marts import build_marts
 from meterhouse.queries.warehouse import build_warehouse
+from meterhouse.sources.ledger import Ledger
 
 SHUFFLE = re.compile(r"\) Exchange\b")
 
@@ -57,7 +56,7 @@ def test_building_and_splitting_the_fare_features_shuffles_no_trip(spark, city_d
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_numbering_the_fact_takes_no_shuffle_or_sort(warehouse, plan_of):
-    numbered, _ = number_rows([stored_fleet_trips(warehouse, "yellow")], "trip_id")
+    numbered, _ = number_rows([warehouse.cleaned_trips("yellow")], "trip_id")
     plan = plan_of(numbered)
     assert not SHUFFLE.search(plan)
     assert not re.search("Sort|Window", plan)
@@ -71,7 +70,7 @@ def test_a_side_that_may_be_too_large_is_not_broadcast(spark, plan_of):
 
 def test_loaded_files_are_skipped_by_partition(warehouse, plan_of):
     is_new = Ledger().including([("yellow", date(2025, 1, 1))]).is_new()
-    plan = plan_of(stored_fleet_trips(warehouse, "yellow").where(is_new))
+    plan = plan_of(warehouse.cleaned_trips("yellow").where(is_new))
     assert re.search(r"PartitionFilters: .*file_month.* >= 2025-02-01", plan)
 
 

@@ -47,10 +47,10 @@ def test_replacing_leaves_earlier_readers_and_their_files_alone(spark, dataset):
 
 
 def test_a_write_that_dies_midway_changes_nothing(spark, dataset):
-    dataset.replace(spark.range(2), {"load_no": 1})
+    dataset.draft(spark.range(2)).noting({"load_no": 1}).replace()
     dying = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("made-up failure"))
     with pytest.raises(PySparkException):
-        dataset.replace(spark.range(100).select(dying.alias("id")), {"load_no": 2})
+        dataset.replace(spark.range(100).select(dying.alias("id")))
     assert (ids(dataset.read()), dataset.notes()) == ([0, 1], {"load_no": 1})
     dataset.draft(spark.range(2, 3)).append()
     assert ids(dataset.read()) == [0, 1, 2]

@@ -11,6 +11,7 @@ from meterhouse.config import GREEN, YELLOW
 from meterhouse.errors import MissingInputError
 from meterhouse.operators.fact import FACT_COLUMNS
 from meterhouse.plans import cleaning, end_to_end, revisions, warehouse
+from meterhouse.plans.fact import append_to_fact
 from meterhouse.plans.marts import DAILY_MART, build_marts
 from meterhouse.queries import warehouse as queries
 from meterhouse.sources.lake import FACT
@@ -45,13 +46,13 @@ def test_the_fact_holds_every_cleaned_trip_under_a_dense_key(spark, request, inp
 
 def test_a_second_load_continues_the_key_even_after_a_stop(spark, awkward_dir, lake):
     cleaning.store_clean_trips(Inputs(spark, awkward_dir), lake)
-    first_size = warehouse.append_to_fact(lake, before=queries.LAST_QUARTER)
+    first_size = append_to_fact(lake, before=queries.LAST_QUARTER)
     first_load = records(lake.table(FACT).read())
     with crash_before_publishing(FACT), pytest.raises(OSError):
-        warehouse.append_to_fact(lake)
-    second_size = warehouse.append_to_fact(lake)
+        append_to_fact(lake)
+    second_size = append_to_fact(lake)
 
-    assert warehouse.append_to_fact(lake) == 0
+    assert append_to_fact(lake) == 0
     fact = lake.table(FACT).read().orderBy("trip_id")
     assert min(first_size, second_size) > 0
     assert first_size + second_size == len(defined("clean_trips", awkward_dir))
