@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,14 +10,14 @@ from meterhouse.analytics.star import Star
 from meterhouse.config import DEFAULT_SEED
 from meterhouse.functions.numeric import uniform_hash
 from meterhouse.models.features import DAILY_FEATURES, daily_revenue_features
-from meterhouse.models.training import Comparison, Problem, compare
+from meterhouse.models.training import Comparison, Problem, compare, forest
 from meterhouse.session import materialize
 
 
 def daily_revenue_problem() -> Problem:
     """The three candidates. Depth 30 is as deep as Spark grows a tree."""
     candidates = {
-        "forest": RandomForestRegressor(numTrees=200, maxDepth=30, featureSubsetStrategy="all"),
+        "forest": forest(trees=200, depth=30),
         "boosting": GBTRegressor(maxIter=200, stepSize=0.05, maxDepth=4),
         "subsampled_boosting": GBTRegressor(
             maxIter=300, stepSize=0.05, maxDepth=4, subsamplingRate=0.8, featureSubsetStrategy="0.8"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from meterhouse.config import DEFAULT_SEED, DEFAULT_SELECTION, Selection
 from meterhouse.execution import run_together
 from meterhouse.functions.frames import local_table
 from meterhouse.models.features import FARE_FLAGS, MAX_MODELLED_MINUTES, fare_split
-from meterhouse.models.training import Comparison, Problem, compare, predict_by_cell
+from meterhouse.models.training import Comparison, Problem, compare, forest, predict_by_cell
 from meterhouse.session import materialize_as_table
 from meterhouse.sources.dataset import Manifest, VersionedFolder, require
 from meterhouse.sources.lake import Lake
@@ -33,9 +33,9 @@ FARE_BINS = {
 
 
 def fare_problem() -> Problem:
-    """The three candidates. Two of the seven features carry the price, so every split sees all."""
+    """The price paid, and the three candidates for predicting it."""
     candidates = {
-        "forest": RandomForestRegressor(numTrees=50, maxDepth=10, featureSubsetStrategy="all"),
+        "forest": forest(trees=50, depth=10),
         "boosting": GBTRegressor(maxIter=100, stepSize=0.1, maxDepth=5),
         "subsampled_boosting": GBTRegressor(
             maxIter=150, stepSize=0.1, maxDepth=5, subsamplingRate=0.8

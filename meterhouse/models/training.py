@@ -19,6 +19,7 @@ from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,21 @@ _CELLS_PER_TASK = 15_000
 _MAX_BINS = 128
 
 
+def forest(trees: int, depth: int) -> RandomForestRegressor:
+    """A random forest in which every split considers all features.
+
+    Passes over the cells are cheap once each cell remembers its nodes. So the forest takes more of
+    them in exchange for small histograms, and several can train side by side in a small heap.
+    """
+    return RandomForestRegressor(
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+        maxMemoryInMB=16,
+    )
+
+
 @dataclass(frozen=True)
 class Problem:
     """What to predict from what, and the candidates in order of preference.

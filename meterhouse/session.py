@@ -21,8 +21,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A task's rows fall into a few months, so it can keep a file open for each and skip the sort.
-    OPEN_FILES_SETTING: "16",
+    # A task's rows usually fall into a month or two, so it can keep a file open for each and skip
+    # the sort. With more it sorts after all, which bounds the writers' memory.
+    OPEN_FILES_SETTING: "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
