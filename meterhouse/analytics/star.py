@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,7 @@ class InputStar(Star):
         self.inputs = Inputs(spark, path)
         self.rules = rules
         self._summary: DataFrame | None = None
+        self._one_median_scan = Lock()
 
     @property
     def years(self) -> tuple[int, ...]:
@@ -108,7 +110,8 @@ class InputStar(Star):
         return cleaning.passenger_medians(self._raw_trips, self.rules)
 
     def trips(self) -> DataFrame:
-        trips = cleaning.clean_trips(self._raw_trips, self.rules, self._passenger_fill)
+        with self._one_median_scan:
+            trips = cleaning.clean_trips(self._raw_trips, self.rules, self._passenger_fill)
         return trips.withColumn("trip_year", F.year("trip_date"))
 
     def summarise(self) -> None:

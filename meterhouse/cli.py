@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.analytics.star import StoredStar
 from meterhouse.config import ALL_FLEETS, DEFAULT_RULES, CleaningRules, Selection
 from meterhouse.errors import MeterhouseError
+from meterhouse.models.pricing import DAY_CHOICES, DEFAULT_TEMPERATURE, WEATHER_CHOICES
 from meterhouse.plans import analysis, cleaning, end_to_end, ingestion, marts, revisions, warehouse
 from meterhouse.plans.verification import verify_landing
 from meterhouse.queries.catalog import QUERIES, purpose
@@ -31,6 +32,12 @@ TRIP_STREAMS = {
     "quality": trips.quality_monitor,
 }
 
+
+def taxi_type(label: str) -> str:
+    """Lets argparse refuse a label that names no taxi type."""
+    return Selection.of(label).name
+
+
 _ARGUMENTS = {
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "a name from the list command"},
     "stream": {"choices": [*TRIP_STREAMS, "quotes"]},
@@ -38,7 +45,10 @@ _ARGUMENTS = {
     "--input": {"required": True, "help": "folder with the delivered files"},
     "--lake": {"required": True, "help": "folder in which the jobs store their results"},
     "--years": {"type": int, "nargs": "+", "default": DEFAULT_RULES.years},
-    "--taxi-types": {"nargs": "+", "default": [ALL_FLEETS], "help": "such as 'Green Cab'"},
+    "--taxi-types": {"type": taxi_type, "nargs": "+", "default": [ALL_FLEETS]},
+    "--day-types": {"choices": DAY_CHOICES, "nargs": "+", "default": DAY_CHOICES},
+    "--weather": {"choices": WEATHER_CHOICES, "nargs": "+", "default": WEATHER_CHOICES},
+    "--temperature": {"type": float, "default": DEFAULT_TEMPERATURE, "help": "in degrees Celsius"},
     "--every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
     "--max-files": {"type": int, "help": "the most files of a taxi type in one batch"},
 }
@@ -87,6 +97,10 @@ class Commands:
         """Clean everything that is landed."""
         return cleaning.run_cleaning(Landed(self.lake), self.lake, self.rules)
 
+    def quarantine(self) -> DataFrame:
+        """Store the landed trips that cleaning drops, each with the rule that it broke."""
+        return cleaning.store_rejected_trips(Landed(self.lake), self.lake, self.rules)
+
     def warehouse(self) -> DataFrame:
         """Build the star schema from the cleaned datasets."""
         return warehouse.build_warehouse(self.lake, self.inputs.zone_lookup_path, self.rules)
@@ -113,6 +127,12 @@ class Commands:
         """Train, compare and select the daily revenue and fare models."""
         return analysis.run_predictive_analysis(self.lake, self.selection)
 
+    def prices(self) -> DataFrame:
+        """Store the map of predicted prices per zone under the given conditions."""
+        conditions = (self.arguments.day_types, self.arguments.weather, self.arguments.temperature)
+        priced = analysis.price_map(StoredStar(self.lake), self.lake, self.selection, *conditions)
+        return self.lake.report("zone_price_map").replace(priced)
+
     def stream(self) -> DataFrame:
         """Run a streaming job, by default until it has caught up."""
         pace = Pace(self.arguments.every, self.arguments.max_files)
@@ -139,30 +159,24 @@ class Commands:
         print("\n".join(self.lake.unused_paths()))
 
 
-_COMMANDS: dict[Callable[[Commands], DataFrame | None], Sequence[str]] = {
-    Commands.run: ("--input", "--lake", "--years"),
-    Commands.increment: ("--input", "--lake", "--years"),
-    Commands.ingest: ("--input", "--lake", "--years"),
-    Commands.clean: ("--lake", "--years"),
-    Commands.warehouse: ("--input", "--lake", "--years"),
-    Commands.coordinates: ("--input", "--lake"),
-    Commands.revise: ("--input", "--lake"),
-    Commands.marts: ("--lake",),
-    Commands.reports: ("--lake", "--taxi-types", "--years"),
-    Commands.models: ("--lake", "--taxi-types", "--years"),
-    Commands.stream: (
-        "stream",
-        "--input",
-        "--lake",
-        "--taxi-types",
-        "--years",
-        "--every",
-        "--max-files",
-    ),
-    Commands.sql: ("statement", "--lake"),
-    Commands.query: ("query", "--input"),
-    Commands.list: (),
-    Commands.unused: ("--lake",),
+_COMMANDS: dict[Callable[[Commands], DataFrame | None], str] = {
+    Commands.run: "--input --lake --years",
+    Commands.increment: "--input --lake --years",
+    Commands.ingest: "--input --lake --years",
+    Commands.clean: "--lake --years",
+    Commands.quarantine: "--lake --years",
+    Commands.warehouse: "--input --lake --years",
+    Commands.coordinates: "--input --lake",
+    Commands.revise: "--input --lake",
+    Commands.marts: "--lake",
+    Commands.reports: "--lake --taxi-types --years",
+    Commands.models: "--lake --taxi-types --years",
+    Commands.prices: "--lake --taxi-types --years --day-types --weather --temperature",
+    Commands.stream: "stream --input --lake --taxi-types --years --every --max-files",
+    Commands.sql: "statement --lake",
+    Commands.query: "query --input",
+    Commands.list: "",
+    Commands.unused: "--lake",
 }
 
 
@@ -174,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command, names in _COMMANDS.items():
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
-        for name in names:
+        for name in names.split():
             options.add_argument(name, **_ARGUMENTS[name])
     return parser
 

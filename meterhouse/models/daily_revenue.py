@@ -23,8 +23,9 @@ def daily_revenue_problem() -> Problem:
             maxIter=300, stepSize=0.05, maxDepth=4, subsamplingRate=0.8, featureSubsetStrategy="0.8"
         ),
     }
-    unbinned = {feature: feature for feature in DAILY_FEATURES}
-    return Problem("daily_revenue", "total_revenue", unbinned, candidates)
+    # There are too few days to need bins, but the trees refuse an infinite reading.
+    held_finite = {feature: f"least(greatest({feature}, -1e9), 1e9)" for feature in DAILY_FEATURES}
+    return Problem("daily_revenue", "total_revenue", held_finite, candidates)
 
 
 def split_days(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

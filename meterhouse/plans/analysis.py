@@ -1,9 +1,9 @@
-"""The modelling jobs: the predictive analysis, and scoring the trips with its fare model."""
+"""The modelling jobs: the predictive analysis, and the price map and scored trips."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,10 @@ from meterhouse.analytics.star import Star, StoredStar
 from meterhouse.analytics.zones import top_demand_zones
 from meterhouse.config import DEFAULT_SELECTION, Selection
 from meterhouse.execution import preview, run_together
+from meterhouse.models import pricing
 from meterhouse.models.daily_revenue import compare_daily_revenue_models
 from meterhouse.models.fare import FareModelStore
 from meterhouse.models.features import daily_revenue_statistics, fare_features
-from meterhouse.models.pricing import scenario_trips
 from meterhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def run_predictive_analysis(lake: Lake, selection: Selection = DEFAULT_SELECTION
     def model_fares() -> DataFrame:
         store = FareModelStore(lake, selection)
         comparison = store.train(star)
-        report("fare_scenarios", store.load().price(scenario_trips(lake.spark)))
+        report("fare_scenarios", store.load().price(pricing.scenario_trips(lake.spark)))
         return comparison.scoreboard()
 
     descriptions = (daily_revenue_statistics, fare_statistics, top_demand_zones)
@@ -55,6 +55,23 @@ def run_predictive_analysis(lake: Lake, selection: Selection = DEFAULT_SELECTION
     return report("model_scores", done["daily"].unionByName(done["fare"]))
 
 
+def price_map(
+    star: Star,
+    lake: Lake,
+    selection: Selection = DEFAULT_SELECTION,
+    day_types: Sequence[str] = pricing.DAY_CHOICES,
+    weathers: Sequence[str] = pricing.WEATHER_CHOICES,
+    temperature: float = pricing.DEFAULT_TEMPERATURE,
+) -> DataFrame:
+    """Price each zone's typical trip with the selection's fare model, training it if it has none.
+
+    The zones are looked up first, so that absent coordinates fail before any training starts.
+    """
+    profile = pricing.zone_profile(star, selection)
+    model = FareModelStore(lake, selection).load_or_train(star)
+    return pricing.zone_price_map(profile, model, day_types, weathers, temperature)
+
+
 def score_trips(star: Star, lake: Lake, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Price every modelled trip with the stored fare model, store the result and read it back."""
     model = FareModelStore(lake, selection).load()

@@ -14,7 +14,8 @@ _USES = "-- uses:"
 
 def names() -> list[str]:
     """The queries and shared steps that have a definition."""
-    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
+    stored = (file.name for file in _FOLDER.iterdir())
+    return sorted(name.removesuffix(".sql") for name in stored if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

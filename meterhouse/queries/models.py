@@ -66,10 +66,8 @@ def zone_price_map(
     temperature: float = pricing.DEFAULT_TEMPERATURE,
 ) -> DataFrame:
     """The price of each zone's typical trip under the chosen conditions, scaled for the map."""
-    star = InputStar(spark, input_dir)
-    profile = pricing.zone_profile(star, selection)
-    model = FareModelStore(Lake(spark, lake_dir), selection).load_or_train(star)
-    return pricing.zone_price_map(profile, model, day_types, weathers, temperature)
+    star, lake = InputStar(spark, input_dir), Lake(spark, lake_dir)
+    return analysis.price_map(star, lake, selection, day_types, weathers, temperature)
 
 
 def fare_error_by_zone(

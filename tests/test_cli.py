@@ -13,6 +13,7 @@ def test_the_stages_run_one_by_one_and_the_lake_answers_sql(awkward_dir, lake, c
     for command in (
         ["ingest", *source],
         ["clean"],
+        ["quarantine"],
         ["warehouse", *source],
         ["revise", *source],
         ["coordinates", *source],
@@ -35,6 +36,12 @@ def test_every_query_is_listed_and_can_be_run_by_name(awkward_dir, capsys):
     assert "Yellow Cab" in capsys.readouterr().out
 
 
+def test_an_unknown_taxi_type_is_refused(lake, capsys):
+    with pytest.raises(SystemExit):
+        main(["reports", "--lake", lake.root, "--taxi-types", "Blue Cab"])
+    assert "Blue Cab" in capsys.readouterr().err
+
+
 def test_a_missing_stage_gives_advice_and_a_failing_status(lake, caplog):
     assert main(["marts", "--lake", lake.root]) == 1
     assert "build the warehouse first" in caplog.text

@@ -8,15 +8,16 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from meterhouse import Lake, Selection
-from meterhouse.analytics.star import InputStar, StoredStar
+from meterhouse.analytics.star import InputStar
+from meterhouse.cli import main
 from meterhouse.errors import MissingInputError, NotEnoughDataError
-from meterhouse.models import daily_revenue, fare, pricing
+from meterhouse.models import daily_revenue, fare
 from meterhouse.models.fare import FareModelStore
 from meterhouse.models.features import DAILY_FEATURES, fare_split
 from meterhouse.models.training import compare
 from meterhouse.plans.analysis import run_predictive_analysis
 from meterhouse.queries import models, streams
-from tests.builders import trip, write_inputs
+from tests.builders import at, trip, write_inputs
 from tests.checks import assert_same_rows, defined, records
 
 CANDIDATES = ["forest", "boosting", "subsampled_boosting"]
@@ -109,6 +110,13 @@ class TestPlumbing:
         assert (days.split == "test").sum() == np.ceil(len(days) / 5)
         assert set(days.best_model) == {winner(days, "total_revenue")}
 
+    def test_an_infinite_reading_still_gets_a_finite_prediction(self, spark, tmp_path):
+        days = [f"2025-03-{day:02d}" for day in range(1, 11)]
+        weather = [(at(day), -np.inf, None, None, np.inf, None) for day in days]
+        input_dir = write_inputs(tmp_path, yellow=map(trip, days), weather_daily=weather)
+        predicted = models.daily_revenue_model(spark, input_dir)
+        assert predicted.select("pred_forest", "best_model").collect() == [(12.0, "forest")] * 10
+
     def test_importances_are_ranked_shares(self, spark, city_dir):
         ranked = models.daily_revenue_importances(spark, city_dir).toPandas()
         assert sorted(ranked.feature) == sorted(DAILY_FEATURES)
@@ -205,8 +213,15 @@ class TestAccuracy:
             summary = one_map[["min_price", "mean_price", "max_price"]]
             assert np.allclose(summary, [price.min(), price.mean(), price.max()])
             assert np.allclose(one_map.price_ratio, (price - price.min()) / np.ptp(price))
-        with pytest.raises(MissingInputError, match="zone coordinates"):
-            pricing.zone_profile(StoredStar(trained))
+
+    def test_the_stored_price_map_needs_coordinates(self, trained, city_dir, caplog):
+        command = ["prices", "--lake", trained.root, "--day-types", "Holiday", "--weather", "Snowy"]
+        assert main(command) == 1
+        assert "compute the zone coordinates first" in caplog.text
+        assert main(["coordinates", "--input", city_dir, "--lake", trained.root]) == 0
+        assert main(command) == 0
+        sizes = trained.report("zone_price_map").read().groupBy("day_type", "weather").count()
+        assert sizes.collect() == [("Holiday", "Snowy", len(defined("zone_profile", city_dir)))]
 
     def test_no_busy_zone_is_badly_mispriced(self, spark, trained, city_dir, trips):
         zones = models.fare_error_by_zone(spark, city_dir, trained.root).toPandas()
