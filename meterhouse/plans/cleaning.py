@@ -63,14 +63,18 @@ def store_clean_trips(
     counts = materialize(quality.counts_by_rule(union_all(by_fleet.values()), rules))
     repairs = {row.taxi_type: row for row in quality.corrections(counts).collect()}
     fill = {taxi_type: row.median_passengers for taxi_type, row in repairs.items()}
-    log.info("rows removed per rule:\n%s", preview(quality.funnel(counts, rules)))
-    log.info("values repaired: %s", [row.asDict() for row in repairs.values()])
+
+    def report() -> None:
+        log.info("rows removed per rule:\n%s", preview(quality.funnel(counts, rules)))
+        log.info("values repaired: %s", [row.asDict() for row in repairs.values()])
+
     writes = {
         taxi_type: partial(_checked_draft, lake.clean(taxi_type), trips, rules, fill)
         for taxi_type, trips in by_fleet.items()
     }
-    for draft in run_together(lake.spark, writes).values():
-        draft.noting({"passenger_fill": fill}).replace()
+    done = run_together(lake.spark, {"report": report, **writes})
+    for taxi_type in writes:
+        done[taxi_type].noting({"passenger_fill": fill}).replace()
     return {taxi_type: repairs[taxi_type].raw_rows for taxi_type in by_fleet}
 
 

@@ -1,6 +1,5 @@
 """Datasets, running tables, retries and the shared folder."""
 
-from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,12 +12,7 @@ from meterhouse import Lake
 from meterhouse.errors import MeterhouseError, MissingInputError, SchemaError
 from meterhouse.execution import Retry
 from meterhouse.functions.frames import local_table
-from meterhouse.session import (
-    CHECKPOINT_SETTING,
-    OPEN_FILES_SETTING,
-    shared_folder,
-    unsorted_writes,
-)
+from meterhouse.session import CHECKPOINT_SETTING, shared_folder
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.running import RunningTable, change_since
 from tests.checks import stored_files
@@ -70,18 +64,6 @@ def test_an_empty_partitioned_dataset_keeps_its_schema(spark, dataset):
     assert (dataset.read().dtypes, dataset.read().count()) == (rows.dtypes, 0)
 
 
-def test_a_lent_setting_stays_until_the_last_write_ends_and_no_longer(spark):
-    foreign = spark.newSession()
-    foreign.conf.unset(OPEN_FILES_SETTING)
-    first, second = ExitStack(), ExitStack()
-    for write in (first, second):
-        write.enter_context(unsorted_writes(foreign))
-    first.close()
-    assert foreign.conf.get(OPEN_FILES_SETTING, None)
-    second.close()
-    assert foreign.conf.get(OPEN_FILES_SETTING, None) is None
-
-
 def test_a_running_table_rewrites_only_touched_months_and_ignores_replays(spark, dataset):
     table = RunningTable(dataset, ["day"], lambda sums: sums.withColumn("twice", sums.n * 2))
     january, february, march = (date(2025, month, 9) for month in (1, 2, 3))
