@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,3 +48,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a frame of at most ``max_rows`` narrow rows, unless that is too many."""
     return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame
+
+
+def broadcast_if_it_fits(frame: DataFrame) -> DataFrame:
+    """Measure a stored frame, and broadcast it if it is small. Otherwise its join will shuffle."""
+    row_bytes = _bytes_in_memory(F.struct("*"), frame.schema)
+    total = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(frame) if total <= MAX_BROADCAST_BYTES else frame
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _bytes_in_memory(item, kind.elementType))
+        return slot + F.coalesce(items, slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value) + slot, slot)
+    return slot

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import MeterhouseError
+from meterhouse.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Store = Callable[[DataFrame], DataFrame]
+
 _folder_lock = threading.Lock()
 
 
@@ -65,6 +69,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize` for large frames: Parquet is smaller, and readers can prune it."""
-    path = scratch_path(frame.sparkSession, "table")
+    return _as_table(frame, scratch_path(frame.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize_as_table` whose tables last until the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder("scratch") as folder:
+        yield lambda frame: _as_table(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _as_table(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

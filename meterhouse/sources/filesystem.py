@@ -6,6 +6,8 @@ PySpark has no file API of its own, so this is the one module that calls Hadoop'
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,12 +51,25 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        self.create_bytes(name, content.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self._make_path(self / f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._store.create(draft, False)
         try:
-            stream.write(bytearray(content.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(name) or not self._store.rename(draft, self._make_path(self / name)):
             raise FileExistsError(f"{self / name} was created by another writer")
+
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """Make a folder under a name that nothing has used, and remove it after the block."""
+        path = self / f"{purpose}-{uuid.uuid4().hex}"
+        self._store.mkdirs(self._make_path(path))
+        try:
+            yield path
+        finally:
+            self._store.delete(self._make_path(path), True)
