@@ -29,9 +29,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def city_dir():
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def city_dir(tables_dir):
     """A year of trips of an invented city."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(tables_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_city_dir(tables_dir):
+    """The same with ten times the rows."""
+    return str(tables_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")
