@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from meterhouse.llm import arrays
-from meterhouse.llm.grammar import Token
+from meterhouse.llm.grammar import HOSTILE, Token
 from meterhouse.llm.words import Words
 
 # Function words in English, German, French and Spanish, and a few insults to start from.
@@ -29,7 +29,7 @@ STEM_LETTERS = (5, 4)
 
 _MARKS = b'",;.!?'
 _LETTERS = b"'0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100))
-_PLAIN_FORMS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[—–¿¡ ]": " "}
+_PLAIN_FORMS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[—–¿¡\N{NO-BREAK SPACE}]": " "}
 
 
 def tokenize(texts: pa.Array) -> Words:
@@ -54,17 +54,20 @@ def forms(words: pa.Array) -> list[pa.Array]:
     return [words, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
 
 
-def class_table(insults: Iterable[str], class_words: Mapping[Token, str] = CLASS_WORDS) -> pa.Table:
-    """The ``entry`` and ``token`` class of the given words and of further insults."""
-    given = {word: token for token, words in class_words.items() for word in words.split()}
-    entries = dict.fromkeys(insults, Token.INSULT) | given
-    return pa.table({"entry": list(entries), "token": np.uint8(list(entries.values()))})
+def class_table(insults: Mapping[str, float]) -> pa.Table:
+    """``entry``, ``token`` class and ``strength`` of the built-in words and of further insults."""
+    rows = {entry: (Token.INSULT, strength) for entry, strength in insults.items()}
+    for token, words in CLASS_WORDS.items():
+        rows |= dict.fromkeys(words.split(), (token, float(token in HOSTILE)))
+    tokens, strengths = zip(*rows.values(), strict=True)
+    return pa.table({"entry": list(rows), "token": np.uint8(tokens), "strength": strengths})
 
 
-def classify(tokens: Words, table: pa.Table) -> np.ndarray:
-    """The class of each token."""
-    rows = pc.coalesce(*(pc.index_in(form, table["entry"]) for form in forms(tokens.vocabulary)))
-    return table["token"].take(rows).fill_null(int(Token.WORD)).to_numpy()[tokens.codes]
+def classify(words: pa.Array, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The class and the strength of each word, by the most specific entry that it falls under."""
+    found = table.take(pc.coalesce(*(pc.index_in(form, table["entry"]) for form in forms(words))))
+    classes, strengths = found["token"].fill_null(int(Token.WORD)), found["strength"].fill_null(0)
+    return classes.to_numpy(), strengths.to_numpy()
 
 
 def _among(data: np.ndarray, members: bytes) -> np.ndarray:

@@ -34,7 +34,7 @@ class Token(IntEnum):
 
 _VERDICTS = (Token.INSULTING, Token.THREATENING)
 _BOUNDARIES = frozenset({Token.PAUSE, Token.STOP, *_VERDICTS})
-_HOSTILE = (Token.INSULT, Token.HARM)
+HOSTILE = (Token.INSULT, Token.HARM)
 
 # The next state, the token put out, and the weight.
 Arc = tuple[Hashable, Token, float]
@@ -81,16 +81,19 @@ class Transducer:
 
         return Transducer.explore((0, 0), step)
 
-    def clauses(self, tokens: Iterable[int]) -> list[tuple[int, float]]:
-        """The index of the closing token, and the weight, of each clause with a verdict."""
-        found, state, product = [], 0, 1.0
-        for index, token in enumerate(tokens):
+    def clauses(self, tokens: Iterable[int], strengths: Iterable[float]) -> list[tuple[int, float]]:
+        """The index of the closing token, and the weight, of each clause with a verdict.
+
+        The weight is that of the clause's path times the strength of its strongest word.
+        """
+        found, state, product, strongest = [], 0, 1.0, 0.0
+        for index, (token, strength) in enumerate(zip(tokens, strengths, strict=True)):
             state, output, weight = self.arcs[state][token]
-            product *= weight
+            product, strongest = product * weight, max(strongest, strength)
             if output in _BOUNDARIES:
                 if output in _VERDICTS:
-                    found.append((index, product))
-                product = 1.0
+                    found.append((index, product * strongest))
+                product, strongest = 1.0, 0.0
         return found
 
 
@@ -105,7 +108,7 @@ def negation(weights: GrammarWeights) -> Transducer:
     def step(reach: int, token: Token) -> Arc:
         if token == Token.NEGATION:
             return (0 if reach else weights.reach), token, 1.0
-        if token in _HOSTILE and reach:
+        if token in HOSTILE and reach:
             return 0, token, weights.negated
         return (0 if token in _BOUNDARIES else max(reach - 1, 0)), token, 1.0
 
@@ -119,7 +122,7 @@ def reported_speech(weights: GrammarWeights) -> Transducer:
         quoted, reporting, discounted = state
         if token in _BOUNDARIES:
             return (quoted and token != Token.STOP, False, False), token, 1.0
-        if token in _HOSTILE and (quoted or reporting) and not discounted:
+        if token in HOSTILE and (quoted or reporting) and not discounted:
             return (quoted, reporting, True), token, weights.reported
         quoted, reporting = quoted != (token == Token.QUOTE), reporting or token == Token.REPORT
         return (quoted, reporting, discounted), token, 1.0

@@ -8,21 +8,23 @@ Only the text is ever an input of the score, and scoring shuffles nothing.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.frames import broadcast_if_it_fits
 from meterhouse.llm import arrays, tasks
 from meterhouse.llm.clause_words import class_table, classify, forms, tokenize
-from meterhouse.llm.grammar import GrammarWeights, Token, hostile_clauses
+from meterhouse.llm.grammar import HOSTILE, GrammarWeights, Token, hostile_clauses
+from meterhouse.llm.shingles import shingle_sets
 from meterhouse.session import scratch_tables
 
 _CLAUSES = "n_tokens long, n_clauses long, evidence double"
+_FAMILY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -30,28 +32,25 @@ class TrainingSettings:
     """How the model learns.
 
     It reads at most ``max_documents`` labelled documents, drawn by a hash of their ids. A word or
-    stem is a candidate if ``min_precision`` of its documents are toxic, and the log of the odds
-    against that being chance is ``min_surprise``. Among the ``max_candidates`` strongest, it becomes
-    an insult if it is one of the ``reasons`` strongest in some toxic document. That keeps out the
-    rare words that merely stand in a much-copied toxic text.
+    stem becomes an insult if ``min_precision`` of its documents are toxic, and the log of the odds
+    against that being chance is ``min_surprise``. The model holds the ``max_insults`` surest ones.
     """
 
     max_documents: int = 200_000
-    min_precision: float = 0.9
-    min_surprise: float = 6.0
-    max_candidates: int = 50_000
-    reasons: int = 2
+    min_precision: float = 0.5
+    min_surprise: float = 8.0
+    max_insults: int = 50_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Insults beyond the built-in ones, the grammar's weights, and the logistic coefficients.
+    """Further insults with their strengths, the grammar's weights, and the logistic coefficients.
 
     These apply to 1, and to the logarithms of one plus the evidence in all and per 100 tokens.
     Untrained, one plain insult makes a text toxic, while a negated or reported one does not.
     """
 
-    insults: tuple[str, ...] = ()
+    insults: Mapping[str, float] = field(default_factory=dict)
     weights: GrammarWeights = GrammarWeights()
     coefficients: tuple[float, ...] = (-4.0, 7.0, 0.0)
 
@@ -64,15 +63,16 @@ class ToxicityModel:
         def match_clauses(docs: pa.RecordBatch) -> tasks.Columns:
             table, grammar = shared.value
             tokens = tokenize(docs["text"])
-            classes = classify(tokens, table)
+            classes, strengths = classify(tokens.vocabulary, table)
+            classes = classes[tokens.codes]
             # The machine starts afresh after a stop, so sentences without a hostile word can go.
             bounds = np.append(0, np.flatnonzero(classes == Token.STOP) + 1)
-            hostile = np.flatnonzero((classes == Token.INSULT) | (classes == Token.HARM))
+            hostile = np.flatnonzero(np.isin(classes, HOSTILE))
             sentences = np.unique(np.searchsorted(bounds, hostile, "right") - 1)
             read = arrays.ranges(bounds[sentences], np.diff(bounds)[sentences])
-            ends, weights = tasks.transpose(grammar.clauses(classes[read].tolist()), 2)
-            owners = np.searchsorted(tokens.bounds, read[ends], "right") - 1
-            evidence = np.bincount(owners, weights, len(docs))
+            found = grammar.clauses(classes[read].tolist(), strengths[tokens.codes[read]].tolist())
+            owners = np.searchsorted(tokens.bounds, read[[end for end, _ in found]], "right") - 1
+            evidence = np.bincount(owners, [weight for _, weight in found], len(docs))
             return [tokens.sizes, np.bincount(owners, minlength=len(docs)), evidence]
 
         return tasks.struct_udf(spark, match_clauses, _CLAUSES)(F.struct("text"))
@@ -108,8 +108,9 @@ def train(
 ) -> ToxicityModel:
     """Learn from ``labels``, with ``doc_id`` and ``toxic`` (0 or 1).
 
-    Null labels are ignored. Copies of a text count once, as toxic if any label says so. Without
-    examples of both kinds, the untrained model is returned.
+    Null labels are ignored, and a document is toxic if any of its labels says so. Copies and most
+    near copies count once, or every rare word of a much-copied toxic text would seem an insult.
+    Without examples of both kinds, the untrained model is returned.
     """
     sample = (
         labels.select("doc_id", F.col("toxic").cast("boolean"))
@@ -119,23 +120,31 @@ def train(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(settings.max_documents)
     )
-    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    texts, key = tasks.documents(docs), ["doc_id", "version"]
+    family = tasks.struct_udf(docs.sparkSession, _families, "hash long")(F.struct("text"))
     with scratch_tables(docs.sparkSession) as store:
         chosen = store(
             texts.join(broadcast_if_it_fits(store(sample)), "doc_id")
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+            .groupBy(*key, "toxic", family.alias("family"))
+            .agg((1 / F.count("*")).alias("weight"))
+            .groupBy("family", "toxic")
+            .agg(F.min(F.struct(*key, "weight")).alias("first"))
+            .select("first.*", "toxic")
         )
         toxic_share = chosen.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel()
-        examples = texts.join(broadcast_if_it_fits(chosen), ["doc_id", "digest"])
-        examples = examples.select("text", "toxic")
-        candidates = _candidates(examples, toxic_share, settings)
-        model = ToxicityModel(_reasons(examples.filter("toxic"), candidates, settings.reasons))
+        examples = texts.join(broadcast_if_it_fits(chosen), key).drop(*key)
+        model = ToxicityModel(_insults(examples, toxic_share, settings))
         return replace(model, coefficients=_calibrated(examples, model))
 
 
+def _families(docs: pa.RecordBatch) -> tasks.Columns:
+    """A single min-hash of each text, which its near copies are likely to share."""
+    sets = shingle_sets(docs["text"], _FAMILY_WORDS)
+    return [[(arrays.mix(each.view(np.uint64)) >> 1).max(initial=0).item() for each in sets]]
+
+
 def _features(clauses: Column) -> list[Column]:
     evidence = clauses["evidence"]
     return [F.lit(1.0), F.log1p(evidence), F.log1p(100 * evidence / clauses["n_tokens"])]
@@ -157,7 +166,8 @@ def _count_entries(examples: pa.RecordBatch) -> tasks.Columns:
     codes = entries.indices.to_numpy().reshape(len(variants), -1)
     owners, held = _distinct_pairs(np.tile(owners, len(variants)), codes[:, words].ravel())
     toxic = examples["toxic"].to_numpy(zero_copy_only=False)[owners]
-    counts = [np.bincount(each, minlength=len(entries.dictionary)) for each in (held[toxic], held)]
+    weights = examples["weight"].to_numpy()[owners]
+    counts = [np.bincount(held, each) for each in (weights * toxic, weights)]
 
     hashes = np.tile(tokens.distinct_hashes().astype(np.int32), len(variants))
     extremes = np.empty((2, len(entries.dictionary)), np.int32)
@@ -167,8 +177,8 @@ def _count_entries(examples: pa.RecordBatch) -> tasks.Columns:
     return [entries.dictionary, *counts, *extremes]
 
 
-def _candidates(examples: DataFrame, toxic_share: float, settings: TrainingSettings) -> pa.Array:
-    """The words and stems that go with toxic documents, the strongest first."""
+def _insults(examples: DataFrame, toxic_share: float, settings: TrainingSettings) -> dict:
+    """The words and stems that go with toxic documents; the share of those is their strength."""
     toxic, clean = F.col("toxic"), F.col("documents") - F.col("toxic")
     precision = toxic / F.col("documents")
     # The log-likelihood ratio of the entry's own share of toxic documents to the overall one.
@@ -176,7 +186,7 @@ def _candidates(examples: DataFrame, toxic_share: float, settings: TrainingSetti
         clean > 0, clean * (F.log1p(-precision) - math.log1p(-toxic_share))
     ).otherwise(0)
     generalises = ~F.col("entry").endswith("*") | (F.col("low") != F.col("high"))
-    schema = "entry string, toxic long, documents long, low int, high int"
+    schema = "entry string, toxic double, documents double, low int, high int"
     strongest = (
         tasks.map_slices(examples, _count_entries, schema, size=4 << 20)
         .groupBy("entry")
@@ -185,25 +195,9 @@ def _candidates(examples: DataFrame, toxic_share: float, settings: TrainingSetti
         .filter(generalises & (precision >= settings.min_precision) & (precision > toxic_share))
         .filter(surprise >= settings.min_surprise)
         .orderBy(surprise.desc(), "entry")
-        .limit(settings.max_candidates)
+        .limit(settings.max_insults)
     )
-    return strongest.select("entry").toArrow()["entry"].combine_chunks()
-
-
-def _reasons(toxic: DataFrame, candidates: pa.Array, reasons: int) -> tuple[str, ...]:
-    """The candidates behind the ``reasons`` most suspect tokens of some toxic document."""
-    shared = toxic.sparkSession.sparkContext.broadcast(candidates)
-
-    def strongest_entries(docs: pa.RecordBatch) -> tasks.Columns:
-        tokens = tokenize(docs["text"])
-        matches = (pc.index_in(form, shared.value) for form in forms(tokens.vocabulary))
-        ranks = pc.min_element_wise(*matches).fill_null(-1).to_numpy()[tokens.codes]
-        owners, ranks = tokens.owners()[ranks >= 0], ranks[ranks >= 0]
-        places = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        return [shared.value.take(np.unique(ranks[np.lexsort((ranks, owners))][places < reasons]))]
-
-    entries = tasks.map_slices(toxic, strongest_entries, "entry string").distinct()
-    return tuple(sorted(entries.toArrow()["entry"].to_pylist()))
+    return dict(strongest.select("entry", F.round(toxic / (F.col("documents") + 1), 6)).collect())
 
 
 def _calibrated(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
@@ -211,9 +205,9 @@ def _calibrated(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
 
     The features are logarithms, so the grid has some thousand cells however many rows there are.
     """
-    matched = examples.select("toxic", model.clauses(examples.sparkSession).alias("clauses"))
+    matched = examples.select("toxic", "weight", model.clauses(examples.sparkSession).alias("clauses"))
     grid = [F.round(feature, 1) for feature in _features(F.col("clauses"))]
-    cells = np.array(sorted(matched.groupBy(*grid, "toxic").count().collect()), float)
+    cells = np.array(sorted(matched.groupBy(*grid, "toxic").sum("weight").collect()), float)
     features, toxic, counts = cells[:, :-2], cells[:, -2], cells[:, -1]
     prior = np.array(model.coefficients)
 
