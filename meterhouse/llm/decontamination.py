@@ -107,7 +107,7 @@ def find_leaks(
         changed = F.exists("slots", lambda slot: slot["was"] != slot["is"])
         long_enough = F.size("pairs") >= F.least(F.lit(settings.min_tokens), "item_tokens")
         leaks = (
-            _alignments(hits, settings.window)
+            _alignments(hits)
             .filter(long_enough & (_consistent(F.col("slots")) | _quotes(settings.min_tokens)))
             .groupBy(*_KEY, "item_id")
             .agg(F.max(F.size("pairs")).alias("n_tokens"), F.min(changed).alias("reparameterised"))
@@ -131,21 +131,25 @@ def _key() -> list[Column]:
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """A row for each window: its ``start``, ``template``, ``tokens`` and the template's ``hash``."""
-    keys = [name for name in texts.columns if name != "text"]
-    start, template = F.col("start"), F.col("template")
-    starts = F.when(F.size("tokens") >= window, F.sequence(F.lit(0), F.size("tokens") - window))
+    """A row for each window: its ``start``, its ``tokens`` and the ``hash`` of their template.
+
+    Windows are zipped from shifted copies of the text, so that no row carries a whole text.
+    """
+    keys, steps = [name for name in texts.columns if name != "text"], range(window)
+    count = F.greatest(F.size("tokens") - window + 1, F.lit(0))
+    shifted = [F.slice(name, step + 1, count) for name in ("template", "tokens") for step in steps]
+    parts = [F.col("window")[str(number)] for number in range(len(shifted))]
     return (
         texts.select(*keys, split_words("text", _TOKEN).alias("tokens"))
-        .withColumn("template", F.transform("tokens", template_token))
-        .withColumn("start", F.explode(starts))
+        .withColumn("template", F.transform("tokens", lambda t: F.xxhash64(template_token(t))))
+        .withColumn("length", F.size("tokens"))
+        .select(*keys, "length", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
         .select(
             *keys,
+            "length",
             "start",
-            F.xxhash64(*(template[start + step] for step in range(window))).alias("hash"),
-            F.slice(template, start + 1, window).alias("template"),
-            F.slice("tokens", start + 1, window).alias("tokens"),
-            F.size("tokens").alias("length"),
+            F.xxhash64(*parts[:window]).alias("hash"),
+            F.array(*parts[window:]).alias("tokens"),
         )
     )
 
@@ -156,35 +160,35 @@ def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     literals = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
     return (
         _windows(benchmark.select("item_id", spellings), settings.window)
-        .filter(literals >= settings.min_literals)
         .select(
             "hash",
             "item_id",
             F.col("start").alias("item_start"),
-            F.col("template").alias("item_template"),
+            F.transform("tokens", template_token).alias("template"),
             F.transform("tokens", lambda token: F.lower(token)).alias("item_words"),
             F.col("length").alias("item_tokens"),
         )
+        .filter(literals >= settings.min_literals)
         .distinct()
     )
 
 
-def _alignments(hits: DataFrame, window: int) -> DataFrame:
+def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and offset: the aligned ``pairs`` of tokens, and those that are ``slots``."""
-    pairs = [
-        F.struct(
+
+    def pair(token: Column, step: Column) -> Column:
+        return F.struct(
             (F.col("item_start") + step).alias("place"),
             F.col("template")[step].alias("kind"),
             F.col("item_words")[step].alias("was"),
-            F.lower(F.col("tokens")[step]).alias("is"),
+            F.lower(token).alias("is"),
         )
-        for step in range(window)
-    ]
-    offset = (F.col("start") - F.col("item_start")).alias("offset")
+
+    alignment = [*_KEY, "item_id", "item_tokens", "offset"]
     return (
-        hits.filter(F.col("template") == F.col("item_template"))
-        .select(*_KEY, "item_id", "item_tokens", offset, F.explode(F.array(*pairs)).alias("pair"))
-        .groupBy(*_KEY, "item_id", "item_tokens", "offset")
+        hits.withColumn("offset", F.col("start") - F.col("item_start"))
+        .select(*alignment, F.explode(F.transform("tokens", pair)).alias("pair"))
+        .groupBy(*alignment)
         .agg(F.sort_array(F.collect_set("pair")).alias("pairs"))
         .withColumn("slots", F.filter("pairs", lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT)))
     )
