@@ -47,7 +47,7 @@ class TokenStore:
 
         Every document ends with ``end_id``, which is all that a null or empty text gets. Rows with
         equal ids are ordered by a hash of their texts, and rows without an id come last. A shard
-        holds whole documents, and is closed once it has ``shard_tokens`` tokens.
+        holds whole documents, and is closed soon after it has ``shard_tokens`` tokens.
         """
         spark = docs.sparkSession
         splitter = PieceSplitter(Vocabulary.read(tokenizer_path))
@@ -66,7 +66,8 @@ class TokenStore:
 
         order = [F.asc_nulls_last("doc_id"), "version"]
         ordered = tasks.documents(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-        shards = tasks.map_partitions(ordered, build_shards, _SHARD)
+        slice_bytes = min(shard_tokens, tasks.SLICE_BYTES)
+        shards = tasks.map_partitions(ordered, build_shards, _SHARD, size=slice_bytes)
         writer = shards.withColumn("part", F.spark_partition_id()).write
         writer.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 
