@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 from meterhouse.functions.frames import broadcast_if_it_fits
 from meterhouse.llm import tasks
 from meterhouse.llm.components import connected_components
-from meterhouse.llm.metric_join import RegionSettings, join_regions
+from meterhouse.llm.metric_join import RegionSettings, join_leaves, leaf_regions
 from meterhouse.llm.shingles import as_lists, shingle_sets
 from meterhouse.session import Store, materialize_as_table, scratch_tables
 
@@ -68,7 +68,8 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
         candidates = store(_without_loners(originals, profiles))
         sets = store(_sets(texts, candidates, settings.shingle_words))
         members = store(_first_regions(sets, settings.threshold, store))
-        links = store(join_regions(members, sets, settings.threshold, settings.regions, store))
+        leaves = leaf_regions(members, sets, settings.threshold, settings.regions, store)
+        links = store(join_leaves(leaves, sets, settings.threshold))
         return materialize_as_table(_classes(profiles, originals, links, store))
 
 

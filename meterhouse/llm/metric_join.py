@@ -48,33 +48,14 @@ class RegionSettings:
     block_shingles: int = 500_000
 
 
-def join_regions(
+def leaf_regions(
     members: DataFrame, sets: DataFrame, threshold: Fraction, settings: RegionSettings, store: Store
 ) -> DataFrame:
-    """Find all pairs with a similarity of at least ``threshold`` that share a region and no mark.
+    """Split regions as long as that pays, keeping together all pairs that reach ``threshold``.
 
     ``members`` has ``region``, ``set_id``, ``n_shingles`` and ``marks``; ``sets`` has ``set_id``,
-    ``doc_id``, ``copies`` and ``shingles``. The pairs are never listed. Each task reports for a set
-    the documents that it found linked (``links``) and the smallest id that it could reach (``root``).
+    ``doc_id``, ``copies`` and ``shingles``. Returns the members of the final regions.
     """
-    leaves = _leaves(members, sets, threshold, settings, store)
-    tiles = (
-        leaves.join(sets, "set_id")
-        .withColumn("block", _own_block())
-        .withColumn("other", F.explode(_all_blocks()))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    return tasks.map_groups(
-        tiles,
-        ["region", "low", "high"],
-        partial(_join_tile, threshold=threshold),
-        "set_id long, doc_id long, root long, links long",
-    )
-
-
-def _leaves(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, settings: RegionSettings, store: Store
-) -> DataFrame:
     leaves = []
     while True:
         regions = store(_measured(members, settings))
@@ -103,6 +84,26 @@ def _leaves(
         members = members.withColumns({"region": cell, "marks": marks}).select(*_MEMBER)
 
 
+def join_leaves(leaves: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Find the pairs with a similarity of at least ``threshold`` that share a region and no mark.
+
+    The pairs are never listed. Each task reports for a set the documents that it found linked
+    (``links``) and the smallest id that it could reach (``root``).
+    """
+    tiles = (
+        leaves.join(sets, "set_id")
+        .withColumn("block", _own_block())
+        .withColumn("other", F.explode(_all_blocks()))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    return tasks.map_groups(
+        tiles,
+        ["region", "low", "high"],
+        partial(_join_tile, threshold=threshold),
+        "set_id long, doc_id long, root long, links long",
+    )
+
+
 def _measured(members: DataFrame, settings: RegionSettings) -> DataFrame:
     """The ``size`` and the number of ``blocks`` of each region that holds a pair."""
     size = F.count("*")
