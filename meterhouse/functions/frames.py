@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 32 << 20
+_BANDS_PER_E_FOLD = 500
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +46,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def lowest_rows(rows: DataFrame, limit: int, value: Column, *tie_breaks: str) -> DataFrame:
+    """The ``limit`` rows of a stored frame with the lowest ``value``, which must be positive.
+
+    ``orderBy`` with ``limit`` would send that many rows from every partition to one task. Here a
+    histogram of narrow logarithmic bands shows where the limit falls, and only that band is ranked.
+    """
+    band = F.floor(F.log(value) * _BANDS_PER_E_FOLD)
+    for boundary, count in sorted(rows.groupBy(band).count().collect()):
+        if count > limit:
+            rest = rows.where(band == boundary).orderBy(value, *tie_breaks).limit(limit)
+            return rows.where(band < boundary).union(rest)
+        limit -= count
+    return rows
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a frame of at most ``max_rows`` narrow rows, unless that is too many."""
     return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame
