@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.frames import lowest_rows
 from meterhouse.llm import arrays, tasks
 from meterhouse.llm.lattice import Lattices, PieceModel
 from meterhouse.llm.words import Words
@@ -138,14 +139,9 @@ def _with_scores(counts: DataFrame, model: PieceModel) -> DataFrame:
 
 def _summed(texts: DataFrame, words: DataFrame, frequent_words: int, store: Store) -> DataFrame:
     """Add up the measures of each text's tokens."""
-    frequent = texts.sparkSession.sparkContext.broadcast(
-        words.filter(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
-        .orderBy(F.desc("in_all"), "word")
-        .limit(frequent_words)
-        .select("word", *_MEASURES)
-        .toArrow()
-        .combine_chunks()
-    )
+    short = words.filter(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
+    top = lowest_rows(short, frequent_words, 1 / F.col("in_all"), "word").select("word", *_MEASURES)
+    frequent = texts.sparkSession.sparkContext.broadcast(top.toArrow().combine_chunks())
 
     def sum_frequent(docs: pa.RecordBatch) -> tasks.Columns:
         tokens, table = _tokens(docs["text"]), frequent.value

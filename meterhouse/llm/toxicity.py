@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.frames import broadcast_if_it_fits
+from meterhouse.config import DEFAULT_SEED
+from meterhouse.functions.frames import broadcast_if_it_fits, lowest_rows
+from meterhouse.functions.numeric import uniform_hash
 from meterhouse.llm import arrays, tasks
 from meterhouse.llm.clause_words import class_table, classify, forms, tokenize
 from meterhouse.llm.grammar import HOSTILE, GrammarWeights, Token, hostile_clauses
@@ -112,19 +114,15 @@ def train(
     near copies count once, or every rare word of a much-copied toxic text would seem an insult.
     Without examples of both kinds, the untrained model is returned.
     """
-    sample = (
-        labels.select("doc_id", F.col("toxic").cast("boolean"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(settings.max_documents)
-    )
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lot = 1 - uniform_hash(DEFAULT_SEED, "doc_id")
     texts, key = tasks.documents(docs), ["doc_id", "version"]
     family = tasks.struct_udf(docs.sparkSession, _families, "hash long")(F.struct("text"))
     with scratch_tables(docs.sparkSession) as store:
+        sample = lowest_rows(store(known), settings.max_documents, lot, "doc_id")
         chosen = store(
-            texts.join(broadcast_if_it_fits(store(sample)), "doc_id")
+            texts.join(broadcast_if_it_fits(sample), "doc_id")
             .groupBy(*key, "toxic", family.alias("family"))
             .agg((1 / F.count("*")).alias("weight"))
             .groupBy("family", "toxic")
