@@ -14,6 +14,7 @@ from meterhouse.errors import MeterhouseError
 from meterhouse.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results do not depend on any of these.
 SESSION_SETTINGS = {
@@ -27,7 +28,7 @@ SESSION_SETTINGS = {
 
 Store = Callable[[DataFrame], DataFrame]
 
-_folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
 
 
 def build_session(
@@ -46,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _folder_lock:
+    with _settings_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder and not context.master.startswith("local"):
             raise MeterhouseError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
@@ -74,9 +75,32 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a function like :func:`materialize_as_table` whose tables last until the block ends."""
+    """Give a function like :func:`materialize_as_table` whose tables last until the block ends.
+
+    The shuffle files behind a table are released once it is written. A job of many steps then needs
+    the disk of its largest step, and not that of all together.
+    """
+
+    def store(frame: DataFrame) -> DataFrame:
+        with _releasing_shuffles(spark):
+            return _as_table(frame, f"{folder}/{uuid.uuid4().hex}")
+
     with Folder(spark, shared_folder(spark)).temporary_subfolder("scratch") as folder:
-        yield lambda frame: _as_table(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield store
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Unless the session has made its own choice, or another thread is seeing to it."""
+    with _settings_lock:
+        is_ours = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _as_table(frame: DataFrame, path: str) -> DataFrame:
