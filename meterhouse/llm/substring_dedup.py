@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,10 @@ from meterhouse.session import Store, materialize_as_table, scratch_tables
 
 # A passage is the part of a document's text that begins at its word number ``start``.
 _PASSAGE = ["doc_id", "version", "start"]
-_ANCHORS = "doc_id long, version int, start int, first int, stop int, anchor long, peer long"
+_ANCHORS = (
+    "doc_id long, version int, start int, repeated boolean, leader long, windows int, anchor long, "
+    "first int"
+)
 _MATCHES = "doc_id long, version int, start int, stop int, text string"
 _SEPARATOR, _UNKNOWN = -1, -2
 
@@ -105,52 +108,55 @@ class ReferenceShard:
         sequence = np.insert(words.codes, words.bounds[1:], _SEPARATOR)
         return cls(words.vocabulary, SuffixAutomaton.build(sequence.tolist()))
 
-    def match(self, passages: pa.RecordBatch, min_words: int) -> list[tuple]:
+    def match(self, passages: pa.RecordBatch, min_words: int) -> tasks.Columns:
         """Split passages into maximal matches, which get no text, and the unmatched rest."""
-        words = Words.split(passages["text"])
+        distinct = passages["text"].dictionary_encode()
+        words = Words.split(distinct.dictionary)
         known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(_UNKNOWN).to_numpy()
-        keys = zip(*(passages[name].to_pylist() for name in _PASSAGE), strict=True)
-        parts = []
-        for (doc_id, version, start), (low, high) in zip(keys, pairwise(words.bounds), strict=True):
-            codes = words.codes[low:high]
-            lengths = self.automaton.matching_statistics(known[codes].tolist())
-            matched = lengths[min_words - 1 :] >= min_words
-            turns = np.flatnonzero(arrays.changes(matched)).tolist()
-            for first, next_turn in pairwise([*turns, len(matched)]):
-                stop, rest = next_turn + min_words - 1, None
-                if not matched[first]:
-                    rest = " ".join(words.vocabulary.take(codes[first:stop]).to_pylist())
-                parts.append((doc_id, version, start + first, start + stop, rest))
-        return parts
+        lengths = self.automaton.matching_statistics(known[words.codes].tolist())
+        owners, first, stop, matched = _runs(words, lengths[min_words - 1 :] >= min_words, min_words)
+        stop += min_words - 1
+
+        sizes = (stop - first) * ~matched
+        rest = words.vocabulary.take(words.codes[arrays.ranges(words.bounds[owners] + first, sizes)])
+        rest = pc.if_else(matched, None, pc.binary_join(arrays.lists(rest, arrays.bounds_of(sizes)), " "))
+
+        texts = distinct.indices.to_numpy()
+        counts = np.bincount(owners, minlength=len(words.sizes))
+        parts = arrays.ranges(arrays.bounds_of(counts)[texts], counts[texts])
+        doc_id, version, start = passages.select(_PASSAGE).take(arrays.owners_of(counts[texts])).columns
+        return [doc_id, version, first[parts] + start, stop[parts] + start, rest.take(parts)]
+
+
+def _runs(words: Words, values: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows with equal ``values``: their text, first and stop window, and value."""
+    windows = np.flatnonzero(words.remaining() >= min_words)
+    values, owners = values[windows], words.owners()[windows]
+    runs = np.flatnonzero(arrays.changes(values) | arrays.changes(owners))
+    first = windows[runs] - words.bounds[owners[runs]]
+    return owners[runs], first, first + np.diff(runs, append=len(windows)), values[runs]
 
 
 def _anchor_runs(passages: pa.RecordBatch, anchor_words: int, min_words: int) -> tasks.Columns:
     """One row for each run of consecutive windows with the same anchor.
 
-    ``peer`` sums up the slice. For the anchor's first document in the slice it is the last such
-    document, and for all the others it is the first.
+    ``repeated`` says whether several documents of the slice have the anchor. The first of them is
+    the ``leader`` of the others, and has none itself.
     """
     words = Words.split(passages["text"])
     grams = arrays.gram_hashes(words.hashes(), anchor_words).view(np.int64)
     smallest = grams.copy()
     for step in range(1, min_words - anchor_words + 1):
         np.minimum(smallest[:-step], grams[step:], out=smallest[:-step])
+    rows, first, stop, anchors = _runs(words, smallest, min_words)
 
-    windows = np.flatnonzero(words.remaining() >= min_words)
-    smallest, owners = smallest[windows], words.owners()[windows]
-    runs = np.flatnonzero(arrays.changes(smallest) | arrays.changes(owners))
-    anchors, rows = smallest[runs], owners[runs]
-    first = windows[runs] - words.bounds[rows]
-    stop = first + np.diff(runs, append=len(windows))
-
-    order = np.argsort(anchors)
-    ids = passages["doc_id"].to_numpy()[rows[order]]
-    opens = arrays.changes(anchors[order])
-    heads, group = np.flatnonzero(opens), np.cumsum(opens) - 1
-    earliest, latest = (extreme.reduceat(ids, heads)[group] for extreme in (np.minimum, np.maximum))
-    peers = np.empty_like(ids)
-    peers[order] = np.where(ids == earliest, latest, earliest)
-    return [*passages.select(_PASSAGE).take(rows).columns, first, stop, anchors, peers]
+    ids, groups = passages["doc_id"].to_numpy()[rows], pa.array(anchors).dictionary_encode().indices
+    earliest, latest = np.full_like(ids, ids.max(initial=0)), np.full_like(ids, ids.min(initial=0))
+    np.minimum.at(earliest, groups, ids)
+    np.maximum.at(latest, groups, ids)
+    leaders = pa.array(earliest[groups], mask=earliest[groups] == ids)
+    keys = passages.select(_PASSAGE).take(rows).columns
+    return [*keys, (earliest < latest)[groups], leaders, stop - first, anchors, first]
 
 
 def _with_sources(runs: DataFrame, shard_words: int) -> DataFrame:
@@ -159,23 +165,21 @@ def _with_sources(runs: DataFrame, shard_words: int) -> DataFrame:
     Only each slice's first document for an anchor meets those of the other slices, and then passes
     the answer on within its slice. So an anchor that is everywhere does not flood one task.
     """
-    doc_id, peer = F.col("doc_id"), F.col("peer")
-    across_slices = Window.partitionBy("anchor", F.when(peer < doc_id, peer))
-    within_slice = Window.partitionBy("anchor", F.least(doc_id, peer))
+    doc_id = F.col("doc_id")
+    across_slices = Window.partitionBy("anchor", "leader")
+    within_slice = Window.partitionBy("anchor", F.coalesce("leader", doc_id))
     # A long document is the source of several blocks, which can go to different shards.
     place = F.struct(doc_id, F.floor((F.col("start") + F.col("first")) / shard_words).alias("block"))
-    shared = F.min(F.least(doc_id, peer)).over(across_slices) < F.max(
-        F.greatest(doc_id, peer)
-    ).over(across_slices)
+    in_two_slices = F.min(doc_id).over(across_slices) < F.max(doc_id).over(across_slices)
     return (
-        runs.withColumn("shared", shared)
+        runs.withColumn("shared", F.col("repeated") | in_two_slices)
         .filter("shared")
         .withColumn("home", F.min(place).over(across_slices))
         .withColumn("home", F.min("home").over(within_slice))
         .select(
             *_PASSAGE,
             "first",
-            "stop",
+            (F.col("first") + F.col("windows")).alias("stop"),
             F.xxhash64("home").alias("source"),
             (doc_id == F.col("home.doc_id")).alias("is_reference"),
         )
@@ -204,7 +208,7 @@ def _routed(
         .agg(F.collect_list(F.struct("source", "is_reference", "first", "n_words")).alias("pieces"))
     )
     return (
-        passages.join(broadcast_if_it_fits(store(pieces)), _PASSAGE)
+        passages.join(store(pieces), _PASSAGE)
         .select(*_PASSAGE, "pieces", split_words("text").alias("words"))
         .select(*_PASSAGE, "words", F.inline("pieces"))
         .select(
@@ -244,20 +248,20 @@ def _through_broadcast(routed: DataFrame, min_words: int) -> DataFrame:
         {shard: pickle.loads(data) for shard, data in built.collect()}
     )
 
-    def stream(passages: pa.RecordBatch) -> tasks.Columns:
-        shards, parts = passages["shard"].to_numpy(), []
-        for shard in np.unique(shards):
-            parts += automata.value[shard].match(passages.filter(shards == shard), min_words)
-        return tasks.transpose(parts, 5)
+    def stream(slices: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for passages in slices:
+            shards = passages["shard"].to_numpy()
+            for shard in np.unique(shards):
+                yield automata.value[shard].match(passages.filter(shards == shard), min_words)
 
-    return tasks.map_slices(routed.filter(~F.col("is_reference")), stream, _MATCHES)
+    return tasks.map_partitions(routed.filter(~F.col("is_reference")), stream, _MATCHES)
 
 
 def _through_lanes(routed: DataFrame, settings: SubstringSettings, store: Store) -> DataFrame:
     def stream(lane: pa.RecordBatch) -> tasks.Columns:
         shard = ReferenceShard.build(lane["text"].filter(lane["is_reference"]))
         later = lane.filter(pc.invert(lane["is_reference"]))
-        return tasks.transpose(shard.match(later, settings.min_words), 5)
+        return shard.match(later, settings.min_words)
 
     traffic = routed.groupBy("shard").agg(F.ceil(F.sum("n_words") / settings.lane_words).alias("lanes"))
     every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
@@ -269,7 +273,7 @@ def _through_lanes(routed: DataFrame, settings: SubstringSettings, store: Store)
 
 
 def _stripped(docs: DataFrame, settings: SubstringSettings) -> DataFrame:
-    spans = broadcast_if_it_fits(repeated_spans(docs, settings))
+    spans = repeated_spans(docs, settings)
     cut = tasks.struct_udf(docs.sparkSession, _cut, "text string, n_words long, n_removed long")
     return (
         tasks.packed(docs)

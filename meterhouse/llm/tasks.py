@@ -119,11 +119,6 @@ def struct_udf(
     return F.arrow_udf(each_batch, schema)
 
 
-def transpose(rows: Sequence[tuple], width: int) -> Columns:
-    """Rows of ``width`` values as columns."""
-    return [list(column) for column in zip(*rows, strict=True)] or [[]] * width
-
-
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Put a file into the shared folder, and return its path."""
     folder = Folder(spark, scratch_path(spark, "file"))
