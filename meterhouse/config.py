@@ -15,7 +15,6 @@ class Fleet:
     label: str
     coverage_area: str
     time_prefix: str
-    count_type: str
 
     @property
     def pickup_column(self) -> str:
@@ -26,10 +25,9 @@ class Fleet:
         return f"{self.time_prefix}_dropoff_datetime"
 
 
-# The fleets: key, display name and licensed area, then the prefix of the time columns and the usual
-# type of the payment and passenger columns in their files.
-YELLOW = Fleet("yellow", "Yellow Cab", "Manhattan & all boroughs", "tpep", "bigint")
-GREEN = Fleet("green", "Green Cab", "Outer boroughs & upper Manhattan", "lpep", "double")
+# The fleets: key, display name, licensed area, and the prefix of the time columns in their files.
+YELLOW = Fleet("yellow", "Yellow Cab", "Manhattan & all boroughs", "tpep")
+GREEN = Fleet("green", "Green Cab", "Outer boroughs & upper Manhattan", "lpep")
 FLEETS = (YELLOW, GREEN)
 TAXI_TYPES = tuple(fleet.taxi_type for fleet in FLEETS)
 ALL_FLEETS = "all"

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterhouse.config import FLEETS, Fleet
@@ -15,8 +15,7 @@ from meterhouse.execution import Retry, run_together
 from meterhouse.functions import calendar
 from meterhouse.operators.geometry import zone_centroids
 from meterhouse.sources import feeds
-from meterhouse.sources.dataset import Dataset
-from meterhouse.sources.inputs import Delivery, Inputs
+from meterhouse.sources.inputs import Inputs, month_of
 from meterhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -104,36 +103,33 @@ def store_zone_coordinates(inputs: Inputs, lake: Lake) -> DataFrame:
 
 
 def _trip_steps(inputs: Inputs, lake: Lake, before: date | None) -> dict[str, Callable[[], int]]:
-    return {fleet.taxi_type: partial(_land_fleet, inputs, lake, fleet, before) for fleet in FLEETS}
+    return {
+        fleet.taxi_type: partial(
+            TRIP_FILE_RETRY.run,
+            f"landing the {fleet.taxi_type} trips",
+            partial(_land_fleet, inputs, lake, fleet, before),
+        )
+        for fleet in FLEETS
+    }
 
 
 def _land_fleet(inputs: Inputs, lake: Lake, fleet: Fleet, before: date | None) -> int:
+    """Land all new files of a fleet in one write."""
     dataset = lake.raw(fleet.taxi_type)
-    run_no = dataset.notes().get("run_no", 0) + 1
-    return sum(
-        TRIP_FILE_RETRY.run(
-            f"landing {delivery.name}",
-            partial(_land_delivery, inputs, delivery, dataset, before, run_no),
-        )
-        for delivery in inputs.deliveries(fleet)
-    )
-
-
-def _land_delivery(
-    inputs: Inputs, delivery: Delivery, dataset: Dataset, before: date | None, run_no: int
-) -> int:
-    landed_in_run = dataset.notes().get("landed_in_run", {})
-    landed = set(map(date.fromisoformat, landed_in_run))
-    if delivery.month in landed:
+    notes = {"run_no": 0, "landed_in_run": {}, **dataset.notes()}
+    landed = set(map(date.fromisoformat, notes["landed_in_run"]))
+    paths = [path for path in inputs.trip_files(fleet) if month_of(path) not in landed]
+    if not paths:
         return 0
-    trips = inputs.delivered_trips(delivery).where(~calendar.in_months("file_month", landed))
+    trips = inputs.read_trips(fleet, paths).where(~calendar.in_months("file_month", landed))
     if before:
         trips = trips.where(F.col("file_month") < before.replace(day=1))
     if landed and trips.isEmpty():
         return 0
+
+    written, run_no = Observation(), notes["run_no"] + 1
     trips = trips.withColumn("file_month", calendar.month_start("file_month"))
-    draft = dataset.draft(trips, partition_by=["file_month"])
-    added = draft.read().count()
-    new_files = dict.fromkeys(draft.partition_values("file_month"), run_no)
-    draft.noting({"run_no": run_no, "landed_in_run": {**landed_in_run, **new_files}}).append()
-    return added
+    draft = dataset.draft(trips.observe(written, F.count("*").alias("rows")), ["file_month"])
+    runs = notes["landed_in_run"] | dict.fromkeys(draft.partition_values("file_month"), run_no)
+    draft.noting({"run_no": run_no, "landed_in_run": runs}).append()
+    return written.get["rows"] if draft.folders else 0

@@ -55,3 +55,10 @@ def stream_price_quotes(
     star, lake = InputStar(spark, input_dir), Lake(spark, lake_dir)
     FareModelStore(lake).load_or_train(star)
     return quotes.price_quotes(star.inputs, lake, star).finish()
+
+
+def stream_delivery_drift(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Measure how far each arriving file's values shift from those of the fleet's file before."""
+    return trips.delivery_drift(Inputs(spark, input_dir), Lake(spark, lake_dir)).finish()

@@ -19,6 +19,14 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns and types of a Parquet file as text, from its footer alone."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), file)
+    return footer.getFileMetaData().getSchema().getFields().toString()
+
+
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
@@ -33,9 +41,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._store.exists(self._make_path(self / name))
 
-    def is_file(self, name: str) -> bool:
-        return self._store.isFile(self._make_path(self / name))
-
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         matches = self._store.globStatus(self._make_path(f"{escape_glob(self.path)}/{pattern}"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from meterhouse.errors import MissingInputError
 from meterhouse.execution import run_together
 from meterhouse.functions.frames import union_all
 from meterhouse.sources import schemas
-from meterhouse.sources.filesystem import Folder, escape_glob
+from meterhouse.sources.filesystem import Folder, escape_glob, parquet_layout
 
 WEATHER_TABLE = "weather_daily.parquet"
 HOLIDAY_TABLE = "holidays.parquet"
@@ -26,20 +28,29 @@ PRICE_REQUEST_TABLE = "price_requests.parquet"
 ZONE_SHAPE_TABLE = "zone_shapes.parquet"
 ZONE_LOOKUPS = ("zone_lookup.parquet", "zone_lookup.csv", "taxi_zone_lookup.csv")
 
-MONTH_IN_FILE_NAME = r"_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet$"
+_MONTHLY_FILE = re.compile(r"_tripdata_(\d{4}-\d{2})\.parquet$")
+_ANY_MONTH = "[12][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Trips of one fleet: a monthly file, or, without ``month``, a table of many such files."""
+def trip_table_name(fleet: Fleet) -> str:
+    return f"{fleet.taxi_type}_trips.parquet"
 
-    fleet: Fleet
-    name: str
-    month: date | None = None
 
+def late_table_name(fleet: Fleet) -> str:
+    """Trips that were delivered apart from all others. Only jobs that ask for them read them."""
+    return f"late_{fleet.taxi_type}_file.parquet"
 
-def trip_table_name(fleet: Fleet) -> str:
-    return f"{fleet.taxi_type}_trips.parquet"
+
+def trip_patterns(fleet: Fleet) -> list[str]:
+    """Where a fleet's trips can be: in a table, and in monthly files beside it or in a subfolder."""
+    monthly = f"{fleet.taxi_type}_tripdata_{_ANY_MONTH}.parquet"
+    return [trip_table_name(fleet), monthly, f"{fleet.taxi_type}/{monthly}"]
+
+
+def month_of(path: str) -> date | None:
+    """The month of a file like yellow_tripdata_2025-03.parquet; None for a part of a table."""
+    found = _MONTHLY_FILE.search(path)
+    return date.fromisoformat(f"{found[1]}-01") if found else None
 
 
 def unify(trips: DataFrame, fleet: Fleet) -> DataFrame:
@@ -107,33 +118,37 @@ class Inputs(RawData):
         """
         return schemas.conform(self.open(name), layout, self.folder / name)
 
-    def deliveries(self, fleet: Fleet) -> list[Delivery]:
-        """The fleet's trip table, or else its files named like yellow_tripdata_2025-03.parquet."""
-        if self.folder.exists(trip_table_name(fleet)):
-            return [Delivery(fleet, trip_table_name(fleet))]
-        return [
-            Delivery(fleet, name, date.fromisoformat(f"{found[1]}-01"))
-            for name in self.folder.find(self.monthly_file_pattern(fleet))
-            if (found := re.search(MONTH_IN_FILE_NAME, name))
-        ]
-
-    def monthly_file_pattern(self, fleet: Fleet) -> str:
-        """Monthly files lie in a subfolder named after the taxi type if there is one."""
-        pattern = f"{fleet.taxi_type}_tripdata_????-??.parquet"
-        return f"{fleet.taxi_type}/{pattern}" if self.folder.exists(fleet.taxi_type) else pattern
-
-    def delivered_trips(self, delivery: Delivery) -> DataFrame:
-        """The ten trip columns under the fleet's own names, and ``file_month``."""
-        if delivery.month is None:
-            return self.table(delivery.name, schemas.trip_table_layout(delivery.fleet))
-        trips = self.table(delivery.name, schemas.trip_layout(delivery.fleet))
-        return trips.withColumn("file_month", F.lit(delivery.month))
+    def trip_files(self, fleet: Fleet) -> list[str]:
+        """The paths of all files with trips of the fleet, wherever they were delivered."""
+        names = [name for pattern in trip_patterns(fleet) for name in self.folder.find(pattern)]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([escape_glob(self.folder / name) for name in names])
+        return sorted(map(unquote, listing.inputFiles()))
+
+    def open_alike(self, paths: Sequence[str]) -> dict[str, DataFrame]:
+        """One scan for each group of files that store the same types, under its first path."""
+        steps = {path: partial(parquet_layout, self.spark, path) for path in paths}
+        groups = defaultdict(list)
+        for path, stored in run_together(self.spark, steps).items():
+            table = re.sub(r"(/[^/=]+=[^/]*)*/[^/]+$", "", path)
+            groups[table, stored].append(path)
+        return {
+            group[0]: self.spark.read.option("basePath", table).parquet(*map(escape_glob, group))
+            for (table, _), group in groups.items()
+        }
+
+    def read_trips(self, fleet: Fleet, paths: Sequence[str]) -> DataFrame:
+        """The ten trip columns of some files under the fleet's own names, and ``file_month``."""
+        named_month = F.substring("_metadata.file_name", -len("2025-03.parquet"), 7).cast("date")
+        scans = self.open_alike([path for path in paths if not month_of(path)])
+        for first, scan in self.open_alike(list(filter(month_of, paths))).items():
+            scans[first] = scan.withColumn("file_month", named_month)
+        layout = schemas.trip_table_layout(fleet)
+        return union_all(schemas.conform(scan, layout, first) for first, scan in scans.items())
 
     def fleet_trips(self, fleet: Fleet) -> DataFrame | None:
-        deliveries = self.deliveries(fleet)
-        if not deliveries:
-            return None
-        return unify(union_all(map(self.delivered_trips, deliveries)), fleet)
+        paths = self.trip_files(fleet)
+        return unify(self.read_trips(fleet, paths), fleet) if paths else None
 
     def weather(self) -> DataFrame:
         return self.table(WEATHER_TABLE, schemas.WEATHER)

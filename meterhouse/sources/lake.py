@@ -11,7 +11,7 @@ from meterhouse.config import TAXI_TYPES, Fleet
 from meterhouse.functions.frames import union_all
 from meterhouse.session import scratch_path
 from meterhouse.sources import schemas
-from meterhouse.sources.dataset import Dataset, require
+from meterhouse.sources.dataset import Dataset, VersionedFolder, require
 from meterhouse.sources.filesystem import Folder
 from meterhouse.sources.inputs import RawData, unify
 from meterhouse.sources.ledger import Ledger
@@ -69,6 +69,14 @@ class Lake:
     def zone_coordinates(self) -> Dataset:
         return Dataset(self.spark, self.path("raw", "zone_coordinates"), file_format="csv")
 
+    def amended_holidays(self) -> Dataset:
+        """The feed's latest list of each year, which overrides the landed holidays."""
+        return self.raw("amended_holidays")
+
+    def withdrawals(self) -> VersionedFolder:
+        """Notes the monthly files whose withdrawal has begun but not ended."""
+        return VersionedFolder(self.spark, self.path("raw", "withdrawals"))
+
     def table(self, name: str) -> Dataset:
         """A table of the star schema."""
         return Dataset(self.spark, self.path("warehouse", name))
@@ -87,6 +95,10 @@ class Lake:
         """A result of the predictive analysis."""
         return Dataset(self.spark, self.path("analysis", name))
 
+    def streamed(self, name: str) -> Dataset:
+        """Rows that a stream appends to."""
+        return Dataset(self.spark, self.path("streams", name))
+
     def live_table(self, name: str) -> Dataset:
         """An aggregate that a stream keeps current."""
         return Dataset(self.spark, self.path("live", name))

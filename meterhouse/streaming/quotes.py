@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from meterhouse.analytics.star import Star
 from meterhouse.config import DEFAULT_SELECTION, Selection
 from meterhouse.models import pricing
 from meterhouse.models.fare import FareModelStore
 from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import Lake
-from meterhouse.streaming.sinks import Stream, append_rows
+from meterhouse.streaming.sinks import Stream, append_once, start
 from meterhouse.streaming.sources import UNTIL_CAUGHT_UP, Pace, request_stream
 
 
@@ -26,5 +28,10 @@ def price_quotes(
     """
     model = FareModelStore(lake, selection).load()
     typical = pricing.typical_trips(star, selection)
-    requests = pricing.request_features(request_stream(inputs, pace), typical)
-    return append_rows(pricing.quote(requests, model), lake.path("streams", "price_quotes"), pace)
+    answered = lake.streamed("price_quotes")
+
+    def answer(requests: DataFrame, load_no: int) -> None:
+        quotes = pricing.quote(pricing.request_features(requests, typical), model)
+        append_once(answered, quotes, load_no)
+
+    return start(request_stream(inputs, pace), answer, answered)

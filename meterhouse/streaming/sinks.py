@@ -6,67 +6,80 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.running import RunningTable
-from meterhouse.streaming.sources import Pace
-
-_POLL_SECONDS = 1
+from meterhouse.streaming.sources import Arrivals
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A started job: its streaming queries, and a way to read what it has stored so far."""
+    """A started job: its streaming query, and the ``columns`` of the dataset that it fills."""
+
+    query: StreamingQuery
+    output: Dataset
+    columns: Sequence[str]
 
-    queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
+    def read(self) -> DataFrame:
+        """What has been stored so far."""
+        return self.output.read().select(*self.columns)
 
     def finish(self) -> DataFrame:
-        """Wait until the queries end, and read the result. If one fails, all are stopped."""
+        """Wait until the query ends, and read the result."""
         try:
-            waiting = list(self.queries)
-            while waiting:
-                waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+        self.query.stop()
 
 
-def append_rows(rows: DataFrame, path: str, pace: Pace, partition_by: Sequence[str] = ()) -> Stream:
-    """Append to Parquet. Spark's file sink shows readers only the files of whole batches."""
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+def start(
+    arrivals: Arrivals,
+    load: Callable[[DataFrame, int], None],
+    output: Dataset,
+    columns: Sequence[str] = ("*",),
+) -> Stream:
+    """Call ``load`` with each batch's rows and number. After a stop the last may come again."""
+
+    def load_batch(files: DataFrame, batch_id: int) -> None:
+        load(arrivals.read(files), batch_id + 1)
 
-    def read() -> DataFrame:
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    interval = arrivals.pace.interval
+    query = (
+        arrivals.files.writeStream.foreachBatch(load_batch)
+        # The checkpoint lies inside the output, so that the two are moved or reset together.
+        .option("checkpointLocation", output.folder / "_checkpoint")
+        .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+        .start()
+    )
+    return Stream(query, output, columns)
 
-    return Stream([_start(writer, path, pace)], read)
+
+def append_once(
+    dataset: Dataset, rows: DataFrame, load_no: int, partition_by: Sequence[str] = ()
+) -> None:
+    """Append a batch, unless the number that was committed with its rows shows it to be there."""
+    if load_no > dataset.notes().get("load_no", 0):
+        dataset.draft(rows, partition_by).noting({"load_no": load_no}).append()
 
 
 def keep_current(
-    rows: DataFrame,
+    arrivals: Arrivals,
     summarise: Callable[[DataFrame], DataFrame],
     table: RunningTable,
     columns: Sequence[str],
-    pace: Pace,
 ) -> Stream:
     """Add each batch's sums to ``table``, whose published ``columns`` are the result.
 
     Trips can be months late, so a watermark would either drop them or never release any state. The
-    stored table is the state instead, and the batch id tells it when a batch is replayed.
+    stored table is the state instead, and the batch number tells it when a batch is replayed.
     """
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        table.add(summarise(batch), load_no=batch_id + 1)
-
-    query = _start(rows.writeStream.foreachBatch(add_batch), table.dataset.folder.path, pace)
-    return Stream([query], lambda: table.dataset.read().select(*columns))
-
+    def add_batch(batch: DataFrame, load_no: int) -> None:
+        table.add(summarise(batch), load_no)
 
-def _start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
-    # The checkpoint lies inside the output, so that the two are moved or reset together.
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    return start(arrivals, add_batch, table.dataset, columns)

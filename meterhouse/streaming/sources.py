@@ -1,24 +1,33 @@
-"""The input folder's trips and price requests as file streams."""
+"""The input folder's trips and price requests as streams.
+
+A Parquet stream has one schema, but deliveries store their counts now as integers and now as
+floats. So Spark streams only the paths of new files, and each batch reads those by their own types
+and casts them to the declared layout.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.config import FLEETS, Fleet
+from meterhouse.config import FLEETS
 from meterhouse.functions.frames import union_all
 from meterhouse.sources import schemas
 from meterhouse.sources.filesystem import escape_glob
 from meterhouse.sources.inputs import (
-    MONTH_IN_FILE_NAME,
     PRICE_REQUEST_TABLE,
     Inputs,
-    trip_table_name,
+    late_table_name,
+    trip_patterns,
     unify,
 )
 
+# By default Spark silently skips files that are a week older than the newest one it has seen.
+_FILES_NEVER_EXPIRE = "3650000d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,49 +40,55 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def trip_stream(inputs: Inputs, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
-    """The raw trips of all fleets in the shared layout, as their files appear."""
-    return union_all(unify(_fleet_stream(inputs, fleet, pace), fleet) for fleet in FLEETS)
-
-
-def request_stream(inputs: Inputs, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
-    """The what-if requests of the price page, as their files appear."""
-    requests = _table_stream(inputs, PRICE_REQUEST_TABLE, schemas.PRICE_REQUESTS, pace)
-    return schemas.conform(requests, schemas.PRICE_REQUESTS, inputs.folder.path)
-
-
-def _fleet_stream(inputs: Inputs, fleet: Fleet, pace: Pace) -> DataFrame:
-    counts = dict.fromkeys(schemas.TRIP_COUNTS, fleet.count_type)
-    table, layout = trip_table_name(fleet), schemas.trip_table_layout(fleet)
-    if inputs.folder.exists(table):
-        trips = _table_stream(inputs, table, {**layout, **counts}, pace)
-    else:
-        latest = max((delivery.name for delivery in inputs.deliveries(fleet)), default=None)
-        declared = {**schemas.trip_layout(fleet), **counts}
-        files = _open(inputs, inputs.monthly_file_pattern(fleet), declared, latest, pace)
-        month = F.regexp_extract("_metadata.file_name", MONTH_IN_FILE_NAME, 1)
-        trips = files.withColumn("file_month", month.cast("date"))
-    return schemas.conform(trips, layout, inputs.folder.path)
-
-
-def _table_stream(inputs: Inputs, name: str, declared: schemas.Layout, pace: Pace) -> DataFrame:
-    if inputs.folder.is_file(name):
-        # A stream watches a folder or a pattern, so a single file is given as a choice of one.
-        return _open(inputs, f"{{{name}}}", declared, name, pace)
-    has_files = inputs.folder.find(f"{name}/[!_.]*")
-    return _open(inputs, name, declared, name if has_files else None, pace)
-
-
-def _open(
-    inputs: Inputs, pattern: str, declared: schemas.Layout, example: str | None, pace: Pace
-) -> DataFrame:
-    """Stream the declared columns. Where there is an ``example`` file, its number types apply."""
-    if example:
-        stored = inputs.open(example)
-        schemas.require_columns(stored, declared, inputs.folder / example)
-        stored_types = {name.lower(): data_type for name, data_type in stored.dtypes}
-        declared = {name: stored_types[name] for name in declared}
-    reader = inputs.spark.readStream.schema(schemas.ddl(declared))
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream of new ``files``, and the way to ``read`` the rows of one batch of them."""
+
+    files: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+    pace: Pace
+
+
+def trip_stream(inputs: Inputs, pace: Pace = UNTIL_CAUGHT_UP, with_late: bool = False) -> Arrivals:
+    """The raw trips of all fleets in the shared layout, if asked with the late deliveries."""
+    watched = []
+    for fleet in FLEETS:
+        # A delivery that lacks a column should fail the start, and not just the first batch.
+        if latest := inputs.trip_files(fleet)[-1:]:
+            inputs.read_trips(fleet, latest)
+        patterns = trip_patterns(fleet) + [late_table_name(fleet)] * with_late
+        watched.append(_watch(inputs, patterns, pace).withColumn("fleet", F.lit(fleet.taxi_type)))
+
+    def read(batch: DataFrame) -> DataFrame:
+        files = batch.collect()
+        return union_all(
+            unify(inputs.read_trips(fleet, paths), fleet)
+            for fleet in FLEETS
+            if (paths := [file.path for file in files if file.fleet == fleet.taxi_type])
+        )
+
+    return Arrivals(union_all(watched), read, pace)
+
+
+def request_stream(inputs: Inputs, pace: Pace = UNTIL_CAUGHT_UP) -> Arrivals:
+    """The what-if requests of the price page."""
+
+    def read(batch: DataFrame) -> DataFrame:
+        scans = inputs.open_alike([file.path for file in batch.collect()])
+        return union_all(
+            schemas.conform(scan, schemas.PRICE_REQUESTS, first) for first, scan in scans.items()
+        )
+
+    return Arrivals(_watch(inputs, [PRICE_REQUEST_TABLE], pace), read, pace)
+
+
+def _watch(inputs: Inputs, patterns: Sequence[str], pace: Pace) -> DataFrame:
+    """The ``path`` of each file that matches a pattern or lies in a folder that does, once."""
+    reader = (
+        inputs.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(recursiveFileLookup=True, maxFileAge=_FILES_NEVER_EXPIRE)
+    )
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
-    return reader.parquet(f"{escape_glob(inputs.folder.path)}/{pattern}")
+    return reader.load(f"{escape_glob(inputs.folder.path)}/{{{','.join(patterns)}}}").select("path")

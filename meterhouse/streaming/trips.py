@@ -6,6 +6,8 @@ missing passenger count becomes 1. That keeps every result independent of the or
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
 from meterhouse.functions import calendar
 from meterhouse.functions.exact import exact_sum, rounded, unrounded
 from meterhouse.functions.numeric import percent
-from meterhouse.operators import cleaning
+from meterhouse.operators import cleaning, drift
 from meterhouse.operators.dimensions import flag_holidays
 from meterhouse.operators.totals import trip_totals
 from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import Lake
 from meterhouse.sources.running import RunningTable
 from meterhouse.sources.zones import read_zone_lookup
-from meterhouse.streaming.sinks import Stream, append_rows, keep_current
+from meterhouse.streaming.sinks import Stream, append_once, keep_current, start
 from meterhouse.streaming.sources import UNTIL_CAUGHT_UP, Pace, trip_stream
 
 _FILL = dict.fromkeys(TAXI_TYPES, cleaning.DEFAULT_PASSENGERS)
@@ -39,20 +41,23 @@ _DAILY_SUMS = (
 
 def land_trips(inputs: Inputs, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP) -> Stream:
     """Land every trip once, in one layout for all fleets, by taxi type and file month."""
-    path = lake.path("streams", "landed_trips")
-    return append_rows(trip_stream(inputs, pace), path, pace, ["taxi_type", "file_month"])
+    landed = lake.streamed("landed_trips")
+    land = partial(append_once, landed, partition_by=["taxi_type", "file_month"])
+    return start(trip_stream(inputs, pace), land, landed)
 
 
 def clean_trips(
     inputs: Inputs, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP, rules: CleaningRules = DEFAULT_RULES
 ) -> Stream:
     """Append good trips to the cleaned dataset, which is the result, and quarantine the others."""
-    trips = trip_stream(inputs, pace)
-    good = cleaning.clean_trips(trips, rules, _FILL).select(*cleaning.CLEAN_COLUMNS)
-    bad = cleaning.rejected_trips(trips, rules, _FILL)
-    cleaned = append_rows(good, lake.path("streams", "clean_trips"), pace)
-    quarantine = append_rows(bad, lake.path("streams", "rejected_trips"), pace)
-    return Stream([*cleaned.queries, *quarantine.queries], cleaned.read)
+    cleaned, quarantine = lake.streamed("clean_trips"), lake.streamed("rejected_trips")
+
+    def sort_out(trips: DataFrame, load_no: int) -> None:
+        good = cleaning.clean_trips(trips, rules, _FILL).select(*cleaning.CLEAN_COLUMNS)
+        append_once(quarantine, cleaning.rejected_trips(trips, rules, _FILL), load_no)
+        append_once(cleaned, good, load_no)
+
+    return start(trip_stream(inputs, pace), sort_out, cleaned)
 
 
 def revenue_daily(
@@ -70,7 +75,7 @@ def revenue_daily(
 
     table = RunningTable(lake.live_table("revenue_daily"), ["trip_date"], present)
     columns = ["trip_date", "is_holiday", *_DAILY_SUMS]
-    return keep_current(trip_stream(inputs, pace), summarise, table, columns, pace)
+    return keep_current(trip_stream(inputs, pace), summarise, table, columns)
 
 
 def zone_hourly_demand(
@@ -97,7 +102,7 @@ def zone_hourly_demand(
     keys = ["hour_start", "location_id"]
     table = RunningTable(lake.live_table("zone_hourly_demand"), keys, present)
     columns = ["location_id", "hour_start", "borough", "total_trips", "total_revenue"]
-    return keep_current(trip_stream(inputs, pace), summarise, table, columns, pace)
+    return keep_current(trip_stream(inputs, pace), summarise, table, columns)
 
 
 def quality_monitor(
@@ -119,4 +124,20 @@ def quality_monitor(
     keys = ["file_month", "taxi_type", "rule_no"]
     table = RunningTable(lake.live_table("quality_monitor"), keys, present)
     columns = ["taxi_type", "file_month", "rule_no", "row_count", "pct_of_file"]
-    return keep_current(trip_stream(inputs, pace), summarise, table, columns, pace)
+    return keep_current(trip_stream(inputs, pace), summarise, table, columns)
+
+
+def delivery_drift(inputs: Inputs, lake: Lake, pace: Pace = UNTIL_CAUGHT_UP) -> Stream:
+    """Keep each file's drift from the one before it current, late deliveries included.
+
+    A file that fills a gap also changes the drift of the next one. So the counts of values are what
+    is kept, and the small table of drifts is derived from them after each batch.
+    """
+    counts = RunningTable(lake.live_table("value_counts"), drift.VALUE_KEYS, lambda sums: sums)
+    drifts = lake.live_table("delivery_drift")
+
+    def measure(trips: DataFrame, load_no: int) -> None:
+        counts.add(drift.value_counts(trips), load_no)
+        drifts.replace(drift.drift(counts.dataset.read()))
+
+    return start(trip_stream(inputs, pace, with_late=True), measure, drifts)

@@ -97,12 +97,14 @@ def write_side_table(path, name, rows):
     _write(pa.Table.from_pylist(records, pa.schema(types)), path)
 
 
-def write_inputs(folder, yellow=(), green=(), **side_tables):
+def write_inputs(folder, yellow=(), green=(), late_yellow=(), late_green=(), **side_tables):
     """Write all input tables; those not given are empty, those given as None are left out."""
     folder = Path(folder)
     for fleet, trips in ((YELLOW, yellow), (GREEN, green)):
         if trips is not None:
             write_trips(folder / f"{fleet.taxi_type}_trips.parquet", fleet, trips)
+    write_trips(folder / "late_yellow_file.parquet", YELLOW, late_yellow, pa.float64())
+    write_trips(folder / "late_green_file.parquet", GREEN, late_green, pa.int64())
     for name, rows in {**dict.fromkeys(SIDE_TABLES, ()), **side_tables}.items():
         if rows is not None:
             write_side_table(folder / f"{name}.parquet", name, rows)

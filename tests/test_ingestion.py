@@ -14,7 +14,7 @@ from meterhouse.functions.frames import local_table
 from meterhouse.plans import ingestion, revisions
 from meterhouse.queries import ingestion as queries
 from meterhouse.sources import feeds, schemas
-from tests.builders import deliver, holiday_body, trip, weather_body, write_inputs
+from tests.builders import deliver, holiday_body, trip, weather_body, write_inputs, write_trips
 from tests.checks import by_key, crash_before_publishing, records, stored_files
 
 DAY = ["2025-01-01"]
@@ -42,6 +42,22 @@ def test_monthly_files_land_once_with_ten_columns_whatever_their_types(spark, tm
     assert sorted(landed) == [(date(2025, 1, 1), 1), (date(2025, 1, 1), 1), (date(2025, 2, 1), 1.5)]
 
 
+def test_every_delivered_file_lands_and_all_in_one_write(spark, tmp_path, lake):
+    folder = tmp_path / "odd [name] 100%"
+    table, floats = folder / "yellow_trips.parquet", pa.float64()
+    write_trips(table / "whole.parquet", YELLOW, [trip(passenger_count=1)])
+    write_trips(table / "floating.parquet", YELLOW, [trip(passenger_count=1.5)], floats)
+    write_trips(table / "file_month=2025-04-01/a.parquet", YELLOW, [trip()], without=["file_month"])
+    deliver(folder, YELLOW, "2025-05", [trip(passenger_count=2)])
+    deliver(folder, YELLOW, "2025-06", [trip(passenger_count=3)])
+    deliver(folder / "yellow", YELLOW, "2025-11", [trip(passenger_count=3.5)], count_type=floats)
+
+    assert ingestion.land_trips(Inputs(spark, folder), lake) == {"yellow": 6, "green": 0}
+    assert lake.raw("yellow").manifest().version == 1
+    landed = lake.raw("yellow").read().selectExpr("month(file_month)", "passenger_count")
+    assert sorted(landed.collect()) == [(3, 1), (3, 1.5), (4, 1), (5, 2), (6, 3), (11, 3.5)]
+
+
 def test_a_missing_column_or_folder_is_named(spark, tmp_path, lake):
     deliver(tmp_path, GREEN, "2025-01", [trip()], without=["tip_amount"])
     with pytest.raises(SchemaError, match="tip_amount"):

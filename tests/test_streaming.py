@@ -1,7 +1,10 @@
 """Streams give the batch answer whatever the order of arrival, the batch size or the stops."""
 
+import os
 import random
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -31,13 +34,14 @@ def inputs(spark, tmp_path):
     return Inputs(spark, write_inputs(tmp_path / "in", **tables))
 
 
-def arrive(inputs, *parts):
+def arrive(inputs, *parts, days_old=0):
     for fleet in FLEETS:
         rows = awkward.TABLES[fleet.taxi_type]
         shuffled = random.Random(5).sample(rows, len(rows))
         for part in parts:
             path = inputs.folder / f"{fleet.taxi_type}_trips.parquet/{part}.parquet"
             write_trips(path, fleet, shuffled[part::PARTS])
+            os.utime(path, (time.time() - days_old * 86_400,) * 2)
 
 
 def forget_that_batches_ended(tmp_path):
@@ -50,10 +54,12 @@ def forget_that_batches_ended(tmp_path):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_resumed_stream_neither_loses_nor_doubles_rows(inputs, lake, tmp_path, awkward_dir, name):
+    """One of the later files is back-dated by a month, as copying can leave it."""
     arrive(inputs, 2)
     JOBS[name](inputs, lake).finish()
     forget_that_batches_ended(tmp_path)
-    arrive(inputs, 0, 1)
+    arrive(inputs, 0)
+    arrive(inputs, 1, days_old=31)
     result = JOBS[name](inputs, lake, Pace(max_files_per_batch=1)).finish()
     assert_same_rows(records(result), defined(name, awkward_dir))
 
@@ -66,10 +72,10 @@ def test_a_batch_that_failed_is_done_again(inputs, lake, awkward_dir):
     assert_same_rows(records(result), defined("stream_revenue_daily", awkward_dir))
 
 
-def test_every_dropped_trip_is_quarantined_under_its_rule(spark, inputs, lake, awkward_dir):
+def test_every_dropped_trip_is_quarantined_under_its_rule(inputs, lake, awkward_dir):
     arrive(inputs, *range(PARTS))
     trips.clean_trips(inputs, lake).finish()
-    quarantine = spark.read.parquet(lake.path("streams", "rejected_trips"))
+    quarantine = lake.streamed("rejected_trips").read()
     verdicts = [row["stream_rule_no"] for row in defined("classified_trips", awkward_dir)]
     assert sorted(row[0] for row in quarantine.select("rule_no").collect()) == sorted(
         filter(None, verdicts)
@@ -81,7 +87,7 @@ def test_a_running_stream_picks_up_monthly_files_as_they_appear(inputs, lake):
     try:
         for fleet, month in ((YELLOW, "2025-02"), (GREEN, "2025-01")):
             deliver(inputs.folder.path, fleet, month, [trip()])
-            stream.queries[0].processAllAvailable()
+            stream.query.processAllAvailable()
     finally:
         stream.stop()
     landed = stream.read().selectExpr("taxi_type", "string(file_month)", "passenger_count")
@@ -92,3 +98,33 @@ def test_a_stream_refuses_files_that_lack_a_column(inputs, lake):
     deliver(inputs.folder.path, YELLOW, "2025-01", [trip()], without=["fare_amount"])
     with pytest.raises(SchemaError, match="fare_amount"):
         trips.clean_trips(inputs, lake)
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_one_stream_takes_whole_and_floating_counts_from_every_place(inputs, lake, max_files):
+    fractional = {"trips": [trip(passenger_count=2.5)], "count_type": pa.float64()}
+    write_trips(inputs.folder / "yellow_trips.parquet", YELLOW, [trip()])
+    deliver(inputs.folder.path, YELLOW, "2025-01", [trip(passenger_count=3)])
+    deliver(inputs.folder.path, YELLOW, "2025-02", **fractional)
+    deliver(inputs.folder / "yellow", YELLOW, "2025-10", **fractional)
+    landed = trips.land_trips(inputs, lake, Pace(max_files_per_batch=max_files)).finish()
+    months = landed.selectExpr("month(file_month)", "passenger_count").collect()
+    assert sorted(months) == [(1, 3), (2, 2.5), (3, 1), (10, 2.5)]
+
+
+def test_a_file_that_fills_a_gap_changes_the_drift_of_the_next(inputs, lake):
+    def drifts():
+        table = trips.delivery_drift(inputs, lake).finish().where("field = 'passenger_count'")
+        columns = ["month(file_month)", "missing_rows", "month(previous_month)", "drift"]
+        return sorted(table.selectExpr(*columns).collect())
+
+    def parties(*sizes):
+        return [trip("2025-02-03", passenger_count=size) for size in sizes]
+
+    deliver(inputs.folder.path, YELLOW, "2025-01", parties(0, 2, 2, None))
+    deliver(inputs.folder.path, YELLOW, "2025-03", parties(2, 3))
+    assert drifts() == [(1, 1, None, None), (3, 0, 1, 0.5)]
+    late = parties(-0.0, 2.5, float("nan"), float("inf"))
+    deliver(inputs.folder.path, YELLOW, "2025-02", late, count_type=pa.float64())
+    os.utime(inputs.folder / "yellow_tripdata_2025-02.parquet", (0, 0))
+    assert drifts() == [(1, 1, None, None), (2, 2, 1, 0.5), (3, 0, 2, 1.0)]
