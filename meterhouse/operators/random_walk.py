@@ -2,33 +2,32 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.frames import fan_out, local_table
+from meterhouse.functions.frames import fan_out
 from meterhouse.session import materialize
 
 DAMPING = 0.85
-TOLERANCE = 1e-9
-MAX_ZONES_SOLVED_DIRECTLY = 1_000
+TOLERANCE = 1e-10
+
+_ROUNDS_PER_CHECKPOINT = 8
+# A place that is no zone. Jumps pass through it, so they take two moves per zone, not one per pair.
+_MID_JUMP = -(2**63)
 
 
 def zone_flow_rank(
-    routes: DataFrame, damping: float = DAMPING, max_direct: int = MAX_ZONES_SOLVED_DIRECTLY
+    routes: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each zone's ``pickups``, ``dropoffs`` and ``score`` in the walk's stationary distribution.
 
     ``routes`` holds ``trips`` by pickup and dropoff zone, and is read more than once. With
     probability ``damping`` the taxi follows a trip from its zone; otherwise, and where no trip
-    starts, it jumps to any zone. All jumps are uniform, so the scores are proportional to the
-    solution of ``visits = 1 + damping * inflow(visits)``.
-
-    However many trips there are, they reduce to one number per pair of zones. For up to
-    ``max_direct`` zones that small system is solved at once; beyond, it is iterated with joins.
+    starts, it jumps to any zone. Each round is a join and a sum. The rounds end when no score has
+    changed by more than the share ``tolerance`` since the last checkpoint.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     trips = F.col("trips")
     ends = [
         {"location_id": F.col("pulocationid"), "pickups": trips, "dropoffs": 0},
@@ -39,38 +38,48 @@ def zone_flow_rank(
         .groupBy("location_id")
         .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
     )
-    departures = F.sum("trips").over(Window.partitionBy("source"))
-    moves = (
-        routes.groupBy(F.col("pulocationid").alias("source"), F.col("dolocationid").alias("target"))
-        .agg(F.sum("trips").alias("trips"))
-        .select("source", "target", (trips * damping / departures).alias("chance"))
-    )
-    zone_count = zones.count()
-    if zone_count <= max_direct:
-        scores = _solve(zones, moves)
-    else:
-        steps = math.ceil(math.log(TOLERANCE * (1 - damping) / zone_count, damping))
-        scores = _iterate(zones, materialize(moves), steps)
-    return zones.join(scores, "location_id")
+    count = zones.count()
+    if not count:
+        return zones.withColumn("score", F.lit(0.0))
+    moves = materialize(_moves(routes, zones, damping, count)).persist()
+    try:
+        shares = _settle(zones.select("location_id", F.lit(1.0).alias("share")), moves, tolerance)
+    finally:
+        moves.unpersist()
+    shares = zones.join(shares, "location_id")
+    total = shares.select(F.sum("share")).scalar()
+    return shares.select(*zones.columns, (F.col("share") / total).alias("score"))
 
 
-def _solve(zones: DataFrame, moves: DataFrame) -> DataFrame:
-    ids = np.sort(zones.select("location_id").toArrow()["location_id"].to_numpy())
-    source, target, chance = (column.to_numpy() for column in moves.toArrow().columns)
-    system = np.identity(len(ids))
-    system[np.searchsorted(ids, target), np.searchsorted(ids, source)] -= chance
-    visits = np.linalg.solve(system, np.ones(len(ids)))
-    scores = zip(ids.tolist(), (visits / visits.sum()).tolist(), strict=True)
-    return local_table(zones.sparkSession, scores, "location_id bigint, score double")
+def _moves(routes: DataFrame, zones: DataFrame, damping: float, count: int) -> DataFrame:
+    """The ``chance`` of going from each ``location_id`` to each ``target``."""
+    zone, mid_jump = F.col("location_id"), F.lit(_MID_JUMP)
+    drives = (
+        routes.groupBy(F.col("pulocationid").alias("location_id"), "dolocationid")
+        .agg(F.sum("trips").alias("trips"))
+        .join(zones, "location_id")
+        .select(zone, "dolocationid", damping * F.col("trips") / F.col("pickups"))
+    )
+    leaves = F.when(F.col("pickups") > 0, 1 - damping).otherwise(1.0)
+    jumps = [
+        {"location_id": zone, "target": mid_jump, "chance": leaves},
+        {"location_id": mid_jump, "target": zone, "chance": 0.5 / count},
+        # Half of the jumpers wait a round. That changes no score, and keeps the walk from swinging.
+        {"location_id": mid_jump, "target": mid_jump, "chance": 0.5 / count},
+    ]
+    return zones.select(fan_out(jumps)).union(drives)
 
 
-def _iterate(zones: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
-    visits = jumps = zones.select("location_id", F.lit(1.0).alias("visits"))
-    for _ in range(steps):
-        inflow = moves.join(visits, F.col("source") == F.col("location_id")).selectExpr(
-            "target AS location_id", "chance * visits AS visits"
-        )
-        arrivals = jumps.unionByName(inflow).groupBy("location_id")
-        visits = materialize(arrivals.agg(F.sum("visits").alias("visits")))
-    total = visits.select(F.sum("visits")).scalar()
-    return visits.select("location_id", (F.col("visits") / total).alias("score"))
+def _settle(shares: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
+    while True:
+        before = shares.withColumnRenamed("share", "before")
+        for _ in range(_ROUNDS_PER_CHECKPOINT):
+            shares = (
+                moves.join(shares, "location_id")
+                .groupBy(F.col("target").alias("location_id"))
+                .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+            )
+        shares = materialize(shares)
+        change = F.max(F.abs(F.col("before") / F.col("share") - 1))
+        if shares.join(before, "location_id").agg(change).first()[0] <= tolerance:
+            return shares

@@ -80,13 +80,12 @@ def walk(routes, damping):
     return scores
 
 
-@pytest.mark.parametrize("max_direct", [10, 0], ids=["solved", "iterated"])
-def test_both_methods_find_the_stationary_distribution(spark, max_direct):
+def test_the_rounds_end_at_the_stationary_distribution(spark):
     routes = [(1, 2), (1, 2), (1, 3), (2, 2), (2, 1), (4, 1), (5, 5)]
     trips = [(*route, 2) for route in routes]
     frame = local_table(spark, trips, "pulocationid long, dolocationid long, trips long")
-    zones = by_key(zone_flow_rank(frame, damping=0.3, max_direct=max_direct), "location_id")
-    assert {zone: row["score"] for zone, row in zones.items()} == pytest.approx(walk(routes, 0.3))
+    zones = by_key(zone_flow_rank(frame, damping=0.85, tolerance=1e-7), "location_id")
+    assert {zone: row["score"] for zone, row in zones.items()} == pytest.approx(walk(routes, 0.85))
     assert (zones[3]["pickups"], zones[3]["dropoffs"]) == (0, 2)
 
 
