@@ -11,7 +11,6 @@ from meterhouse.analytics.reports import is_selected
 from meterhouse.analytics.star import Star
 from meterhouse.analytics.trends import daily_revenue
 from meterhouse.config import DEFAULT_SEED, Selection
-from meterhouse.functions.calendar import month_start
 from meterhouse.functions.exact import unrounded
 from meterhouse.functions.frames import broadcast_if_small
 from meterhouse.functions.numeric import cyclical
@@ -44,9 +43,6 @@ FARE_FEATURES = ("trip_distance", "duration_minutes", "temp_mean_c", *FARE_FLAGS
 # Longer trips are mostly meters left running, and say little about prices.
 MAX_MODELLED_MINUTES = 120
 
-# Different trips often have equal features. With these columns they still draw different lots.
-_TELL_APART = ("pickup_hour", "pulocationid", "dolocationid")
-
 
 def is_modelled() -> Column:
     """True for the cleaned trips that the fare model covers."""
@@ -92,14 +88,12 @@ def fare_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The rows of :func:`fare_features`, each with its ``split``: 'train' or 'test'."""
-    rows = fare_features(star, selection, keep=_TELL_APART)
-    return train_test_split(rows, _strata(), test_share, seed).drop(*_TELL_APART)
+    return train_test_split(fare_features(star, selection), test_share, seed)
 
 
 def fare_sample(star: Star, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of trips of any duration; ``in_model_frame`` marks the modelled ones."""
-    population = _with_conditions(star.trips(), star, _TELL_APART)
-    sample = sample_rows(population, _strata(), size, seed).drop(*_TELL_APART)
+    sample = sample_rows(_with_conditions(star.trips(), star), size, seed)
     return sample.withColumn("in_model_frame", is_modelled())
 
 
@@ -116,7 +110,7 @@ def _days_with_weather(star: Star) -> DataFrame:
     return unrounded(daily_revenue(star)).join(weather, "trip_date")
 
 
-def _with_conditions(trips: DataFrame, star: Star, keep: Sequence[str]) -> DataFrame:
+def _with_conditions(trips: DataFrame, star: Star, keep: Sequence[str] = ()) -> DataFrame:
     """Join weather and calendar to each other first, so that the trips see one broadcast join."""
     weather = star.weather_by_trip_date().where(F.year("trip_date").isin(*star.years))
     days = with_calendar(weather, star.holidays()).select(
@@ -130,9 +124,5 @@ def _with_conditions(trips: DataFrame, star: Star, keep: Sequence[str]) -> DataF
     )
 
 
-def _strata() -> dict[str, Column]:
-    return {"fleet": F.col("taxi_type"), "month": month_start("trip_date")}
-
-
 def _as_numbers(*flags: str) -> list[Column]:
     return [F.col(flag).cast("int").alias(flag) for flag in flags]

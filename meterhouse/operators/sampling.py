@@ -1,104 +1,66 @@
 """Repeatable samples and train/test splits.
 
-Every row draws a lot, uniform on [0, 1), from a hash of its values. So the outcome is the same
-however the input is ordered or partitioned and after any task is run again, and it needs no
-shuffle. But all copies of a repeated row draw the same lot, and one stuck meter could then fill a
-sample or a test set. The outcome is therefore checked, and only if it is lopsided are equal rows
-counted: the ``c`` copies of a row with hash ``u`` then get the lots ``u / c``, ``(u + 1) / c`` and
-so on.
+Equal rows are counted, and each copy draws a lot of its own, uniform on [0, 1), from a hash of its
+values and its number among the copies. So the outcome is the same however the input is ordered or
+partitioned and after any task is run again, and a stuck meter's copies fall like any other rows.
 """
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Mapping
+import sys
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_SEED
+from meterhouse.functions.frames import lowest_rows
 from meterhouse.functions.numeric import uniform_hash
-from meterhouse.session import materialize, materialize_as_table
-
-log = logging.getLogger(__name__)
+from meterhouse.session import materialize_as_table
 
 DEFAULT_TEST_SHARE = 0.2
 DEFAULT_SAMPLE_SIZE = 100_000
 
-# Named groupings with few values, such as the month, in each of which the outcome must be even.
-Strata = Mapping[str, Column]
-
-_MAX_STANDARD_DEVIATIONS = 3.5
 _COPIES_PER_PIECE = 100_000
 
 
 def train_test_split(
-    rows: DataFrame,
-    strata: Strata,
-    test_share: float = DEFAULT_TEST_SHARE,
-    seed: int = DEFAULT_SEED,
+    rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``split``: 'test' with probability ``test_share`` for every row, else 'train'."""
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
-    draw, is_test = uniform_hash(seed, *rows.columns), F.col("lot") < test_share
-    lots = rows.withColumn("lot", draw)
-    if not _is_even(_tally(lots, strata, F.count("*"), F.count_if(is_test)), test_share):
-        lots = spread_lots(rows, draw)
-    return lots.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("lot")
+    side = F.when(F.col("lot") < test_share, "test").otherwise("train")
+    return draw_lots(rows, seed, "split").withColumn("split", side).drop("lot")
 
 
 def sample_rows(
-    rows: DataFrame, strata: Strata, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
+    rows: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw exactly ``size`` rows without replacement, or all rows if there are no more.
 
-    The sample is the rows with the lowest lots. Only lots below a threshold are ranked; it lies ten
-    standard deviations above what is needed, so barely more than ``size`` rows meet in one place.
+    The sample is the rows with the lowest lots.
     """
     if size < 0:
         raise ValueError("size must not be negative")
-    sizes = materialize(_tally(rows, strata, size=F.count("*"), chosen=F.lit(0)))
-    population = sizes.agg(F.sum("size")).first()[0] or 0
-    if population <= size:
-        return rows
-    threshold = min(1.0, (size + 10 * math.sqrt(size) + 100) / population)
-    # Salted, so that a sample is not simply the test side of a split with the same seed.
-    draw = uniform_hash(seed, F.lit("sample"), *rows.columns)
-    candidates = materialize(rows.withColumn("lot", draw).where(F.col("lot") < threshold))
-    drawn = _tally(candidates, strata, size=F.lit(0), chosen=F.count("*"))
-    if not _is_even(sizes.unionByName(drawn), threshold):
-        candidates = spread_lots(rows, draw).where(F.col("lot") < threshold)
-    return candidates.orderBy("lot", *rows.columns).limit(size).drop("lot")
+    lots = draw_lots(rows, seed, "sample")
+    return lowest_rows(lots, size, F.col("lot") + sys.float_info.min, *rows.columns).drop("lot")
 
 
-def spread_lots(
-    rows: DataFrame, draw: Column, copies_per_piece: int = _COPIES_PER_PIECE
+def draw_lots(
+    rows: DataFrame, seed: int, purpose: str, copies_per_piece: int = _COPIES_PER_PIECE
 ) -> DataFrame:
-    """Add ``lot``, evenly spaced among the copies of a row. Very many copies are split up."""
-    log.info("counting repeated rows to spread their copies")
+    """Add ``lot``, independently for each ``purpose``. ``rows`` is read once, and stored counted.
+
+    Very many copies of a row are split into pieces for several tasks.
+    """
     counted = materialize_as_table(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     copies, first, piece = F.col("copies"), F.col("first_copy"), F.lit(copies_per_piece)
     pieces = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, piece)))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
+    lot = uniform_hash(seed, F.lit(purpose), "copy", *rows.columns)
     return (
         pieces.where(copies <= piece)
         .unionByName(pieces.where(copies > piece).repartition(tasks, "first_copy", *rows.columns))
         .withColumn("copy", F.explode(F.sequence(first, F.least(first + piece, copies) - 1)))
-        .select(*rows.columns, ((draw + F.col("copy")) / copies).alias("lot"))
+        .select(*rows.columns, lot.alias("lot"))
     )
-
-
-def _tally(rows: DataFrame, strata: Strata, size: Column, chosen: Column) -> DataFrame:
-    keys = [stratum.alias(name) for name, stratum in strata.items()]
-    return rows.groupBy(*keys).agg(size.alias("size"), chosen.alias("chosen"))
-
-
-def _is_even(tally: DataFrame, share: float) -> bool:
-    """True if every stratum and subtotal is as close to ``share`` as independent draws would be."""
-    expected = F.sum("size") * share
-    allowed = _MAX_STANDARD_DEVIATIONS * F.sqrt(expected * (1 - share)) + 1
-    is_close = F.abs(F.sum("chosen") - expected) <= allowed
-    groups = tally.cube(*tally.drop("size", "chosen").columns).agg(is_close.alias("is_close"))
-    return all(group.is_close for group in groups.collect())

@@ -26,12 +26,8 @@ def rows(spark, request):
     return values.withColumn("kind", F.col("value") % 4)
 
 
-def by_kind():
-    return {"stratum": F.col("kind")}
-
-
 def test_a_split_keeps_all_rows_and_is_even_in_every_stratum(rows):
-    split = sampling.train_test_split(rows, by_kind()).collect()
+    split = sampling.train_test_split(rows).collect()
     assert Counter(row[:2] for row in split) == Counter(map(tuple, rows.collect()))
     held_out = Counter(row.kind for row in split if row.split == "test")
     for kind, size in Counter(row.kind for row in split).items():
@@ -40,7 +36,7 @@ def test_a_split_keeps_all_rows_and_is_even_in_every_stratum(rows):
 
 def test_a_sample_has_the_exact_size_and_the_populations_shares(rows):
     population = Counter(rows.collect())
-    sample = Counter(sampling.sample_rows(rows, by_kind(), size=10_000).collect())
+    sample = Counter(sampling.sample_rows(rows, size=10_000).collect())
     assert sample.total() == 10_000
     assert sample <= population
     for kind in range(4):
@@ -56,21 +52,23 @@ def test_a_sample_has_the_exact_size_and_the_populations_shares(rows):
 )
 def test_the_outcome_does_not_depend_on_order_or_partitioning(rows, draw, amount):
     layouts = (rows.coalesce(1), rows.repartition(17).sortWithinPartitions(F.desc("value")))
-    first, second = (Counter(draw(layout, by_kind(), amount).collect()) for layout in layouts)
+    first, second = (Counter(draw(layout, amount).collect()) for layout in layouts)
     assert first == second
 
 
 def test_another_seed_draws_other_rows(spark):
     rows = spark.range(1_000).withColumn("kind", F.lit(0))
-    first, second = (sampling.sample_rows(rows, by_kind(), 50, seed).collect() for seed in (1, 2))
+    first, second = (sampling.sample_rows(rows, 50, seed).collect() for seed in (1, 2))
     assert len(set(first) & set(second)) < 15
 
 
 def test_the_copies_of_a_hot_row_are_spread_over_tasks_and_lots(spark):
     copies = spark.range(1_000).select(F.lit("stuck meter").alias("value"))
-    lots = sampling.spread_lots(copies, F.lit(0.5), copies_per_piece=30)
+    lots = sampling.draw_lots(copies, 1, "test", copies_per_piece=30)
     placed = lots.select("lot", F.spark_partition_id().alias("task")).collect()
-    assert sorted(row.lot for row in placed) == [(copy + 0.5) / 1_000 for copy in range(1_000)]
+    in_one_piece = {row.lot for row in sampling.draw_lots(copies, 1, "test").collect()}
+    assert sorted(row.lot for row in placed) == sorted(in_one_piece)
+    assert len(placed) == 1_000
     assert len({row.task for row in placed}) > 1
 
 
@@ -94,3 +92,13 @@ def test_a_small_population_is_its_own_sample(spark, awkward_dir):
     expected = (len(prices), mean(prices), stdev(prices), min(prices), max(prices))
     found = features.sampled_fare_statistics(spark, awkward_dir).first()
     assert tuple(found) == pytest.approx(expected)
+
+
+def test_a_full_size_sample_keeps_the_share_of_every_month_and_fleet(spark, large_city_dir):
+    population = features.fare_sample(spark, large_city_dir, size=10**9)
+    sample, size = features.fare_sample(spark, large_city_dir), population.count()
+    assert sample.count() == 100_000 < size
+    for stratum in (F.month("trip_date"), "taxi_type"):
+        expected = {key: count / size for key, count in population.groupBy(stratum).count().collect()}
+        found = {key: count / 100_000 for key, count in sample.groupBy(stratum).count().collect()}
+        assert found == pytest.approx(expected, abs=0.005)
