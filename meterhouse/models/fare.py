@@ -15,22 +15,11 @@ from meterhouse.analytics.star import Star
 from meterhouse.config import DEFAULT_SEED, DEFAULT_SELECTION, Selection
 from meterhouse.execution import run_together
 from meterhouse.functions.frames import local_table
-from meterhouse.models.features import FARE_FLAGS, MAX_MODELLED_MINUTES, fare_split
-from meterhouse.models.training import Comparison, Problem, compare, forest, predict_by_cell
-from meterhouse.session import materialize_as_table
+from meterhouse.models.features import FARE_FEATURES, fare_split
+from meterhouse.models.training import Comparison, Problem, compare, forest
 from meterhouse.sources.dataset import Manifest, VersionedFolder, require
 from meterhouse.sources.lake import Lake
 
-# Bins widen with the value, as the noise in a price does: by 6% in distance and 10% in duration.
-# Fixed edges make the model independent of how the trips are partitioned, which quantiles are not.
-# Flags count from 1 because zeros would make the feature vectors sparse, and so slow to read.
-FARE_BINS = {
-    "trip_distance": "width_bucket(log1p(trip_distance), 0, log1p(100), 80)",
-    "duration_minutes": f"width_bucket(log(duration_minutes), 0, log({MAX_MODELLED_MINUTES}), 50)",
-    "temp_mean_c": "width_bucket(temp_mean_c, -8, 36, 11)",
-    **{flag: f"{flag} + 1" for flag in FARE_FLAGS},
-}
-
 
 def fare_problem() -> Problem:
     """The price paid, and the three candidates for predicting it."""
@@ -41,7 +30,7 @@ def fare_problem() -> Problem:
             maxIter=150, stepSize=0.1, maxDepth=5, subsamplingRate=0.8
         ),
     }
-    return Problem("fare", "total_amount", FARE_BINS, candidates)
+    return Problem("fare", "total_amount", FARE_FEATURES, candidates)
 
 
 @dataclass(frozen=True)
@@ -62,11 +51,6 @@ class FareModel:
         price = F.col(f"pred_{self.name}").alias("predicted_price")
         return self._pipeline.transform(rows).select(*rows.columns, price)
 
-    def price_many(self, rows: DataFrame) -> DataFrame:
-        """The same as :meth:`price`, and much faster for a batch of millions of rows."""
-        priced = predict_by_cell(self._pipeline, rows)
-        return priced.withColumnRenamed(f"pred_{self.name}", "predicted_price")
-
 
 class FareModelStore(VersionedFolder):
     """Keeps the best fare model for one selection of taxi types and years."""
@@ -102,30 +86,17 @@ class FareModelStore(VersionedFolder):
 
 
 def boosting_curve(star: Star, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The errors of the plain boosting candidate after each of its trees.
-
-    The squared training error is that of the cells' means plus the scatter within the cells. An
-    absolute error can't be split like that, so test rows are merged only if their prices agree too.
-    """
-    problem, rows = fare_problem(), fare_split(star, seed=seed)
-    cells = problem.cells(rows)
-    model = problem.fit("boosting", cells, seed)
-    held_out = problem.assembler().transform(
-        materialize_as_table(
-            problem.binning()
-            .transform(rows.where("split = 'test'"))
-            .groupBy(*problem.bin_columns, F.col(problem.target).alias("label"))
-            .agg(F.count("*").alias("weight"))
-        )
-    )
+    """The errors of the plain boosting candidate after each of its trees."""
+    problem = fare_problem()
+    examples = problem.examples(fare_split(star, seed=seed), seed)
+    model = problem.fit("boosting", examples, seed)
     steps = {
-        "cell_mse": partial(model.evaluateEachIteration, cells.training, "squared"),
-        "test_mse": partial(model.evaluateEachIteration, held_out, "squared"),
-        "test_mae": partial(model.evaluateEachIteration, held_out, "absolute"),
+        "train_mse": partial(model.evaluateEachIteration, examples.train, "squared"),
+        "test_mse": partial(model.evaluateEachIteration, examples.test, "squared"),
+        "test_mae": partial(model.evaluateEachIteration, examples.test, "absolute"),
     }
     errors = run_together(star.spark, steps)
-    scatter = cells.training.agg(F.sum("scatter")).first()[0] / cells.train_rows
-    train_rmse = [math.sqrt(mse + scatter) for mse in errors["cell_mse"]]
+    train_rmse = [math.sqrt(mse) for mse in errors["train_mse"]]
     test_rmse = [math.sqrt(mse) for mse in errors["test_mse"]]
     best = test_rmse.index(min(test_rmse)) + 1
     curve = enumerate(zip(train_rmse, test_rmse, errors["test_mae"], strict=True), start=1)

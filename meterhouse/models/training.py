@@ -1,19 +1,10 @@
-"""Training several tree ensembles on the same rows, and picking the best on held-out rows.
-
-Boosting reads its input once per tree level, which is hundreds of times. So the trees never see the
-trips themselves. A tree can only tell apart rows that differ in some feature's bin, and under
-squared error a cell of rows with equal bins pulls on a split exactly as its mean does, weighted by
-its size. One scan reduces all training rows to such cells, and their number is bounded by the bins,
-not by the trips. Bagging and row subsampling then draw whole cells.
-
-Prediction works the same way: the trees price each cell once, and rows look their cell up.
-"""
+"""Training several tree ensembles on the same rows, and picking the best on held-out rows."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,20 +17,21 @@ from pyspark.sql import functions as F
 from meterhouse.config import DEFAULT_SEED
 from meterhouse.errors import NotEnoughDataError
 from meterhouse.execution import run_together
-from meterhouse.functions.exact import exact_sum
-from meterhouse.functions.frames import broadcast_if_small, local_table
+from meterhouse.functions.frames import local_table
+from meterhouse.operators.sampling import draw_lots
 from meterhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
-_CELLS_PER_TASK = 15_000
 _MAX_BINS = 128
+_MIN_ROWS_PER_TASK = 32_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def forest(trees: int, depth: int) -> RandomForestRegressor:
     """A random forest in which every split considers all features.
 
-    Passes over the cells are cheap once each cell remembers its nodes. So the forest takes more of
+    Passes over the rows are cheap once each row remembers its nodes. So the forest takes more of
     them in exchange for small histograms, and several can train side by side in a small heap.
     """
     return RandomForestRegressor(
@@ -55,72 +47,59 @@ def forest(trees: int, depth: int) -> RandomForestRegressor:
 class Problem:
     """What to predict from what, and the candidates in order of preference.
 
-    ``bins`` maps each feature to the SQL expression that bins it. Rows for a problem have the
-    features, the target and their ``split``, 'train' or 'test'.
+    Rows for a problem have the features, the target and their ``split``, 'train' or 'test'.
     """
 
     name: str
     target: str
-    bins: Mapping[str, str]
+    features: Sequence[str]
     candidates: Mapping[str, Estimator]
 
-    @property
-    def bin_columns(self) -> list[str]:
-        return [f"{feature}_bin" for feature in self.bins]
-
-    def binning(self) -> SQLTransformer:
-        columns = ", ".join(f"{sql} AS {feature}_bin" for feature, sql in self.bins.items())
-        return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
-
-    def assembler(self) -> VectorAssembler:
-        return VectorAssembler(inputCols=self.bin_columns, outputCol="features")
-
     def pipeline(self, *models: Model) -> PipelineModel:
-        """Takes rows with the features all the way to the models' predictions."""
-        return PipelineModel([self.binning(), self.assembler(), *models])
-
-    def cells(self, rows: DataFrame) -> Cells:
-        """Reduce the rows to cells in one scan. Fails unless there are training and test rows."""
-        mean = (exact_sum(self.target) / F.count("*")).cast("double")
-        scatter = F.var_pop(self.target) * F.count("*")
-        cells = materialize(
-            self.binning()
-            .transform(rows)
-            .groupBy("split", *self.bin_columns)
-            .agg(F.count("*").alias("weight"), mean.alias("label"), scatter.alias("scatter"))
-        )
-        sizes = [F.count("*").alias("cells"), F.sum("weight").alias("rows")]
-        sides = {side.split: side for side in cells.groupBy("split").agg(*sizes).collect()}
+        """Takes rows with the features to their vector, and on to the models' predictions.
+
+        Trees refuse an infinite reading, so it enters the vector as a huge finite one.
+        """
+        inputs = [f"{name}_input" for name in self.features]
+        held = (f"if(abs({n}) = double('inf'), sign({n}) * 1e300, {n})" for n in self.features)
+        columns = ", ".join(f"{sql} AS {name}" for sql, name in zip(held, inputs, strict=True))
+        finite = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        return PipelineModel([finite, assembler, *models])
+
+    def examples(self, rows: DataFrame, seed: int = DEFAULT_SEED) -> Examples:
+        """Prepare all rows for the candidates. Fails unless there are training and test rows."""
+        sizes = dict(rows.groupBy("split").count().collect())
         for side in ("train", "test"):
-            if side not in sides:
+            if side not in sizes:
                 raise NotEnoughDataError(f"the {self.name} model has no rows to {side} on")
-        # Random draws are seeded per task, so the layout must follow from the cells alone.
-        training = (
-            cells.where("split = 'train'")
-            .repartition(math.ceil(sides["train"].cells / _CELLS_PER_TASK), *self.bin_columns)
-            .sortWithinPartitions(*self.bin_columns)
+        columns = [*self.features, self.target]
+        # Random draws are seeded per task, so the layout must follow from the rows alone.
+        train = (
+            draw_lots(rows.where("split = 'train'").select(*columns), seed, "layout")
+            .repartition(_task_count(sizes["train"]), "lot")
+            .sortWithinPartitions("lot", *columns)
+        )
+        train, test = (
+            self.pipeline().transform(side).select("features", F.col(self.target).alias("label"))
+            for side in (train, rows.where("split = 'test'"))
         )
-        training = materialize(self.assembler().transform(training))
-        return Cells(cells, training, sides["train"].rows, sides["test"].rows)
+        return Examples(materialize(train), test, sizes["train"], sizes["test"])
 
-    def fit(self, candidate: str, cells: Cells, seed: int = DEFAULT_SEED) -> Model:
+    def fit(self, candidate: str, examples: Examples, seed: int = DEFAULT_SEED) -> Model:
         """Train one candidate. It predicts into the column ``pred_<candidate>``."""
         estimator = self.candidates[candidate].setParams(
-            weightCol="weight", predictionCol=f"pred_{candidate}", maxBins=_MAX_BINS, seed=seed
+            predictionCol=f"pred_{candidate}", maxBins=_MAX_BINS, seed=seed
         )
-        return estimator.fit(cells.training)
+        return estimator.fit(examples.train)
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The cells of both sides of the split, and the training side as the candidates read it.
-
-    A cell has its bins, its number of rows as ``weight``, their mean target as ``label``, and the
-    sum of their squared deviations from that as ``scatter``.
-    """
+class Examples:
+    """Both sides of a split as ``features`` and ``label``, and their sizes."""
 
-    both_sides: DataFrame
-    training: DataFrame
+    train: DataFrame
+    test: DataFrame
     train_rows: int
     test_rows: int
 
@@ -170,7 +149,7 @@ class Comparison:
     def importances(self) -> DataFrame:
         """Each feature's share of the error reduction in the best model, strongest first."""
         shares = self.models[self.best].featureImportances.toArray().tolist()
-        pairs = zip(self.problem.bins, shares, strict=True)
+        pairs = zip(self.problem.features, shares, strict=True)
         ranked = enumerate(sorted(pairs, key=lambda pair: (-pair[1], pair[0])), start=1)
         return local_table(
             self.predicted.sparkSession,
@@ -181,32 +160,21 @@ class Comparison:
 
 
 def compare(problem: Problem, rows: DataFrame, seed: int = DEFAULT_SEED) -> Comparison:
-    """Train all candidates side by side and score them, in two scans of ``rows``."""
-    cells = problem.cells(rows)
-    steps = {name: partial(problem.fit, name, cells, seed) for name in problem.candidates}
+    """Train all candidates side by side and score them. ``rows`` should be stored."""
+    examples = problem.examples(rows, seed)
+    steps = {name: partial(problem.fit, name, examples, seed) for name in problem.candidates}
     models = run_together(rows.sparkSession, steps)
-    predicted = predict_by_cell(problem.pipeline(*models.values()), rows, cells.both_sides)
+    predicted = problem.pipeline(*models.values()).transform(rows)
+    predicted = predicted.select(*rows.columns, *(f"pred_{name}" for name in models))
     scores = _score(problem, predicted.where("split = 'test'"))
     for name, score in scores.items():
         log.info("%s model %s: test R2 %s, MAE %.2f", problem.name, name, score.r2, score.mae)
-    return Comparison(problem, models, predicted, scores, cells.train_rows, cells.test_rows)
-
+    return Comparison(problem, models, predicted, scores, examples.train_rows, examples.test_rows)
 
-def predict_by_cell(
-    pipeline: PipelineModel, rows: DataFrame, cells: DataFrame | None = None
-) -> DataFrame:
-    """Add the predictions of a :meth:`Problem.pipeline` to many rows.
 
-    Unless their ``cells`` are given, finding them takes a scan. Walking hundreds of trees for each
-    row would cost far more.
-    """
-    binning, assembler, *models = pipeline.stages
-    binned, bins = binning.transform(rows), assembler.getInputCols()
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    cells = (binned if cells is None else cells).select(*bins).distinct().repartition(tasks, *bins)
-    prices = materialize(PipelineModel([assembler, *models]).transform(cells).drop("features"))
-    predicted = binned.join(broadcast_if_small(prices, prices.count()), bins)
-    return predicted.select(*rows.columns, *(model.getPredictionCol() for model in models))
+def _task_count(rows: int) -> int:
+    """Every tree level is a job, so tasks grow both in number and in size with the rows."""
+    return math.ceil(max(math.sqrt(rows / _MIN_ROWS_PER_TASK), rows / _MAX_ROWS_PER_TASK))
 
 
 def _score(problem: Problem, predicted: DataFrame) -> dict[str, Score]:

@@ -16,7 +16,11 @@ from meterhouse.execution import preview, run_together
 from meterhouse.models import pricing
 from meterhouse.models.daily_revenue import compare_daily_revenue_models
 from meterhouse.models.fare import FareModelStore
-from meterhouse.models.features import daily_revenue_statistics, fare_features
+from meterhouse.models.features import (
+    daily_revenue_statistics,
+    fare_features,
+    sampled_fare_statistics,
+)
 from meterhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -40,7 +44,8 @@ def run_predictive_analysis(lake: Lake, selection: Selection = DEFAULT_SELECTION
 
     def model_daily_revenue() -> DataFrame:
         comparison = compare_daily_revenue_models(star)
-        report("daily_revenue_top_features", comparison.importances().where("is_top3"))
+        importances = report("daily_revenue_importances", comparison.importances())
+        report("daily_revenue_top_features", importances.where("is_top3"))
         return comparison.scoreboard()
 
     def model_fares() -> DataFrame:
@@ -49,7 +54,12 @@ def run_predictive_analysis(lake: Lake, selection: Selection = DEFAULT_SELECTION
         report("fare_scenarios", store.load().price(pricing.scenario_trips(lake.spark)))
         return comparison.scoreboard()
 
-    descriptions = (daily_revenue_statistics, fare_statistics, top_demand_zones)
+    descriptions = (
+        daily_revenue_statistics,
+        fare_statistics,
+        sampled_fare_statistics,
+        top_demand_zones,
+    )
     steps = {analysis.__name__: partial(describe, analysis) for analysis in descriptions}
     done = run_together(lake.spark, {"daily": model_daily_revenue, "fare": model_fares, **steps})
     return report("model_scores", done["daily"].unionByName(done["fare"]))
@@ -75,5 +85,5 @@ def price_map(
 def score_trips(star: Star, lake: Lake, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Price every modelled trip with the stored fare model, store the result and read it back."""
     model = FareModelStore(lake, selection).load()
-    priced = model.price_many(fare_features(star, selection, keep=["pulocationid"]))
+    priced = model.price(fare_features(star, selection, keep=["pulocationid"]))
     return lake.finding("scored_trips").replace(priced)

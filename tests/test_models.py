@@ -1,5 +1,7 @@
 """The models: their plumbing with small ensembles, and their accuracy at full size."""
 
+import os
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -13,11 +15,12 @@ from meterhouse.cli import main
 from meterhouse.errors import MissingInputError, NotEnoughDataError
 from meterhouse.models import daily_revenue, fare
 from meterhouse.models.fare import FareModelStore
-from meterhouse.models.features import DAILY_FEATURES, fare_split
+from meterhouse.models.features import DAILY_FEATURES, FARE_FEATURES, fare_split
 from meterhouse.models.training import compare
 from meterhouse.plans.analysis import run_predictive_analysis
 from meterhouse.queries import models, streams
-from tests.builders import at, trip, write_inputs
+from tests import awkward
+from tests.builders import at, trip, write_inputs, write_side_table
 from tests.checks import assert_same_rows, defined, records
 
 CANDIDATES = ["forest", "boosting", "subsampled_boosting"]
@@ -53,13 +56,21 @@ def winner(rows, target):
 
 @pytest.mark.usefixtures("small_ensembles")
 class TestPlumbing:
-    def test_training_on_cells_equals_training_on_rows(self, spark, awkward_dir):
-        problem, rows = fare.fare_problem(), fare_split(InputStar(spark, awkward_dir))
-        on_cells = problem.fit("boosting", problem.cells(rows))
-        encoded = problem.pipeline().transform(rows.where("split = 'train'"))
-        on_rows = GBTRegressor(maxIter=4, maxDepth=3, labelCol=problem.target).fit(encoded)
-        both = on_rows.transform(on_cells.transform(encoded)).drop("features").toPandas()
-        assert list(both.pred_boosting) == pytest.approx(list(both.prediction))
+    def test_the_trees_see_every_training_row_unchanged_and_no_other(self, spark, city_dir):
+        rows = fare_split(InputStar(spark, city_dir))
+        seen = fare.fare_problem().examples(rows).train.collect()
+        expected = rows.where("split = 'train'").select(*FARE_FEATURES, "total_amount").collect()
+        assert sorted((*row.features.toArray(), row.label) for row in seen) == sorted(expected)
+
+    def test_a_back_dated_file_of_requests_is_answered_once(self, spark, tmp_path, lake):
+        input_dir = write_inputs(tmp_path / "in", **{**awkward.TABLES, "price_requests": None})
+        for request_id, days_old in enumerate([0, 31]):
+            path = f"{input_dir}/price_requests.parquet/{request_id}.parquet"
+            request = (request_id, "Yellow Cab", "Weekday", "Clear", 20, 1)
+            write_side_table(path, "price_requests", [request])
+            os.utime(path, (time.time() - days_old * 86_400,) * 2)
+            quotes = streams.stream_price_quotes(spark, input_dir, lake.root)
+        assert sorted(row.request_id for row in quotes.collect()) == [0, 1]
 
     def test_scores_are_right_and_independent_of_the_layout(self, spark, city_dir):
         rows = fare_split(InputStar(spark, city_dir))
@@ -76,9 +87,8 @@ class TestPlumbing:
         expected = defined("fare_features", awkward_dir)
         assert_same_rows(records(predicted.select(*expected[0])), expected)
         stored = FareModelStore(lake).load()
-        for price in (stored.price, stored.price_many):
-            rows = price(predicted.withColumnRenamed(f"pred_{stored.name}", "before")).toPandas()
-            assert list(rows.predicted_price) == list(rows.before)
+        rows = stored.price(predicted.withColumnRenamed(f"pred_{stored.name}", "before")).toPandas()
+        assert list(rows.predicted_price) == list(rows.before)
         rows = predicted.toPandas()
         assert set(rows.best_model) == {stored.name} == {winner(rows, "total_amount")}
 
@@ -149,6 +159,12 @@ def test_the_demand_forecast_beats_each_zones_plain_mean(spark, city_dir):
     assert rmse(forecast.predicted_trips - forecast.actual_trips) < baseline_error
 
 
+def test_with_many_trips_the_forecast_is_a_tenth_better_than_the_mean(spark, large_city_dir):
+    forecast = models.zone_demand_forecast(spark, large_city_dir).toPandas()
+    baseline_error = rmse(forecast.baseline_trips - forecast.actual_trips)
+    assert rmse(forecast.predicted_trips - forecast.actual_trips) <= 0.9 * baseline_error
+
+
 def test_the_demand_forecast_never_sees_the_month_that_it_forecasts(spark, tmp_path):
     past = [trip(f"2025-11-{day:02d}") for day in range(1, 20)]
     future = [trip("2025-12-03"), trip("2025-12-04", pulocationid=9)] * 50
@@ -187,10 +203,16 @@ class TestAccuracy:
         error_of_the_mean = (trips.total_amount - trips.total_amount.mean()).abs().mean()
         assert fares.mae.max() <= 0.4 * error_of_the_mean
 
-    def test_the_findings_are_stored(self, trained, city_dir):
+    def test_the_findings_are_stored(self, trained, city_dir, trips):
         for name in ("daily_revenue_statistics", "fare_statistics", "top_demand_zones"):
             assert_same_rows(records(trained.finding(name).read()), defined(name, city_dir))
         assert trained.finding("daily_revenue_top_features").read().count() == 3
+        assert trained.finding("sampled_fare_statistics").read().first().sample_rows == len(trips)
+
+    def test_the_day_of_the_week_matters_to_daily_revenue(self, trained):
+        importances = trained.finding("daily_revenue_importances").read()
+        shares = dict(importances.select("feature", "importance_pct").collect())
+        assert shares["day_of_week_sin"] + shares["day_of_week_cos"] + shares["is_weekend"] >= 15
 
     def test_scenarios_cost_about_what_such_trips_do(self, spark, trained, city_dir, trips):
         scenarios = models.fare_scenarios(spark, city_dir, trained.root)
