@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 _EXACT = "decimal(37, 18)"
+_WORD = 2**32
 
 
 def exact_sum(amount: str) -> Column:
     """Sum a double column as a decimal; each double stands for the decimal that it prints as.
 
     Casting every row to a decimal would be several times slower than a plain sum. Instead an amount
-    is split into whole hundredths and a remainder in units of 1e-12, which doubles add without
-    error. The remainder of a two-decimal amount is zero, so only unusual rows pay for a cast.
+    is split into whole hundredths, which are added as two integers, and a remainder in units of
+    1e-12. The remainder of a two-decimal amount is zero, so only unusual rows pay for a cast. An
+    amount or sum of 1e19 or more fails the job with a message that names the column.
     """
+    too_large = f"raise_error('{amount} is too large to be summed exactly')"
     cents = f"rint({amount} * 100)"
+    high = f"if(abs({amount}) >= 1e19, {too_large}, bigint({cents} / {_WORD}))"
+    low = f"bigint({cents} - {high} * {_WORD}D)"
+    dollars = f"try_cast((cast(sum({high}) AS decimal(19)) * {_WORD} + sum({low})) * 0.01 AS {_EXACT})"
     leftover = f"cast({amount} AS {_EXACT}) - cast({cents} / 100 AS {_EXACT})"
     remainder = f"double(cast({leftover} AS decimal(24, 18)) * 1e12BD)"
     remainders = f"sum(if({cents} / 100 = {amount}, 0, {remainder}))"
     return F.expr(
-        f"cast(cast(sum({cents}) AS decimal(21, 0)) * 0.01 AS {_EXACT})"
+        f"nvl2(sum({low}), coalesce({dollars}, {too_large}), NULL)"
         f" + cast(cast({remainders} AS decimal(24, 6)) * 1e-12BD AS {_EXACT})"
     )
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from meterhouse.functions.frames import join_null_safe
 
 _BANDS_PER_E_FOLD = 256
-_ROUNDING_NOISE = 1e-14
 
 
 def percentiles(
@@ -66,12 +65,16 @@ def pooled_mean() -> Column:
 
 
 def pooled_std() -> Column:
-    """The sample standard deviation to go with :func:`pooled_mean`; null for a single trip."""
-    within = F.sum(F.col("trips") * F.col("variance"))
-    squares = F.sum(F.col("trips") * F.col("mean") ** 2)
-    between = squares - F.sum("trips") * pooled_mean() ** 2
-    spread = within + F.when(between > squares * _ROUNDING_NOISE, between).otherwise(0)
-    return F.sqrt(F.try_divide(spread, F.sum("trips") - 1))
+    """The sample standard deviation to go with :func:`pooled_mean`; null for a single trip.
+
+    The groups that are pooled meet in one list, so they must be few, like fleets or zones.
+    """
+    squares = F.aggregate(
+        F.collect_list(F.struct("trips", "mean", "variance")),
+        F.lit(0.0),
+        lambda total, g: total + g["trips"] * (g["variance"] + (g["mean"] - pooled_mean()) ** 2),
+    )
+    return F.sqrt(F.try_divide(squares, F.sum("trips") - 1))
 
 
 def describe(frame: DataFrame, value: str, count_name: str, subject: str) -> DataFrame:

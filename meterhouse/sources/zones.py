@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.config import DEFAULT_RULES, CleaningRules
 from meterhouse.errors import MissingInputError, SchemaError
-from meterhouse.session import materialize
 from meterhouse.sources import schemas
 from meterhouse.sources.filesystem import Folder, escape_glob
 
@@ -46,10 +45,13 @@ def zones_or_fallback(
 ) -> DataFrame:
     """The lookup, or with a warning the stand-in if it is absent, damaged or of another shape.
 
-    The lookup is read to its end here, since damage may sit in any row.
+    The lookup is read to its end here, since damage may sit in any row. Nothing is stored on the
+    way, so only a failure to read can bring in the stand-in.
     """
     try:
-        return materialize(read_zone_lookup(spark, path))
+        lookup = read_zone_lookup(spark, path)
+        lookup.write.format("noop").mode("overwrite").save()
+        return lookup
     except (MissingInputError, SchemaError, PySparkException, Py4JJavaError) as error:
         log.warning("zone lookup could not be read, going on with stand-in zones: %s", error)
         return fallback_zones(spark, rules)

@@ -5,7 +5,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.errors import ArithmeticException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from meterhouse import CleaningRules, Selection
@@ -42,9 +42,16 @@ def test_exact_sums_and_means_agree_with_decimal_arithmetic(spark):
     }
 
 
-def test_a_sum_beyond_the_decimal_range_fails_instead_of_vanishing(spark):
-    with pytest.raises(ArithmeticException):
-        evaluate(spark, exact_sum("amount"), [(1e25,)], "amount double")
+def test_cents_are_not_lost_beside_huge_amounts(spark):
+    amounts = [1e17, 0.01, 2e17, 0.02]
+    total = evaluate(spark, exact_sum("amount"), zip(amounts), "amount double")
+    assert total == [Decimal("300000000000000000.03")]
+
+
+@pytest.mark.parametrize("amounts", [[1e25], [-1e19], [6e18, 6e18]])
+def test_a_sum_beyond_the_decimal_range_fails_and_names_its_column(spark, amounts):
+    with pytest.raises(SparkRuntimeException, match="tolls is too large"):
+        evaluate(spark, exact_sum("tolls"), zip(amounts), "tolls double")
 
 
 def test_minutes_are_wall_clock_boundaries_even_when_clocks_change(spark):

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from meterhouse import Lake
 from meterhouse.errors import MeterhouseError, MissingInputError, SchemaError
 from meterhouse.execution import Retry
 from meterhouse.functions.frames import local_table
-from meterhouse.session import CHECKPOINT_SETTING, shared_folder
+from meterhouse.session import CHECKPOINT_SETTING, scratch_tables, shared_folder
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.running import RunningTable, change_since
 from tests.checks import stored_files
@@ -87,6 +88,16 @@ def test_scratch_lakes_lie_in_the_configured_shared_folder(spark):
     assert Lake(spark).root != Lake(spark).root
 
 
+def test_scratch_tables_go_when_their_block_ends_even_by_a_failure(spark):
+    with pytest.raises(OSError), scratch_tables(spark) as store:
+        table = store(spark.range(3))
+        assert ids(table) == [0, 1, 2]
+        raise OSError("made-up failure")
+    scratch = Path(urlparse(table.inputFiles()[0]).path).parents[1]
+    assert not scratch.exists()
+    assert scratch.parent.samefile(shared_folder(spark))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MeterhouseError, match=CHECKPOINT_SETTING):

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from meterhouse import Inputs, Lake
 from meterhouse.analytics import marts
@@ -116,6 +117,15 @@ def test_an_unreadable_lookup_gives_the_stand_in_zones(spark, tmp_path, caplog,
     assert "could not be read" in caplog.text
 
 
+def test_a_good_lookup_is_kept_when_nothing_can_be_written(spark, awkward_dir, monkeypatch):
+    def fail(*arguments, **options):
+        raise PySparkException("made-up outage of the shared folder")
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", fail)
+    zones = zones_or_fallback(spark, Inputs(spark, awkward_dir).zone_lookup_path)
+    assert zones.first().zone_name == "Docks"
+
+
 def test_amending_holidays_touches_only_the_flags_and_only_once(spark, awkward_dir, lake):
     before = records(queries.dim_time(spark, awkward_dir, lake.root).drop("is_holiday"))
     inputs, changed = Inputs(spark, awkward_dir), "was_holiday != is_holiday"
