@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from meterhouse.analytics.marts import weather_days
 from meterhouse.analytics.star import Star
+from meterhouse.config import TAXI_TYPES
 from meterhouse.functions.exact import unrounded
 from meterhouse.functions.frames import fan_out
 from meterhouse.functions.numeric import is_finite
 from meterhouse.operators.dimensions import day_type, with_calendar
 from meterhouse.operators.totals import metric, metrics
+from meterhouse.session import materialize
 
 WEATHER_FACTORS = ("temp_mean_c", "precipitation")
 DEMAND_MEASURES = ("total_trips", "total_revenue", "avg_duration_min")
@@ -45,10 +47,19 @@ def revenue_trend(star: Star) -> DataFrame:
 
 
 def service_gaps(star: Star) -> DataFrame:
-    """Runs of days on which a fleet has no trips, which point to an outage or a lost file."""
+    """Runs of days on which a fleet has no trips, which point to an outage or a lost file.
+
+    Every fleet is expected from the first to the last day on which any has a trip.
+    """
+    days = materialize(star.aggregate("trip_date").select("taxi_type", "trip_date"))
+    fences = [
+        {"taxi_type": taxi_type, "trip_date": day}
+        for taxi_type in TAXI_TYPES
+        for day in (F.date_sub(F.min("trip_date"), 1), F.date_add(F.max("trip_date"), 1))
+    ]
     day_before = F.lag("trip_date").over(Window.partitionBy("taxi_type").orderBy("trip_date"))
     return (
-        star.totals("trip_date")
+        days.union(days.select(fan_out(fences)))
         .select(
             "taxi_type",
             F.date_add(day_before, 1).alias("first_day"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.analytics.star import Star
-from meterhouse.functions.exact import unrounded
+from meterhouse.functions.exact import exact_sum, unrounded
 from meterhouse.functions.frames import fan_out
 from meterhouse.functions.labels import period_label
 from meterhouse.operators import random_walk
@@ -39,7 +39,8 @@ def top_demand_zones(star: Star, top: int = 5) -> DataFrame:
 
 def borough_flows(star: Star) -> DataFrame:
     """Trips and revenue between boroughs. A zone that the lookup lacks has a null borough."""
-    routes, zones = star.totals("pulocationid", "dolocationid"), star.zones()
+    sums = {"revenue": exact_sum("total_amount"), "distance": exact_sum("trip_distance")}
+    routes, zones = star.aggregate("pulocationid", "dolocationid", saved=True, **sums), star.zones()
     for zone, borough in (("pulocationid", "pickup_borough"), ("dolocationid", "dropoff_borough")):
         boroughs = zones.select("location_id", "borough").toDF(zone, borough)
         routes = routes.join(boroughs, zone, "left")
@@ -59,8 +60,8 @@ def zone_peak_hours(star: Star, top: int = 3) -> DataFrame:
     zone = Window.partitionBy("location_id")
     rank = F.row_number().over(zone.orderBy(F.desc("total_trips"), "day_of_week", "pickup_hour"))
     return (
-        star.zone_totals("day_of_week", "pickup_hour")
-        .groupBy("location_id", "day_of_week", "pickup_hour")
+        star.aggregate("pulocationid", "day_of_week", "pickup_hour", saved=True)
+        .groupBy(F.col("pulocationid").alias("location_id"), "day_of_week", "pickup_hour")
         .agg(*metrics("total_trips"))
         .select(
             "location_id",
@@ -87,7 +88,7 @@ def zone_balance(star: Star) -> DataFrame:
         {"location_id": F.col("dolocationid"), "pickups": 0, "dropoffs": trips},
     ]
     return (
-        star.aggregate("pulocationid", "dolocationid")
+        star.aggregate("pulocationid", "dolocationid", saved=True)
         .select("taxi_type", fan_out(ends))
         .groupBy("taxi_type", "location_id")
         .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
