@@ -29,6 +29,16 @@ def minutes_crossed(start: str, end: str) -> Column:
     return _ticks(end, 60) - _ticks(start, 60)
 
 
+def microseconds(timestamp: str) -> Column:
+    """A wall-clock time as the microseconds since the start of 1970."""
+    fraction = F.expr(f"bigint(extract(SECOND FROM {timestamp}) * 1000000) % 1000000")
+    return F.to_unix_timestamp(timestamp) * 1_000_000 + fraction
+
+
+def from_microseconds(count: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", count, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
 def date_of(timestamp: str) -> Column:
     return F.date_from_unix_date(_ticks(timestamp, 86_400).cast("int"))
 

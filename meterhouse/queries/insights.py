@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.analytics import fares, trends, zones
 from meterhouse.analytics.star import InputStar
+from meterhouse.operators import overlap, voids
 
 
 def fare_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,3 +72,14 @@ def approx_zone_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated distinct routes and zone hours of each taxi type, per month and year."""
     return zones.fleet_coverage(InputStar(spark, input_dir))
+
+
+def trips_under_way(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many taxis each fleet has occupied at once, hour by hour."""
+    return overlap.trips_under_way(InputStar(spark, input_dir).trips())
+
+
+def void_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily revenue net of the trips that a void record cancels."""
+    star = InputStar(spark, input_dir)
+    return voids.reconcile_voids(star.inputs.trips(), star.trips())
