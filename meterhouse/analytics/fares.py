@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,12 @@ from meterhouse.operators.totals import metric, metrics
 
 def trip_summary(star: Star) -> DataFrame:
     """Per taxi type: the trip count, the period, and the range and median of fare and duration."""
-    groups = star.aggregate(
+    return summarise_trips(star.aggregate)
+
+
+def summarise_trips(aggregate: Callable[..., DataFrame]) -> DataFrame:
+    """:func:`trip_summary` of any trips that ``aggregate`` groups as ``Star.aggregate`` does."""
+    groups = aggregate(
         F.col("fare_amount").alias("fare"),
         F.col("duration_minutes").alias("duration"),
         first_date=F.min("trip_date"),

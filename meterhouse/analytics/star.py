@@ -18,7 +18,7 @@ from meterhouse.operators import cleaning, dimensions, totals
 from meterhouse.operators.geometry import zone_centroids
 from meterhouse.operators.weather import clean_weather
 from meterhouse.session import materialize
-from meterhouse.sources.dataset import Notes, require
+from meterhouse.sources.dataset import require
 from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import FACT, WAREHOUSE_TABLES, Lake
 from meterhouse.sources.zones import read_zone_lookup
@@ -153,26 +153,20 @@ class StoredStar(Star):
     def years(self) -> tuple[int, ...]:
         return tuple(map(int, self.lake.table(FACT).partition_values("trip_year")))
 
-    def fact_state(self) -> Notes:
-        """What the summary must note to be as new as the fact: its build and its latest load."""
-        notes = self.lake.table(FACT).notes()
-        return {key: notes[key] for key in ("build_id", "load_no")}
-
     def trips(self) -> DataFrame:
         whole = {name: F.col(name).cast("int") for name in ("duration_minutes", "payment_type")}
         return self.lake.table(FACT).read().withColumns(whole)
 
     def summary(self) -> DataFrame | None:
         stored = self.lake.summary()
-        return stored.read() if stored.notes() == self.fact_state() else None
+        is_current = stored.notes().get("folders") == self.lake.table(FACT).manifest().folders
+        return stored.read() if is_current else None
 
     def scan_totals(self, *keys: str) -> DataFrame:
         return totals.trip_totals(self.trips(), *keys)
 
     def aggregate(self, *keys: Column | str, saved: bool = False, **measures: Column) -> DataFrame:
-        named = [measure.alias(name) for name, measure in measures.items()]
-        groups = self.trips().groupBy("taxi_type", *keys).agg(F.count("*").alias("trips"), *named)
-        return materialize(groups) if saved else groups
+        return totals.grouped_trips(self.trips(), *keys, saved=saved, **measures)
 
     def zones(self) -> DataFrame:
         return self.lake.table("dim_location").read()

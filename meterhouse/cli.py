@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from meterhouse.errors import MeterhouseError
 from meterhouse.models.pricing import DAY_CHOICES, DEFAULT_TEMPERATURE, WEATHER_CHOICES
 from meterhouse.plans import analysis, cleaning, end_to_end, ingestion, marts, revisions, warehouse
 from meterhouse.plans.verification import verify_landing
+from meterhouse.plans.withdrawal import withdraw_files
 from meterhouse.queries.catalog import QUERIES, purpose
 from meterhouse.session import build_session
 from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import Lake, Landed
+from meterhouse.sources.ledger import TripFile
 from meterhouse.streaming import quotes, trips
 from meterhouse.streaming.sources import Pace
 
@@ -38,9 +41,17 @@ def taxi_type(label: str) -> str:
     return Selection.of(label).name
 
 
+def trip_file(name: str) -> TripFile:
+    """A monthly file, written like yellow/2025-03."""
+    fleet, month = name.split("/")
+    (only,) = Selection.of(fleet).taxi_types
+    return only, date.fromisoformat(f"{month}-01")
+
+
 _ARGUMENTS = {
+    "files": {"type": trip_file, "nargs": "+", "help": "monthly files, such as yellow/2025-03"},
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "a name from the list command"},
-    "stream": {"choices": [*TRIP_STREAMS, "quotes"]},
+    "stream": {"choices": [*TRIP_STREAMS, "drift", "quotes"]},
     "statement": {"help": "Spark SQL over the stored tables, marts and reports"},
     "--input": {"required": True, "help": "folder with the delivered files"},
     "--lake": {"required": True, "help": "folder in which the jobs store their results"},
@@ -85,7 +96,7 @@ class Commands:
         return end_to_end.run_end_to_end(self.inputs, self.lake, self.rules)
 
     def increment(self) -> DataFrame:
-        """Carry only the new files into the warehouse and the daily mart."""
+        """Carry only the new files into the warehouse, the marts and the reports."""
         return end_to_end.run_increment(self.inputs, self.lake, self.rules)
 
     def ingest(self) -> DataFrame:
@@ -115,6 +126,10 @@ class Commands:
         flags = revisions.update_holiday_flags(self.inputs, self.lake)
         return flags.where("was_holiday != is_holiday")
 
+    def withdraw(self) -> None:
+        """Take faulty monthly files back out of the lake."""
+        withdraw_files(self.lake, self.arguments.files)
+
     def marts(self) -> DataFrame:
         """Publish the five marts over the warehouse."""
         return marts.build_marts(self.lake)
@@ -138,12 +153,14 @@ class Commands:
         pace = Pace(self.arguments.every, self.arguments.max_files)
         if job := TRIP_STREAMS.get(self.arguments.stream):
             return job(self.inputs, self.lake, pace, self.rules).finish()
+        if self.arguments.stream == "drift":
+            return trips.delivery_drift(self.inputs, self.lake, pace).finish()
         star = StoredStar(self.lake)
         return quotes.price_quotes(self.inputs, self.lake, star, pace, self.selection).finish()
 
     def sql(self) -> DataFrame:
         """Ask the lake a question in SQL."""
-        self.lake.register_views()
+        marts.serve(self.lake)
         return self.spark.sql(self.arguments.statement)
 
     def query(self) -> DataFrame:
@@ -168,6 +185,7 @@ _COMMANDS: dict[Callable[[Commands], DataFrame | None], str] = {
     Commands.warehouse: "--input --lake --years",
     Commands.coordinates: "--input --lake",
     Commands.revise: "--input --lake",
+    Commands.withdraw: "files --lake",
     Commands.marts: "--lake",
     Commands.reports: "--lake --taxi-types --years",
     Commands.models: "--lake --taxi-types --years",

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.frames import broadcast_if_small, fan_out, local_table, union_all
+from meterhouse.functions.frames import broadcast_if_it_fits, fan_out, union_all
+from meterhouse.functions.labels import lookup
+from meterhouse.session import materialize
 
 FACT_COLUMNS = (
     "trip_id",
@@ -27,9 +29,9 @@ FACT_COLUMNS = (
     "passenger_count",
 )
 
-# What the dashboard filters on. Finer partitions would scatter each file's few late trips into
-# many tiny files.
-FACT_PARTITIONS = ("taxi_type", "trip_year")
+# What the dashboard filters on, and the monthly file, so that one can be read or taken out alone.
+FACT_PARTITIONS = ("taxi_type", "trip_year", "file_month")
+_FILE_BUCKETS = 256
 
 # For each dimension: the fact's column, and the dimension's key that it points to.
 LINKS = {
@@ -51,15 +53,15 @@ def number_rows(scans: Iterable[DataFrame], name: str, first: int = 1) -> tuple[
         scan.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS position")
         for scan in scans
     )
-    # One entry per file, like the listing that Spark already holds to plan the scan.
-    sizes = dict(sorted(rows.groupBy("file").count().collect()))
-    offsets = local_table(
-        rows.sparkSession,
-        zip(sizes, accumulate(sizes.values(), initial=first), strict=False),
-        "file string, offset bigint",
-    )
+    # Running sums within buckets of files, and then over the buckets, so no task meets all files.
+    bucket = F.pmod(F.hash("file"), F.lit(_FILE_BUCKETS))
+    files = materialize(rows.groupBy("file").count().withColumn("bucket", bucket))
+    sizes = dict(sorted(files.groupBy("bucket").sum("count").collect()))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=first), strict=False))
+    reached = F.sum("count").over(Window.partitionBy("bucket").orderBy("file"))
+    offset = lookup(F.col("bucket"), starts or {0: first}) + reached - F.col("count")
     numbered = (
-        rows.join(broadcast_if_small(offsets, len(sizes)), "file")
+        rows.join(broadcast_if_it_fits(files.select("file", offset.alias("offset"))), "file")
         .withColumn(name, F.col("offset") + F.col("position"))
         .drop("file", "position", "offset")
     )
@@ -75,7 +77,7 @@ def fact_rows(numbered_trips: DataFrame, load_no: int) -> DataFrame:
             "load_no": F.lit(load_no),
             "trip_year": F.year("trip_date"),
         }
-    ).select(*FACT_COLUMNS, "load_no", "trip_year")
+    ).select(*FACT_COLUMNS, "load_no", "trip_year", "file_month")
 
 
 def validate_joins(key_counts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
 from meterhouse.functions.exact import exact_sum
 from meterhouse.operators import cleaning
+from meterhouse.session import materialize
 
 MEASURES = ("trips", "revenue", "fare", "tip", "distance", "minutes", "riders")
 
@@ -62,9 +63,18 @@ def trip_totals(trips: DataFrame, *keys: str) -> DataFrame:
     return trips.groupBy("taxi_type", *keys).agg(*_measures())
 
 
-def summarise(trips: DataFrame) -> DataFrame:
+def grouped_trips(
+    trips: DataFrame, *keys: Column | str, saved: bool = False, **measures: Column
+) -> DataFrame:
+    """The number of ``trips`` and any ``measures`` by fleet and ``keys``, stored if ``saved``."""
+    named = [measure.alias(name) for name, measure in measures.items()]
+    groups = trips.groupBy("taxi_type", *keys).agg(F.count("*").alias("trips"), *named)
+    return materialize(groups) if saved else groups
+
+
+def summarise(trips: DataFrame, *also_by: str) -> DataFrame:
     """Totals at both :data:`SUMMARY_GRAINS` from a single scan; ``grain`` tells them apart."""
-    sets = [["taxi_type", *keys] for keys in SUMMARY_GRAINS.values()]
+    sets = [["taxi_type", *also_by, *keys] for keys in SUMMARY_GRAINS.values()]
     all_keys = dict.fromkeys(key for keys in sets for key in keys)
     grain = F.when(F.grouping("pulocationid") == 0, "zone").otherwise("hour")
     return trips.groupingSets(sets, *all_keys).agg(grain.alias("grain"), *_measures())

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterhouse.analytics.fares import summarise_trips
 from meterhouse.config import DEFAULT_RULES, TAXI_TYPES, CleaningRules
 from meterhouse.execution import Retry, preview, run_together
 from meterhouse.functions.calendar import month_start
 from meterhouse.functions.frames import local_table, union_all
 from meterhouse.functions.numeric import percent
 from meterhouse.operators import cleaning, quality, weather
+from meterhouse.operators.totals import grouped_trips
 from meterhouse.plans.accounting import row_counts
 from meterhouse.session import materialize
 from meterhouse.sources.dataset import Dataset, Draft
@@ -37,8 +39,12 @@ def run_cleaning(raw: RawData, lake: Lake, rules: CleaningRules = DEFAULT_RULES)
         **CLEANING_RETRY.run("cleaning trips", partial(store_clean_trips, raw, lake, rules)),
         **CLEANING_RETRY.run("cleaning weather and holidays", weather_and_holidays),
     }
-    rows_out = row_counts({name: lake.clean(name) for name in rows_in})
-    counts = [(name, rows_in.get(name, 0), rows_out.get(name, 0)) for name in STAGED_DATASETS]
+    rows_out = row_counts({name: lake.clean(name) for name in STAGED_DATASETS})
+    # The summary costs a scan, and only the log shows it.
+    if log.isEnabledFor(logging.INFO) and any(rows_out[name] for name in TAXI_TYPES):
+        stored = summarise_trips(partial(grouped_trips, lake.cleaned_trips()))
+        log.info("cleaned trips as stored:\n%s", preview(stored))
+    counts = [(name, rows_in.get(name, 0), rows_out[name]) for name in STAGED_DATASETS]
     account = local_table(lake.spark, counts, "dataset string, rows_in bigint, rows_out bigint")
     return account.select(
         "*",
@@ -53,13 +59,21 @@ def store_clean_trips(
     """Replace each fleet's cleaned trips, and return the raw rows of the fleets that have files.
 
     The trips are read twice: once for the medians and the report, and once to be written, with the
-    post-conditions measured on the way. Nothing is published unless all fleets meet them.
+    post-conditions measured on the way. Nothing is published unless all fleets meet them. A fleet
+    that has no files any more has no cleaned trips afterwards either.
     """
     by_fleet = {fleet.taxi_type: trips for fleet, trips in raw.trips_by_fleet().items()}
     for taxi_type in set(TAXI_TYPES) - set(by_fleet):
         log.warning("skipping %s trips: there are no files", taxi_type)
-    if not by_fleet:
-        return {}
+    raw_rows = _replace_clean_trips(by_fleet, lake, rules) if by_fleet else {}
+    for taxi_type in set(TAXI_TYPES) - set(by_fleet):
+        lake.clean(taxi_type).drop_partitions(lambda partition: True)
+    return raw_rows
+
+
+def _replace_clean_trips(
+    by_fleet: dict[str, DataFrame], lake: Lake, rules: CleaningRules
+) -> dict[str, int]:
     counts = materialize(quality.counts_by_rule(union_all(by_fleet.values()), rules))
     repairs = {row.taxi_type: row for row in quality.corrections(counts).collect()}
     fill = {taxi_type: row.median_passengers for taxi_type, row in repairs.items()}

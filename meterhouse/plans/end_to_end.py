@@ -6,13 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from meterhouse.analytics.star import StoredStar
 from meterhouse.config import DEFAULT_RULES, CleaningRules
 from meterhouse.functions.frames import local_table
-from meterhouse.plans import cleaning, warehouse
+from meterhouse.plans import cleaning, marts, warehouse
 from meterhouse.plans.accounting import row_counts
 from meterhouse.plans.ingestion import run_ingestion
-from meterhouse.plans.marts import refresh_daily_mart
+from meterhouse.plans.withdrawal import finish_withdrawal
 from meterhouse.sources.dataset import require
 from meterhouse.sources.inputs import WEATHER_TABLE, Inputs
 from meterhouse.sources.lake import STAGED_DATASETS, WAREHOUSE_TABLES, Lake, Landed
@@ -34,7 +33,7 @@ def run_end_to_end(
 
 
 def run_increment(inputs: Inputs, lake: Lake, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Carry newly delivered files into an existing warehouse and its daily mart.
+    """Carry newly delivered files into an existing warehouse, its marts and any stored reports.
 
     The work grows with the new files, not with the history. Every stage finds out by itself which
     files it lacks, so a run that stopped anywhere is completed by the next one.
@@ -46,12 +45,15 @@ def run_increment(inputs: Inputs, lake: Lake, rules: CleaningRules = DEFAULT_RUL
     cleaning.store_clean_weather(landed, lake)
     cleaning.store_clean_holidays(landed, lake)
     warehouse.extend_warehouse(lake)
-    refresh_daily_mart(lake.cleaned_trips(), StoredStar(lake).holidays(), lake)
+    if not lake.mart(marts.DAILY_MART).exists():
+        marts.build_marts(lake)
+    marts.serve(lake)
     return _inventory(lake)
 
 
 def _land(inputs: Inputs, lake: Lake, before: date | None) -> None:
     """Weather and holidays come from ready-made tables if there are any, else from the feeds."""
+    finish_withdrawal(lake)
     run_ingestion(inputs, lake, from_feeds=not inputs.folder.exists(WEATHER_TABLE), before=before)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -20,7 +19,6 @@ log = logging.getLogger(__name__)
 class Progress:
     """How far a fact has got. It is committed with the rows, so the two always agree."""
 
-    build_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     load_no: int = 0
     last_trip_id: int = 0
     loaded: Ledger = field(default_factory=Ledger)
@@ -31,12 +29,10 @@ class Progress:
         notes = lake.table(FACT).notes()
         if not notes:
             return cls()
-        loaded = Ledger.from_notes(notes)
-        return cls(notes["build_id"], notes["load_no"], notes["last_trip_id"], loaded)
+        return cls(notes["load_no"], notes["last_trip_id"], Ledger.from_notes(notes))
 
     def to_notes(self) -> Notes:
         return {
-            "build_id": self.build_id,
             "load_no": self.load_no,
             "last_trip_id": self.last_trip_id,
             **self.loaded.to_notes(),
@@ -67,6 +63,6 @@ def _draft_load(lake: Lake, earlier: Progress, before: date | None) -> Draft:
     is_new = earlier.loaded.is_new(before)
     scans = [lake.cleaned_trips(taxi_type).where(is_new) for taxi_type in TAXI_TYPES]
     numbered, count = number_rows(scans, "trip_id", first=earlier.last_trip_id + 1)
-    progress = Progress(earlier.build_id, earlier.load_no + 1, earlier.last_trip_id + count, loaded)
+    progress = Progress(earlier.load_no + 1, earlier.last_trip_id + count, loaded)
     draft = lake.table(FACT).draft(fact_rows(numbered, progress.load_no), FACT_PARTITIONS)
     return draft.noting(progress.to_notes())

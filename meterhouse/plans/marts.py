@@ -1,9 +1,14 @@
-"""Publishing the marts and dashboard reports, and keeping the daily mart up to date."""
+"""Publishing the marts and dashboard reports, and keeping them in step with the warehouse.
+
+Each notes the versions of the tables that it was made from. Jobs that change the warehouse end with
+:func:`refresh_published`, and :func:`serve` calls it too, in case such a job has stopped midway.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -22,29 +27,30 @@ from meterhouse.functions.frames import local_table
 from meterhouse.operators.totals import summarise, trip_totals
 from meterhouse.plans.accounting import row_counts
 from meterhouse.session import materialize
-from meterhouse.sources.dataset import require
-from meterhouse.sources.lake import Lake
+from meterhouse.sources.dataset import Notes, partition_of, require
+from meterhouse.sources.lake import FACT, WAREHOUSE_TABLES, Lake
 from meterhouse.sources.ledger import Ledger
 from meterhouse.sources.running import RunningTable
 
 log = logging.getLogger(__name__)
 
 Mart = Callable[[Star], DataFrame]
+Report = Callable[[Star, Selection], DataFrame]
 
 DAILY_MART = marts.agg_revenue_daily.__name__
 
 
-def publish_mart(mart: Mart, star: Star, lake: Lake) -> DataFrame:
+def publish_mart(mart: Mart, star: Star, lake: Lake, notes: Notes | None = None) -> DataFrame:
     """Create or replace a mart in the lake and as a view, both under its function's name."""
     dataset = lake.mart(mart.__name__)
-    dataset.draft(mart(star)).replace()
+    dataset.draft(mart(star)).noting(notes or {}).replace()
     return dataset.register()
 
 
 def build_marts(lake: Lake) -> DataFrame:
     """Publish the five marts and smoke-test them. An empty or failing one only gets a warning."""
-    star = _summarised_star(lake)
-    steps = {mart: partial(_publish_and_test, mart, star, lake) for mart in marts.MARTS}
+    notes, star = {"sources": _versions(lake)}, summarised_star(lake)
+    steps = {mart: partial(_publish_and_test, mart, star, lake, notes) for mart in marts.MARTS}
     return local_table(
         lake.spark,
         run_together(lake.spark, steps).values(),
@@ -56,16 +62,39 @@ def build_marts(lake: Lake) -> DataFrame:
 def build_reports(lake: Lake, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Create or replace the twelve dashboard reports, and return the rows in each."""
     require(lake.zone_coordinates(), advice="compute the zone coordinates first")
-    star = _summarised_star(lake)
-
-    def store(report: Callable[[Star, Selection], DataFrame]) -> None:
-        lake.report(report.__name__).draft(report(star, selection)).replace()
-
-    run_together(lake.spark, {report: partial(store, report) for report in REPORTS})
+    notes = {"sources": _versions(lake), "selection": asdict(selection)}
+    publish = partial(_publish_report, star=summarised_star(lake), lake=lake, notes=notes)
+    run_together(lake.spark, {report: partial(publish, report) for report in REPORTS})
     counts = row_counts({report.__name__: lake.report(report.__name__) for report in REPORTS})
     return local_table(lake.spark, counts.items(), "report string, row_count bigint")
 
 
+def refresh_published(lake: Lake) -> list[str]:
+    """Publish anew the marts and reports that the warehouse has outdated; returns their names."""
+    if not all(lake.table(name).exists() for name in WAREHOUSE_TABLES):
+        return []
+    sources, star = _versions(lake), StoredStar(lake)
+    kinds = ((marts.MARTS, lake.mart, publish_mart), (REPORTS, lake.report, _publish_report))
+    steps = {}
+    for analyses, dataset_of, publish in kinds:
+        for analysis in analyses:
+            stored = dataset_of(analysis.__name__).manifest()
+            if stored.version and stored.notes.get("sources") != sources:
+                notes = {"selection": stored.notes.get("selection"), "sources": sources}
+                steps[analysis.__name__] = partial(publish, analysis, star, lake, notes)
+    if steps:
+        summarised_star(lake)
+        run_together(lake.spark, steps)
+        log.info("published anew: %s", ", ".join(steps))
+    return list(steps)
+
+
+def serve(lake: Lake) -> list[str]:
+    """Make the lake's datasets available to SQL by name, with no mart or report outdated."""
+    refresh_published(lake)
+    return lake.register_views()
+
+
 def refresh_daily_mart(
     trips: DataFrame, holidays: DataFrame, lake: Lake, before: date | None = None
 ) -> int:
@@ -87,25 +116,52 @@ def refresh_daily_mart(
     return table.last_load()
 
 
-def _summarised_star(lake: Lake) -> StoredStar:
+def summarised_star(lake: Lake) -> StoredStar:
     """The warehouse with its summary brought up to date, after which nothing scans the fact.
 
-    Totals are additive, so if the fact has only grown, just its new loads are read.
+    The summary keeps its totals by monthly file, and notes the fact's folders that it covers. So
+    only the files that were added or rebuilt since are read, and withdrawn ones just drop out.
     """
     star, summary = StoredStar(lake), lake.summary()
-    covered, state = summary.notes(), star.fact_state()
-    if covered.get("build_id") != state["build_id"]:
-        summary.draft(summarise(star.trips())).noting(state).replace()
-    elif covered != state:
-        new_trips = star.trips().where(F.col("load_no") > covered["load_no"])
-        summary.draft(summarise(new_trips)).noting(state).append()
+    covered, current = summary.notes().get("folders"), lake.table(FACT).manifest().folders
+    if covered == current:
+        return star
+    before = _files_in(covered or [])
+    unchanged = Ledger(before.files - _files_in(set(covered or []) ^ set(current)).files)
+    fresh = summarise(star.trips().where(unchanged.is_new()), "file_month")
+    if covered and unchanged == before:
+        summary.draft(fresh).noting({"folders": current}).append()
+        return star
+    if unchanged.files:
+        fresh = fresh.unionByName(summary.read().where(~unchanged.is_new()))
+    summary.draft(fresh).noting({"folders": current}).replace()
     return star
 
 
-def _publish_and_test(mart: Mart, star: Star, lake: Lake) -> tuple[str, int, int, bool, list[str]]:
+def _files_in(fact_folders: Iterable[str]) -> Ledger:
+    return Ledger().including(
+        (values["taxi_type"], date.fromisoformat(values["file_month"]))
+        for values in map(partition_of, fact_folders)
+    )
+
+
+def _versions(lake: Lake) -> dict[str, int]:
+    sources = [*map(lake.table, WAREHOUSE_TABLES), lake.zone_coordinates()]
+    return {source.name: source.manifest().version for source in sources}
+
+
+def _publish_report(report: Report, star: Star, lake: Lake, notes: Notes) -> None:
+    dataset = lake.report(report.__name__)
+    dataset.draft(report(star, Selection.of(**notes["selection"]))).noting(notes).replace()
+    dataset.register()
+
+
+def _publish_and_test(
+    mart: Mart, star: Star, lake: Lake, notes: Notes
+) -> tuple[str, int, int, bool, list[str]]:
     name = mart.__name__
     try:
-        publish_mart(mart, star, lake)
+        publish_mart(mart, star, lake, notes)
         published = lake.spark.table(name)
         rows, trips = published.agg(F.count("*"), F.zeroifnull(F.sum("total_trips"))).first()
         schema = published.schema.toDDL()

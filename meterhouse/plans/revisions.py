@@ -5,26 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.dimensions import apply_holiday_lists
+from meterhouse.operators.dimensions import apply_holiday_lists, dim_weather
 from meterhouse.operators.weather import merge_revisions
+from meterhouse.plans.cleaning import store_clean_weather
+from meterhouse.plans.marts import serve
 from meterhouse.sources import feeds
 from meterhouse.sources.inputs import Inputs
-from meterhouse.sources.lake import Lake
+from meterhouse.sources.lake import Lake, Landed
 
 
 def upsert_weather(inputs: Inputs, lake: Lake) -> DataFrame:
-    """Merge each day's latest report into the landed weather, and read it back."""
+    """Merge each day's latest report into the landed weather, and read it back.
+
+    If the lake has a warehouse, its weather dimension, marts and reports follow.
+    """
     landed = lake.raw("weather")
     revisions = feeds.weather_days(inputs.weather_responses(), latest=True)
-    return landed.replace(merge_revisions(landed.read(), revisions))
+    merged = landed.replace(merge_revisions(landed.read(), revisions))
+    if lake.table("dim_weather").exists():
+        lake.table("dim_weather").replace(dim_weather(store_clean_weather(Landed(lake), lake)))
+        serve(lake)
+    return merged
 
 
 def update_holiday_flags(inputs: Inputs, lake: Lake) -> DataFrame:
-    """Bring the stored calendar in line with each year's latest list; returns old and new flags."""
+    """Bring the stored calendar in line with each year's latest list; returns old and new flags.
+
+    The lists are kept for the days that come later, and the marts and reports follow.
+    """
     table = lake.table("dim_time")
     before = table.read()
     lists = feeds.holiday_lists(inputs.holiday_responses(), latest=True)
-    after = table.replace(apply_holiday_lists(before, lists))
+    after = table.replace(apply_holiday_lists(before, lake.amended_holidays().replace(lists)))
+    serve(lake)
     return before.select("date", F.col("is_holiday").alias("was_holiday")).join(
         after.select("date", "is_holiday"), "date"
     )

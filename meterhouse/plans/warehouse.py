@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_RULES, CleaningRules
@@ -15,8 +15,10 @@ from meterhouse.operators import dimensions
 from meterhouse.operators.fact import validate_joins
 from meterhouse.plans.accounting import row_counts
 from meterhouse.plans.fact import Progress, append_to_fact, draft_fact
-from meterhouse.sources.dataset import require
-from meterhouse.sources.lake import DIMENSIONS, FACT, STAGED_DATASETS, WAREHOUSE_TABLES, Lake
+from meterhouse.plans.marts import refresh_published
+from meterhouse.session import materialize
+from meterhouse.sources.dataset import Draft, require
+from meterhouse.sources.lake import FACT, STAGED_DATASETS, WAREHOUSE_TABLES, Lake
 from meterhouse.sources.zones import zones_or_fallback
 
 log = logging.getLogger(__name__)
@@ -25,54 +27,64 @@ log = logging.getLogger(__name__)
 def build_warehouse(
     lake: Lake, zone_lookup_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Create or replace the fact and the four dimensions, and return :func:`validate_warehouse`.
+    """Create or replace the fact and the four dimensions, and what was published from them.
 
     All five tables are written before any is published, so a failure leaves the old ones in place.
+    Returns each table's rows and columns, and how many fact rows find a row in it.
     """
     require(*map(lake.clean, STAGED_DATASETS), advice="run the cleaning first")
     rows = {
         "dim_location": zones_or_fallback(lake.spark, zone_lookup_path, rules),
-        "dim_time": dimensions.dim_time(lake.cleaned_trips(), lake.clean("holidays").read()),
         "dim_weather": dimensions.dim_weather(lake.clean("weather").read()),
         "dim_taxi_type": dimensions.dim_taxi_type(lake.spark),
     }
-    steps = {name: partial(lake.table(name).draft, rows[name]) for name in DIMENSIONS}
-    for draft in run_together(lake.spark, {**steps, FACT: partial(draft_fact, lake)}).values():
+
+    def draft_calendar_and_check_joins() -> tuple[Draft, list[Row]]:
+        """One aggregate of the trips serves both."""
+        keys = lake.cleaned_trips().groupBy("taxi_type", "trip_date", "pulocationid")
+        counts = materialize(keys.agg(F.count("*").alias("trips")))
+        days = lake.table("dim_time").draft(calendar_of(counts, lake))
+        return days, validate_joins(counts, {**rows, "dim_time": days.read()}).collect()
+
+    steps = {name: partial(lake.table(name).draft, table) for name, table in rows.items()}
+    steps |= {"dim_time": draft_calendar_and_check_joins, FACT: partial(draft_fact, lake)}
+    drafts = run_together(lake.spark, steps)
+    drafts["dim_time"], joins = drafts["dim_time"]
+    for draft in drafts.values():
         draft.replace()
-    return validate_warehouse(lake)
+    refresh_published(lake)
+    return _report(lake, joins)
 
 
 def extend_warehouse(lake: Lake) -> None:
     """Append the new cleaned files to the fact, and bring weather and calendar up to date.
 
     The dimensions come first, so that a reader never meets a fact row without its calendar day.
-    Days that the calendar has stay as they are, which keeps amended holiday flags.
     """
     lake.table("dim_weather").replace(dimensions.dim_weather(lake.clean("weather").read()))
-    new_trips = lake.cleaned_trips().where(Progress.of(lake).loaded.is_new())
-    days = dimensions.dim_time(new_trips, lake.clean("holidays").read())
-    known = lake.table("dim_time").read()
-    lake.table("dim_time").replace(known.unionByName(days.join(known, "date", "left_anti")))
+    new_days = lake.cleaned_trips().where(Progress.of(lake).loaded.is_new()).select("trip_date")
+    days = new_days.union(lake.table("dim_time").read().select("date"))
+    lake.table("dim_time").replace(calendar_of(days, lake))
     append_to_fact(lake)
 
 
-def validate_warehouse(lake: Lake) -> DataFrame:
-    """Each stored table's rows and columns, and how many fact rows find a row in it."""
+def calendar_of(trips: DataFrame, lake: Lake) -> DataFrame:
+    """The calendar of the trips' dates, by the cleaned holidays and any amended lists."""
+    days = dimensions.dim_time(trips, lake.clean("holidays").read())
+    amended = lake.amended_holidays()
+    return dimensions.apply_holiday_lists(days, amended.read()) if amended.exists() else days
+
+
+def _report(lake: Lake, joins: list[Row]) -> DataFrame:
     tables = {name: lake.table(name).register() for name in WAREHOUSE_TABLES}
-    keys = tables[FACT].groupBy("taxi_type", "trip_date", "pulocationid")
-    joins = validate_joins(keys.agg(F.count("*").alias("trips")), tables)
-    steps = {
-        "joins": joins.collect,
-        "rows": partial(row_counts, {name: lake.table(name) for name in WAREHOUSE_TABLES}),
-    }
-    found = run_together(lake.spark, steps)
-    for join in found["joins"]:
+    sizes = row_counts({name: lake.table(name) for name in WAREHOUSE_TABLES})
+    for join in joins:
         if join.orphan_rows:
             log.warning("%d trips have no row in %s", join.orphan_rows, join.dimension)
-    matched = {join.dimension: join.matched_rows for join in found["joins"]}
+    matched = {join.dimension: join.matched_rows for join in joins}
     summary = local_table(
         lake.spark,
-        [(name, found["rows"][name], matched.get(name), tables[name].columns) for name in tables],
+        [(name, sizes[name], matched.get(name), tables[name].columns) for name in tables],
         "table_name string, row_count bigint, matched_trips bigint, column_names array<string>",
     )
     log.info("warehouse:\n%s", preview(summary))

@@ -16,10 +16,22 @@ from meterhouse.queries import (
     models,
     reports,
     streams,
+    upkeep,
     warehouse,
 )
 
-_AREAS = (ingestion, cleaning, warehouse, marts, reports, insights, features, models, streams)
+_AREAS = (
+    ingestion,
+    cleaning,
+    warehouse,
+    marts,
+    reports,
+    upkeep,
+    insights,
+    features,
+    models,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query

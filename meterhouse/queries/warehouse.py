@@ -30,7 +30,7 @@ def run_increment(
     lake_dir: str | None = None,
     backfill_until: date = LAST_QUARTER,
 ) -> DataFrame:
-    """Carry only the new files into the warehouse and its daily mart, and count what is stored.
+    """Carry only the new files into the warehouse and its marts, and count what is stored.
 
     A lake that has no warehouse yet first gets one from the older files.
     """

@@ -11,7 +11,7 @@ A dataset has one writer at a time. Nothing is deleted here: see ``unused_commit
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,6 +22,7 @@ from meterhouse.errors import MissingInputError
 from meterhouse.sources.filesystem import Folder, escape_glob
 
 Notes = Mapping[str, Any]
+Partition = Mapping[str, str]
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
@@ -70,9 +71,15 @@ class VersionedFolder:
         self.folder.create_text(name, json.dumps(asdict(manifest), indent=1))
 
     def unused_commits(self) -> list[str]:
-        """Paths of replaced and abandoned writes, for a retention policy to expire."""
-        live = {folder.split("/")[0] for folder in self.manifest().folders}
-        return [self.folder / name for name in self.folder.find("commit=*") if name not in live]
+        """Paths of replaced, withdrawn and abandoned writes, for a retention policy to expire."""
+        live = set(self.manifest().folders)
+        depths = {folder.split("/")[0]: folder.count("/") for folder in live}
+        stored = (
+            name
+            for commit in self.folder.find("commit=*")
+            for name in self.folder.find(commit + "/*=*" * depths.get(commit, 0))
+        )
+        return [self.folder / name for name in stored if name not in live]
 
 
 class Dataset(VersionedFolder):
@@ -113,6 +120,15 @@ class Dataset(VersionedFolder):
         draft.replace()
         return draft.read()
 
+    def drop_partitions(
+        self, is_dropped: Callable[[Partition], bool], notes: Notes | None = None
+    ) -> None:
+        """Publish the dataset without some partitions, and with ``notes`` changed."""
+        old = self.manifest()
+        kept = [folder for folder in old.folders if not is_dropped(partition_of(folder))]
+        if len(kept) < len(old.folders):
+            self.publish(Manifest(old.version + 1, kept, old.schema, {**old.notes, **(notes or {})}))
+
     def register(self) -> DataFrame:
         """Read the dataset, and make it available to ``spark.table`` and SQL under its name."""
         rows = self.read()
@@ -176,10 +192,14 @@ def require(*stored: VersionedFolder, advice: str) -> None:
         raise MissingInputError(f"absent: {', '.join(absent)}; {advice}")
 
 
+def partition_of(folder: str) -> Partition:
+    """The values that the path of one of a dataset's folders spells out, by column."""
+    return dict(level.split("=", 1) for level in folder.split("/"))
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
 
 def _partition_values(folders: Sequence[str], column: str) -> list[str]:
-    levels = (level.partition("=") for folder in folders for level in folder.split("/"))
-    return sorted({value for name, _, value in levels if name == column})
+    return sorted({values[column] for values in map(partition_of, folders) if column in values})

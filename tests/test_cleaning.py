@@ -123,6 +123,16 @@ def test_an_absent_fleet_is_skipped_and_an_empty_result_only_warns(spark, tmp_pa
         assert message in caplog.text
 
 
+def test_a_fleet_whose_files_are_gone_keeps_no_old_trips(spark, tmp_path, lake, caplog):
+    jobs.run_cleaning(Inputs(spark, write_inputs(tmp_path / "a", [trip()], [trip()])), lake)
+    with caplog.at_level(logging.INFO, "meterhouse"):
+        inputs = Inputs(spark, write_inputs(tmp_path / "b", [trip(fare_amount=77.5)], None))
+        counts = by_key(jobs.run_cleaning(inputs, lake), "dataset")
+    assert counts["green"]["rows_out"] == lake.clean("green").read().count() == 0
+    assert lake.cleaned_trips().select("taxi_type").collect() == [("yellow",)]
+    assert caplog.text.split("cleaned trips as stored")[1].count("77.5") == 3
+
+
 def test_a_failed_step_is_retried_once(spark, tmp_path, lake):
     inputs = Inputs(spark, write_inputs(tmp_path, yellow=[trip()]))
     with crash_before_publishing("clean/yellow", times=1):

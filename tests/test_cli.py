@@ -18,6 +18,7 @@ def test_the_stages_run_one_by_one_and_the_lake_answers_sql(awkward_dir, lake, c
         ["revise", *source],
         ["coordinates", *source],
         ["reports", "--taxi-types", "GREEN CAB"],
+        ["withdraw", "yellow/2025-01"],
         ["stream", "quality", *source],
     ):
         assert main([*command, *target]) == 0

@@ -6,10 +6,14 @@ from datetime import date
 import pytest
 
 from meterhouse import Lake, Selection
-from meterhouse.analytics import marts, reports
+from meterhouse.analytics import marts, reports, zones
 from meterhouse.analytics.star import InputStar, StoredStar
-from meterhouse.functions.frames import MAX_BROADCAST_ROWS, broadcast_if_small
-from meterhouse.models.features import fare_split
+from meterhouse.functions.frames import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_it_fits,
+    broadcast_if_small,
+)
+from meterhouse.models.features import fare_features
 from meterhouse.operators.fact import number_rows
 from meterhouse.plans.marts import build_marts
 from meterhouse.queries.warehouse import build_warehouse
@@ -50,16 +54,28 @@ def test_raw_trips_are_scanned_once_filtered_and_pruned(spark, city_dir, plan_of
 
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
-def test_building_and_splitting_the_fare_features_shuffles_no_trip(spark, city_dir, plan_of):
-    assert not SHUFFLE.search(plan_of(fare_split(InputStar(spark, city_dir))))
+def test_building_the_fare_features_shuffles_no_trip(spark, city_dir, plan_of):
+    assert not SHUFFLE.search(plan_of(fare_features(InputStar(spark, city_dir))))
 
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
-def test_numbering_the_fact_takes_no_shuffle_or_sort(warehouse, plan_of):
+def test_numbering_the_fact_shuffles_and_sorts_only_the_list_of_files(warehouse, plan_of):
     numbered, _ = number_rows([warehouse.cleaned_trips("yellow")], "trip_id")
-    plan = plan_of(numbered)
-    assert not SHUFFLE.search(plan)
-    assert not re.search("Sort|Window", plan)
+    moved = re.findall(r"\) (?:Exchange|Sort|Window)\nInput \[\d+\]: (.*)", plan_of(numbered))
+    assert moved
+    assert all("bucket" in columns and "position" not in columns for columns in moved)
+
+
+@pytest.mark.parametrize("analysis", [zones.borough_flows, zones.zone_balance, zones.zone_peak_hours])
+def test_the_many_groups_by_zone_never_meet_in_one_task_per_fleet(spark, city_dir, plan_of, analysis):
+    assert "windowspecdefinition(taxi_type" not in plan_of(analysis(InputStar(spark, city_dir)))
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+@pytest.mark.parametrize(("letters", "fits"), [(1_000, True), (1_000_000, False)])
+def test_a_side_is_broadcast_by_its_bytes_and_not_its_rows(spark, plan_of, letters, fits):
+    side = spark.range(40).selectExpr("id", f"array(struct(repeat(string(id), {letters}))) AS texts")
+    assert ("Broadcast" in plan_of(spark.range(9).join(broadcast_if_it_fits(side), "id"))) == fits
 
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
