@@ -9,43 +9,34 @@ Token ids travel as one binary value per document, of little-endian unsigned 32-
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.functions.frames import lowest_rows
 from meterhouse.llm import arrays, tasks
 from meterhouse.llm.byte_level import PieceSplitter, Vocabulary
 from meterhouse.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from meterhouse.llm.merges import Merger
+from meterhouse.session import scratch_tables
 
+LEXICON_WORDS = 50_000
+_ENCODED = "doc_id long, n_tokens long, token_ids binary"
 
-def encode(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 50_000) -> DataFrame:
+
+def encode(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """Report ``doc_id``, ``n_tokens`` and ``token_ids``.
 
     Nothing is added, truncated or padded. A special token written in a text gets its id. A null or
     empty text has no tokens. ``lexicon_words`` bounds the transducer and does not affect results.
     """
-    spark, texts = docs.sparkSession, tasks.documents(docs).drop("version")
-    vocabulary = Vocabulary.read(tokenizer_path)
-    splitter, merger = PieceSplitter(vocabulary), Merger(vocabulary)
-
-    words = frequent_words(texts, splitter, lexicon_words)
-    ids = merger.encode(pa.array(words, pa.binary())).to_pylist()
-    specials = {token: [number] for token, number in vocabulary.specials.items()}
-    compiled = compile_lexicon(dict(zip(words, ids, strict=True)) | specials)
-    file_name = f"lexicon-{uuid.uuid4().hex}.bin"
-    spark.sparkContext.addFile(tasks.share_file(spark, file_name, compiled))
-    tools = spark.sparkContext.broadcast((splitter, merger))
-
-    def encode_slice(rows: pa.RecordBatch) -> tasks.Columns:
-        encoded = encode_texts(rows["text"], Lexicon.open(SparkFiles.get(file_name)), *tools.value)
-        packed = arrays.binaries(encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_numpy())
-        return [rows["doc_id"], encoded.value_lengths(), packed]
-
-    return tasks.map_slices(texts, encode_slice, "doc_id long, n_tokens long, token_ids binary")
+    texts = tasks.documents(docs).drop("version")
+    encoder = _encoder(texts, Vocabulary.read(tokenizer_path), lexicon_words)
+    return tasks.map_slices(texts, encoder, _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -54,20 +45,28 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are written out. Null ids give an empty text, ids outside the vocabulary are
     skipped, and bytes that form no character become U+FFFD.
     """
-    spark = encoded.sparkSession
-    tokens = spark.sparkContext.broadcast(pa.array([*Vocabulary.read(tokenizer_path).tokens, b""]))
+    decoder = _decoder(encoded.sparkSession, Vocabulary.read(tokenizer_path))
 
     def decode_slice(rows: pa.RecordBatch) -> tasks.Columns:
-        data, bounds = arrays.bytes_of(rows["token_ids"])
-        spelled = tokens.value.take(np.minimum(data.view("<u4"), len(tokens.value) - 1))
-        letters, ends = arrays.bytes_of(spelled)
-        texts = arrays.binaries(letters, ends[bounds // 4]).to_pylist()
-        return [[text.decode(errors="replace") for text in texts]]
+        return [decoder(rows["token_ids"])]
 
-    decoded = tasks.struct_udf(spark, decode_slice, "text string", column="token_ids")
+    decoded = tasks.struct_udf(encoded.sparkSession, decode_slice, "text string", "token_ids")
     return encoded.withColumn("text", decoded(F.struct("token_ids"))["text"])
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    texts, vocabulary = tasks.documents(docs).drop("version"), Vocabulary.read(tokenizer_path)
+    encoder = _encoder(texts, vocabulary, lexicon_words)
+    decoder = _decoder(docs.sparkSession, vocabulary)
+
+    def encode_and_decode(rows: pa.RecordBatch) -> tasks.Columns:
+        *others, token_ids = encoder(rows)
+        return [*others, token_ids, decoder(token_ids)]
+
+    return tasks.map_slices(texts, encode_and_decode, f"{_ENCODED}, text string")
+
+
 def frequent_words(texts: DataFrame, splitter: PieceSplitter, limit: int) -> list[bytes]:
     """The ``limit`` most frequent words of all texts, among those that a lexicon can hold."""
     shared = texts.sparkSession.sparkContext.broadcast(splitter)
@@ -76,16 +75,15 @@ def frequent_words(texts: DataFrame, splitter: PieceSplitter, limit: int) -> lis
         words = shared.value.split(rows["text"])
         return [words.vocabulary, words.counts()]
 
-    top = (
-        tasks.map_slices(texts.select("text"), count_words, "word binary, n long", size=8 << 20)
+    counts = (
+        tasks.map_slices(texts.select("text"), count_words, "word binary, n long", size=4 << 20)
         .filter(F.length("word") <= MAX_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") > 1)
-        .orderBy(F.desc("n"), "word")
-        .limit(limit)
     )
-    return top.toArrow()["word"].to_pylist()
+    with scratch_tables(texts.sparkSession) as store:
+        return lowest_rows(store(counts), limit, 1 / F.col("n"), "word").toArrow()["word"].to_pylist()
 
 
 def encode_texts(
@@ -97,3 +95,36 @@ def encode_texts(
     table = pa.concat_arrays([known, merger.encode(words.vocabulary.filter(~found))])
     rows = np.where(found, np.cumsum(found), len(known) + np.cumsum(~found)) - 1
     return arrays.concatenated(table.take(rows[words.codes]), words.bounds)
+
+
+def _encoder(
+    texts: DataFrame, vocabulary: Vocabulary, lexicon_words: int
+) -> Callable[[pa.RecordBatch], tasks.Columns]:
+    """Compile the lexicon of ``texts``, and send it to the executors."""
+    spark, splitter, merger = texts.sparkSession, PieceSplitter(vocabulary), Merger(vocabulary)
+    words = frequent_words(texts, splitter, lexicon_words)
+    entries = dict(zip(words, merger.encode(pa.array(words, pa.binary())).to_pylist(), strict=True))
+    entries |= {token: [number] for token, number in vocabulary.specials.items()}
+    file_name = f"lexicon-{uuid.uuid4().hex}.bin"
+    spark.sparkContext.addFile(tasks.share_file(spark, file_name, compile_lexicon(entries)))
+    tools = spark.sparkContext.broadcast((splitter, merger))
+
+    def encode_slice(rows: pa.RecordBatch) -> tasks.Columns:
+        ids = encode_texts(rows["text"], Lexicon.open(SparkFiles.get(file_name)), *tools.value)
+        packed = arrays.binaries(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        return [rows["doc_id"], ids.value_lengths(), packed]
+
+    return encode_slice
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], list[str]]:
+    tokens = spark.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""]))
+
+    def decode_ids(token_ids: pa.Array) -> list[str]:
+        data, bounds = arrays.bytes_of(token_ids)
+        known = np.minimum(data.view("<u4"), len(tokens.value) - 1)
+        letters, ends = arrays.bytes_of(tokens.value.take(known))
+        texts = arrays.binaries(letters, ends[bounds // 4]).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+    return decode_ids

@@ -116,9 +116,8 @@ def jaccard_components(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the text."""
-    path = tokenizer_file(BPE_FILE)
-    encoded = bpe.encode(read_table(spark, input_dir, "documents"), path)
-    return bpe.decode(encoded, path).select(
+    docs = read_table(spark, input_dir, "documents")
+    return bpe.round_trip(docs, tokenizer_file(BPE_FILE)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
