@@ -45,8 +45,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the ``token_ids``, and a digest of the text that they decode to."""
-    path = tokenizer_file(BPE_FILE)
-    decoded = bpe.decode(bpe.encode(docs, path), path)
+    decoded = bpe.round_trip(docs, tokenizer_file(BPE_FILE))
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
