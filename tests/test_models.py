@@ -101,12 +101,12 @@ class TestPlumbing:
         assert curve.train_rmse.is_monotonic_decreasing
         assert list(curve.index[curve.is_best]) == [curve.test_rmse.idxmin()]
 
-    def test_a_selection_is_trained_once_even_across_restarts(self, spark, awkward_dir, lake):
-        calls = models.fare_model_per_selection(spark, awkward_dir, lake.root).collect()
+    def test_a_selection_is_trained_once_even_across_restarts(self, spark, city_dir, lake):
+        calls = models.fare_model_per_selection(spark, city_dir, lake.root).collect()
         assert [call.trained for call in calls] == [True, False, True, False, True]
         assert (calls[0][3:], calls[2][3:]) == (calls[1][3:], calls[3][3:])
         assert calls[0].frame_rows == calls[2].frame_rows + calls[4].frame_rows
-        again = models.fare_model_per_selection(spark, awkward_dir, lake.root, ["Green Cab"])
+        again = models.fare_model_per_selection(spark, city_dir, lake.root, ["Green Cab"])
         assert again.collect() == [(1, "green", False, *calls[4][3:])]
         assert not FareModelStore(lake, Selection.of("green", [2024, 2025])).exists()
 
