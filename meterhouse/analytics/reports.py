@@ -26,6 +26,12 @@ from meterhouse.operators.totals import metric, metrics
 # The dashboard's display labels, which are Indonesian: weekdays from Monday, and kinds of day.
 WEEKDAY_LABELS = ("Senin", "Selasa", "Rabu", "Kamis", "Jumat", "Sabtu", "Minggu")
 HOLIDAY_LABELS = {True: "Hari Libur Nasional", False: "Hari Kerja Biasa"}
+# Its captions for the columns of the fleet table.
+FLEET_CAPTIONS = {
+    "type_label": "Tipe",
+    "description": "Deskripsi",
+    "coverage_area": "Cakupan Wilayah",
+}
 
 
 def is_selected(selection: Selection) -> Column:

@@ -112,10 +112,16 @@ def dim_time(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -
     return _store(Lake(spark, lake_dir), "dim_time", calendar)
 
 
-def fleet_metadata(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the taxi type dimension, and list it with each type's trips."""
+def fleet_metadata(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, captions: bool = False
+) -> DataFrame:
+    """Store the taxi type dimension, and list it with each type's trips.
+
+    With ``captions`` the columns are named as the dashboard shows them.
+    """
     _store(Lake(spark, lake_dir), "dim_taxi_type", dimensions.dim_taxi_type(spark))
-    return reports.fleet_metadata(InputStar(spark, input_dir))
+    fleets = reports.fleet_metadata(InputStar(spark, input_dir))
+    return fleets.withColumnsRenamed(reports.FLEET_CAPTIONS) if captions else fleets
 
 
 def update_holiday_flags(

@@ -255,3 +255,9 @@ def test_each_void_cancels_at_most_one_trip(spark, tmp_path):
         ("yellow", date(2025, 3, 5), 5, 3, 2, 86.3, 44.2, 42.1),
         ("green", None, 0, 0, 1, 0, 0, 0),
     }
+
+
+def test_the_fleet_table_can_carry_the_captions_of_the_dashboard(spark, empty_dir):
+    fleets = QUERIES["fleet_metadata"](spark, empty_dir, captions=True)
+    shown = fleets.select("Tipe", "Deskripsi", "Cakupan Wilayah").collect()
+    assert ("YELLOW", "Yellow Cab", "Manhattan & all boroughs") in shown
