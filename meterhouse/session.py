@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -44,14 +46,16 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets one that goes with the process.
     """
     context = spark.sparkContext
     with _settings_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder and not context.master.startswith("local"):
             raise MeterhouseError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
-        folder = folder or tempfile.mkdtemp(prefix="meterhouse-")
+        if not folder:
+            folder = tempfile.mkdtemp(prefix="meterhouse-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

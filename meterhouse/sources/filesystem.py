@@ -41,6 +41,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._store.exists(self._make_path(self / name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._store.getContentSummary(self._make_path(self / name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         matches = self._store.globStatus(self._make_path(f"{escape_glob(self.path)}/{pattern}"))
