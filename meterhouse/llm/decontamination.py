@@ -21,7 +21,7 @@ from meterhouse.llm import tasks
 from meterhouse.llm.words import split_words
 from meterhouse.session import materialize_as_table, scratch_tables
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+PLACEHOLDERS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English words that are numbers or units, and words that are no name even with a capital.
 NUMBER_WORDS = """
@@ -47,8 +47,9 @@ _KEY = ["doc_id", "digest"]
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """Windows have ``window`` tokens, of which at least ``min_literals`` are no placeholder.
+    """Windows have ``window`` tokens.
 
+    One with fewer than ``min_literals`` tokens that are no placeholder must match word for word.
     An alignment is a leak if it covers ``min_tokens`` tokens, or all of a shorter item.
     """
 
@@ -130,47 +131,41 @@ def _key() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest")]
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
+def _windows(texts: DataFrame, settings: LeakSettings) -> DataFrame:
     """A row for each window: its ``start``, its ``tokens`` and the ``hash`` of their template.
 
     Windows are zipped from shifted copies of the text, so that no row carries a whole text.
     """
-    keys, steps = [name for name in texts.columns if name != "text"], range(window)
-    count = F.greatest(F.size("tokens") - window + 1, F.lit(0))
-    shifted = [F.slice(name, step + 1, count) for name in ("template", "tokens") for step in steps]
+    keys, size = [name for name in texts.columns if name != "text"], settings.window
+    count = F.greatest(F.size("tokens") - size + 1, F.lit(0))
+    shifted = [F.slice(name, n + 1, count) for name in ("kinds", "tokens") for n in range(size)]
     parts = [F.col("window")[str(number)] for number in range(len(shifted))]
+    kinds, tokens = parts[:size], parts[size:]
+    placeholders = [F.xxhash64(F.lit(placeholder)) for placeholder in PLACEHOLDERS]
+    literals = sum((~kind.isin(placeholders)).cast("int") for kind in kinds)
+    verbatim = F.xxhash64(*(F.xxhash64(F.lower(token)) for token in tokens))
+    hashed = F.when(literals >= settings.min_literals, F.xxhash64(*kinds)).otherwise(verbatim)
     return (
         texts.select(*keys, split_words("text", _TOKEN).alias("tokens"))
-        .withColumn("template", F.transform("tokens", lambda t: F.xxhash64(template_token(t))))
+        .withColumn("kinds", F.transform("tokens", lambda token: F.xxhash64(template_token(token))))
         .withColumn("length", F.size("tokens"))
         .select(*keys, "length", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
-        .select(
-            *keys,
-            "length",
-            "start",
-            F.xxhash64(*parts[:window]).alias("hash"),
-            F.array(*parts[window:]).alias("tokens"),
-        )
+        .select(*keys, "length", "start", hashed.alias("hash"), F.array(*tokens).alias("tokens"))
     )
 
 
 def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """Each item is also indexed in lower case, to find copies that have lost their capitals."""
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
-    literals = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
-    return (
-        _windows(benchmark.select("item_id", spellings), settings.window)
-        .select(
-            "hash",
-            "item_id",
-            F.col("start").alias("item_start"),
-            F.transform("tokens", template_token).alias("template"),
-            F.transform("tokens", lambda token: F.lower(token)).alias("item_words"),
-            F.col("length").alias("item_tokens"),
-        )
-        .filter(literals >= settings.min_literals)
-        .distinct()
+    windows = _windows(benchmark.select("item_id", spellings), settings).select(
+        "hash",
+        "item_id",
+        F.col("start").alias("item_start"),
+        F.transform("tokens", template_token).alias("template"),
+        F.transform("tokens", lambda token: F.lower(token)).alias("item_words"),
+        F.col("length").alias("item_tokens"),
     )
+    return windows.distinct()
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -190,7 +185,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         .select(*alignment, F.explode(F.transform("tokens", pair)).alias("pair"))
         .groupBy(*alignment)
         .agg(F.sort_array(F.collect_set("pair")).alias("pairs"))
-        .withColumn("slots", F.filter("pairs", lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT)))
+        .withColumn("slots", F.filter("pairs", lambda pair: pair["kind"].isin(*PLACEHOLDERS)))
     )
 
 

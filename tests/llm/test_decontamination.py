@@ -38,6 +38,7 @@ CASES = {
     f"{SHORT} {FACT} {SHORT}": ([2, 3], False),
     " ".join(random.Random(1).sample(FACT.split(), len(FACT.split()))): ([], False),
     "Yes or no? " + " ".join(map(str, range(50, 90))): ([], False),
+    " ".join(map(str, range(20))): ([6], False),
     FILLER * 10_000 + SHORT: ([3], False),
 }
 
