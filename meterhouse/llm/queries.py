@@ -22,6 +22,7 @@ from meterhouse.llm.substring_dedup import strip_repeats
 from meterhouse.llm.token_store import TokenStore
 from meterhouse.llm.url_filter import ALLOW, BLOCK, judge_pages
 from meterhouse.session import scratch_path
+from meterhouse.sources.filesystem import Folder, escape_glob
 
 BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
@@ -34,9 +35,16 @@ URL_RULES = {
     "net/fr/": BLOCK,
 }
 
+_WORTH_DEALING_OUT = range(4 << 20, 256 << 20)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+    """A table of the input folder. A single small file is dealt out, or one task would get it all."""
+    folder, file_name = Folder(spark, input_dir), f"{name}.parquet"
+    table = spark.read.parquet(escape_glob(folder / file_name))
+    if len(table.inputFiles()) == 1 and folder.size(file_name) in _WORTH_DEALING_OUT:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def in_fold(fold: int, folds: int) -> Column:
