@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.frames import broadcast_if_it_fits, join_null_safe
-from meterhouse.llm import tasks
 from meterhouse.llm.words import split_words
 from meterhouse.session import materialize_as_table, scratch_tables
 
@@ -36,9 +35,9 @@ UNIT_WORDS = """
     second seconds minute minutes hour hours day days week weeks month months year years
 """.split()
 COMMON_WORDS = """
-    a after an and are as at be before but by calculate can do does each every find for from given he
-    her his how i if in is it of on or she suppose that the their then there these they this to was
-    we what when where which who why with you
+    a after an and are as at be before but by calculate can do does each every find for from given
+    he her his how i if in is it of on or she suppose that the their then there these they this to
+    was we what when where which who why with you
 """.split()
 
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,6}|[$€£¥%°]"
@@ -104,7 +103,7 @@ def find_leaks(
     ``n_tokens`` of the longest alignment, and ``reparameterised``."""
     with scratch_tables(docs.sparkSession) as store:
         index = broadcast_if_it_fits(store(_item_windows(benchmark, settings)))
-        hits = _windows(docs.select(*_key(), "text"), settings.window).join(index, "hash")
+        hits = _windows(docs.select(*_key(), "text"), settings).join(index, "hash")
         changed = F.exists("slots", lambda slot: slot["was"] != slot["is"])
         long_enough = F.size("pairs") >= F.least(F.lit(settings.min_tokens), "item_tokens")
         leaks = (
@@ -169,7 +168,7 @@ def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per document, item and offset: the aligned ``pairs`` of tokens, and those that are ``slots``."""
+    """Per document, item and offset: the aligned ``pairs`` of tokens, and their ``slots``."""
 
     def pair(token: Column, step: Column) -> Column:
         return F.struct(
@@ -202,5 +201,6 @@ def _consistent(slots: Column) -> Column:
 def _quotes(length: int) -> Column:
     """Whether so many consecutive tokens are unchanged, which is a leak whatever surrounds them."""
     places = F.filter("pairs", lambda pair: pair["was"] == pair["is"])["place"]
-    spans = F.zip_with(places, F.slice(places, length, F.size(places)), lambda low, high: high - low)
+    later = F.slice(places, length, F.size(places))
+    spans = F.zip_with(places, later, lambda low, high: high - low)
     return F.coalesce(F.array_contains(spans, length - 1), F.lit(False))
