@@ -54,7 +54,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("text", decoded(F.struct("token_ids"))["text"])
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def round_trip(
+    docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WORDS
+) -> DataFrame:
     """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
     texts, vocabulary = tasks.documents(docs).drop("version"), Vocabulary.read(tokenizer_path)
     encoder = _encoder(texts, vocabulary, lexicon_words)
@@ -83,7 +85,8 @@ def frequent_words(texts: DataFrame, splitter: PieceSplitter, limit: int) -> lis
         .filter(F.col("n") > 1)
     )
     with scratch_tables(texts.sparkSession) as store:
-        return lowest_rows(store(counts), limit, 1 / F.col("n"), "word").toArrow()["word"].to_pylist()
+        top = lowest_rows(store(counts), limit, 1 / F.col("n"), "word")
+        return top.toArrow()["word"].to_pylist()
 
 
 def encode_texts(

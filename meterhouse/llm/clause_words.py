@@ -18,7 +18,9 @@ CLASS_WORDS = {
     Token.HARM: "kill hurt murder shoot stab strangle punch destroy töten umbringen tuer matar",
     Token.INTENT: "will i'll we'll gonna going shall should werde werden vais allons voy vamos",
     Token.TARGET: "you you're your yourself du dich dir euch tu toi vous tú usted eres",
-    Token.NEGATION: "not no never isn't aren't wasn't don't won't nicht kein keine pas jamais nunca",
+    Token.NEGATION: (
+        "not no never isn't aren't wasn't don't won't nicht kein keine pas jamais nunca"
+    ),
     Token.REPORT: "said says called calls wrote claimed shouted sagte nannte dit écrit dijo llamó",
     Token.QUOTE: '"',
     Token.PAUSE: ", ; but aber mais pero",

@@ -52,4 +52,5 @@ def _large_stars(edges: DataFrame, store: Store) -> DataFrame:
 def _small_stars(edges: DataFrame, store: Store) -> DataFrame:
     """Hand each node, and its smaller neighbours, to the lowest of them."""
     moved = edges.join(_lowest_neighbours(edges, store), "node")
-    return _without_loops(moved.select(F.explode(F.array("node", "root")), "lowest").toDF("node", "root"))
+    ends = F.explode(F.array("node", "root"))
+    return _without_loops(moved.select(ends, "lowest").toDF("node", "root"))

@@ -73,7 +73,9 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
         return materialize_as_table(_classes(profiles, originals, links, store))
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """Keep one row of each component of :func:`similarity_classes`: that with the smallest id.
 
     If several rows have that id, the one whose text sorts last stays. Rows without an id all stay.
@@ -95,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
 
 
 def _profiles(docs: pa.RecordBatch, settings: JaccardSettings) -> tasks.Columns:
-    """Each set's size and digest, its ``head``, and how much of the head may be its own (``slack``).
+    """Each set's size and digest, its ``head``, and how much of that may be its own (``slack``).
 
     A set loses at most ``losable`` shingles to a linked set, so its k-th common shingle is among
     its first ``losable + k``. Hence the heads of two linked sets share ``assured`` shingles.
@@ -181,7 +183,9 @@ def _first_regions(sets: DataFrame, threshold: Fraction, store: Store) -> DataFr
     )
 
 
-def _classes(profiles: DataFrame, originals: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+def _classes(
+    profiles: DataFrame, originals: DataFrame, links: DataFrame, store: Store
+) -> DataFrame:
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = store(
         originals.join(degrees, "set_id", "left")

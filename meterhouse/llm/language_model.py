@@ -118,10 +118,12 @@ def _expected_counts(seen: DataFrame, model: PieceModel) -> np.ndarray:
     shared = seen.sparkSession.sparkContext.broadcast(model)
 
     def count_pieces(words: pa.RecordBatch) -> tasks.Columns:
-        uses = Lattices(shared.value, words["word"]).expected_counts(words["in_training"].to_numpy())
+        lattices = Lattices(shared.value, words["word"])
+        uses = lattices.expected_counts(words["in_training"].to_numpy())
         return [np.flatnonzero(uses), uses[uses > 0]]
 
-    partial = tasks.map_slices(seen, count_pieces, "piece long, uses double", "word", _LATTICE_BYTES)
+    schema = "piece long, uses double"
+    partial = tasks.map_slices(seen, count_pieces, schema, "word", _LATTICE_BYTES)
     totals = partial.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     return np.bincount(totals["piece"].to_numpy(), totals["uses"].to_numpy(), len(model.pieces))
 
@@ -148,7 +150,8 @@ def _summed(texts: DataFrame, words: DataFrame, frequent_words: int, store: Stor
         rows = pc.index_in(tokens.vocabulary, table["word"]).fill_null(-1).to_numpy()[tokens.codes]
         rare = rows < 0
         owners, rows = tokens.owners()[~rare], rows[~rare]
-        totals = [np.bincount(owners, table[name].to_numpy()[rows], len(docs)) for name in _MEASURES]
+        measures = (table[name].to_numpy()[rows] for name in _MEASURES)
+        totals = [np.bincount(owners, values, len(docs)) for values in measures]
         others = tokens.vocabulary.take(tokens.codes[rare])
         rare_words = arrays.lists(others, arrays.bounds_of(rare)[tokens.bounds])
         return [docs["doc_id"], docs["held_out"], tokens.sizes, *totals, rare_words]

@@ -105,7 +105,8 @@ class Lattices:
         forward = self._forward()
         from_end = np.repeat(self._last, self._sizes) - np.arange(len(forward))
         backward = self._sweep(self._heads, self._tails, from_end)
-        through = forward[self._tails] + self._model.log_weights[self._pieces] + backward[self._heads]
+        weights = self._model.log_weights[self._pieces]
+        through = forward[self._tails] + weights + backward[self._heads]
         words = arrays.owners_of(self._sizes)[self._tails]
         uses = np.exp(through - forward[self._last][words]) * word_counts[words]
         return np.bincount(self._pieces, uses, len(self._model.pieces))

@@ -49,7 +49,7 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     settings: ScanSettings = ScanSettings(),
 ) -> DataFrame:
-    """Report ``doc_id``, ``n_words``, ``matches``, their sorted ``labels`` and their best ``score``.
+    """Report ``doc_id``, ``n_words``, ``matches``, their sorted ``labels`` and best ``score``.
 
     A match has the ``position`` of its first key phrase (words count from 0), the number of its
     ``template``, the ``label`` and a ``score`` up to 1. Case and punctuation are ignored, and every
@@ -62,7 +62,8 @@ def scan_licenses(
         files = store(_positional_index(docs, vocabulary))
         postings, facts = _template_index(templates, _inverse_frequencies(files, vocabulary))
         votes = _votes(files, local_table(spark, postings, _POSTING), {row[-1] for row in postings})
-        matches = _verified(_aligned(votes, settings), local_table(spark, facts, _TEMPLATE), settings)
+        facts = local_table(spark, facts, _TEMPLATE)
+        matches = _verified(_aligned(votes, settings), facts, settings)
         found = F.coalesce("matches", F.array())
         report = files.join(matches, "file", "left").select(
             "doc_id",
@@ -100,8 +101,8 @@ def _positional_index(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 def _inverse_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """Over all files, smoothed so that even a word of every file keeps some weight."""
-    holders = files.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    counts, total = dict(holders.collect()), files.count()
+    held = files.select(F.explode(F.array_distinct("words")).alias("word"))
+    counts, total = dict(held.groupBy("word").count().collect()), files.count()
     return {
         word: 1 + math.log((1 + total) / (1 + counts.get(number, 0)))
         for number, word in enumerate(vocabulary)
@@ -188,6 +189,6 @@ def _phrase_position(phrase: Column) -> Column:
     """Where all words of a key phrase vote for the same start, nearest to the seed; else null."""
     first, length = phrase["first"], phrase["length"]
     own = F.filter("votes", lambda vote: vote["slot"].between(first, first + length - 1))["start"]
-    whole = F.filter(own, lambda start: F.size(F.filter(own, lambda other: other == start)) == length)
+    whole = F.filter(own, lambda start: F.size(own) - F.size(F.array_remove(own, start)) == length)
     by_distance = F.transform(whole, lambda start: F.array(F.abs(start - F.col("seed")), start))
     return F.array_min(by_distance)[1] + first

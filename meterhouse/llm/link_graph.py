@@ -26,7 +26,7 @@ _NO_ENDORSEMENT = r"""(?i)\srel\s*=\s*(?:["'][^"']*)?\b(?:nofollow|sponsored|ugc
 
 @dataclass(frozen=True)
 class PropagationSettings:
-    """A host passes on ``damping`` of what it gets, until only ``tolerance`` of it all is moving."""
+    """A host passes on ``damping`` of what it gets, until only ``tolerance`` of all is moving."""
 
     damping: float = 0.85
     tolerance: float = 1e-3

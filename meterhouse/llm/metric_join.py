@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.frames import broadcast_if_it_fits, union_all
-from meterhouse.llm import arrays, tasks
+from meterhouse.llm import tasks
 from meterhouse.llm.shingles import overlaps, overlaps_and_unions
 from meterhouse.session import Store
 
 _MEMBER = ["region", "set_id", "n_shingles", "marks"]
-_CELLS = "region long, set_id long, n_shingles long, marks array<long>, pivot long, is_guest boolean"
+_CELLS = (
+    "region long, set_id long, n_shingles long, marks array<long>, pivot long, is_guest boolean"
+)
 # A split must bring the number of pairs down to this share, which also makes the recursion end.
 _WORTHWHILE = 0.75
 _ROUNDING = 1e-9
@@ -128,7 +130,7 @@ def _voronoi_cells(
     pivots = members.withColumn("lot", F.row_number().over(by_lot)).filter(F.col("lot") <= n_pivots)
     pivots = pivots.select(*_MEMBER, F.explode(_all_blocks()).alias("block"))
     others = members.select(*_MEMBER, _own_block().alias("block"))
-    both = pivots.withColumn("is_pivot", F.lit(True)).union(others.withColumn("is_pivot", F.lit(False)))
+    both = pivots.withColumn("is_pivot", F.lit(True)).union(others.select("*", F.lit(False)))
     return tasks.map_groups(
         both.join(sets.select("set_id", "shingles"), "set_id"),
         ["region", "block"],

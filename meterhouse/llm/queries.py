@@ -39,7 +39,7 @@ _WORTH_DEALING_OUT = range(4 << 20, 256 << 20)
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A table of the input folder. A single small file is dealt out, or one task would get it all."""
+    """A table of the input folder. A single small file is dealt out, or one task would get all."""
     folder, file_name = Folder(spark, input_dir), f"{name}.parquet"
     table = spark.read.parquet(escape_glob(folder / file_name))
     if len(table.inputFiles()) == 1 and folder.size(file_name) in _WORTH_DEALING_OUT:

@@ -97,7 +97,8 @@ def _measure(docs: pa.RecordBatch, rules: RepetitionRules) -> tasks.Columns:
 def _line_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     split = pc.split_pattern(texts, "\n")
     lines = Words.of(split.flatten(), split.offsets.to_numpy())
-    filled = pc.binary_length(pc.ascii_trim_whitespace(lines.vocabulary)).to_numpy()[lines.codes] > 0
+    trimmed = pc.ascii_trim_whitespace(lines.vocabulary)
+    filled = pc.binary_length(trimmed).to_numpy()[lines.codes] > 0
     chars = pc.utf8_length(lines.vocabulary).to_numpy()[lines.codes] * filled
     _, firsts = np.unique(lines.owners() * len(lines.vocabulary) + lines.codes, return_index=True)
     repeated = filled.copy()

@@ -43,7 +43,7 @@ _SEPARATOR, _UNKNOWN = -1, -2
 
 @dataclass(frozen=True)
 class SubstringSettings:
-    """What counts as a repeat, and the size of the units of work. Only ``min_words`` affects results.
+    """The ``min_words`` of a repeat, and the size of the units of work, which changes no result.
 
     A reference shard holds about ``shard_words`` words. The automata are broadcast if their size is
     certain to be within ``max_broadcast_bytes``. Beyond that, each shard is sent only to the tasks
@@ -57,7 +57,7 @@ class SubstringSettings:
 
 
 def strip_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSettings()) -> DataFrame:
-    """Report ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and the removed ``spans``.
+    """Report ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and the cut ``spans``.
 
     A word is removed if it lies in a run of ``min_words`` words that a document with a smaller id
     also has. Words are compared unchanged, whatever white space parts them, and repeats are judged
@@ -114,17 +114,20 @@ class ReferenceShard:
         words = Words.split(distinct.dictionary)
         known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(_UNKNOWN).to_numpy()
         lengths = self.automaton.matching_statistics(known[words.codes].tolist())
-        owners, first, stop, matched = _runs(words, lengths[min_words - 1 :] >= min_words, min_words)
+        is_repeat = lengths[min_words - 1 :] >= min_words
+        owners, first, stop, matched = _runs(words, is_repeat, min_words)
         stop += min_words - 1
 
         sizes = (stop - first) * ~matched
-        rest = words.vocabulary.take(words.codes[arrays.ranges(words.bounds[owners] + first, sizes)])
-        rest = pc.if_else(matched, None, pc.binary_join(arrays.lists(rest, arrays.bounds_of(sizes)), " "))
+        codes = words.codes[arrays.ranges(words.bounds[owners] + first, sizes)]
+        unmatched = arrays.lists(words.vocabulary.take(codes), arrays.bounds_of(sizes))
+        rest = pc.if_else(matched, None, pc.binary_join(unmatched, " "))
 
         texts = distinct.indices.to_numpy()
         counts = np.bincount(owners, minlength=len(words.sizes))
         parts = arrays.ranges(arrays.bounds_of(counts)[texts], counts[texts])
-        doc_id, version, start = passages.select(_PASSAGE).take(arrays.owners_of(counts[texts])).columns
+        rows = arrays.owners_of(counts[texts])
+        doc_id, version, start = passages.select(_PASSAGE).take(rows).columns
         return [doc_id, version, first[parts] + start, stop[parts] + start, rest.take(parts)]
 
 
@@ -169,7 +172,8 @@ def _with_sources(runs: DataFrame, shard_words: int) -> DataFrame:
     across_slices = Window.partitionBy("anchor", "leader")
     within_slice = Window.partitionBy("anchor", F.coalesce("leader", doc_id))
     # A long document is the source of several blocks, which can go to different shards.
-    place = F.struct(doc_id, F.floor((F.col("start") + F.col("first")) / shard_words).alias("block"))
+    block = F.floor((F.col("start") + F.col("first")) / shard_words)
+    place = F.struct(doc_id, block.alias("block"))
     in_two_slices = F.min(doc_id).over(across_slices) < F.max(doc_id).over(across_slices)
     return (
         runs.withColumn("shared", F.col("repeated") | in_two_slices)
@@ -243,7 +247,8 @@ def _through_broadcast(routed: DataFrame, min_words: int) -> DataFrame:
     def build(reference: pa.RecordBatch) -> tasks.Columns:
         return [reference["shard"][:1], [pickle.dumps(ReferenceShard.build(reference["text"]))]]
 
-    built = tasks.map_groups(routed.filter("is_reference"), ["shard"], build, "id long, data binary")
+    reference = routed.filter("is_reference")
+    built = tasks.map_groups(reference, ["shard"], build, "shard long, data binary")
     automata = routed.sparkSession.sparkContext.broadcast(
         {shard: pickle.loads(data) for shard, data in built.collect()}
     )
@@ -263,7 +268,8 @@ def _through_lanes(routed: DataFrame, settings: SubstringSettings, store: Store)
         later = lane.filter(pc.invert(lane["is_reference"]))
         return shard.match(later, settings.min_words)
 
-    traffic = routed.groupBy("shard").agg(F.ceil(F.sum("n_words") / settings.lane_words).alias("lanes"))
+    lanes = F.ceil(F.sum("n_words") / settings.lane_words)
+    traffic = routed.groupBy("shard").agg(lanes.alias("lanes"))
     every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
     one_lane = F.array(F.pmod(F.xxhash64(*_PASSAGE), "lanes"))
     dealt = routed.join(broadcast_if_it_fits(store(traffic)), "shard").withColumn(

@@ -89,13 +89,17 @@ def map_slices(
 
 
 def map_groups(
-    frame: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
 ) -> DataFrame:
     """Apply ``function`` to each group of rows. The caller keeps the groups bounded."""
     target = _prepare(frame.sparkSession, schema)
 
     def each_group(table):
-        return pa.Table.from_batches([_batch(function(pa.concat_batches(table.to_batches())), target)])
+        columns = function(pa.concat_batches(table.to_batches()))
+        return pa.Table.from_batches([_batch(columns, target)])
 
     each_group.__name__ = _name(function)
     return frame.groupBy(*keys).applyInArrow(each_group, schema)
@@ -107,7 +111,7 @@ def struct_udf(
     schema: str,
     column: str = "text",
 ) -> Callable[[Column], Column]:
-    """Like :func:`map_slices` as a function from struct to struct; other columns stay in the JVM."""
+    """Like :func:`map_slices`, from struct to struct, so that other columns stay in the JVM."""
     target = _prepare(spark, schema)
 
     def each_batch(structs):

@@ -203,7 +203,7 @@ def _calibrated(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
 
     The features are logarithms, so the grid has some thousand cells however many rows there are.
     """
-    matched = examples.select("toxic", "weight", model.clauses(examples.sparkSession).alias("clauses"))
+    matched = examples.withColumn("clauses", model.clauses(examples.sparkSession))
     grid = [F.round(feature, 1) for feature in _features(F.col("clauses"))]
     cells = np.array(sorted(matched.groupBy(*grid, "toxic").sum("weight").collect()), float)
     features, toxic, counts = cells[:, :-2], cells[:, -2], cells[:, -1]
@@ -218,7 +218,8 @@ def _calibrated(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     for _ in range(100):
         expected = (1 + np.tanh(features @ fitted / 2)) / 2
         gradient = features.T @ (counts * (expected - toxic)) + fitted - prior
-        curvature = (features.T * counts * expected * (1 - expected)) @ features + np.eye(len(prior))
+        variances = counts * expected * (1 - expected)
+        curvature = (features.T * variances) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         fitted = min((fitted - step / 2**halvings for halvings in range(12)), key=loss)
         if np.abs(step).max() < 1e-8:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.frames import broadcast_if_it_fits, local_table
@@ -33,7 +33,7 @@ class UrlSettings:
 def judge_pages(
     pages: DataFrame, rules: Mapping[str, str], settings: UrlSettings = UrlSettings()
 ) -> DataFrame:
-    """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's scores.
+    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's two scores.
 
     ``rules`` maps a host with the start of a path, such as ``example.com/en/``, to "allow" or
     "block". A rule fits its host and all subdomains. The longest one wins, and of equally long ones
@@ -67,8 +67,10 @@ def _rules_by_host(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     for rule, verdict in rules.items():
         domain, slash, path = rule.partition("/")
         rows.append((domain.lower(), len(rule), len(domain), rule, slash + path, verdict))
+    schema = (
+        "domain string, length int, domain_length int, rule string, prefix string, verdict string"
+    )
     fields = ["length", "domain_length", "rule", "prefix", "verdict"]
-    schema = "domain string, length int, domain_length int, rule string, prefix string, verdict string"
     most_labels = max((row[0].count(".") + 1 for row in rows), default=1)
     domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
     return (
@@ -88,5 +90,8 @@ def _ruled(urls: DataFrame, rules_by_host: DataFrame) -> DataFrame:
 
 
 def _seeds(ruled: DataFrame) -> DataFrame:
-    allowed, blocked = (2 * F.count_if(F.col("verdict") == v) > F.count("*") for v in (ALLOW, BLOCK))
-    return ruled.groupBy("host").agg(F.when(allowed, "trust").when(blocked, "distrust").alias("kind"))
+    def mostly(verdict: str) -> Column:
+        return 2 * F.count_if(F.col("verdict") == verdict) > F.count("*")
+
+    kind = F.when(mostly(ALLOW), "trust").when(mostly(BLOCK), "distrust")
+    return ruled.groupBy("host").agg(kind.alias("kind"))

@@ -26,8 +26,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, and two that are awkward in SQL.
 CLASHING_COLUMNS = """
-    version document digest start spans cut clauses score count n_words n_tokens hash tokens template
-    words file row held_out toxic component_id is_first host path rule verdict a.b `c`
+    version document digest start spans cut clauses score count n_words n_tokens hash tokens
+    template words file row held_out toxic component_id is_first host path rule verdict a.b `c`
 """.split()
 
 
@@ -73,7 +73,7 @@ def defined(name, input_dir, held_out=None):
         for table in ("documents", "pages"):
             connection.read_parquet(str(Path(input_dir) / f"{table}.parquet")).create_view(table)
         if held_out:
-            ids = [doc_id for (doc_id,) in connection.sql("SELECT doc_id FROM documents").fetchall()]
+            ids = [row[0] for row in connection.sql("SELECT doc_id FROM documents").fetchall()]
             flags = [held_out(zlib.crc32(str(doc_id).encode())) for doc_id in ids]
             connection.register("folds", pa.table({"doc_id": ids, "held_out": flags}))
         result = connection.sql(definitions.statement(name))

@@ -48,7 +48,8 @@ def test_any_batch_of_texts_gets_the_ids_of_the_library(tools, library, texts):
 
 
 def test_every_character_is_split_as_the_library_splits_it(tools, library):
-    text = "".join(f"{chr(point)}a{chr(point)}1" for point in [*range(0xD800), *range(0xE000, 0x34000)])
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    text = "".join(f"{character}a{character}1" for character in characters)
     pieces = tools[1].split(pa.array([text]))
     expected = [len(piece) for piece, _ in library.pre_tokenizer.pre_tokenize_str(text)]
     assert list(map(len, pieces.vocabulary.take(pieces.codes).to_pylist())) == expected
@@ -86,7 +87,10 @@ def test_odd_rows_make_the_round_trip(spark, bpe_path, library, lexicon_words):
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
     encoded = bpe.encode(documents(spark, rows), bpe_path, lexicon_words)
     ids = [library.encode(text or "").ids for _, text in rows]
-    expected = [(i, len(own), packed(own), text or "") for (i, text), own in zip(rows, ids, strict=True)]
+    expected = [
+        (doc_id, len(own), packed(own), text or "")
+        for (doc_id, text), own in zip(rows, ids, strict=True)
+    ]
     assert bag(bpe.decode(encoded, bpe_path)) == Counter(expected)
     assert bag(bpe.round_trip(documents(spark, rows), bpe_path, lexicon_words)) == Counter(expected)
 

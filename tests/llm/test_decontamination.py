@@ -11,7 +11,9 @@ from meterhouse.llm import queries
 from meterhouse.llm.decontamination import contamination_report, drop_contaminated
 from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashing_columns
 
-QUESTION = "{a} buys {n} {u} of rice and gives {b} {m} {u}, so how many {u} does {c} keep of the {k}?"
+QUESTION = (
+    "{a} buys {n} {u} of rice and gives {b} {m} {u}, so how many {u} does {c} keep of the {k}?"
+)
 FACT = "The river that flows through the old town of Velmor was once used to drive its paper mills."
 SHORT = "Which gas do green plants take from the air?"
 FILLER = "some unrelated words go here . " * 3
@@ -25,7 +27,7 @@ def question(**changes):
 # The items found in each text, and whether with other values.
 CASES = {
     question(): ([1], False),
-    question(a="Zoë", b="Omar", c="Zoë", n="1,200.5", m="seven", k="1,200.5", u="pounds"): ([1], True),
+    question(a="Zoë", b="Omar", c="Zoë", n="1,200.5", m="six", k="1,200.5", u="lbs"): ([1], True),
     question(m=12): ([1], True),
     question(a="Zoë", b="Omar", c="Omar", n=9, m=2, k=9): ([], False),
     question(a="Zoë", b="Zoë", c="Zoë", n=9, m=2, k=9): ([], False),

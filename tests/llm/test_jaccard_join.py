@@ -14,7 +14,16 @@ from meterhouse.llm.jaccard_join import JaccardSettings, drop_near_duplicates, s
 from meterhouse.llm.metric_join import RegionSettings
 from meterhouse.session import scratch_tables
 from tests.checks import assert_same_rows, records
-from tests.llm.corpus import ODD_TEXTS, bag, defined, documents, edited, lower_ascii, prose, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    bag,
+    defined,
+    documents,
+    edited,
+    lower_ascii,
+    prose,
+    words_of,
+)
 
 SMALL_REGIONS = RegionSettings(leaf_sets=8, pivots=4, block_sets=25)
 
@@ -108,7 +117,8 @@ def test_components_of_chains_stars_and_loops(spark):
     chain = random.Random(5).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, n) for n in range(300, 400)), (500, 500), (7, 7)]
     with scratch_tables(spark) as store:
-        found = dict(connected_components(local_table(spark, edges, "a long, b long"), store).collect())
+        links = local_table(spark, edges, "a long, b long")
+        found = dict(connected_components(links, store).collect())
     assert found == {node: root for node, root in smallest_reachable(edges).items() if node != root}
 
 

@@ -39,7 +39,8 @@ def expected_counts(counts):
     uses = np.zeros(len(MODEL.pieces))
     for word, count in counts.items():
         for path in segmentations(word):
-            np.add.at(uses, path, count * math.exp(MODEL.log_weights[path].sum()) / probability(word))
+            share = math.exp(MODEL.log_weights[path].sum()) / probability(word)
+            np.add.at(uses, path, count * share)
     return uses
 
 

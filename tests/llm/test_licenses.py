@@ -16,7 +16,7 @@ BSD = next(notice.text for notice in NOTICES if notice.label == "bsd")
 
 def test_every_place_of_a_name_is_found(spark):
     rng = random.Random(1)
-    parts = ["MIT", "mit", "mİt", "Apache", "general", "Public", "LICENSE", "license", "licenses", "é"]
+    parts = "MIT mit mİt Apache general Public LICENSE license licenses é".split()
     gaps = [" ", " ", "\n", "-", ", ", "_", "\u00a0", ""]
     texts = [
         "".join(rng.choice(parts) + rng.choice(gaps) for _ in range(size))
@@ -28,7 +28,8 @@ def test_every_place_of_a_name_is_found(spark):
     def places(text):
         words = re.findall(WORD, lower_ascii(text))
         starts = [(at, n) for at in range(len(words)) for n in range(len(names))]
-        return len(words), [(at, n) for at, n in starts if words[at : at + len(names[n])] == names[n]]
+        found = [(at, n) for at, n in starts if words[at : at + len(names[n])] == names[n]]
+        return len(words), found
 
     report = scan_licenses(documents(spark, rows), LICENSE_NAMES).collect()
     found = [(row.doc_id, row.n_words, [match[:2] for match in row.matches]) for row in report]
@@ -37,7 +38,8 @@ def test_every_place_of_a_name_is_found(spark):
 
 def test_each_notice_is_recognised_alone_and_among_all_others(spark):
     texts = [f"# Copyright.\n# {notice.text.upper()}.\nimport this" for notice in NOTICES]
-    report = by_key(scan_licenses(documents(spark, enumerate([*texts, "\n".join(texts)]))), "doc_id")
+    docs = documents(spark, enumerate([*texts, "\n".join(texts)]))
+    report = by_key(scan_licenses(docs), "doc_id")
     for number, notice in enumerate(NOTICES):
         assert {notice.label} <= set(report[number]["labels"]) <= {notice.label, "gpl"}
         assert report[number]["score"] == notice.confidence

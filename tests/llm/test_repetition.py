@@ -60,7 +60,7 @@ def test_verdicts_on_and_beyond_the_limits(spark):
         " ".join(words[:20]): (False, True, ""),
         " ".join(words[:90] + words[:10]): (False, True, ""),
         " ".join(words[:89] + words[:11]): (False, False, "dup_10gram_share"),
-        "\n".join([" ".join(words), "menu", "a", "menu", "b", "menu"]): (False, False, "dup_line_share"),
+        " ".join(words) + "\nmenu\na\nmenu\nb\nmenu": (False, False, "dup_line_share"),
     }
     report = repetition_report(documents(spark, enumerate(verdicts))).orderBy("doc_id")
     assert report.select("base_failed", "kept", "broken_rules").collect() == [*verdicts.values()]

@@ -30,7 +30,8 @@ def brute_force(rows, length):
             first[window] = min(doc_id, first.get(window, doc_id))
     expected = Counter()
     for doc_id, text in rows:
-        repeats = [at for at, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = windows(text) if doc_id is not None else []
+        repeats = [at for at, window in enumerate(own) if first[window] < doc_id]
         removed = {at + step for at in repeats for step in range(length)}
         kept = tuple(word for at, word in enumerate(words_of(text)) if at not in removed)
         expected[doc_id, len(kept) + len(removed), len(removed), kept] += 1
@@ -76,12 +77,14 @@ def test_repeats_are_found_even_if_their_anchors_first_occur_elsewhere(spark, wa
 
 
 def test_only_the_repeat_goes_and_all_else_stays_as_it_was(spark):
-    rows = [(1, "a b c d"), (2, " Ünï\n\na  b\tc \n end\n"), (3, None), (4, "x y z x y z"), (5, "b c d")]
+    texts = ["a b c d", " Ünï\n\na  b\tc \n end\n", None, "x y z x y z", "b c d"]
+    rows = list(enumerate(texts, start=1))
     docs = documents(spark, rows)
     result = remove_repeats(docs, SubstringSettings(min_words=3))
     assert result.dtypes == docs.dtypes
     assert bag(result.drop("text")) == bag(docs.drop("text"))
-    assert dict(result.select("doc_id", "text").collect()) == {**dict(rows), 2: " Ünï\n\nend\n", 5: ""}
+    expected = {**dict(rows), 2: " Ünï\n\nend\n", 5: ""}
+    assert dict(result.select("doc_id", "text").collect()) == expected
 
 
 def test_an_empty_table_gives_an_empty_report(spark):

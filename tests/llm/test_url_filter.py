@@ -16,7 +16,8 @@ from tests.llm.corpus import bag, defined, with_clashing_columns
 
 def pages_of(spark, rows):
     numbered = [(page_id, *row) for page_id, row in enumerate(rows)]
-    return with_clashing_columns(local_table(spark, numbered, "page_id long, url string, html string"))
+    pages = local_table(spark, numbered, "page_id long, url string, html string")
+    return with_clashing_columns(pages)
 
 
 def page(host, *targets):
@@ -26,8 +27,13 @@ def page(host, *targets):
 
 def test_the_longest_fitting_rule_wins(spark):
     expected = {
-        "https://Shop.Example.COM/en/1?x=/#y": ("shop.example.com", "/en/1", "example.com/en/", "block"),
-        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://M.Example.COM/en/1?x=/#y": ("m.example.com", "/en/1", "example.com/en/", "block"),
+        "ftp://a.www.example.com/en/": (
+            "a.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?to=ftp://a.net/es/": ("example.com", "", None, "allow"),
@@ -53,7 +59,8 @@ def test_only_endorsing_anchors_to_other_hosts_are_links(spark):
     long = "<p>text</p>" * 100_000 + '<a href="https://end.test">'
     rows = [("https://own.test/", html), ("https://own.test/b", long), (None, html)]
     links = host_links(pages_of(spark, rows))
-    assert sorted(links.collect()) == [("own.test", f"{name}.test") for name in ("end", "one", "two")]
+    targets = ["end.test", "one.test", "two.test"]
+    assert sorted(links.collect()) == [("own.test", target) for target in targets]
 
 
 def test_scores_solve_the_linear_system_even_with_a_hub(spark):
