@@ -29,7 +29,8 @@ def exact_sum(amount: str) -> Column:
     cents = f"rint({amount} * 100)"
     high = f"if(abs({amount}) >= 1e19, {too_large}, bigint({cents} / {_WORD}))"
     low = f"bigint({cents} - {high} * {_WORD}D)"
-    dollars = f"try_cast((cast(sum({high}) AS decimal(19)) * {_WORD} + sum({low})) * 0.01 AS {_EXACT})"
+    all_cents = f"cast(sum({high}) AS decimal(19)) * {_WORD} + sum({low})"
+    dollars = f"try_cast(({all_cents}) * 0.01 AS {_EXACT})"
     leftover = f"cast({amount} AS {_EXACT}) - cast({cents} / 100 AS {_EXACT})"
     remainder = f"double(cast({leftover} AS decimal(24, 18)) * 1e12BD)"
     remainders = f"sum(if({cents} / 100 = {amount}, 0, {remainder}))"

@@ -78,7 +78,8 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), slot)
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, slot, lambda n, item: n + _bytes_in_memory(item, kind.elementType))
+        inner = kind.elementType
+        items = F.aggregate(value, slot, lambda total, item: total + _bytes_in_memory(item, inner))
         return slot + F.coalesce(items, slot)
     if isinstance(kind, (StringType, BinaryType)):
         return slot + F.coalesce(F.octet_length(value) + slot, slot)

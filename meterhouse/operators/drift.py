@@ -14,7 +14,7 @@ VALUE_KEYS = ("file_month", "taxi_type", "field", "value")
 
 
 def value_counts(trips: DataFrame) -> DataFrame:
-    """The ``row_count`` of raw trips by :data:`VALUE_KEYS`. Null, NaN and infinities are all null."""
+    """The ``row_count`` of raw trips by :data:`VALUE_KEYS`. NaN and infinities count as null."""
     numbers = trips.withColumns({name: F.col(name).cast("double") for name in FIELDS})
     values = fan_out({"field": name, "value": finite(name)} for name in FIELDS)
     return (
@@ -34,7 +34,10 @@ def drift(counts: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("taxi_type", "field").orderBy("file_month")
     files = (
         counts.groupBy(*file)
-        .agg(F.sum(rows).alias("size"), F.sum(F.nvl2("value", F.lit(0), rows)).alias("missing_rows"))
+        .agg(
+            F.sum(rows).alias("size"),
+            F.sum(F.nvl2("value", F.lit(0), rows)).alias("missing_rows"),
+        )
         .withColumn("previous_month", F.lag("file_month").over(by_month))
         .withColumn("next_month", F.lead("file_month").over(by_month))
     )

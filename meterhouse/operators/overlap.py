@@ -13,7 +13,7 @@ _STRETCH = 10_000_000
 
 
 def trips_under_way(trips: DataFrame) -> DataFrame:
-    """Per fleet and clock hour: the cleaned trips that touch it, their peak and their minutes in it.
+    """Per fleet and clock hour: the cleaned trips that touch it, their peak and their minutes.
 
     A trip is under way from its pickup until just before its dropoff. Each is cut at the hours that
     it crosses, so hours need nothing from each other. The running count is taken within stretches

@@ -44,7 +44,7 @@ def finish_withdrawal(lake: Lake) -> None:
     lake.table("dim_time").replace(calendar_of(summarised_star(lake).totals("trip_date"), lake))
     serve(lake)
     _note_pending(lake, Ledger())
-    log.info("withdrawn: %s", ", ".join(f"{fleet} {month:%Y-%m}" for fleet, month in sorted(pending)))
+    log.info("withdrawn: %s", [f"{fleet}/{month:%Y-%m}" for fleet, month in sorted(pending)])
 
 
 def _note_pending(lake: Lake, files: Ledger) -> None:

@@ -127,7 +127,8 @@ class Dataset(VersionedFolder):
         old = self.manifest()
         kept = [folder for folder in old.folders if not is_dropped(partition_of(folder))]
         if len(kept) < len(old.folders):
-            self.publish(Manifest(old.version + 1, kept, old.schema, {**old.notes, **(notes or {})}))
+            notes = {**old.notes, **(notes or {})}
+            self.publish(Manifest(old.version + 1, kept, old.schema, notes))
 
     def register(self) -> DataFrame:
         """Read the dataset, and make it available to ``spark.table`` and SQL under its name."""

@@ -42,7 +42,7 @@ def late_table_name(fleet: Fleet) -> str:
 
 
 def trip_patterns(fleet: Fleet) -> list[str]:
-    """Where a fleet's trips can be: in a table, and in monthly files beside it or in a subfolder."""
+    """Where a fleet's trips can be: a table, and monthly files beside it or in a subfolder."""
     monthly = f"{fleet.taxi_type}_tripdata_{_ANY_MONTH}.parquet"
     return [trip_table_name(fleet), monthly, f"{fleet.taxi_type}/{monthly}"]
 

@@ -66,15 +66,17 @@ def test_numbering_the_fact_shuffles_and_sorts_only_the_list_of_files(warehouse,
     assert all("bucket" in columns and "position" not in columns for columns in moved)
 
 
-@pytest.mark.parametrize("analysis", [zones.borough_flows, zones.zone_balance, zones.zone_peak_hours])
-def test_the_many_groups_by_zone_never_meet_in_one_task_per_fleet(spark, city_dir, plan_of, analysis):
+@pytest.mark.parametrize(
+    "analysis", [zones.borough_flows, zones.zone_balance, zones.zone_peak_hours]
+)
+def test_groups_by_zone_never_meet_in_one_task_per_fleet(spark, city_dir, plan_of, analysis):
     assert "windowspecdefinition(taxi_type" not in plan_of(analysis(InputStar(spark, city_dir)))
 
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
 @pytest.mark.parametrize(("letters", "fits"), [(1_000, True), (1_000_000, False)])
 def test_a_side_is_broadcast_by_its_bytes_and_not_its_rows(spark, plan_of, letters, fits):
-    side = spark.range(40).selectExpr("id", f"array(struct(repeat(string(id), {letters}))) AS texts")
+    side = spark.range(40).selectExpr("id", f"array(struct(repeat(string(id), {letters}))) AS text")
     assert ("Broadcast" in plan_of(spark.range(9).join(broadcast_if_it_fits(side), "id"))) == fits
 
 

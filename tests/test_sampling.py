@@ -99,6 +99,7 @@ def test_a_full_size_sample_keeps_the_share_of_every_month_and_fleet(spark, larg
     sample, size = features.fare_sample(spark, large_city_dir), population.count()
     assert sample.count() == 100_000 < size
     for stratum in (F.month("trip_date"), "taxi_type"):
-        expected = {key: count / size for key, count in population.groupBy(stratum).count().collect()}
+        sizes = population.groupBy(stratum).count().collect()
+        expected = {key: count / size for key, count in sizes}
         found = {key: count / 100_000 for key, count in sample.groupBy(stratum).count().collect()}
         assert found == pytest.approx(expected, abs=0.005)

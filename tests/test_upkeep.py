@@ -35,7 +35,8 @@ class FactOnlyStar(StoredStar):
 
 def assert_marts_agree_with_the_fact(lake):
     for mart in MARTS:
-        assert_same_rows(records(lake.spark.table(mart.__name__)), records(mart(FactOnlyStar(lake))))
+        published = lake.spark.table(mart.__name__)
+        assert_same_rows(records(published), records(mart(FactOnlyStar(lake))))
 
 
 @pytest.fixture
@@ -79,7 +80,8 @@ def test_a_withdrawal_that_stopped_is_finished_before_the_corrected_file_lands(i
 
     fact = lake.table(FACT).read()
     assert_same_rows(records(fact.where("month(file_month) = 1")), others)
-    assert fact.where("month(file_month) = 2").select("trip_id", "total_amount").collect() == [(5, 30)]
+    corrected = fact.where("month(file_month) = 2").select("trip_id", "total_amount")
+    assert corrected.collect() == [(5, 30)]
     assert lake.raw("yellow").read().count() == 3
     assert sorted(row.day for row in lake.table("dim_time").read().collect()) == [5, 6, 7]
     assert lake.path("raw/yellow/commit=1/file_month=2025-02-01") in lake.unused_paths()

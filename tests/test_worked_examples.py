@@ -15,11 +15,12 @@ MARCH, MAY = date(2025, 3, 1), date(2025, 5, 1)
 NONE = (None,)
 
 # Unless said otherwise: zone 1 to zone 2, 2 miles, 10 minutes, a fare of 10 and a tip of 1.
+REPEATED = trip("2025-03-04 09:00", total_amount=10.0, pulocationid=2, payment_type=None)
 TABLES = {
     "yellow": [
         trip("2025-03-03 08:00", total_amount=12.34, trip_distance=1.01),
-        trip("2025-03-04 09:00", total_amount=10.0, pulocationid=2, payment_type=None),
-        trip("2025-03-04 09:00", total_amount=10.0, pulocationid=2, payment_type=None, file_month=MAY),
+        REPEATED,
+        {**REPEATED, "file_month": MAY},
         trip("2025-03-09 23:00", 1_200, total_amount=20.0, pulocationid=3, tip_amount=-4.0),
         trip("2025-03-10 07:00", total_amount=40.0, pulocationid=9, dolocationid=1),
         trip("2025-04-01 08:00", fare_amount=1.0, file_month=MARCH),
@@ -28,7 +29,11 @@ TABLES = {
         trip("2025-03-03 08:30", total_amount=12.35, tip_amount=1.01, passenger_count=2),
         trip("2025-03-10 07:00", total_amount=9.38),
     ],
-    "zone_lookup": [(1, "North", "Docks", "Core"), (2, None, "Mill", None), (3, "South", "Mill", "")],
+    "zone_lookup": [
+        (1, "North", "Docks", "Core"),
+        (2, None, "Mill", None),
+        (3, "South", "Mill", ""),
+    ],
     "zone_shapes": [(7, 1, [square(0.0, 0.0, 2.0)]), (8, 9, None)],
     "holidays": [(at("2025-03-09"), "Feast", 2025), (at("2025-03-09"), "Fair", 2025)],
     "weather_daily": [
@@ -130,7 +135,7 @@ EXPECTED = {
     ),
     "repeated_trips": (
         "true",
-        ("yellow", at("2025-03-04 09:00"), at("2025-03-04 09:10"), 2, 2, 2, 10, 1, 10, None, 1, 2, 10),
+        ("yellow", at("2025-03-04 09"), at("2025-03-04 09:10"), 2, 2, 2, 10, 1, 10, None, 1, 2, 10),
     ),
     "late_trip_report": (
         "true",
