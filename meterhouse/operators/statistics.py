@@ -69,12 +69,13 @@ def pooled_std() -> Column:
 
     The groups that are pooled meet in one list, so they must be few, like fleets or zones.
     """
-    squares = F.aggregate(
+    squares = F.zip_with(
         F.collect_list(F.struct("trips", "mean", "variance")),
-        F.lit(0.0),
-        lambda total, g: total + g["trips"] * (g["variance"] + (g["mean"] - pooled_mean()) ** 2),
+        F.array_repeat(pooled_mean(), F.count("*").cast("int")),
+        lambda group, centre: group["trips"] * (group["variance"] + (group["mean"] - centre) ** 2),
     )
-    return F.sqrt(F.try_divide(squares, F.sum("trips") - 1))
+    spread = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return F.sqrt(F.try_divide(spread, F.sum("trips") - 1))
 
 
 def describe(frame: DataFrame, value: str, count_name: str, subject: str) -> DataFrame:
