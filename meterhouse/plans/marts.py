@@ -80,7 +80,7 @@ def refresh_published(lake: Lake) -> list[str]:
         for analysis in analyses:
             stored = dataset_of(analysis.__name__).manifest()
             if stored.version and stored.notes.get("sources") != sources:
-                notes = {"selection": stored.notes.get("selection"), "sources": sources}
+                notes = {"selection": stored.notes.get("selection", {}), "sources": sources}
                 steps[analysis.__name__] = partial(publish, analysis, star, lake, notes)
     if steps:
         summarised_star(lake)
