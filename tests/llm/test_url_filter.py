@@ -88,8 +88,8 @@ def test_linking_to_a_blocked_host_is_suspect_but_being_linked_from_one_is_not(s
         page("farm", "spam", "victim"),
         page("feeder", "farm"),
         page("victim"),
-        page("news", "reviewer"),
-        page("reviewer", "spam"),
+        page("news", "critic"),
+        page("critic", "spam"),
         page("island"),
     ]
     judged = judge_pages(pages_of(spark, pages), {"spam.test/": "block", "news.test/": "allow"})
