@@ -5,6 +5,10 @@ the whole corpus with a few random pivots: unrelated texts are all at distance 1
 so each would lie in every window. The first level of pivots is therefore found through rare
 shingles. Two linked sets must share one of their rarest shingles, and the first set that has such
 a shingle is the pivot of a region that holds all the others.
+
+One set stands for all its copies and *twins*: sets of its size that differ from it only in shingles
+that no other set has, such as one page with many timestamps. Every third set is equally far from
+all of them, so a group of any size costs one comparison.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -27,7 +31,7 @@ from meterhouse.llm.shingles import as_lists, shingle_sets
 from meterhouse.session import Store, materialize_as_table, scratch_tables
 
 _PROFILE = "doc_id long, version int, n_shingles long, digest binary, head array<long>, slack long"
-_SETS = "set_id long, doc_id long, copies long, shingles array<long>"
+_SETS = "set_id long, doc_id long, shingles array<long>"
 # The head of a set has one shingle in this many more than the set can lose to a linked one.
 _HEAD_MARGIN = 16
 
@@ -67,9 +71,8 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
         originals = store(_originals(profiles))
         candidates = store(_without_loners(originals, profiles))
         sets = store(_sets(texts, candidates, settings.shingle_words))
-        members = store(_first_regions(sets, settings.threshold, store))
-        leaves = leaf_regions(members, sets, settings.threshold, settings.regions, store)
-        links = store(join_leaves(leaves, sets, settings.threshold))
+        outlines = store(_outlines(sets, settings.threshold, store).join(candidates, "set_id"))
+        links = _links(outlines, sets, settings, store)
         return materialize_as_table(_classes(profiles, originals, links, store))
 
 
@@ -148,31 +151,75 @@ def _without_loners(originals: DataFrame, profiles: DataFrame) -> DataFrame:
 def _sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     def with_shingles(docs: pa.RecordBatch) -> tasks.Columns:
         shingles = as_lists(shingle_sets(docs["text"], shingle_words))
-        return [docs["set_id"], docs["doc_id"], docs["copies"], shingles]
+        return [docs["set_id"], docs["doc_id"], shingles]
 
     chosen = texts.join(broadcast_if_it_fits(candidates), ["doc_id", "version"]).distinct()
     return tasks.map_slices(chosen, with_shingles, _SETS)
 
 
-def _first_regions(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """Put each set into the region of the first holder of each of its rarest shingles.
+def _outlines(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """The ``rare`` shingles of each set that can link, and the ``likeness`` that twins share.
 
     A link needs a share ``threshold`` of a set's shingles. So the rarest shingle that two linked
     sets have in common is at least that far down in both, counted from the most frequent.
     """
+    size, n_shared = F.col("n_shingles"), F.size("shared").cast("long")
+    part, whole = threshold.as_integer_ratio()
+    needed = F.ceil(size * part / whole)
     held = sets.select(
         "set_id",
         F.size("shingles").cast("long").alias("n_shingles"),
         F.explode("shingles").alias("shingle"),
     )
-    shared = store(held.groupBy("shingle").count().filter(F.col("count") > 1))
-    frequent_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
-    rare = store(
-        held.join(shared, "shingle")
-        .withColumn("rank", F.row_number().over(frequent_first).cast("long"))
-        .filter(F.col("rank") * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
-        .select("shingle", "set_id", "n_shingles")
+    counts = store(held.groupBy("shingle").count().filter(F.col("count") > 1))
+    frequent_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+    return (
+        held.join(counts, "shingle")
+        .repartition("set_id")
+        .groupBy("set_id", "n_shingles")
+        .agg(frequent_first["shingle"].alias("shared"))
+        .filter(n_shared >= needed)
+        .select(
+            "set_id",
+            "n_shingles",
+            F.slice("shared", needed.cast("int"), F.size("shared")).alias("rare"),
+            F.array(F.xxhash64(size, "shared"), F.xxhash64("shared", size)).alias("likeness"),
+            (n_shared * whole >= (2 * size - n_shared) * part).alias("twins_link"),
+        )
     )
+
+
+def _links(
+    outlines: DataFrame, sets: DataFrame, settings: JaccardSettings, store: Store
+) -> DataFrame:
+    """Join the first set of each likeness, and pass what was found for it on to its twins."""
+    leaders = store(
+        outlines.groupBy("likeness")
+        .agg(F.min(F.struct("set_id", "doc_id")).alias("first"), F.sum("copies").alias("copies"))
+        .select("likeness", "first.*", "copies")
+    )
+    leading = broadcast_if_it_fits(leaders.select("set_id", "copies"))
+    members = store(_first_regions(outlines.join(leading, "set_id", "left_semi"), store))
+    sets = sets.join(leading, "set_id")
+    leaves = leaf_regions(members, sets, settings.threshold, settings.regions, store)
+    found = store(join_leaves(leaves, sets, settings.threshold))
+
+    degrees = found.groupBy("set_id").agg(F.sum("links").alias("outward"))
+    groups = leaders.join(degrees, "set_id", "left").selectExpr(
+        "likeness", "doc_id AS root", "copies AS twins", "zeroifnull(outward) AS outward"
+    )
+    inward = F.when(F.col("twins_link"), F.col("twins") - F.col("copies")).otherwise(0)
+    return store(
+        outlines.join(groups, "likeness")
+        .select("set_id", "doc_id", "root", (F.col("outward") + inward).alias("links"))
+        .filter(F.col("links") > 0)
+        .union(found.withColumn("links", F.lit(0)))
+    )
+
+
+def _first_regions(outlines: DataFrame, store: Store) -> DataFrame:
+    """Put each set into the region of the first holder of each of its rare shingles."""
+    rare = outlines.select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
     pivots = store(rare.groupBy("shingle").agg(F.xxhash64(F.min("set_id")).alias("region")))
     return (
         rare.join(pivots, "shingle")

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from meterhouse.functions.frames import local_table
-from meterhouse.llm import metric_join, queries
+from meterhouse.llm import jaccard_join, metric_join, queries
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.jaccard_join import JaccardSettings, drop_near_duplicates, similarity_classes
 from meterhouse.llm.metric_join import RegionSettings
@@ -77,6 +77,25 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, words, similari
     assert bag(similarity_classes(documents(spark, rows), settings)) == brute_force(rows, settings)
 
 
+def test_twins_are_compared_once_whether_or_not_they_link_with_each_other(spark, monkeypatch):
+    def page(name, number, stamps):
+        own = [f"{name}-{number}-{stamp}" for stamp in range(stamps)]
+        return " ".join([*(f"{name}{word}" for word in range(100)), *own])
+
+    kinds = [("close", 2), ("apart", 9), ("bridged", 9)]
+    texts = [page(name, number, stamps) for name, stamps in kinds for number in range(100)]
+    rows = list(enumerate([*texts, texts[0], texts[100], page("bridged", 0, 0)]))
+    joined, settings = set(), JaccardSettings(1, 0.9)
+
+    def join_and_note(leaves, *arguments):
+        joined.update(bag(leaves, "set_id"))
+        return metric_join.join_leaves(leaves, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "join_leaves", join_and_note)
+    assert bag(similarity_classes(documents(spark, rows), settings)) == brute_force(rows, settings)
+    assert len(joined) == 2
+
+
 def test_pairs_right_on_the_threshold_are_linked_whatever_their_size(spark):
     rows = []
     for size in range(10, 400, 10):
