@@ -39,7 +39,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, the merges by rank as (left, right, result), and special tokens."""
+    """Each token id's bytes, the merges by rank as (left, right, result), and special tokens."""
 
     tokens: list[bytes]
     merges: list[tuple[int, int, int]]
@@ -122,6 +122,14 @@ class PieceSplitter:
         return classes
 
 
+def spelled(pieces: pa.Array) -> list[str]:
+    """Pieces of text in the alphabet of vocabulary files, which has one character for each byte."""
+    data, bounds = arrays.bytes_of(pieces)
+    alphabet = _byte_alphabet()
+    points = np.array([ord(char) for char in sorted(alphabet, key=alphabet.get)], "<u2")
+    return np.insert(points[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le").split()
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -10,7 +10,6 @@ the corpus; it is written last, and a store without it is unfinished.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from tokenizers import Tokenizer
 
 from meterhouse.functions.frames import broadcast_if_it_fits
 from meterhouse.llm import arrays, tasks
-from meterhouse.llm.byte_level import PieceSplitter, Vocabulary
+from meterhouse.llm.byte_level import PieceSplitter, Vocabulary, spelled
 from meterhouse.llm.wavelet import WaveletMatrix, build_planes
 
 _SHARD = (
@@ -32,7 +31,7 @@ _PART = "part int, part_start long"
 
 
 class TokenStore:
-    """The documents' tokens in ascending order of ``doc_id``, numbered from 0 through the corpus."""
+    """All documents' tokens in ascending order of ``doc_id``, numbered through from 0."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         parts = spark.read.schema(_PART).parquet(f"{path}/parts")
@@ -41,7 +40,12 @@ class TokenStore:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 21
+        cls,
+        docs: DataFrame,
+        path: str,
+        tokenizer_path: str,
+        end_id: int,
+        shard_tokens: int = 1 << 21,
     ) -> TokenStore:
         """Encode the texts with a byte-level BPE tokenizer, and store them in a new folder.
 
@@ -51,7 +55,7 @@ class TokenStore:
         """
         spark = docs.sparkSession
         splitter = PieceSplitter(Vocabulary.read(tokenizer_path))
-        tools = spark.sparkContext.broadcast((Path(tokenizer_path).read_bytes(), splitter))
+        tools = spark.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), splitter))
 
         def build_shards(slices: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             encoder, offset = CachingEncoder(*tools.value), 0
@@ -88,7 +92,7 @@ class TokenStore:
         return self._map(read_documents, "doc_id long, start long, n_tokens long, token_ids binary")
 
     def tokens(self, start: int, stop: int) -> DataFrame:
-        """``position`` and ``token_id`` of a half-open range of the corpus, decoding nothing else."""
+        """``position`` and ``token_id`` of a half-open range of the corpus, and of no more."""
 
         def access(shard: Shard) -> tasks.Columns:
             own = np.arange(max(start - shard.start, 0), min(stop - shard.start, shard.bounds[-1]))
@@ -143,20 +147,17 @@ class Shard:
 
 
 class CachingEncoder:
-    """Encodes with the ``tokenizers`` library, which it asks only once for each distinct piece."""
+    """Encodes with the BPE model of the ``tokenizers`` library, asked once per distinct piece."""
 
     MAX_CACHE_BYTES = 32 << 20
-    PIECES_PER_CALL = 512
 
-    def __init__(self, tokenizer: bytes, splitter: PieceSplitter) -> None:
-        self._tokenizer, self._splitter = Tokenizer.from_buffer(tokenizer), splitter
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+    def __init__(self, tokenizer: Tokenizer, splitter: PieceSplitter) -> None:
+        self._tokenizer, self._splitter = tokenizer, splitter
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._pieces.nbytes + self._ids.nbytes > self.MAX_CACHE_BYTES:
-            self._pieces, self._ids = self._pieces[:0], self._ids[:0]
+            self._forget()
         words = self._splitter.split(texts)
         # Only the batch's pieces are put into a hash table; the cache is looked up in that.
         in_batch = pc.index_in(self._pieces, words.vocabulary).fill_null(-1).to_numpy()
@@ -165,17 +166,17 @@ class CachingEncoder:
         new = words.vocabulary.filter(rows < 0)
         rows[rows < 0] = len(self._pieces) + np.arange(len(new))
 
-        calls = range(0, len(new), self.PIECES_PER_CALL)
-        answers = [self._ask(new.slice(first, self.PIECES_PER_CALL)) for first in calls]
+        answers = map(self._tokenizer.model.tokenize, spelled(new))
+        ids = pa.array([[token.id for token in tokens] for tokens in answers], self._ids.type)
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, *answers])
+        self._ids = pa.concat_arrays([self._ids, ids])
         return arrays.concatenated(self._ids.take(rows[words.codes]), words.bounds)
 
-    def _ask(self, pieces: pa.Array) -> pa.ListArray:
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-        return arrays.lists(np.array(encoding.ids, np.int32), bounds)
+    def _forget(self) -> None:
+        """Start afresh with the special tokens, which the model itself does not know."""
+        specials = self._tokenizer.get_added_tokens_decoder()
+        self._pieces = pa.array([token.content for token in specials.values()], pa.binary())
+        self._ids = pa.array([[number] for number in specials], pa.list_(pa.int32()))
 
 
 def _shard_files(spark: SparkSession, path: str) -> DataFrame:
