@@ -139,23 +139,29 @@ def _windows(texts: DataFrame, settings: LeakSettings) -> DataFrame:
     count = F.greatest(F.size("tokens") - size + 1, F.lit(0))
     shifted = [F.slice(name, n + 1, count) for name in ("kinds", "tokens") for n in range(size)]
     parts = [F.col("window")[str(number)] for number in range(len(shifted))]
-    kinds, tokens = parts[:size], parts[size:]
-    placeholders = [F.xxhash64(F.lit(placeholder)) for placeholder in PLACEHOLDERS]
-    literals = sum((~kind.isin(placeholders)).cast("int") for kind in kinds)
-    verbatim = F.xxhash64(*(F.xxhash64(F.lower(token)) for token in tokens))
+    kinds, tokens = parts[:size], F.array(*parts[size:])
+    literals = sum(kind.bitwiseAND(1) for kind in kinds)
+    verbatim = F.xxhash64(F.lower(F.array_join(tokens, " ")))
     hashed = F.when(literals >= settings.min_literals, F.xxhash64(*kinds)).otherwise(verbatim)
     return (
         texts.select(*keys, split_words("text", _TOKEN).alias("tokens"))
-        .withColumn("kinds", F.transform("tokens", lambda token: F.xxhash64(template_token(token))))
-        .withColumn("length", F.size("tokens"))
-        .select(*keys, "length", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
-        .select(*keys, "length", "start", hashed.alias("hash"), F.array(*tokens).alias("tokens"))
+        .withColumn("kinds", F.transform(F.transform("tokens", template_token), _kind))
+        # A step of its own keeps the generated loop over the windows small enough to compile.
+        .select(*keys, F.size("tokens").alias("length"), F.arrays_zip(*shifted).alias("windows"))
+        .select(*keys, "length", F.posexplode_outer("windows").alias("start", "window"))
+        .select(*keys, "length", "start", hashed.alias("hash"), tokens.alias("tokens"))
+        .filter(F.col("start").isNotNull())
     )
 
 
+def _kind(template: Column) -> Column:
+    """A hash of a template's token, which is odd exactly if the token is no placeholder."""
+    return F.shiftleft(F.xxhash64(template), 1) + (~template.startswith("<")).cast("long")
+
+
 def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Each item is also indexed in lower case, to find copies that have lost their capitals."""
-    spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
+    """Each item is also indexed in lower and in title case, in which other words seem names."""
+    spellings = F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text")
     windows = _windows(benchmark.select("item_id", spellings), settings).select(
         "hash",
         "item_id",

@@ -34,6 +34,7 @@ CASES = {
     question(n=9, m=2, k=30): ([], False),
     question(k=30): ([1], True),
     FACT.lower(): ([2], False),
+    FACT.title(): ([2], False),
     FACT.upper().replace(" ", " *\n"): ([2], False),
     " ".join(FACT.split()[:13]): ([2], False),
     " ".join(FACT.split()[:12]): ([], False),
