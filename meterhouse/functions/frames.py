@@ -68,9 +68,13 @@ def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
 
 def broadcast_if_it_fits(frame: DataFrame) -> DataFrame:
     """Measure a stored frame, and broadcast it if it is small. Otherwise its join will shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the rows of a stored frame take at most ``MAX_BROADCAST_BYTES`` in memory."""
     row_bytes = _bytes_in_memory(F.struct("*"), frame.schema)
-    total = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(frame) if total <= MAX_BROADCAST_BYTES else frame
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
