@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.frames import broadcast_if_it_fits, fan_out
+from meterhouse.functions.frames import fan_out
+from meterhouse.llm.skew import look_up
 from meterhouse.session import Store
 
 
@@ -39,18 +40,18 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame, store: Store) -> DataFrame:
-    return broadcast_if_it_fits(store(edges.groupBy("node").agg(F.min("root").alias("lowest"))))
+    return store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_stars(edges: DataFrame, store: Store) -> DataFrame:
     """Hand each node's larger neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(edges, store).withColumnRenamed("node", "root")
-    moved = edges.join(lowest, "root", "left")
+    moved = look_up(edges, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame, store: Store) -> DataFrame:
     """Hand each node, and its smaller neighbours, to the lowest of them."""
-    moved = edges.join(_lowest_neighbours(edges, store), "node")
+    moved = look_up(edges, _lowest_neighbours(edges, store), "node")
     ends = F.explode(F.array("node", "root"))
     return _without_loops(moved.select(ends, "lowest").toDF("node", "root"))

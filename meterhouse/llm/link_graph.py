@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterhouse.functions.frames import fan_out, union_all
+from meterhouse.llm.skew import SkewedRows
 from meterhouse.llm.words import ascii_lower
 from meterhouse.session import Store, materialize_as_table, scratch_tables
 
@@ -71,7 +72,7 @@ def propagate(
     as the graph grows. What reaches a host without onward links stays there.
     """
     with scratch_tables(links.sparkSession) as store:
-        moves = store(_moves(store(links), store))
+        moves = SkewedRows(store(_moves(store(links), store)), "kind", "host")
         arrivals, moving = [], []
         wave = seeds.select("kind", "host").dropna().distinct().withColumn("mass", F.lit(1.0))
         while not moving or moving[-1] > settings.tolerance * moving[0]:
@@ -79,8 +80,7 @@ def propagate(
             arrivals.append(store(wave.observe(total, F.sum("mass").alias("mass"))))
             moving.append(total.get["mass"] or 0)
             wave = (
-                arrivals[-1]
-                .join(moves, ["kind", "host"])
+                moves.join(arrivals[-1])
                 .groupBy("kind", F.col("next").alias("host"))
                 .agg(F.sum(F.col("mass") * F.col("share") * settings.damping).alias("mass"))
             )
@@ -100,4 +100,4 @@ def _moves(links: DataFrame, store: Store) -> DataFrame:
         )
     )
     shares = store(moves.groupBy("kind", "host").agg((1 / F.count("*")).alias("share")))
-    return moves.join(shares, ["kind", "host"])
+    return SkewedRows(moves, "kind", "host").join(shares)

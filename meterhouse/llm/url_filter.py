@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.frames import broadcast_if_it_fits, local_table
+from meterhouse.functions.frames import local_table
 from meterhouse.llm.link_graph import PropagationSettings, host_links, propagate, url_host, url_path
+from meterhouse.llm.skew import look_up
 from meterhouse.session import materialize_as_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -47,15 +48,14 @@ def judge_pages(
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     links = materialize_as_table(host_links(pages))
     unvisited = links.select(F.col("target").alias("host")).subtract(urls.select("host").distinct())
-    known = urls.drop("page_id").union(unvisited.withColumn("path", F.lit("/")))
-    fitting = broadcast_if_it_fits(materialize_as_table(_rules_by_host(known, rules)))
+    known = urls.unionByName(unvisited.withColumn("path", F.lit("/")), allowMissingColumns=True)
+    fitting = materialize_as_table(_rules_by_host(known, rules))
 
     scores = propagate(links, _seeds(_ruled(known, fitting)), settings.propagation)
     suspect = (F.col("distrust") >= settings.min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK), F.lit(ALLOW))
     return (
-        _ruled(urls, fitting)
-        .join(broadcast_if_it_fits(scores), "host", "left")
+        look_up(_ruled(urls, fitting), scores, "host", "left")
         .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
         .fillna(0.0, ["trust", "distrust"])
     )
@@ -85,7 +85,7 @@ def _rules_by_host(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 def _ruled(urls: DataFrame, rules_by_host: DataFrame) -> DataFrame:
     winner = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"])), 0)
-    ruled = urls.join(rules_by_host, "host", "left").withColumn("winner", winner)
+    ruled = look_up(urls, rules_by_host, "host", "left").withColumn("winner", winner)
     return ruled.select(*urls.columns, "winner.rule", "winner.verdict")
 
 

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 from tokenizers import Tokenizer
 
+from meterhouse.functions import frames
+from meterhouse.llm import skew
 from meterhouse.llm.byte_level import tokenizer_file
 from meterhouse.llm.queries import BPE_FILE
 
@@ -18,6 +20,13 @@ def library(bpe_path):
     return Tokenizer.from_file(bpe_path)
 
 
+@pytest.fixture
+def narrow_lanes(monkeypatch):
+    """Treat small tables like huge ones: none fits a broadcast, and 20 rows fill a lane."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "LANE_ROWS", 20)
+
+
 @pytest.fixture
 def plans_of(monkeypatch, capsys):
     """The plans of every table that a job writes on its way, and of its result."""

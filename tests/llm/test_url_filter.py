@@ -97,6 +97,17 @@ def test_linking_to_a_blocked_host_is_suspect_but_being_linked_from_one_is_not(s
     assert sorted(blocked.collect()) == [("farm.test", None), ("feeder.test", None)]
 
 
+@pytest.mark.usefixtures("narrow_lanes")
+def test_a_host_with_most_pages_or_most_links_is_judged_in_lanes(spark):
+    fans = [f"fan{number}" for number in range(50)]
+    pages = [page("farm", "spam")] * 100 + [page(fan, "farm") for fan in fans]
+    judged = judge_pages(pages_of(spark, pages), {"spam.test/": "block"})
+    assert bag(judged, "verdict", F.round("distrust", 6)) == {
+        ("block", 0.85): 100,
+        ("allow", round(0.85**2 / len(fans), 6)): len(fans),
+    }
+
+
 def test_no_pages_no_rules_and_an_unknown_verdict(spark):
     assert judge_pages(pages_of(spark, []), {}).collect() == []
     with pytest.raises(ValueError, match="verdict"):
