@@ -8,7 +8,8 @@ a shingle is the pivot of a region that holds all the others.
 
 One set stands for all its copies and *twins*: sets of its size that differ from it only in shingles
 that no other set has, such as one page with many timestamps. Every third set is equally far from
-all of them, so a group of any size costs one comparison.
+all of them, so a group of any size costs one comparison. Other near copies of one text are measured
+against their common centre (:mod:`meterhouse.llm.balls`), and those close to it never meet.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ from xxhash import xxh3_128_digest
 
 from meterhouse.functions.frames import broadcast_if_it_fits
 from meterhouse.llm import tasks
+from meterhouse.llm.balls import find_balls, links_within
 from meterhouse.llm.components import connected_components
-from meterhouse.llm.metric_join import RegionSettings, join_leaves, leaf_regions
+from meterhouse.llm.metric_join import RegionSettings, around_balls, join_leaves, leaf_regions
 from meterhouse.llm.shingles import as_lists, shingle_sets
+from meterhouse.llm.skew import SkewedRows, look_up
 from meterhouse.session import Store, materialize_as_table, scratch_tables
 
 _PROFILE = "doc_id long, version int, n_shingles long, digest binary, head array<long>, slack long"
@@ -174,7 +177,8 @@ def _outlines(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     counts = store(held.groupBy("shingle").count().filter(F.col("count") > 1))
     frequent_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
     return (
-        held.join(counts, "shingle")
+        SkewedRows(held, "shingle")
+        .join(counts)
         .repartition("set_id")
         .groupBy("set_id", "n_shingles")
         .agg(frequent_first["shingle"].alias("shared"))
@@ -200,9 +204,7 @@ def _links(
     )
     leading = broadcast_if_it_fits(leaders.select("set_id", "copies"))
     members = store(_first_regions(outlines.join(leading, "set_id", "left_semi"), store))
-    sets = sets.join(leading, "set_id")
-    leaves = leaf_regions(members, sets, settings.threshold, settings.regions, store)
-    found = store(join_leaves(leaves, sets, settings.threshold))
+    found = store(_joined_regions(members, sets.join(leading, "set_id"), settings, store))
 
     degrees = found.groupBy("set_id").agg(F.sum("links").alias("outward"))
     groups = leaders.join(degrees, "set_id", "left").selectExpr(
@@ -210,19 +212,34 @@ def _links(
     )
     inward = F.when(F.col("twins_link"), F.col("twins") - F.col("copies")).otherwise(0)
     return store(
-        outlines.join(groups, "likeness")
+        SkewedRows(outlines.drop("rare"), "likeness")
+        .join(groups)
         .select("set_id", "doc_id", "root", (F.col("outward") + inward).alias("links"))
         .filter(F.col("links") > 0)
         .union(found.withColumn("links", F.lit(0)))
     )
 
 
+def _joined_regions(
+    members: DataFrame, sets: DataFrame, settings: JaccardSettings, store: Store
+) -> DataFrame:
+    """Split the regions, settle the balls of those that stay crowded, and compare the rest."""
+    leaves = leaf_regions(members, sets, settings.threshold, settings.regions, store)
+    crowds = leaves.filter((F.col("blocks") > 1) & (F.col("size") > settings.regions.leaf_sets))
+    if not crowds.count():
+        return join_leaves(leaves, sets, settings.threshold)
+    balls = find_balls(crowds, sets, settings.threshold, store)
+    rest = around_balls(leaves, balls, settings.regions, store)
+    return join_leaves(rest, sets, settings.threshold).union(links_within(balls, store))
+
+
 def _first_regions(outlines: DataFrame, store: Store) -> DataFrame:
     """Put each set into the region of the first holder of each of its rare shingles."""
     rare = outlines.select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
     pivots = store(rare.groupBy("shingle").agg(F.xxhash64(F.min("set_id")).alias("region")))
     return (
-        rare.join(pivots, "shingle")
+        SkewedRows(rare, "shingle")
+        .join(pivots)
         .groupBy("set_id", "n_shingles")
         .agg(F.sort_array(F.collect_set("region")).alias("regions"))
         .select("*", F.posexplode("regions").alias("earlier", "region"))
@@ -243,7 +260,7 @@ def _classes(
         )
         .filter(F.col("n_links") > 0)
     )
-    rows = profiles.join(broadcast_if_it_fits(linked), "digest", "left")
+    rows = look_up(profiles.select("doc_id", "n_shingles", "digest"), linked, "digest", "left")
     edges = rows.select("doc_id", "root").dropna().union(links.select("doc_id", "root"))
     components = connected_components(edges, store).toDF("doc_id", "component_id")
     return rows.join(broadcast_if_it_fits(components), "doc_id", "left").select(

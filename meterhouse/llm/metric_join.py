@@ -7,7 +7,8 @@ guests, and the cells are split again until they are small or splitting saves no
 Jacox and Samet, "Metric Space Similarity Joins" (2008).
 
 Two sets can meet in several regions. Each copy therefore carries *marks*, and a pair with a common
-mark is left to another region, so that every link is counted exactly once.
+mark is left to another region, so that every link is counted exactly once. The pairs within a ball
+(:mod:`meterhouse.llm.balls`) are known to link, so a ball is a mark too.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.frames import broadcast_if_it_fits, union_all
+from meterhouse.functions.frames import union_all
 from meterhouse.llm import tasks
 from meterhouse.llm.shingles import overlaps, overlaps_and_unions
+from meterhouse.llm.skew import look_up
 from meterhouse.session import Store
 
 _MEMBER = ["region", "set_id", "n_shingles", "marks"]
@@ -56,12 +58,13 @@ def leaf_regions(
     """Split regions as long as that pays, keeping together all pairs that reach ``threshold``.
 
     ``members`` has ``region``, ``set_id``, ``n_shingles`` and ``marks``; ``sets`` has ``set_id``,
-    ``doc_id``, ``copies`` and ``shingles``. Returns the members of the final regions.
+    ``doc_id``, ``copies`` and ``shingles``. Returns the members of the final regions, each with its
+    region's ``size``, its own ``block`` and the number of ``blocks`` that it has to meet.
     """
     leaves = []
     while True:
         regions = store(_measured(members, settings))
-        members = members.join(broadcast_if_it_fits(regions), "region")
+        members = look_up(members, regions, "region").withColumn("block", _one_of("blocks"))
         large = F.col("size") > settings.leaf_sets
         if not regions.filter(large).count():
             return union_all([*leaves, members])
@@ -73,19 +76,48 @@ def leaf_regions(
             .agg(F.sum("pairs").alias("pairs"))
             .join(regions.filter(large), "region")
             .filter(F.col("pairs") <= _WORTHWHILE * F.pow("size", 2))
-            .select("region")
+            .select("region", F.lit(True).alias("is_split"))
         )
         if not split.count():
             return union_all([*leaves, members])
 
-        split = broadcast_if_it_fits(split)
-        leaves.append(members.join(split, "region", "left_anti"))
+        unsplit = look_up(members, split, "region", "left").filter(F.isnull("is_split"))
+        leaves.append(unsplit.drop("is_split"))
         cell = F.xxhash64("region", "pivot")
         marks = F.when(F.col("is_guest"), F.array_append("marks", cell)).otherwise(F.col("marks"))
-        members = cells.join(split, "region", "left_semi")
+        members = look_up(cells, split, "region")
         members = members.withColumns({"region": cell, "marks": marks}).select(*_MEMBER)
 
 
+def around_balls(
+    leaves: DataFrame, balls: DataFrame, settings: RegionSettings, store: Store
+) -> DataFrame:
+    """Lay the leaves out anew, so that the sets of a region's largest ball never meet each other.
+
+    They get the last blocks of the region, and meet only the first ones, which hold all other sets.
+    """
+    members = store(leaves.join(balls.select("set_id", "ball"), "set_id", "left"))
+    parts = store(members.groupBy("region", "ball").agg(_load(settings).alias("load")))
+    largest = F.max(F.when(F.isnotnull("ball"), F.struct("load", "ball")))["ball"]
+    is_inner = F.coalesce(F.col("ball") == F.col("largest"), F.lit(False))
+    layouts = store(
+        parts.join(parts.groupBy("region").agg(largest.alias("largest")), "region")
+        .groupBy("region", "largest")
+        .agg(
+            F.ceil(F.sum(F.when(is_inner, F.col("load")).otherwise(0))).alias("inner"),
+            F.ceil(F.sum(F.when(is_inner, 0).otherwise(F.col("load")))).alias("outer"),
+        )
+    )
+    inner, outer = F.col("inner"), F.col("outer")
+    places = {
+        "marks": F.array_compact(F.array_append("marks", F.col("ball"))),
+        "block": F.when(is_inner, outer + _one_of("inner")).otherwise(_one_of("outer")),
+        "blocks": F.when(is_inner, outer).otherwise(outer + inner),
+    }
+    placed = look_up(members, layouts, "region").withColumns(places)
+    return placed.filter(F.col("blocks") > 0).select(*leaves.columns)
+
+
 def join_leaves(leaves: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Find the pairs with a similarity of at least ``threshold`` that share a region and no mark.
 
@@ -94,7 +126,6 @@ def join_leaves(leaves: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     """
     tiles = (
         leaves.join(sets, "set_id")
-        .withColumn("block", _own_block())
         .withColumn("other", F.explode(_all_blocks()))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
@@ -108,14 +139,18 @@ def join_leaves(leaves: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 
 def _measured(members: DataFrame, settings: RegionSettings) -> DataFrame:
     """The ``size`` and the number of ``blocks`` of each region that holds a pair."""
-    size = F.count("*")
-    blocks = F.greatest(size / settings.block_sets, F.sum("n_shingles") / settings.block_shingles)
-    regions = members.groupBy("region").agg(size.alias("size"), F.ceil(blocks).alias("blocks"))
-    return regions.filter(F.col("size") > 1)
+    size, blocks = F.count("*").alias("size"), F.ceil(_load(settings)).alias("blocks")
+    return members.groupBy("region").agg(size, blocks).filter(F.col("size") > 1)
+
+
+def _load(settings: RegionSettings) -> Column:
+    """How many blocks a group of members fills."""
+    by_shingles = F.sum("n_shingles") / settings.block_shingles
+    return F.greatest(F.count("*") / settings.block_sets, by_shingles)
 
 
-def _own_block() -> Column:
-    return F.pmod(F.xxhash64("set_id"), "blocks")
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks)
 
 
 def _all_blocks() -> Column:
@@ -129,7 +164,7 @@ def _voronoi_cells(
     by_lot = Window.partitionBy("region").orderBy(F.xxhash64("region", "set_id"), "set_id")
     pivots = members.withColumn("lot", F.row_number().over(by_lot)).filter(F.col("lot") <= n_pivots)
     pivots = pivots.select(*_MEMBER, F.explode(_all_blocks()).alias("block"))
-    others = members.select(*_MEMBER, _own_block().alias("block"))
+    others = members.select(*_MEMBER, "block")
     both = pivots.withColumn("is_pivot", F.lit(True)).union(others.select("*", F.lit(False)))
     return tasks.map_groups(
         both.join(sets.select("set_id", "shingles"), "set_id"),

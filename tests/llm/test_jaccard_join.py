@@ -96,6 +96,41 @@ def test_twins_are_compared_once_whether_or_not_they_link_with_each_other(spark,
     assert len(joined) == 2
 
 
+def near_copies(rng, words, edits, count):
+    """Copies with words replaced from so small a vocabulary that they are no twins."""
+    for _ in range(count):
+        copy = list(words)
+        for place in rng.sample(range(len(words)), edits):
+            copy[place] = f"other{rng.randrange(30)}"
+        yield " ".join(copy)
+
+
+def test_near_copies_close_to_their_centre_are_linked_without_a_comparison(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = list(enumerate(near_copies(rng, prose(rng, 100), edits=2, count=300)))
+    compared, settings = [], JaccardSettings(1, 0.9, RegionSettings(block_sets=25))
+
+    def join_and_note(leaves, *arguments):
+        compared.append(leaves.count())
+        return metric_join.join_leaves(leaves, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "join_leaves", join_and_note)
+    assert bag(similarity_classes(documents(spark, rows), settings)) == brute_force(rows, settings)
+    assert compared == [0]
+
+
+@pytest.mark.usefixtures("narrow_lanes")
+def test_links_in_around_and_between_balls_count_once_when_nothing_is_broadcast(spark):
+    rng = random.Random(9)
+    first = prose(rng, 100)
+    centres = [first, first[4:] + prose(rng, 4), prose(rng, 100)]
+    crowd = [(0, 25), (1, 30), (2, 30), (3, 15), (5, 10), (7, 5)]
+    texts = [text for words in centres for kind in crowd for text in near_copies(rng, words, *kind)]
+    rows = list(zip(rng.sample(range(999), len(texts)), texts, strict=True))
+    settings = JaccardSettings(1, 0.9, SMALL_REGIONS)
+    assert bag(similarity_classes(documents(spark, rows), settings)) == brute_force(rows, settings)
+
+
 def test_pairs_right_on_the_threshold_are_linked_whatever_their_size(spark):
     rows = []
     for size in range(10, 400, 10):
