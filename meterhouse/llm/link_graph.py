@@ -27,7 +27,11 @@ _NO_ENDORSEMENT = r"""(?i)\srel\s*=\s*(?:["'][^"']*)?\b(?:nofollow|sponsored|ugc
 
 @dataclass(frozen=True)
 class PropagationSettings:
-    """A host passes on ``damping`` of what it gets, until only ``tolerance`` of all is moving."""
+    """A host passes on ``damping`` of what it gets.
+
+    The scores of one kind, summed over all hosts, fall short of the exact ones by at most
+    ``tolerance``. It is absolute, in units of one seed, like the thresholds that scores must meet.
+    """
 
     damping: float = 0.85
     tolerance: float = 1e-3
@@ -69,18 +73,23 @@ def propagate(
     """``host``, ``trust`` and ``distrust`` of the hosts that anything reaches.
 
     ``seeds`` has ``host`` and ``kind``. Each seed starts with one unit, so a score does not shrink
-    as the graph grows. What reaches a host without onward links stays there.
+    as the graph grows. What reaches a host without onward links stays there. Each kind spreads
+    until all that it could still add is within the tolerance, however many seeds there are.
     """
     with scratch_tables(links.sparkSession) as store:
         moves = SkewedRows(store(_moves(store(links), store)), "kind", "host")
-        arrivals, moving = [], []
+        masses = [F.sum(F.when(F.col("kind") == kind, F.col("mass"))).alias(kind) for kind in KINDS]
+        # All later waves together carry at most this multiple of the last one.
+        onward = settings.damping / (1 - settings.damping)
+        arrivals, moving = [], KINDS
         wave = seeds.select("kind", "host").dropna().distinct().withColumn("mass", F.lit(1.0))
-        while not moving or moving[-1] > settings.tolerance * moving[0]:
+        while moving:
             total = Observation()
-            arrivals.append(store(wave.observe(total, F.sum("mass").alias("mass"))))
-            moving.append(total.get["mass"] or 0)
+            arrivals.append(store(wave.observe(total, *masses)))
+            mass = total.get
+            moving = [kind for kind in moving if (mass[kind] or 0) * onward > settings.tolerance]
             wave = (
-                moves.join(arrivals[-1])
+                moves.join(arrivals[-1].filter(F.col("kind").isin(moving)))
                 .groupBy("kind", F.col("next").alias("host"))
                 .agg(F.sum(F.col("mass") * F.col("share") * settings.damping).alias("mass"))
             )

@@ -97,6 +97,33 @@ def test_linking_to_a_blocked_host_is_suspect_but_being_linked_from_one_is_not(s
     assert sorted(blocked.collect()) == [("farm.test", None), ("feeder.test", None)]
 
 
+@pytest.mark.parametrize("verdict", ["allow", "block"])
+def test_thousands_of_unrelated_seeds_change_no_verdict(spark, verdict):
+    pages = [page("farm", "spam"), page("feeder", "farm"), page("fan", "feeder")]
+    pages += [page("news", "desk"), page("desk", "critic"), page("critic", "spam")]
+    crowd = [page(f"host{number}.crowd") for number in range(2_000)]
+    rules = {"spam.test/": "block", "news.test/": "allow", "crowd.test/": verdict}
+
+    def judged(rows):
+        own = judge_pages(pages_of(spark, rows), rules).filter(F.col("page_id") < len(pages))
+        return bag(own, "host", "verdict", F.round("trust", 9), F.round("distrust", 9))
+
+    among_many = judged(pages + crowd)
+    blocked = {host for host, found, *_ in among_many if found == "block"}
+    assert blocked == {"farm.test", "feeder.test", "fan.test"}
+    assert among_many == judged(pages)
+
+
+def test_scores_on_a_cycle_are_within_the_tolerance_however_many_seeds_there_are(spark):
+    links = local_table(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    rows = [("a", "trust"), ("b", "distrust"), *((str(host), "trust") for host in range(2_000))]
+    settings = PropagationSettings(damping=0.6, tolerance=0.02)
+    scores = propagate(links, local_table(spark, rows, "host string, kind string"), settings)
+    found = by_key(scores, "host")["a"]
+    exact = [1 / (1 - 0.6**2), 0.6 / (1 - 0.6**2)]
+    assert [found["trust"], found["distrust"]] == pytest.approx(exact, abs=settings.tolerance)
+
+
 @pytest.mark.usefixtures("narrow_lanes")
 def test_a_host_with_most_pages_or_most_links_is_judged_in_lanes(spark):
     fans = [f"fan{number}" for number in range(50)]
