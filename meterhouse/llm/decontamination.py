@@ -1,12 +1,12 @@
 """Find benchmark items in documents, even with other numbers, names or units, in Spark SQL alone.
 
 Both sides are reduced to templates: "Ann has 3 kg of rice" becomes "<name> has <number> <unit> of
-rice". Hashes of template windows are joined, and the windows at one offset between document and
-item form an alignment. Its slots are then checked: a re-parameterised question replaces each value
-by one other value throughout, and keeps different people apart.
+rice". Hashes of template windows are joined. A match starts an alignment, made of all windows
+that agree at that offset between document and item. Its slots are then checked: a re-parameterised
+question replaces each value by one other value throughout, and keeps different people apart.
 
 The windows of the documents are made and probed within the scan. Unless the benchmark is too large
-to broadcast, only those that match are shuffled.
+to broadcast, only those that match are shuffled. Only documents with a match are split again.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ _KEY = ["doc_id", "digest"]
 class LeakSettings:
     """Windows have ``window`` tokens.
 
-    One with fewer than ``min_literals`` tokens that are no placeholder must match word for word.
+    One with fewer than ``min_literals`` tokens that are no placeholder must match word for word to
+    start an alignment, but its template is enough to extend one.
     An alignment is a leak if it covers ``min_tokens`` tokens, or all of a shorter item.
     """
 
@@ -102,12 +103,14 @@ def find_leaks(
     """One row per text and item in it: ``doc_id``, the text's ``digest``, ``item_id``, the
     ``n_tokens`` of the longest alignment, and ``reparameterised``."""
     with scratch_tables(docs.sparkSession) as store:
-        index = broadcast_if_it_fits(store(_item_windows(benchmark, settings)))
-        hits = _windows(docs.select(*_key(), "text"), settings).join(index, "hash")
+        texts, items = docs.select(*_key(), "text"), store(_items(benchmark))
+        index = broadcast_if_it_fits(store(_item_windows(items, settings)))
+        starts = store(_starts(_windows(texts, settings).drop("length").join(index, "hash")))
+        passages = _passages(texts, starts).join(broadcast_if_it_fits(items.drop("text")), "item")
         changed = F.exists("slots", lambda slot: slot["was"] != slot["is"])
         long_enough = F.size("pairs") >= F.least(F.lit(settings.min_tokens), "item_tokens")
         leaks = (
-            _alignments(hits)
+            _alignments(passages, settings.window)
             .filter(long_enough & (_consistent(F.col("slots")) | _quotes(settings.min_tokens)))
             .groupBy(*_KEY, "item_id")
             .agg(F.max(F.size("pairs")).alias("n_tokens"), F.min(changed).alias("reparameterised"))
@@ -131,7 +134,7 @@ def _key() -> list[Column]:
 
 
 def _windows(texts: DataFrame, settings: LeakSettings) -> DataFrame:
-    """A row for each window: its ``start``, its ``tokens`` and the ``hash`` of their template.
+    """A row for each window: its ``start``, the ``hash`` of its template, the text's ``length``.
 
     Windows are zipped from shifted copies of the text, so that no row carries a whole text.
     """
@@ -149,7 +152,7 @@ def _windows(texts: DataFrame, settings: LeakSettings) -> DataFrame:
         # A step of its own keeps the generated loop over the windows small enough to compile.
         .select(*keys, F.size("tokens").alias("length"), F.arrays_zip(*shifted).alias("windows"))
         .select(*keys, "length", F.posexplode_outer("windows").alias("start", "window"))
-        .select(*keys, "length", "start", hashed.alias("hash"), tokens.alias("tokens"))
+        .select(*keys, "length", "start", hashed.alias("hash"))
         .filter(F.col("start").isNotNull())
     )
 
@@ -159,35 +162,78 @@ def _kind(template: Column) -> Column:
     return F.shiftleft(F.xxhash64(template), 1) + (~template.startswith("<")).cast("long")
 
 
-def _item_windows(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items with their ``template``, their ``item_words``, and a digest ``item``."""
+    tokens = split_words("text", _TOKEN)
+    distinct = benchmark.select("item_id", "text").distinct()
+    return distinct.select(
+        "*",
+        F.xxhash64("text").alias("item"),
+        F.transform(tokens, template_token).alias("template"),
+        F.transform(tokens, lambda token: F.lower(token)).alias("item_words"),
+        F.size(tokens).alias("item_tokens"),
+    )
+
+
+def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """Each item is also indexed in lower and in title case, in which other words seem names."""
     spellings = F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text")
-    windows = _windows(benchmark.select("item_id", spellings), settings).select(
-        "hash",
-        "item_id",
-        F.col("start").alias("item_start"),
-        F.transform("tokens", template_token).alias("template"),
-        F.transform("tokens", lambda token: F.lower(token)).alias("item_words"),
-        F.col("length").alias("item_tokens"),
+    windows = _windows(items.select("item", spellings), settings)
+    return windows.withColumnRenamed("start", "item_start").distinct()
+
+
+def _starts(hits: DataFrame) -> DataFrame:
+    """Per text, its ``starts``: each an item, an offset, and the item's ``matched`` windows."""
+    return (
+        hits.groupBy(*_KEY, "item", "length", (hits["start"] - hits["item_start"]).alias("offset"))
+        .agg(F.collect_set("item_start").alias("matched"))
+        .groupBy(*_KEY)
+        .agg(F.collect_list(F.struct("item", "length", "offset", "matched")).alias("starts"))
+    )
+
+
+def _passages(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    """A row for each start, with the ``passage`` of the text's tokens that faces the item."""
+
+    def with_passage(start: Column) -> Column:
+        first, end = F.greatest(start["offset"], F.lit(0)), start["offset"] + start["length"]
+        return start.withField("passage", F.slice("tokens", first + 1, end - first))
+
+    return (
+        join_null_safe(texts, broadcast_if_it_fits(starts), _KEY, "inner")
+        .select(*_KEY, "starts", split_words("text", _TOKEN).alias("tokens"))
+        .select(*_KEY, F.inline(F.transform("starts", with_passage)))
     )
-    return windows.distinct()
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Per document, item and offset: the aligned ``pairs`` of tokens, and their ``slots``."""
+def _alignments(passages: DataFrame, size: int) -> DataFrame:
+    """Per document, item and offset: the aligned ``pairs`` of tokens, and their ``slots``.
+
+    Beyond the matched windows the item's own template counts, since in title case nearly any word
+    would pass for any other.
+    """
 
     def pair(token: Column, step: Column) -> Column:
+        place = F.greatest(-F.col("offset"), F.lit(0)) + step
         return F.struct(
-            (F.col("item_start") + step).alias("place"),
-            F.col("template")[step].alias("kind"),
-            F.col("item_words")[step].alias("was"),
+            place.alias("place"),
+            template_token(token).alias("kind"),
+            F.get("item_words", place).alias("was"),
             F.lower(token).alias("is"),
         )
 
-    alignment = [*_KEY, "item_id", "item_tokens", "offset"]
+    def agrees(pair: Column) -> Column:
+        return (pair["was"] == pair["is"]) | (pair["kind"] == F.get("template", pair["place"]))
+
+    def aligned(window: Column) -> Column:
+        matched = F.array_contains("matched", window[0]["place"])
+        return (F.size(window) == size) & (matched | F.forall(window, agrees))
+
+    alignment = [*_KEY, "item_id", "item", "item_tokens", "offset"]
+    windows = F.transform("facing", lambda _, step: F.slice("facing", step + 1, size))
     return (
-        hits.withColumn("offset", F.col("start") - F.col("item_start"))
-        .select(*alignment, F.explode(F.transform("tokens", pair)).alias("pair"))
+        passages.withColumn("facing", F.transform("passage", pair))
+        .select(*alignment, F.explode(F.flatten(F.filter(windows, aligned))).alias("pair"))
         .groupBy(*alignment)
         .agg(F.sort_array(F.collect_set("pair")).alias("pairs"))
         .withColumn("slots", F.filter("pairs", lambda pair: pair["kind"].isin(*PLACEHOLDERS)))

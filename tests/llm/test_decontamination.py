@@ -62,6 +62,31 @@ def test_copies_and_consistent_variants_are_leaks(spark, benchmark, monkeypatch,
     assert all(row.contaminated == (row.n_items > 0) == (row.longest_match > 0) for row in report)
 
 
+def test_an_alignment_runs_on_through_lists_of_values(spark):
+    mean = "What is the mean of {}, {}, {}, {}, {}, {}, {} and {}?"
+    series = "{} {} {} {} {} {} {} {} {} {}: which value occurs twice?"
+    prose = "Grey herons stand still near shallow ponds while small fish swim past their legs."
+    items = [mean.format(*range(12, 36, 3)), series.format(1, *range(1, 10)), prose]
+    # The items found in each text, the longest match, and whether with other values.
+    cases = [
+        (mean.format(*range(8)), [0], 14, True),
+        (f"{FILLER}{mean.format(*range(8)).title()} 8 9", [0], 14, True),
+        (items[0], [0], 14, False),
+        (series.format(20, *range(20, 29)), [1], 14, True),
+        (series.format("", *range(20, 29)), [1], 13, True),
+        (series.format(*range(20, 30)), [], 0, False),
+        (mean.format(*range(8)).replace("and", "or"), [], 0, False),
+        ("What is the mean of 12, 15, 18, 21, 24, 27, 30", [], 0, False),
+        (" ".join(map(str, range(50, 90))) + " and 90", [], 0, False),
+        (" ".join(prose.title().split()[:10]) + " Says Local Legend Today", [], 0, False),
+    ]
+    docs = documents(spark, enumerate(case[0] for case in cases))
+    benchmark = local_table(spark, enumerate(items), "item_id long, text string")
+    report = contamination_report(docs, benchmark).orderBy("doc_id")
+    found = report.select("item_ids", "longest_match", "reparameterised").collect()
+    assert list(map(tuple, found)) == [case[1:] for case in cases]
+
+
 def test_rows_are_judged_by_their_own_text_and_keep_their_columns(spark, benchmark):
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, FILLER), (20, FILLER)]
     leaks = [(20, FACT), (21, SHORT), (21, SHORT), (None, FACT)]
