@@ -67,9 +67,9 @@ def contamination_report(
     items found, the ``longest_match`` in tokens, and whether some item was found only with other
     values, ``reparameterised``. Case and punctuation are ignored.
 
-    A null or empty text is clean. An item that is null or shorter than a window is too unspecific
-    to be found, and a repeated item counts once. Rows with a null or repeated id are each judged by
-    their own text.
+    A null or empty text is clean. An item that is shorter than a window must occur whole and word
+    for word, one without any token is never found, and a repeated item counts once. Rows with a
+    null or repeated id are each judged by their own text.
     """
     leaks = find_leaks(docs, benchmark, settings)
     found = leaks.groupBy(*_KEY).agg(
@@ -109,11 +109,16 @@ def find_leaks(
         passages = _passages(texts, starts).join(broadcast_if_it_fits(items.drop("text")), "item")
         changed = F.exists("slots", lambda slot: slot["was"] != slot["is"])
         long_enough = F.size("pairs") >= F.least(F.lit(settings.min_tokens), "item_tokens")
-        leaks = (
+        matches = (
             _alignments(passages, settings.window)
             .filter(long_enough & (_consistent(F.col("slots")) | _quotes(settings.min_tokens)))
-            .groupBy(*_KEY, "item_id")
-            .agg(F.max(F.size("pairs")).alias("n_tokens"), F.min(changed).alias("reparameterised"))
+            .select(*_KEY, "item_id", F.size("pairs").alias("n_tokens"), changed.alias("changed"))
+        )
+        short = items.filter(F.col("item_tokens").between(1, settings.window - 1))
+        if lengths := short.agg(F.collect_set("item_tokens")).first()[0]:
+            matches = matches.unionByName(_whole_copies(texts, short, lengths))
+        leaks = matches.groupBy(*_KEY, "item_id").agg(
+            F.max("n_tokens").alias("n_tokens"), F.min("changed").alias("reparameterised")
         )
         return materialize_as_table(leaks)
 
@@ -240,6 +245,24 @@ def _alignments(passages: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _whole_copies(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row for each verbatim copy of an item. One scan serves all the items' ``lengths``."""
+
+    def phrases(length: int) -> Column:
+        firsts = F.slice("words", 1, F.greatest(F.size("words") - length + 1, F.lit(0)))
+        return F.transform(firsts, lambda _, start: F.xxhash64(F.slice("words", start + 1, length)))
+
+    words = F.transform(split_words("text", _TOKEN), lambda token: F.lower(token))
+    index = items.select(F.xxhash64("item_words").alias("hash"), "item_id", "item_tokens")
+    return (
+        texts.select(*_KEY, words.alias("words"))
+        .select(*_KEY, F.explode(F.concat(*map(phrases, lengths))).alias("hash"))
+        .join(broadcast_if_it_fits(index), "hash")
+        .select(*_KEY, "item_id", F.col("item_tokens").alias("n_tokens"))
+        .withColumn("changed", F.lit(False))
+    )
+
+
 def _consistent(slots: Column) -> Column:
     """Whether equal values stay equal, and different names stay different."""
 

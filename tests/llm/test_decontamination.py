@@ -40,7 +40,8 @@ CASES = {
     " ".join(FACT.split()[:12]): ([], False),
     f"{SHORT} {FACT} {SHORT}": ([2, 3], False),
     " ".join(random.Random(1).sample(FACT.split(), len(FACT.split()))): ([], False),
-    "Yes or no? " + " ".join(map(str, range(50, 90))): ([], False),
+    "Yes or no? " + " ".join(map(str, range(50, 90))): ([4], False),
+    " ".join(map(str, range(50, 90))): ([], False),
     " ".join(map(str, range(20))): ([6], False),
     FILLER * 10_000 + SHORT: ([3], False),
 }
@@ -87,6 +88,30 @@ def test_an_alignment_runs_on_through_lists_of_values(spark):
     assert list(map(tuple, found)) == [case[1:] for case in cases]
 
 
+def test_items_shorter_than_a_window_are_found_whole_and_word_for_word(spark):
+    capital = "What is the capital of Burkina Faso?"
+    items = [capital, "Define osmosis.", "Photosynthesis", "define OSMOSIS", "?!", SHORT]
+    # The items found in each text, and the longest match.
+    cases = [
+        (capital, [0], 7),
+        (f"{FILLER}{capital.upper().replace(' ', ', ')} {capital} {FILLER}", [0], 7),
+        (f"{FILLER}photosynthesis", [2], 1),
+        (f"Define osmosis! {SHORT}", [1, 3, 5], 9),
+        ("What is the capital of Sierra Leone?", [], 0),
+        ("What is the capital of Burkina", [], 0),
+        ("Redefine osmosis?!", [], 0),
+        ("", [], 0),
+        (None, [], 0),
+    ]
+    docs = documents(spark, enumerate(case[0] for case in cases))
+    benchmark = local_table(spark, enumerate(items), "item_id long, text string")
+    report = contamination_report(docs, benchmark).orderBy("doc_id").collect()
+    assert [(row.item_ids, row.longest_match) for row in report] == [case[1:] for case in cases]
+    assert not any(row.reparameterised for row in report)
+    kept = bag(drop_contaminated(docs, benchmark), "text")
+    assert kept == {(text,): 1 for text, found, _ in cases if not found}
+
+
 def test_rows_are_judged_by_their_own_text_and_keep_their_columns(spark, benchmark):
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, FILLER), (20, FILLER)]
     leaks = [(20, FACT), (21, SHORT), (21, SHORT), (None, FACT)]
