@@ -22,7 +22,7 @@ from meterhouse.llm import arrays, tasks
 from meterhouse.llm.byte_level import PieceSplitter, Vocabulary
 from meterhouse.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from meterhouse.llm.merges import Merger
-from meterhouse.session import scratch_tables
+from meterhouse.session import scratch_tables, share_file
 
 LEXICON_WORDS = 50_000
 _ENCODED = "doc_id long, n_tokens long, token_ids binary"
@@ -109,7 +109,7 @@ def _encoder(
     entries = dict(zip(words, merger.encode(pa.array(words, pa.binary())).to_pylist(), strict=True))
     entries |= {token: [number] for token, number in vocabulary.specials.items()}
     file_name = f"lexicon-{uuid.uuid4().hex}.bin"
-    spark.sparkContext.addFile(tasks.share_file(spark, file_name, compile_lexicon(entries)))
+    spark.sparkContext.addFile(share_file(spark, file_name, compile_lexicon(entries)))
     tools = spark.sparkContext.broadcast((splitter, merger))
 
     def encode_slice(rows: pa.RecordBatch) -> tasks.Columns:

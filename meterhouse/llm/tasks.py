@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterhouse.llm import arrays
-from meterhouse.session import scratch_path
-from meterhouse.sources.filesystem import Folder
+from meterhouse.session import supply_package
 
 # Working arrays take some tens of bytes per byte of text, so batches are cut to about this size.
 SLICE_BYTES = 2 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied = weakref.WeakSet()
-_supply_lock = threading.Lock()
-
 
 def documents(docs: DataFrame) -> DataFrame:
     """The id and the text, with a ``version`` that tells apart rows that share an id."""
@@ -123,31 +113,11 @@ def struct_udf(
     return F.arrow_udf(each_batch, schema)
 
 
-def share_file(spark: SparkSession, name: str, content: bytes) -> str:
-    """Put a file into the shared folder, and return its path."""
-    folder = Folder(spark, scratch_path(spark, "file"))
-    folder.create_bytes(name, content)
-    return folder / name
-
-
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _supply_package(spark)
+    supply_package(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _supply_package(spark: SparkSession) -> None:
-    """Send the library to the executors once, unless it came as an archive that they have too."""
-    with _supply_lock:
-        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-        spark.sparkContext.addPyFile(share_file(spark, "meterhouse-code.zip", content.getvalue()))
-        _supplied.add(spark.sparkContext)
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), schema=schema)
 

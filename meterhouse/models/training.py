@@ -18,6 +18,8 @@ from meterhouse.config import DEFAULT_SEED
 from meterhouse.errors import NotEnoughDataError
 from meterhouse.execution import run_together
 from meterhouse.functions.frames import local_table
+from meterhouse.models import ensembles
+from meterhouse.models.pooling import Pools
 from meterhouse.operators.sampling import draw_lots
 from meterhouse.session import materialize
 
@@ -26,6 +28,9 @@ log = logging.getLogger(__name__)
 _MAX_BINS = 128
 _MIN_ROWS_PER_TASK = 32_000
 _MAX_ROWS_PER_TASK = 2_000_000
+# With fewer rows or more features, few rows share all their bins and pooling saves nothing.
+_MIN_POOLED_ROWS = 500_000
+_MAX_POOLED_FEATURES = 8
 
 
 def forest(trees: int, depth: int) -> RandomForestRegressor:
@@ -55,12 +60,17 @@ class Problem:
     features: Sequence[str]
     candidates: Mapping[str, Estimator]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns in which :meth:`pipeline` holds the features for the trees."""
+        return [f"{name}_input" for name in self.features]
+
     def pipeline(self, *models: Model) -> PipelineModel:
         """Takes rows with the features to their vector, and on to the models' predictions.
 
         Trees refuse an infinite reading, so it enters the vector as a huge finite one.
         """
-        inputs = [f"{name}_input" for name in self.features]
+        inputs = self.inputs
         held = (f"if(abs({n}) = double('inf'), sign({n}) * 1e300, {n})" for n in self.features)
         columns = ", ".join(f"{sql} AS {name}" for sql, name in zip(held, inputs, strict=True))
         finite = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
@@ -73,6 +83,8 @@ class Problem:
         for side in ("train", "test"):
             if side not in sizes:
                 raise NotEnoughDataError(f"the {self.name} model has no rows to {side} on")
+        if self._is_worth_pooling(sizes["train"]):
+            return self._pooled_examples(rows, sizes)
         columns = [*self.features, self.target]
         # Random draws are seeded per task, so the layout must follow from the rows alone.
         train = (
@@ -91,17 +103,39 @@ class Problem:
         estimator = self.candidates[candidate].setParams(
             predictionCol=f"pred_{candidate}", maxBins=_MAX_BINS, seed=seed
         )
+        if examples.pools:
+            return ensembles.fit(estimator, examples.pools)
         return estimator.fit(examples.train)
 
+    def _is_worth_pooling(self, train_rows: int) -> bool:
+        return (
+            train_rows >= _MIN_POOLED_ROWS
+            and len(self.features) <= _MAX_POOLED_FEATURES
+            and all(map(ensembles.can_fit, self.candidates.values()))
+        )
+
+    def _pooled_examples(self, rows: DataFrame, sizes: Mapping[str, int]) -> Examples:
+        encoded, label = self.pipeline().transform(rows), F.col(self.target).alias("label")
+        train, test = (
+            encoded.where(F.col("split") == side).select("features", label, *self.inputs)
+            for side in ("train", "test")
+        )
+        pools = Pools.of(train, self.inputs, sizes["train"], _MAX_BINS)
+        return Examples(train, test, sizes["train"], sizes["test"], pools)
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Both sides of a split as ``features`` and ``label``, and their sizes."""
+    """Both sides of a split as ``features`` and ``label``, and their sizes.
+
+    Many training rows also come as ``pools``, which spare the trees a pass over them per level.
+    """
 
     train: DataFrame
     test: DataFrame
     train_rows: int
     test_rows: int
+    pools: Pools | None = None
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +35,9 @@ SESSION_SETTINGS = {
 Store = Callable[[DataFrame], DataFrame]
 
 _settings_lock = threading.Lock()
+_PACKAGE = Path(__file__).resolve().parent
+_supplied = weakref.WeakSet()
+_supply_lock = threading.Lock()
 
 
 def build_session(
@@ -66,6 +73,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a file into the shared folder, and return its path."""
+    folder = Folder(spark, scratch_path(spark, "file"))
+    folder.create_bytes(name, content)
+    return folder / name
+
+
+def supply_package(spark: SparkSession) -> None:
+    """Send the library to the executors once, unless it came as an archive that they have too."""
+    with _supply_lock:
+        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
+        spark.sparkContext.addPyFile(share_file(spark, "meterhouse-code.zip", content.getvalue()))
+        _supplied.add(spark.sparkContext)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
