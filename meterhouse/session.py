@@ -10,6 +10,7 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -20,21 +21,23 @@ from meterhouse.errors import MeterhouseError
 from meterhouse.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task's rows fall into a few months, so it can keep a file open for each and skip the sort.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # Results do not depend on any of these.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A task's rows fall into a few months, so it can keep a file open for each and skip the sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    **PARTITIONED_WRITE_SETTINGS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Store = Callable[[DataFrame], DataFrame]
 
 _settings_lock = threading.Lock()
+_setting_users = weakref.WeakKeyDictionary()
 _PACKAGE = Path(__file__).resolve().parent
 _supplied = weakref.WeakSet()
 _supply_lock = threading.Lock()
@@ -113,7 +116,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """
 
     def store(frame: DataFrame) -> DataFrame:
-        with _releasing_shuffles(spark):
+        with default_settings(spark, _SCRATCH_SETTINGS):
             return _as_table(frame, f"{folder}/{uuid.uuid4().hex}")
 
     with Folder(spark, shared_folder(spark)).temporary_subfolder("scratch") as folder:
@@ -121,17 +124,22 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has made its own choice, or another thread is seeing to it."""
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for which the session has made no choice, while any thread needs them."""
     with _settings_lock:
-        is_ours = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
-        if is_ours:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        users = _setting_users.setdefault(spark, Counter())
+        ours = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+        users.update(ours)
     try:
         yield
     finally:
-        if is_ours:
-            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        with _settings_lock:
+            users.subtract(ours)
+            for key in ours:
+                if not users[key]:
+                    spark.conf.unset(key)
 
 
 def _as_table(frame: DataFrame, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import MissingInputError
+from meterhouse.session import PARTITIONED_WRITE_SETTINGS, default_settings
 from meterhouse.sources.filesystem import Folder, escape_glob
 
 Notes = Mapping[str, Any]
@@ -110,7 +111,8 @@ class Dataset(VersionedFolder):
         """Write ``rows`` without publishing them, so that they can be checked first."""
         base, commit = self.manifest(), self.next_commit()
         writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format]).partitionBy(*partition_by)
-        writer.save(self.folder / commit, self.file_format)
+        with default_settings(self.spark, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
+            writer.save(self.folder / commit, self.file_format)
         leaves = "/".join([commit, *(f"{column}=*" for column in partition_by)])
         return Draft(self, base, self.folder.find(leaves), rows.schema)
 

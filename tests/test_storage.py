@@ -7,13 +7,14 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterhouse import Lake
 from meterhouse.errors import MeterhouseError, MissingInputError, SchemaError
 from meterhouse.execution import Retry
 from meterhouse.functions.frames import local_table
-from meterhouse.session import CHECKPOINT_SETTING, scratch_tables, shared_folder
+from meterhouse.session import CHECKPOINT_SETTING, default_settings, scratch_tables, shared_folder
 from meterhouse.sources.dataset import Dataset
 from meterhouse.sources.running import RunningTable, change_since
 from tests.checks import stored_files
@@ -115,3 +116,31 @@ def test_only_passing_failures_are_retried(error, attempts):
     with pytest.raises(error):
         Retry(retries=2, pause_seconds=0).run("step", step)
     assert len(calls) == attempts
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "16"), ("0", "0")])
+def test_partitioned_writes_skip_the_sort_unless_told(spark, tmp_path, monkeypatch, chosen, used):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    save, seen = DataFrameWriter.save, []
+
+    def note_and_save(writer, *arguments):
+        seen.append(session.conf.get(setting))
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    rows = session.range(40, numPartitions=1).withColumn("month", F.col("id") % 20)
+    draft = Dataset(session, str(tmp_path / "trips")).draft(rows, ["month"])
+    assert (seen, session.conf.get(setting, None)) == ([used], chosen)
+    assert ids(draft.read()) == list(range(40))
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    first, second = (default_settings(spark, {"meterhouse.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("meterhouse.example") == "on"
+    assert spark.conf.get("meterhouse.example", None) is None
