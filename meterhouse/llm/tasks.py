@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -17,7 +19,7 @@ from meterhouse.llm import arrays
 from meterhouse.session import supply_package
 
 # Working arrays take some tens of bytes per byte of text, so batches are cut to about this size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -56,7 +58,8 @@ def map_partitions(
 
     def each_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (rows for batch in batches for rows in slices(batch, column, size))
-        return (_batch(columns, target) for columns in function(parts))
+        yield from (_batch(columns, target) for columns in function(parts))
+        _release_memory()
 
     each_partition.__name__ = _name(function)
     return frame.mapInArrow(each_partition, schema)
@@ -89,6 +92,8 @@ def map_groups(
 
     def each_group(table):
         columns = function(pa.concat_batches(table.to_batches()))
+        if table.get_total_buffer_size() > SLICE_BYTES:
+            _release_memory()
         return pa.Table.from_batches([_batch(columns, target)])
 
     each_group.__name__ = _name(function)
@@ -107,6 +112,7 @@ def struct_udf(
     def each_batch(structs):
         batch = pa.RecordBatch.from_struct_array(structs)
         parts = [_batch(function(rows), target) for rows in slices(batch, column)]
+        _release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     each_batch.__name__ = _name(function)
@@ -118,6 +124,13 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), schema=schema)
 

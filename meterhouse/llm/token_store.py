@@ -23,6 +23,7 @@ from meterhouse.llm import arrays, tasks
 from meterhouse.llm.byte_level import PieceSplitter, Vocabulary, spelled
 from meterhouse.llm.wavelet import WaveletMatrix, build_planes
 
+_TEXT_BYTES = 2 << 20
 _SHARD = (
     "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, alphabet array<int>, "
     "planes binary"
@@ -70,7 +71,7 @@ class TokenStore:
 
         order = [F.asc_nulls_last("doc_id"), "version"]
         ordered = tasks.documents(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-        slice_bytes = min(shard_tokens, tasks.SLICE_BYTES)
+        slice_bytes = min(shard_tokens, _TEXT_BYTES)
         shards = tasks.map_partitions(ordered, build_shards, _SHARD, size=slice_bytes)
         writer = shards.withColumn("part", F.spark_partition_id()).write
         writer.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")

@@ -21,7 +21,11 @@ from meterhouse.errors import MeterhouseError
 from meterhouse.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SCRATCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 # A task's rows fall into a few months, so it can keep a file open for each and skip the sort.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
