@@ -1,15 +1,18 @@
 """Random forests and boosted trees over pooled rows, with the settings of a Spark ML estimator.
 
 Spark ML could take the pools as weighted rows, but its trees would then draw whole pools. Here each
-tree draws single rows. Every level is one aggregation of the drawn pools by node and bin.
+tree draws single rows. One read of the rows serves the draws of several trees. After that, every
+level is one aggregation of the drawn pools by node and bin, in as many tasks as the pools need.
 """
 
 from __future__ import annotations
 
+import gc
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import replace
-from functools import partial
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -19,8 +22,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from meterhouse.models.pooling import Block, Pools
 from meterhouse.models.trees import Tree, TreeSum
 
-# A tree's number, the bins of some pools, and their drawn rows and sums of what is left to predict.
-Sample = tuple[int, np.ndarray, np.ndarray]
 # A tree over bin numbers, and by how much each feature lowered its squared error.
 Grown = tuple[Tree, np.ndarray]
 
@@ -38,6 +39,28 @@ _REQUIRED_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Sample:
+    """The ``bins`` of some pools, what is ``predicted`` for them so far, and what trees drew.
+
+    ``draws`` has, under a tree's number, each pool's drawn rows and the sum of their labels.
+    """
+
+    bins: np.ndarray
+    draws: dict[int, tuple[np.ndarray, np.ndarray]]
+    predicted: np.ndarray | float = 0.0
+
+    def after(self, trees: Sequence[Tree]) -> Sample:
+        """With the predictions of further trees added."""
+        predicted = sum((tree.predict(self.bins) for tree in trees), self.predicted)
+        return replace(self, predicted=predicted)
+
+    def left_for(self, number: int, trees: Sequence[Tree]) -> Sample:
+        """One tree's draw, with the sums of what is left to predict after further ``trees``."""
+        counts, sums = self.draws[number]
+        return Sample(self.bins, {number: (counts, sums - counts * self.after(trees).predicted)})
+
+
 def can_fit(estimator: Estimator) -> bool:
     """Whether :func:`fit` honours the estimator's settings."""
     settings = {param.name: value for param, value in estimator.extractParamMap().items()}
@@ -66,31 +89,37 @@ def _bag(forest: RandomForestRegressor, pools: Pools) -> list[Grown]:
     size, grown = forest.getNumTrees(), []
     draw = (forest.getSubsamplingRate(), forest.getBootstrap(), forest.getSeed())
     for numbers in _in_groups(size):
-        samples = pools.blocks.flatMap(partial(_samples, numbers=numbers, draw=draw))
-        grown += _grow(samples, numbers, forest.getMaxDepth(), pools.widths)
+        with _drawn(pools, numbers, draw) as samples:
+            grown += _grow(samples, numbers, forest.getMaxDepth(), pools.widths)
     return [(_scaled(tree, 1 / size), gains / (gains.sum() or 1)) for tree, gains in grown]
 
 
 def _boost(boosting: GBTRegressor, pools: Pools) -> list[Grown]:
     """As in Spark ML, the first tree fits the labels and the others the squared error's slope."""
-    draw = (boosting.getSubsamplingRate(), False, boosting.getSeed())
-    blocks, recent, grown = pools.blocks, [], []
-    with ExitStack() as kept:
-        for numbers in _in_groups(boosting.getMaxIter()):
-            advanced = blocks.map(partial(_advanced, trees=tuple(recent)))
-            kept.enter_context(_cached(advanced)).count()
-            blocks.unpersist()
-            blocks, recent = advanced, []
+    draw, grown = (boosting.getSubsamplingRate(), False, boosting.getSeed()), []
+    for numbers in _in_groups(boosting.getMaxIter()):
+        with _drawn(pools, numbers, draw, [tree for tree, _ in grown]) as samples:
             for number in numbers:
-                sample = partial(_samples, numbers=[number], draw=draw, trees=tuple(recent))
-                samples = blocks.flatMap(sample)
-                [(tree, gains)] = _grow(samples, [number], boosting.getMaxDepth(), pools.widths)
+                recent = [tree for tree, _ in grown[numbers.start :]]
+                rest = samples.map(partial(Sample.left_for, number=number, trees=recent))
+                with _cached(rest):
+                    [(tree, gains)] = _grow(rest, [number], boosting.getMaxDepth(), pools.widths)
                 slope, step = (2, boosting.getStepSize()) if number else (1, 1)
-                recent.append(_scaled(tree, slope * step))
-                grown.append((recent[-1], gains * slope**2))
+                grown.append((_scaled(tree, slope * step), gains * slope**2))
     return grown
 
 
+@contextmanager
+def _drawn(
+    pools: Pools, numbers: Sequence[int], draw: tuple[float, bool, int], trees: Sequence[Tree] = ()
+) -> Iterator[RDD[Sample]]:
+    """Draw for several trees in the tasks that hold the rows, and hand on to those of the pools."""
+    sample = partial(_samples, numbers=numbers, draw=draw, trees=trees)
+    with _cached(pools.blocks.mapPartitions(sample)) as samples:
+        samples.count()
+        yield samples.coalesce(pools.tasks)
+
+
 def _grow(
     samples: RDD[Sample], numbers: Sequence[int], depth: int, widths: Sequence[int]
 ) -> list[Grown]:
@@ -98,49 +127,87 @@ def _grow(
     trees = dict.fromkeys(numbers, Tree((), np.zeros(1)))
     gains = {number: np.zeros(len(widths)) for number in numbers}
     choose = partial(_best_splits, widths=widths)
-    with _cached(samples):
-        for _ in range(depth):
-            parts = samples.mapPartitions(partial(_histograms, trees=dict(trees), widths=widths))
-            if len(numbers) == 1:
-                number, histogram = parts.reduce(lambda a, b: (a[0], a[1] + b[1]))
-                splits = [(number, choose(histogram))]
-            else:
-                splits = parts.reduceByKey(np.add, len(numbers)).mapValues(choose).collect()
-            for number, (features, bins, values, gain) in splits:
-                trees[number] = Tree((*trees[number].levels, (features, bins)), values)
-                gains[number] += np.bincount(features, gain, len(widths))
+    for _ in range(depth):
+        parts = samples.mapPartitions(partial(_histograms, trees=dict(trees), widths=widths))
+        if len(numbers) == 1:
+            number, histogram = parts.reduce(lambda a, b: (a[0], a[1] + b[1]))
+            splits = [(number, choose(histogram))]
+        else:
+            splits = parts.reduceByKey(np.add, len(numbers)).mapValues(choose).collect()
+        for number, (features, bins, values, gain) in splits:
+            trees[number] = Tree((*trees[number].levels, (features, bins)), values)
+            gains[number] += np.bincount(features, gain, len(widths))
     return [(trees[number], gains[number]) for number in numbers]
 
 
-def _advanced(block: Block, trees: Sequence[Tree]) -> Block:
-    predicted = sum((tree.predict(block.bins) for tree in trees), block.predicted)
-    return replace(block, predicted=predicted)
-
-
 def _samples(
-    block: Block, numbers: Sequence[int], draw: tuple[float, bool, int], trees: Sequence[Tree] = ()
+    blocks: Iterable[Block],
+    numbers: Sequence[int],
+    draw: tuple[float, bool, int],
+    trees: Sequence[Tree],
 ) -> Iterator[Sample]:
-    predicted = _advanced(block, trees).predicted
-    for number in numbers:
-        totals = block.draw(*draw, number)
-        totals[1] -= totals[0] * predicted
-        yield number, block.bins, totals
+    """One sample of all pools in a task's blocks, whose rows are read a block at a time."""
+    rate, with_replacement, _ = draw
+    # Trees that take every row share the first one's totals.
+    distinct = numbers if with_replacement or rate < 1 else numbers[:1]
+    bins, totals, draws = [], {number: [] for number in distinct}, {}
+    for block in blocks:
+        bins.append(block.bins)
+        for number in distinct:
+            totals[number].append(block.draw(*draw, number))
+    if bins:
+        for number in distinct:
+            counts, sums = np.hstack(totals.pop(number))
+            draws[number] = counts.astype(np.min_scalar_type(int(counts.max()))), sums
+        shared = dict.fromkeys(numbers, draws[numbers[0]])
+        yield Sample(np.hstack(bins), shared | draws).after(trees)
 
 
 def _histograms(
     samples: Iterable[Sample], trees: dict[int, Tree], widths: Sequence[int]
 ) -> Iterable[tuple[int, np.ndarray]]:
     """Each tree's rows and sums by leaf and bin, with the bins of all features side by side."""
+    _freeze_loaded_modules()
     histograms = {n: np.zeros((2, len(tree.values), sum(widths))) for n, tree in trees.items()}
-    for number, bins, totals in samples:
-        leaves = trees[number].leaves(bins)
-        for histogram, line in zip(_by_feature(histograms[number], widths), bins, strict=True):
-            places = leaves * histogram.shape[2] + line
-            for part, weights in zip(histogram, totals, strict=True):
-                part += np.bincount(places, weights, part.size).reshape(part.shape)
+    for sample in samples:
+        bundles = _bundles(sample.bins, widths)
+        for number, (counts, sums) in sample.draws.items():
+            tree, totals, parts = trees[number], (counts.astype(float), sums), []
+            starts, leaves = tree.leaves(sample.bins) * max(widths), len(tree.values)
+            for codes, shape in bundles:
+                places = starts + codes
+                joint = np.stack([np.bincount(places, t, leaves * max(widths)) for t in totals])
+                parts += _margins(joint.reshape(2, leaves, -1), shape)
+            histograms[number] += np.concatenate(parts, axis=2)
     return histograms.items()
 
 
+def _bundles(bins: np.ndarray, widths: Sequence[int]) -> list[tuple[np.ndarray, list[int]]]:
+    """Codes and widths of the features. Neighbours with few bins, such as flags, share a code."""
+    bundles = []
+    for line, width in zip(bins, widths, strict=True):
+        if bundles and math.prod(bundles[-1][1]) * width <= max(widths):
+            codes, shape = bundles.pop()
+            bundles.append((codes * width + line, [*shape, width]))
+        else:
+            bundles.append((line, [width]))
+    return bundles
+
+
+def _margins(joint: np.ndarray, shape: Sequence[int]) -> list[np.ndarray]:
+    """The histogram of each feature of a bundle, from that of their shared code."""
+    cells = joint[:, :, : math.prod(shape)].reshape(*joint.shape[:2], *shape)
+    axes = range(2, cells.ndim)
+    return [cells.sum(tuple(other for other in axes if other != axis)) for axis in axes]
+
+
+@cache
+def _freeze_loaded_modules() -> None:
+    """Keep the imports out of the garbage collection after each task, which outlasts a level."""
+    gc.collect()
+    gc.freeze()
+
+
 def _best_splits(histogram: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, ...]:
     """Each leaf's best feature and last bin to the left, its children's means, and the gain.
 

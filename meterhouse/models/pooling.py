@@ -26,11 +26,12 @@ _BANDS_PER_E_FOLD = 1_000
 _ROWS_PER_BLOCK = 1_000_000
 _MIN_ROWS_PER_TASK = 500_000
 _MAX_ROWS_PER_TASK = 16_000_000
+_POOLS_PER_TASK = 300_000
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some pools: their ``bins``, one line per feature, and what is ``predicted`` for them so far.
+    """Some pools: their ``bins``, one line per feature, and their rows.
 
     The rows of pool ``i`` are the ``copies`` of the ``labels`` from ``starts[i]`` to the next.
     """
@@ -40,7 +41,6 @@ class Block:
     starts: np.ndarray
     labels: np.ndarray
     copies: np.ndarray
-    predicted: np.ndarray | float = 0.0
 
     def draw(self, rate: float, with_replacement: bool, seed: int, tree: int) -> np.ndarray:
         """Draw every row on its own; gives each pool's drawn rows and the sum of their labels."""
@@ -58,11 +58,15 @@ class Block:
 
 @dataclass(frozen=True)
 class Pools:
-    """All training rows in stored ``blocks``. Bin ``b`` of feature ``f`` ends at ``edges[f][b]``."""
+    """All training rows in stored ``blocks``. Bin ``b`` of feature ``f`` ends at ``edges[f][b]``.
+
+    A pass over the pools without their rows is work for this many ``tasks``.
+    """
 
     features: Sequence[str]
     edges: Sequence[np.ndarray]
     blocks: RDD[Block]
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], size: int, bins: int) -> Pools:
@@ -79,7 +83,8 @@ class Pools:
         blocks = tasks * math.ceil(size / tasks / _ROWS_PER_BLOCK)
 
         def pack(table):
-            return pa.table({"content": [pickle.dumps(_block(table, shape))]})
+            block = _block(table, shape)
+            return pa.table({"pools": [len(block.starts)], "content": [pickle.dumps(block)]})
 
         supply_package(rows.sparkSession)
         packed = materialize(
@@ -90,9 +95,11 @@ class Pools:
             .withColumn("task", F.col("block") % tasks)
             .repartitionById(tasks, "task")
             .groupBy("task", "block")
-            .applyInArrow(pack, "content binary")
+            .applyInArrow(pack, "pools long, content binary")
         )
-        return cls(features, edges, packed.rdd.map(lambda row: pickle.loads(row.content)))
+        pools = packed.agg(F.sum("pools")).first()[0]
+        stored = packed.rdd.map(lambda row: pickle.loads(row.content))
+        return cls(features, edges, stored, math.ceil(pools / _POOLS_PER_TASK))
 
     @property
     def widths(self) -> list[int]:

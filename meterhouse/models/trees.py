@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from meterhouse.session import supply_package
 
 _LOSSES = {"squared": np.square, "absolute": np.abs}
+# Down to this depth, comparing bytes at every node is faster than following each row's own path.
+_COMPARED_LEVELS = 5
+_ROWS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,10 @@ class Tree:
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """Where each column of ``inputs``, which has one line per feature, ends up."""
         size = inputs.shape[1]
-        nodes, columns = np.zeros(size, np.intp), np.arange(size)
-        for features, thresholds in self.levels:
+        top = _COMPARED_LEVELS if inputs.itemsize == 1 else 0
+        nodes = _compared(self.levels[:top], inputs)
+        columns = np.arange(size if self.levels[top:] else 0)
+        for features, thresholds in self.levels[top:]:
             if len(features) == 1:
                 above = inputs[features[0]] > thresholds[0]
             else:
@@ -48,6 +53,31 @@ class Tree:
         return self.values.take(self.leaves(inputs))
 
 
+class Grid:
+    """The cells between all thresholds of some trees, and those ``trees`` as they apply to cells.
+
+    All rows of a cell end up in the same leaves, so each cell needs only one prediction.
+    """
+
+    def __init__(self, trees: Sequence[Tree], features: int) -> None:
+        levels = [level for tree in trees for level in tree.levels]
+        used, thresholds = map(np.concatenate, zip(*levels, strict=True))
+        self._cuts = [np.unique(thresholds[used == feature]) for feature in range(features)]
+        self.trees = [Tree([self._ranked(*level) for level in t.levels], t.values) for t in trees]
+
+    def cells(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct cells of the columns of ``inputs``, and which of them each column is in."""
+        shape = [len(cuts) + 1 for cuts in self._cuts]
+        ranks = [cuts.searchsorted(line) for cuts, line in zip(self._cuts, inputs, strict=True)]
+        cells, places = np.unique(np.ravel_multi_index(ranks, shape), return_inverse=True)
+        kind = np.min_scalar_type(max(shape))
+        return np.array(np.unravel_index(cells, shape), kind, order="C"), places
+
+    def _ranked(self, features: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
+        ranks = np.stack([cuts.searchsorted(thresholds) for cuts in self._cuts])
+        return features, ranks[features, np.arange(len(features))]
+
+
 class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """Predicts the sum of its trees, and answers like Spark's own tree ensembles."""
 
@@ -95,11 +125,12 @@ class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, Defa
         return [error for _, error in sorted(means.collect())]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees = self._trees()
+        grid = Grid(self._trees(), len(self.getInputCols()))
 
-        def sum_trees(rows):
-            inputs = _matrix(rows.flatten())
-            return pa.array(sum(tree.predict(inputs) for tree in trees))
+        def sum_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for inputs in _joined(_matrix(rows.flatten()) for rows in batches):
+                cells, places = grid.cells(inputs)
+                yield pa.array(sum(tree.predict(cells) for tree in grid.trees).take(places))
 
         supply_package(dataset.sparkSession)
         predicted = F.arrow_udf(sum_trees, "double")(F.struct(*self.getInputCols()))
@@ -112,6 +143,31 @@ class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, Defa
         ]
 
 
+def _compared(levels: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> np.ndarray:
+    """The nodes reached below the first levels: from the bottom up, each picks one of its sides."""
+    reached = list(np.arange(2 ** len(levels), dtype=np.uint8))
+    for features, thresholds in reversed(levels):
+        nodes = zip(features, thresholds.tolist(), reached[::2], reached[1::2], strict=True)
+        reached = [
+            left + (inputs[feature] > threshold).view(np.uint8) * (right - left)
+            for feature, threshold, left, right in nodes
+        ]
+    return np.full(inputs.shape[1], reached[0], np.intp)
+
+
+def _joined(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Put batches side by side, until they are large enough for many rows to share a cell."""
+    waiting, size = [], 0
+    for matrix in matrices:
+        waiting.append(matrix)
+        size += matrix.shape[1]
+        if size >= _ROWS_AT_ONCE:
+            yield np.hstack(waiting)
+            waiting, size = [], 0
+    if size:
+        yield np.hstack(waiting)
+
+
 def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     matrix = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
     if np.isnan(matrix).any():

@@ -8,11 +8,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 
-from meterhouse.models import ensembles, training
+from meterhouse.models import ensembles, training, trees
 from meterhouse.models.fare import fare_problem
 from meterhouse.models.pooling import Pools
 from meterhouse.models.training import Problem, compare, forest
-from meterhouse.models.trees import TreeSum
+from meterhouse.models.trees import Grid, Tree, TreeSum
 
 
 @pytest.fixture
@@ -100,3 +100,61 @@ def test_models_ignore_the_layout_and_predict_alike_when_stored(problem, rows, t
     columns = ["miles", "degrees", *(f"pred_{name}" for name in problem.candidates)]
     expected, found = (sorted(side.select(columns).collect()) for side in (first.predicted, stored))
     assert np.allclose(found, expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize("rate", [1, 0.8])
+def test_boosting_reads_the_rows_once_for_a_group_of_trees(spark, problem, rows, monkeypatch, rate):
+    pools, reads = problem.examples(rows).pools, spark.sparkContext.accumulator(0)
+
+    class Counted(type(pools.blocks.first())):
+        def __setstate__(self, state):
+            reads.add(1)
+            vars(self).update(state)
+
+    def counted(block):
+        reads.add(1)
+        return Counted(**vars(block))
+
+    boosting = GBTRegressor(maxIter=4, maxDepth=2, subsamplingRate=rate, seed=1)
+    grouped = ensembles.fit(boosting, replace(pools, blocks=pools.blocks.map(counted)))
+    assert reads.value == 2 * pools.blocks.count()
+    monkeypatch.setattr(ensembles, "_TREES_AT_ONCE", 1)
+    singly = ensembles.fit(boosting, pools).featureImportances.toArray()
+    assert grouped.featureImportances.toArray() == pytest.approx(singly, rel=1e-9)
+
+
+def random_tree(random, depth, features, thresholds):
+    sizes = [2**level for level in range(depth)]
+    levels = [(random.integers(features, size=n), random.choice(thresholds, n)) for n in sizes]
+    return Tree(levels, random.normal(size=2**depth))
+
+
+@pytest.mark.parametrize("depth", [0, 3, 7])
+def test_flags_that_share_a_code_keep_their_own_histograms(monkeypatch, depth):
+    monkeypatch.setattr(ensembles, "_freeze_loaded_modules", lambda: None)
+    random, widths = np.random.default_rng(depth), [2, 16, 2, 3, 2, 2]
+    bins = np.array([random.integers(width, size=500) for width in widths], np.uint8)
+    totals = random.integers(5, size=500), random.normal(size=500)
+    tree = random_tree(random, depth, len(widths), np.arange(3))
+    [(_, found)] = ensembles._histograms([ensembles.Sample(bins, {0: totals})], {0: tree}, widths)
+    expected, leaves = np.zeros_like(found), tree.leaves(bins.astype(float))
+    for line, start in zip(bins, np.cumsum(widths) - widths, strict=True):
+        for part, weights in zip(expected, totals, strict=True):
+            np.add.at(part, (leaves, start + line), weights)
+    assert np.allclose(found, expected)
+
+
+def test_rows_are_priced_once_a_cell_and_as_if_one_by_one(spark, monkeypatch):
+    random, thresholds = np.random.default_rng(2), np.array([-1.5, 0, 2, np.inf])
+    grown = [random_tree(random, depth, 2, thresholds) for depth in (1, 5, 8)]
+    inputs = random.integers(-8, 9, (3, 25_000)) / 2
+    assert Grid(grown, 3).cells(inputs)[0].shape == (3, 16)
+    rows = spark.createDataFrame(pd.DataFrame(inputs.T, columns=list("abc"))).coalesce(1)
+    model = TreeSum.of(grown, np.ones(3), "abc", "price")
+    found = [row.price for row in model.transform(rows).collect()]
+    assert found == list(sum(tree.predict(inputs) for tree in grown))
+    assert model.transform(rows.where("a > 99")).collect() == []
+    monkeypatch.setattr(trees, "_ROWS_AT_ONCE", 7_000)
+    joined = list(trees._joined(np.hsplit(inputs, 5)))
+    assert [part.shape[1] for part in joined] == [10_000, 10_000, 5_000]
+    assert np.array_equal(np.hstack(joined), inputs)
