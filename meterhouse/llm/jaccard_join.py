@@ -69,12 +69,17 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     """
     texts = tasks.documents(docs)
     with scratch_tables(docs.sparkSession) as store:
-        profiles = tasks.map_slices(texts, partial(_profiles, settings=settings), _PROFILE)
-        profiles = store(profiles.withColumn("set_id", F.monotonically_increasing_id()))
-        originals = store(_originals(profiles))
-        candidates = store(_without_loners(originals, profiles))
+        # Heads and shared shingles take the most disk, so each goes as soon as its step is done.
+        with scratch_tables(docs.sparkSession) as briefly:
+            heads = tasks.map_slices(texts, partial(_profiles, settings=settings), _PROFILE)
+            heads = briefly(heads.withColumn("set_id", F.monotonically_increasing_id()))
+            profiles = store(heads.drop("head"))
+            originals = store(_originals(profiles))
+            candidates = store(_without_loners(originals, heads))
         sets = store(_sets(texts, candidates, settings.shingle_words))
-        outlines = store(_outlines(sets, settings.threshold, store).join(candidates, "set_id"))
+        with scratch_tables(docs.sparkSession) as briefly:
+            outlines = _outlines(sets, settings.threshold, briefly)
+            outlines = store(outlines.join(candidates, "set_id"))
         links = _links(outlines, sets, settings, store)
         return materialize_as_table(_classes(profiles, originals, links, store))
 
@@ -175,11 +180,11 @@ def _outlines(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
         F.explode("shingles").alias("shingle"),
     )
     counts = store(held.groupBy("shingle").count().filter(F.col("count") > 1))
+    # Stored, so that the shuffle by shingle is released before the one by set is written.
+    shared = store(SkewedRows(held, "shingle").join(counts))
     frequent_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
     return (
-        SkewedRows(held, "shingle")
-        .join(counts)
-        .repartition("set_id")
+        shared.repartition("set_id")
         .groupBy("set_id", "n_shingles")
         .agg(frequent_first["shingle"].alias("shared"))
         .filter(n_shared >= needed)

@@ -4,9 +4,12 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from meterhouse import session
 from meterhouse.functions.frames import local_table
 from meterhouse.llm import jaccard_join, metric_join, queries
 from meterhouse.llm.components import connected_components
@@ -194,3 +197,29 @@ def test_an_empty_table_has_no_classes_and_a_similarity_of_zero_is_refused(spark
 def test_the_job_matches_its_definition(spark, city_dir):
     found = records(queries.jaccard_components(spark, city_dir))
     assert_same_rows(found, defined("jaccard_components", city_dir))
+
+
+def test_tables_of_shingles_are_gone_before_the_next_step_needs_the_disk(spark, monkeypatch):
+    tables, on_disk, as_table = {}, {}, session._as_table
+
+    def noted(frame, path):
+        tables[urlparse(path).path] = frame.columns
+        return as_table(frame, path)
+
+    def watched(step):
+        def run(*arguments):
+            result = step(*arguments)
+            on_disk[step.__name__] = [set(tables[path]) for path in tables if Path(path).exists()]
+            return result
+
+        return run
+
+    monkeypatch.setattr(session, "_as_table", noted)
+    for step in (jaccard_join._outlines, jaccard_join._links):
+        monkeypatch.setattr(jaccard_join, step.__name__, watched(step))
+    words = prose(random.Random(1), 100)
+    rows = [(1, " ".join(words)), (2, " ".join(words[1:]))]
+    assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows, JaccardSettings())
+    assert not any("head" in columns for columns in on_disk["_outlines"])
+    assert {"set_id", "n_shingles", "shingle", "count"} in on_disk["_outlines"]
+    assert not any({"shingle", "count"} <= columns for columns in on_disk["_links"])
