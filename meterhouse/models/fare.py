@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from meterhouse.config import DEFAULT_SEED, DEFAULT_SELECTION, Selection
 from meterhouse.execution import run_together
 from meterhouse.functions.frames import local_table
 from meterhouse.models.features import FARE_FEATURES, fare_split
-from meterhouse.models.training import Comparison, Problem, compare, forest
+from meterhouse.models.training import Comparison, Examples, Problem, compare, forest
 from meterhouse.sources.dataset import Manifest, VersionedFolder, require
 from meterhouse.sources.lake import Lake
 
@@ -90,18 +90,26 @@ def boosting_curve(star: Star, seed: int = DEFAULT_SEED) -> DataFrame:
     problem = fare_problem()
     examples = problem.examples(fare_split(star, seed=seed), seed)
     model = problem.fit("boosting", examples, seed)
-    steps = {
-        "train_mse": partial(model.evaluateEachIteration, examples.train, "squared"),
-        "test_mse": partial(model.evaluateEachIteration, examples.test, "squared"),
-        "test_mae": partial(model.evaluateEachIteration, examples.test, "absolute"),
-    }
-    errors = run_together(star.spark, steps)
-    train_rmse = [math.sqrt(mse) for mse in errors["train_mse"]]
-    test_rmse = [math.sqrt(mse) for mse in errors["test_mse"]]
+    train_mse, test_mse, test_mae = _errors_by_round(model, examples)
+    train_rmse = [math.sqrt(mse) for mse in train_mse]
+    test_rmse = [math.sqrt(mse) for mse in test_mse]
     best = test_rmse.index(min(test_rmse)) + 1
-    curve = enumerate(zip(train_rmse, test_rmse, errors["test_mae"], strict=True), start=1)
+    curve = enumerate(zip(train_rmse, test_rmse, test_mae, strict=True), start=1)
     return local_table(
         star.spark,
         [(trees, *point, trees == best) for trees, point in curve],
         "round_no int, train_rmse double, test_rmse double, test_mae double, is_best boolean",
     )
+
+
+def _errors_by_round(model: Model, examples: Examples) -> list[list[float]]:
+    """The squared training error, and the squared and absolute test errors, after each tree."""
+    if examples.pools:
+        test_errors = model.errors_by_round(examples.test, ["squared", "absolute"])
+        return [model.training_errors_by_round(examples.pools), *test_errors]
+    steps = {
+        "train_mse": partial(model.evaluateEachIteration, examples.train, "squared"),
+        "test_mse": partial(model.evaluateEachIteration, examples.test, "squared"),
+        "test_mae": partial(model.evaluateEachIteration, examples.test, "absolute"),
+    }
+    return list(run_together(examples.test.sparkSession, steps).values())

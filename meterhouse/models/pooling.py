@@ -55,6 +55,13 @@ class Block:
         counts = np.add.reduceat(drawn, self.starts, dtype=float)
         return np.stack([counts, np.add.reduceat(drawn * self.labels, self.starts)])
 
+    def moments(self) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each pool's rows and mean label, and all rows' squared deviation from their pool's."""
+        counts = np.add.reduceat(self.copies, self.starts, dtype=float)
+        means = np.add.reduceat(self.copies * self.labels, self.starts) / counts
+        deviations = self.labels - means.repeat(np.diff(self.starts, append=len(self.labels)))
+        return counts, means, (self.copies * deviations**2).sum()
+
 
 @dataclass(frozen=True)
 class Pools:

@@ -15,6 +15,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.models.pooling import Block, Pools
 from meterhouse.session import supply_package
 
 _LOSSES = {"squared": np.square, "absolute": np.abs}
@@ -103,26 +104,53 @@ class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, Defa
 
     def evaluateEachIteration(self, dataset: DataFrame, loss: str) -> list[float]:
         """The mean 'squared' or 'absolute' error against ``label`` after each tree, in one scan."""
-        trees, measure = self._trees(), _LOSSES[loss]
+        return self.errors_by_round(dataset, [loss])[0]
+
+    def errors_by_round(self, dataset: DataFrame, losses: Sequence[str]) -> list[list[float]]:
+        """:meth:`evaluateEachIteration` for each of several ``losses``, which share the scan."""
+        grid = Grid(self._trees(), len(self.getInputCols()))
+        measures = [_LOSSES[loss] for loss in losses]
 
         def sum_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            errors, rows = np.zeros(len(trees)), np.zeros(len(trees))
-            for batch in batches:
-                inputs, rest = _matrix(batch.columns[:-1]), _matrix(batch.columns[-1:])[0]
-                rows += len(batch)
-                for number, tree in enumerate(trees):
-                    rest -= tree.predict(inputs)
-                    errors[number] += measure(rest).sum()
-            yield pa.record_batch({"tree": np.arange(len(trees)), "error": errors, "rows": rows})
+            errors = np.zeros((len(grid.trees), len(measures)))
+            points, rows = np.arange(errors.size), np.zeros(errors.size)
+            for matrix in _joined(_matrix(batch.columns) for batch in batches):
+                (cells, places), rest = grid.cells(matrix[:-1]), matrix[-1]
+                rows += len(rest)
+                for number, tree in enumerate(grid.trees):
+                    rest -= tree.predict(cells).take(places)
+                    errors[number] += [measure(rest).sum() for measure in measures]
+            yield pa.record_batch({"point": points, "error": errors.ravel(), "rows": rows})
 
         supply_package(dataset.sparkSession)
         means = (
             dataset.select(*self.getInputCols(), "label")
-            .mapInArrow(sum_errors, "tree long, error double, rows double")
-            .groupBy("tree")
+            .mapInArrow(sum_errors, "point long, error double, rows double")
+            .groupBy("point")
             .agg(F.sum("error") / F.sum("rows"))
         )
-        return [error for _, error in sorted(means.collect())]
+        errors = [error for _, error in sorted(means.collect())]
+        return [errors[first :: len(losses)] for first in range(len(losses))]
+
+    def training_errors_by_round(self, pools: Pools) -> list[float]:
+        """The mean squared error after each tree, over all rows of the ``pools`` that it learned.
+
+        A pool's squared error is the spread of its labels, plus the error of their mean per row.
+        """
+        grid = Grid(self._trees(), len(self.getInputCols()))
+        bin_ends = [np.append(inner, np.inf) for inner in pools.edges]
+
+        def sum_errors(block: Block) -> np.ndarray:
+            counts, means, spread = block.moments()
+            inputs = [ends.take(line) for ends, line in zip(bin_ends, block.bins, strict=True)]
+            (cells, places), rest, errors = grid.cells(np.array(inputs)), means, []
+            for tree in grid.trees:
+                rest = rest - tree.predict(cells).take(places)
+                errors.append(spread + (counts * rest**2).sum())
+            return np.array([counts.sum(), *errors])
+
+        totals = pools.blocks.map(sum_errors).reduce(np.add)
+        return (totals[1:] / totals[0]).tolist()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         grid = Grid(self._trees(), len(self.getInputCols()))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 
-from meterhouse.models import ensembles, training, trees
+from meterhouse.models import ensembles, fare, training, trees
 from meterhouse.models.fare import fare_problem
 from meterhouse.models.pooling import Pools
 from meterhouse.models.training import Problem, compare, forest
@@ -158,3 +158,11 @@ def test_rows_are_priced_once_a_cell_and_as_if_one_by_one(spark, monkeypatch):
     joined = list(trees._joined(np.hsplit(inputs, 5)))
     assert [part.shape[1] for part in joined] == [10_000, 10_000, 5_000]
     assert np.array_equal(np.hstack(joined), inputs)
+
+
+def test_the_boosting_curve_takes_its_training_errors_from_the_pools(problem, rows):
+    examples = problem.examples(rows)
+    found = fare._errors_by_round(problem.fit("boosting", examples), replace(examples, train=None))
+    plain = problem.candidates["boosting"].fit(examples.train)
+    expected = fare._errors_by_round(plain, replace(examples, pools=None))
+    assert found == [pytest.approx(list(errors), rel=1e-9) for errors in expected]
