@@ -1,15 +1,17 @@
 """Random forests and boosted trees over pooled rows, with the settings of a Spark ML estimator.
 
 Spark ML could take the pools as weighted rows, but its trees would then draw whole pools. Here each
-tree draws single rows. One read of the rows serves the draws of several trees. After that, every
-level is one aggregation of the drawn pools by node and bin, in as many tasks as the pools need.
+tree draws single rows, in the tasks that hold them, and one read serves the draws of several trees.
+Only the totals of each pool go on. While these fit a task, it grows the whole group of trees, as a
+job takes longer to start than a level to compute. Beyond that, every level is one aggregation of
+the drawn pools by node and bin, in as many tasks as the pools need.
 """
 
 from __future__ import annotations
 
 import gc
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cache, partial
@@ -20,12 +22,16 @@ from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from meterhouse.models.pooling import Block, Pools
-from meterhouse.models.trees import Tree, TreeSum
+from meterhouse.models.trees import Tree, TreeSum, descend
 
 # A tree over bin numbers, and by how much each feature lowered its squared error.
 Grown = tuple[Tree, np.ndarray]
+# Each pool's code for its bins of some features, and how many bins each of those has.
+Bundle = tuple[np.ndarray, list[int]]
 
 _TREES_AT_ONCE = 10
+# With the totals of a group of trees, a pool takes about 200 bytes in the task that grows them.
+_MAX_GATHERED_POOLS = 2_000_000
 # Gains this close count as equal, so that the order of additions does not choose between them.
 _TIE = 1e-9
 _REQUIRED_SETTINGS = {
@@ -86,29 +92,41 @@ def fit(estimator: GBTRegressor | RandomForestRegressor, pools: Pools) -> TreeSu
 
 
 def _bag(forest: RandomForestRegressor, pools: Pools) -> list[Grown]:
-    size, grown = forest.getNumTrees(), []
+    size, depth, grown = forest.getNumTrees(), forest.getMaxDepth(), []
     draw = (forest.getSubsamplingRate(), forest.getBootstrap(), forest.getSeed())
     for numbers in _in_groups(size):
         with _drawn(pools, numbers, draw) as samples:
-            grown += _grow(samples, numbers, forest.getMaxDepth(), pools.widths)
+            grow = _grow_gathered if _can_gather(pools) else _grow
+            grown += grow(samples, numbers, depth, pools.widths)
     return [(_scaled(tree, 1 / size), gains / (gains.sum() or 1)) for tree, gains in grown]
 
 
 def _boost(boosting: GBTRegressor, pools: Pools) -> list[Grown]:
-    """As in Spark ML, the first tree fits the labels and the others the squared error's slope."""
     draw, grown = (boosting.getSubsamplingRate(), False, boosting.getSeed()), []
+    depth, step = boosting.getMaxDepth(), partial(_as_step, rate=boosting.getStepSize())
     for numbers in _in_groups(boosting.getMaxIter()):
         with _drawn(pools, numbers, draw, [tree for tree, _ in grown]) as samples:
+            if _can_gather(pools):
+                grown += _grow_gathered(samples, numbers, depth, pools.widths, step)
+                continue
             for number in numbers:
                 recent = [tree for tree, _ in grown[numbers.start :]]
                 rest = samples.map(partial(Sample.left_for, number=number, trees=recent))
                 with _cached(rest):
-                    [(tree, gains)] = _grow(rest, [number], boosting.getMaxDepth(), pools.widths)
-                slope, step = (2, boosting.getStepSize()) if number else (1, 1)
-                grown.append((_scaled(tree, slope * step), gains * slope**2))
+                    grown.append(step(number, *_grow(rest, [number], depth, pools.widths)))
     return grown
 
 
+def _as_step(number: int, grown: Grown, rate: float) -> Grown:
+    """As in Spark ML, the first tree fits the labels and the others the squared error's slope."""
+    (tree, gains), (slope, step) = grown, (2, rate) if number else (1, 1)
+    return _scaled(tree, slope * step), gains * slope**2
+
+
+def _can_gather(pools: Pools) -> bool:
+    return pools.size <= _MAX_GATHERED_POOLS
+
+
 @contextmanager
 def _drawn(
     pools: Pools, numbers: Sequence[int], draw: tuple[float, bool, int], trees: Sequence[Tree] = ()
@@ -140,6 +158,49 @@ def _grow(
     return [(trees[number], gains[number]) for number in numbers]
 
 
+def _grow_gathered(
+    samples: RDD[Sample],
+    numbers: Sequence[int],
+    depth: int,
+    widths: Sequence[int],
+    step: Callable[[int, Grown], Grown] | None = None,
+) -> list[Grown]:
+    """Grow trees in one job. With a boosting ``step``, each fits what those before it left."""
+
+    def grow(parts: Iterable[Sample]) -> Iterator[Grown]:
+        parts = list(parts)
+        bins = np.hstack([part.bins for part in parts])
+        predicted = np.hstack([np.broadcast_to(p.predicted, p.bins.shape[1]) for p in parts])
+        bundles = _bundles(bins, widths, 2 ** (depth - 1))
+        for number in numbers:
+            counts, sums = np.hstack([part.draws[number] for part in parts])
+            grown, leaves = _tree(bins, bundles, (counts, sums - counts * predicted), depth, widths)
+            if step:
+                grown = step(number, grown)
+                predicted += grown[0].values.take(leaves)
+            yield grown
+
+    return samples.coalesce(1).mapPartitions(grow).collect()
+
+
+def _tree(
+    bins: np.ndarray,
+    bundles: Sequence[Bundle],
+    totals: Sequence[np.ndarray],
+    depth: int,
+    widths: Sequence[int],
+) -> tuple[Grown, np.ndarray]:
+    """The tree for the ``totals`` of all pools, and the leaf of each pool."""
+    levels, gains, nodes = [], np.zeros(len(widths)), np.zeros(bins.shape[1], np.intp)
+    for level in range(depth):
+        histogram = _histogram(bundles, totals, nodes, 2**level)
+        features, last_bins, values, gain = _best_splits(histogram, widths)
+        levels.append((features, last_bins))
+        gains += np.bincount(features, gain, len(widths))
+        descend(nodes, features, last_bins.astype(bins.dtype), bins)
+    return (Tree(levels, values), gains), nodes
+
+
 def _samples(
     blocks: Iterable[Block],
     numbers: Sequence[int],
@@ -147,6 +208,7 @@ def _samples(
     trees: Sequence[Tree],
 ) -> Iterator[Sample]:
     """One sample of all pools in a task's blocks, whose rows are read a block at a time."""
+    _freeze_loaded_modules()
     rate, with_replacement, _ = draw
     # Trees that take every row share the first one's totals.
     distinct = numbers if with_replacement or rate < 1 else numbers[:1]
@@ -170,35 +232,45 @@ def _histograms(
     _freeze_loaded_modules()
     histograms = {n: np.zeros((2, len(tree.values), sum(widths))) for n, tree in trees.items()}
     for sample in samples:
-        bundles = _bundles(sample.bins, widths)
+        bundles = _bundles(sample.bins, widths, max(len(tree.values) for tree in trees.values()))
         for number, (counts, sums) in sample.draws.items():
-            tree, totals, parts = trees[number], (counts.astype(float), sums), []
-            starts, leaves = tree.leaves(sample.bins) * max(widths), len(tree.values)
-            for codes, shape in bundles:
-                places = starts + codes
-                joint = np.stack([np.bincount(places, t, leaves * max(widths)) for t in totals])
-                parts += _margins(joint.reshape(2, leaves, -1), shape)
-            histograms[number] += np.concatenate(parts, axis=2)
+            tree, totals = trees[number], (counts.astype(float), sums)
+            leaves = tree.leaves(sample.bins)
+            histograms[number] += _histogram(bundles, totals, leaves, len(tree.values))
     return histograms.items()
 
 
-def _bundles(bins: np.ndarray, widths: Sequence[int]) -> list[tuple[np.ndarray, list[int]]]:
-    """Codes and widths of the features. Neighbours with few bins, such as flags, share a code."""
-    bundles = []
+def _histogram(
+    bundles: Sequence[Bundle], totals: Sequence[np.ndarray], nodes: np.ndarray, size: int
+) -> np.ndarray:
+    """Add up the pools' ``totals`` by bin, for each of ``size`` nodes."""
+    parts = []
+    for codes, shape in bundles:
+        places = nodes * math.prod(shape)
+        places += codes
+        joint = np.stack([np.bincount(places, t, size * math.prod(shape)) for t in totals])
+        parts += _margins(joint.reshape(2, size, -1), shape)
+    return np.concatenate(parts, axis=2)
+
+
+def _bundles(bins: np.ndarray, widths: Sequence[int], nodes: int) -> list[Bundle]:
+    """Neighbouring features share a code, while its cells in all nodes don't outnumber the pools."""
+    bundles, most = [], max(*widths, bins.shape[1] // nodes)
     for line, width in zip(bins, widths, strict=True):
-        if bundles and math.prod(bundles[-1][1]) * width <= max(widths):
+        if bundles and math.prod(bundles[-1][1]) * width <= most:
             codes, shape = bundles.pop()
-            bundles.append((codes * width + line, [*shape, width]))
+            bundles.append((codes.astype(np.min_scalar_type(most)) * width + line, [*shape, width]))
         else:
             bundles.append((line, [width]))
     return bundles
 
 
-def _margins(joint: np.ndarray, shape: Sequence[int]) -> list[np.ndarray]:
+def _margins(joint: np.ndarray, shape: Sequence[int]) -> Iterator[np.ndarray]:
     """The histogram of each feature of a bundle, from that of their shared code."""
-    cells = joint[:, :, : math.prod(shape)].reshape(*joint.shape[:2], *shape)
-    axes = range(2, cells.ndim)
-    return [cells.sum(tuple(other for other in axes if other != axis)) for axis in axes]
+    for width in shape:
+        cells = joint.reshape(*joint.shape[:2], width, -1)
+        yield cells.sum(axis=3)
+        joint = cells.sum(axis=2)
 
 
 @cache

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +24,11 @@ from meterhouse.session import materialize, supply_package
 
 _BANDS_PER_E_FOLD = 1_000
 _ROWS_PER_BLOCK = 1_000_000
+_ROWS_COUNTED_AT_ONCE = 500_000
 _MIN_ROWS_PER_TASK = 500_000
 _MAX_ROWS_PER_TASK = 16_000_000
 _POOLS_PER_TASK = 300_000
+_PARCEL = "block int, pool array<long>, label array<double>, copies array<long>"
 
 
 @dataclass(frozen=True)
@@ -65,15 +67,15 @@ class Block:
 
 @dataclass(frozen=True)
 class Pools:
-    """All training rows in stored ``blocks``. Bin ``b`` of feature ``f`` ends at ``edges[f][b]``.
+    """Rows in stored ``blocks``. Bin ``b`` of feature ``f`` ends at ``edges[f][b]``.
 
-    A pass over the pools without their rows is work for this many ``tasks``.
+    ``size`` is the number of pools.
     """
 
     features: Sequence[str]
     edges: Sequence[np.ndarray]
     blocks: RDD[Block]
-    tasks: int
+    size: int
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], size: int, bins: int) -> Pools:
@@ -81,7 +83,13 @@ class Pools:
 
         The blocks, and so the draws, follow from the rows alone and not from their layout.
         """
-        edges = _edges(rows, features, bins)
+        return cls.cut_at(_edges(rows, features, bins), rows, features, size)
+
+    @classmethod
+    def cut_at(
+        cls, edges: Sequence[np.ndarray], rows: DataFrame, features: Sequence[str], size: int
+    ) -> Pools:
+        """Like :meth:`of` with given ``edges``, such as those that a model learned with."""
         shape, names = [len(inner) + 1 for inner in edges], [f"{name}_bin" for name in features]
         splits = [[-math.inf, *np.nextafter(inner, np.inf).tolist(), math.inf] for inner in edges]
         binned = Bucketizer(inputCols=list(features), outputCols=names, splitsArray=splits)
@@ -96,9 +104,9 @@ class Pools:
         supply_package(rows.sparkSession)
         packed = materialize(
             binned.transform(rows)
-            .groupBy(pool.alias("pool"), F.col("label").cast("double").alias("label"))
-            .agg(F.count("*").alias("copies"))
+            .select(pool.alias("pool"), F.col("label").cast("double").alias("label"))
             .withColumn("block", F.pmod(F.xxhash64("pool"), F.lit(blocks)).cast("int"))
+            .mapInArrow(_parcels, _PARCEL)
             .withColumn("task", F.col("block") % tasks)
             .repartitionById(tasks, "task")
             .groupBy("task", "block")
@@ -106,13 +114,31 @@ class Pools:
         )
         pools = packed.agg(F.sum("pools")).first()[0]
         stored = packed.rdd.map(lambda row: pickle.loads(row.content))
-        return cls(features, edges, stored, math.ceil(pools / _POOLS_PER_TASK))
+        return cls(features, edges, stored, pools)
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks share a pass over the pools without their rows."""
+        return math.ceil(self.size / _POOLS_PER_TASK)
 
     @property
     def widths(self) -> list[int]:
         """The number of bins of each feature."""
         return [len(inner) + 1 for inner in self.edges]
 
+    def variance(self) -> float:
+        """The population variance of all labels; exactly zero if they are equal."""
+        parts = self.blocks.map(lambda block: _spread(block.labels, block.copies)).collect()
+        counts, means, within = np.array(parts).T
+        rows, _, between = _spread(means, counts)
+        return float((within.sum() + between) / rows)
+
+
+def _spread(values: np.ndarray, copies: np.ndarray) -> tuple[float, float, float]:
+    """The number of all copies, their mean, and the sum of their squared deviations from it."""
+    mean = values[0] + np.average(values - values[0], weights=copies)
+    return copies.sum(dtype=float), mean, (copies * (values - mean) ** 2).sum()
+
 
 def _edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
     """Cut each feature into at most ``bins`` about equally full bins.
@@ -139,12 +165,58 @@ def _edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarr
     return edges
 
 
-def _block(rows: pa.Table, shape: Sequence[int]) -> Block:
-    rows = rows.sort_by([("pool", "ascending"), ("label", "ascending")])
-    labels, copies = rows["label"].to_numpy(), rows["copies"].to_numpy()
+def _parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count equal rows and list them by block, so that the shuffle moves few, long records."""
+
+    def parcels(waiting: Sequence[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        return (
+            pa.Table.from_batches(waiting)
+            .group_by(["block", "pool", "label"], use_threads=False)
+            .aggregate([([], "count_all")])
+            .group_by("block", use_threads=False)
+            .aggregate([(name, "list") for name in ("pool", "label", "count_all")])
+            .select(["block", "pool_list", "label_list", "count_all_list"])
+            .rename_columns(["block", "pool", "label", "copies"])
+            .to_batches()
+        )
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= _ROWS_COUNTED_AT_ONCE:
+            yield from parcels(waiting)
+            waiting, size = [], 0
+    if size:
+        yield from parcels(waiting)
+
+
+def _block(parcels: pa.Table, shape: Sequence[int]) -> Block:
+    """Merge a block's parcels, in order of pool and label."""
+    pools, labels, copies = (
+        parcels[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        for name in ("pool", "label", "copies")
+    )
     if not np.isfinite(labels).all():
         raise ValueError("labels must not be null, NaN or infinite")
-    pools, starts = np.unique(rows["pool"].to_numpy(), return_index=True)
-    bins = np.array(np.unravel_index(pools, shape), np.min_scalar_type(max(shape)))
+    # Adding zero turns -0.0 into 0.0. One integer key sorts much faster than two columns.
+    labels = labels + 0.0
+    keys = _ranks(pools) * len(labels) + _ranks(labels)
+    order = keys.argsort()
+    firsts = _run_starts(keys[order])
+    pools, labels = pools[order[firsts]], labels[order[firsts]]
+    copies, starts = np.add.reduceat(copies[order], firsts), _run_starts(pools)
+    bins = np.array(np.unravel_index(pools[starts], shape), np.min_scalar_type(max(shape)))
     copies = copies.astype(np.min_scalar_type(copies.max()))
-    return Block(rows["block"][0].as_py(), bins, starts, labels, copies)
+    return Block(parcels["block"][0].as_py(), bins, starts, labels, copies)
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy().argsort().argsort().take(coded.indices.to_numpy())
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins. Keys are not negative."""
+    return np.flatnonzero(np.diff(keys, prepend=-1))

@@ -20,6 +20,7 @@ from meterhouse.execution import run_together
 from meterhouse.functions.frames import local_table
 from meterhouse.models import ensembles
 from meterhouse.models.pooling import Pools
+from meterhouse.models.trees import TreeSum
 from meterhouse.operators.sampling import draw_lots
 from meterhouse.session import materialize
 
@@ -28,8 +29,8 @@ log = logging.getLogger(__name__)
 _MAX_BINS = 128
 _MIN_ROWS_PER_TASK = 32_000
 _MAX_ROWS_PER_TASK = 2_000_000
-# With fewer rows or more features, few rows share all their bins and pooling saves nothing.
-_MIN_POOLED_ROWS = 500_000
+# With fewer rows or more features, few rows share all their bins.
+_MIN_POOLED_ROWS = 50_000
 _MAX_POOLED_FEATURES = 8
 
 
@@ -200,7 +201,10 @@ def compare(problem: Problem, rows: DataFrame, seed: int = DEFAULT_SEED) -> Comp
     models = run_together(rows.sparkSession, steps)
     predicted = problem.pipeline(*models.values()).transform(rows)
     predicted = predicted.select(*rows.columns, *(f"pred_{name}" for name in models))
-    scores = _score(problem, predicted.where("split = 'test'"))
+    if examples.pools:
+        scores = _score_pooled(models, examples)
+    else:
+        scores = _score(problem, predicted.where("split = 'test'"))
     for name, score in scores.items():
         log.info("%s model %s: test R2 %s, MAE %.2f", problem.name, name, score.r2, score.mae)
     return Comparison(problem, models, predicted, scores, examples.train_rows, examples.test_rows)
@@ -220,3 +224,15 @@ def _score(problem: Problem, predicted: DataFrame) -> dict[str, Score]:
 
     scores = predicted.agg(*map(score, problem.candidates)).first()
     return {candidate: Score(*scores[candidate]) for candidate in problem.candidates}
+
+
+def _score_pooled(models: Mapping[str, TreeSum], examples: Examples) -> dict[str, Score]:
+    """Score on every test row. Rows that share their bins share one prediction."""
+    learned = examples.pools
+    pools = Pools.cut_at(learned.edges, examples.test, learned.features, examples.test_rows)
+    steps = {name: partial(model.errors, pools) for name, model in models.items()}
+    errors, variance = run_together(examples.test.sparkSession, steps), pools.variance()
+    return {
+        name: Score(mse, mae, 1 - mse / variance if variance else None)
+        for name, (mse, mae) in errors.items()
+    }

@@ -36,18 +36,10 @@ class Tree:
 
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """Where each column of ``inputs``, which has one line per feature, ends up."""
-        size = inputs.shape[1]
         top = _COMPARED_LEVELS if inputs.itemsize == 1 else 0
         nodes = _compared(self.levels[:top], inputs)
-        columns = np.arange(size if self.levels[top:] else 0)
         for features, thresholds in self.levels[top:]:
-            if len(features) == 1:
-                above = inputs[features[0]] > thresholds[0]
-            else:
-                places = (features * size).take(nodes) + columns
-                above = inputs.take(places) > thresholds.take(nodes)
-            nodes += nodes
-            nodes += above
+            descend(nodes, features, thresholds, inputs)
         return nodes
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -137,13 +129,11 @@ class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, Defa
 
         A pool's squared error is the spread of its labels, plus the error of their mean per row.
         """
-        grid = Grid(self._trees(), len(self.getInputCols()))
-        bin_ends = [np.append(inner, np.inf) for inner in pools.edges]
+        grid, edges = Grid(self._trees(), len(self.getInputCols())), pools.edges
 
         def sum_errors(block: Block) -> np.ndarray:
             counts, means, spread = block.moments()
-            inputs = [ends.take(line) for ends, line in zip(bin_ends, block.bins, strict=True)]
-            (cells, places), rest, errors = grid.cells(np.array(inputs)), means, []
+            (cells, places), rest, errors = grid.cells(_bin_ends(block, edges)), means, []
             for tree in grid.trees:
                 rest = rest - tree.predict(cells).take(places)
                 errors.append(spread + (counts * rest**2).sum())
@@ -152,6 +142,22 @@ class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, Defa
         totals = pools.blocks.map(sum_errors).reduce(np.add)
         return (totals[1:] / totals[0]).tolist()
 
+    def errors(self, pools: Pools) -> list[float]:
+        """The mean squared and absolute error over all rows of ``pools``, each pool priced once.
+
+        The pools must be cut at the edges that the trees learned with.
+        """
+        grid, edges = Grid(self._trees(), len(self.getInputCols())), pools.edges
+
+        def sum_errors(block: Block) -> np.ndarray:
+            cells, places = grid.cells(_bin_ends(block, edges))
+            predicted = sum(tree.predict(cells) for tree in grid.trees).take(places)
+            rest = block.labels - predicted.repeat(np.diff(block.starts, append=len(block.labels)))
+            return np.array([(block.copies * loss).sum() for loss in (1.0, rest**2, abs(rest))])
+
+        totals = pools.blocks.map(sum_errors).reduce(np.add)
+        return (totals[1:] / totals[0]).tolist()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         grid = Grid(self._trees(), len(self.getInputCols()))
 
@@ -171,6 +177,26 @@ class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, Defa
         ]
 
 
+def descend(
+    nodes: np.ndarray, features: np.ndarray, thresholds: np.ndarray, inputs: np.ndarray
+) -> None:
+    """Move the ``nodes`` of the columns of ``inputs`` one level down, in place."""
+    if len(features) == 1:
+        above = inputs[features[0]] > thresholds[0]
+    else:
+        places = (features * len(nodes)).take(nodes)
+        places += np.arange(len(nodes))
+        above = inputs.take(places) > thresholds.take(nodes)
+    nodes += nodes
+    nodes += above
+
+
+def _bin_ends(block: Block, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """Inputs that stand for the block's pools: the upper ends of their bins."""
+    lines = zip(edges, block.bins, strict=True)
+    return np.array([np.append(inner, np.inf).take(line) for inner, line in lines])
+
+
 def _compared(levels: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> np.ndarray:
     """The nodes reached below the first levels: from the bottom up, each picks one of its sides."""
     reached = list(np.arange(2 ** len(levels), dtype=np.uint8))
