@@ -4,7 +4,8 @@ Spark ML could take the pools as weighted rows, but its trees would then draw wh
 tree draws single rows, in the tasks that hold them, and one read serves the draws of several trees.
 Only the totals of each pool go on. While these fit a task, it grows the whole group of trees, as a
 job takes longer to start than a level to compute. Beyond that, every level is one aggregation of
-the drawn pools by node and bin, in as many tasks as the pools need.
+the drawn pools by node and bin, in as many tasks as the pools need. Either way, the other cores
+draw for the next group meanwhile.
 """
 
 from __future__ import annotations
@@ -12,15 +13,18 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import zip_longest
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import SparkSession
 
+from meterhouse.execution import run_together
 from meterhouse.models.pooling import Block, Pools
 from meterhouse.models.trees import Tree, TreeSum, descend
 
@@ -92,29 +96,33 @@ def fit(estimator: GBTRegressor | RandomForestRegressor, pools: Pools) -> TreeSu
 
 
 def _bag(forest: RandomForestRegressor, pools: Pools) -> list[Grown]:
-    size, depth, grown = forest.getNumTrees(), forest.getMaxDepth(), []
+    size, depth = forest.getNumTrees(), forest.getMaxDepth()
     draw = (forest.getSubsamplingRate(), forest.getBootstrap(), forest.getSeed())
-    for numbers in _in_groups(size):
-        with _drawn(pools, numbers, draw) as samples:
-            grow = _grow_gathered if _can_gather(pools) else _grow
-            grown += grow(samples, numbers, depth, pools.widths)
+
+    def grow(samples: RDD[Sample], numbers: range, _: Sequence[Tree]) -> list[Grown]:
+        method = _grow_gathered if _can_gather(pools) else _grow
+        return method(samples, numbers, depth, pools.widths)
+
+    grown = _draw_and_grow(pools, size, draw, grow, boosted=False)
     return [(_scaled(tree, 1 / size), gains / (gains.sum() or 1)) for tree, gains in grown]
 
 
 def _boost(boosting: GBTRegressor, pools: Pools) -> list[Grown]:
-    draw, grown = (boosting.getSubsamplingRate(), False, boosting.getSeed()), []
+    draw = (boosting.getSubsamplingRate(), False, boosting.getSeed())
     depth, step = boosting.getMaxDepth(), partial(_as_step, rate=boosting.getStepSize())
-    for numbers in _in_groups(boosting.getMaxIter()):
-        with _drawn(pools, numbers, draw, [tree for tree, _ in grown]) as samples:
-            if _can_gather(pools):
-                grown += _grow_gathered(samples, numbers, depth, pools.widths, step)
-                continue
-            for number in numbers:
-                recent = [tree for tree, _ in grown[numbers.start :]]
-                rest = samples.map(partial(Sample.left_for, number=number, trees=recent))
-                with _cached(rest):
-                    grown.append(step(number, *_grow(rest, [number], depth, pools.widths)))
-    return grown
+
+    def grow(samples: RDD[Sample], numbers: range, unseen: Sequence[Tree]) -> list[Grown]:
+        if _can_gather(pools):
+            return _grow_gathered(samples, numbers, depth, pools.widths, step, unseen)
+        grown = []
+        for number in numbers:
+            recent = [*unseen, *(tree for tree, _ in grown)]
+            rest = samples.map(partial(Sample.left_for, number=number, trees=recent))
+            with _cached(rest):
+                grown.append(step(number, *_grow(rest, [number], depth, pools.widths)))
+        return grown
+
+    return _draw_and_grow(pools, boosting.getMaxIter(), draw, grow, boosted=True)
 
 
 def _as_step(number: int, grown: Grown, rate: float) -> Grown:
@@ -127,15 +135,37 @@ def _can_gather(pools: Pools) -> bool:
     return pools.size <= _MAX_GATHERED_POOLS
 
 
-@contextmanager
-def _drawn(
-    pools: Pools, numbers: Sequence[int], draw: tuple[float, bool, int], trees: Sequence[Tree] = ()
-) -> Iterator[RDD[Sample]]:
-    """Draw for several trees in the tasks that hold the rows, and hand on to those of the pools."""
-    sample = partial(_samples, numbers=numbers, draw=draw, trees=trees)
-    with _cached(pools.blocks.mapPartitions(sample)) as samples:
-        samples.count()
-        yield samples.coalesce(pools.tasks)
+def _draw_and_grow(
+    pools: Pools,
+    size: int,
+    draw: tuple[float, bool, int],
+    grow: Callable[[RDD[Sample], range, Sequence[Tree]], list[Grown]],
+    boosted: bool,
+) -> list[Grown]:
+    """Grow ``size`` trees in groups, each while the tasks that hold the rows draw for the next.
+
+    So what ``boosted`` samples predict lacks the latest group, whose trees ``grow`` gets as well.
+    """
+    groups, grown, seen = _in_groups(size), [], 0
+    with ExitStack() as stack:
+
+        def drawn(numbers: range, trees: Sequence[Tree]) -> RDD[Sample]:
+            sample = partial(_samples, numbers=numbers, draw=draw, trees=trees)
+            samples = stack.enter_context(_cached(pools.blocks.mapPartitions(sample)))
+            samples.count()
+            return samples
+
+        samples = drawn(groups[0], [])
+        for numbers, following in zip_longest(groups, groups[1:]):
+            trees = [tree for tree, _ in grown] if boosted else []
+            steps = {"grow": partial(grow, samples.coalesce(pools.tasks), numbers, trees[seen:])}
+            if following:
+                steps["draw"] = partial(drawn, following, trees)
+            done = run_together(SparkSession.active(), steps)
+            samples.unpersist()
+            grown += done["grow"]
+            samples, seen = done.get("draw"), len(trees)
+    return grown
 
 
 def _grow(
@@ -164,16 +194,18 @@ def _grow_gathered(
     depth: int,
     widths: Sequence[int],
     step: Callable[[int, Grown], Grown] | None = None,
+    unseen: Sequence[Tree] = (),
 ) -> list[Grown]:
     """Grow trees in one job. With a boosting ``step``, each fits what those before it left."""
 
     def grow(parts: Iterable[Sample]) -> Iterator[Grown]:
-        parts = list(parts)
+        parts = [part.after(unseen) for part in parts]
         bins = np.hstack([part.bins for part in parts])
         predicted = np.hstack([np.broadcast_to(p.predicted, p.bins.shape[1]) for p in parts])
         bundles = _bundles(bins, widths, 2 ** (depth - 1))
         for number in numbers:
-            counts, sums = np.hstack([part.draws[number] for part in parts])
+            draws = zip(*(part.draws[number] for part in parts), strict=True)
+            counts, sums = (np.concatenate(totals, dtype=float) for totals in draws)
             grown, leaves = _tree(bins, bundles, (counts, sums - counts * predicted), depth, widths)
             if step:
                 grown = step(number, grown)
@@ -313,6 +345,6 @@ def _in_groups(trees: int) -> list[range]:
 @contextmanager
 def _cached(rows: RDD) -> Iterator[RDD]:
     try:
-        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:
         rows.unpersist()

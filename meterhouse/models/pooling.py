@@ -11,11 +11,13 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +54,8 @@ class Block:
             drawn = random.poisson(rate * self.copies)
         elif rate < 1:
             drawn = (random.random(len(self.copies), np.float32) < rate).astype(self.copies.dtype)
-            repeated = np.flatnonzero(self.copies > 1)
-            drawn[repeated] = random.binomial(self.copies[repeated].astype(np.int64), rate)
+            places, copies = self._repeated
+            drawn[places] = random.binomial(copies, rate)
         counts = np.add.reduceat(drawn, self.starts, dtype=float)
         return np.stack([counts, np.add.reduceat(drawn * self.labels, self.starts)])
 
@@ -64,6 +66,11 @@ class Block:
         deviations = self.labels - means.repeat(np.diff(self.starts, append=len(self.labels)))
         return counts, means, (self.copies * deviations**2).sum()
 
+    @cached_property
+    def _repeated(self) -> tuple[np.ndarray, np.ndarray]:
+        places = np.flatnonzero(self.copies > 1)
+        return places, self.copies[places].astype(np.int64)
+
 
 @dataclass(frozen=True)
 class Pools:
@@ -126,6 +133,15 @@ class Pools:
         """The number of bins of each feature."""
         return [len(inner) + 1 for inner in self.edges]
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the blocks on the executors as Python reads them, for many reads in a row."""
+        self.blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            yield
+        finally:
+            self.blocks.unpersist()
+
     def variance(self) -> float:
         """The population variance of all labels; exactly zero if they are equal."""
         parts = self.blocks.map(lambda block: _spread(block.labels, block.copies)).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -198,7 +199,8 @@ def compare(problem: Problem, rows: DataFrame, seed: int = DEFAULT_SEED) -> Comp
     """Train all candidates side by side and score them. ``rows`` should be stored."""
     examples = problem.examples(rows, seed)
     steps = {name: partial(problem.fit, name, examples, seed) for name in problem.candidates}
-    models = run_together(rows.sparkSession, steps)
+    with examples.pools.cached() if examples.pools else nullcontext():
+        models = run_together(rows.sparkSession, steps)
     predicted = problem.pipeline(*models.values()).transform(rows)
     predicted = predicted.select(*rows.columns, *(f"pred_{name}" for name in models))
     if examples.pools:

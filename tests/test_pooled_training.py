@@ -1,5 +1,6 @@
 """Trees that learn from pooled rows. All trips here are made up for the tests."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -166,3 +167,50 @@ def test_the_boosting_curve_takes_its_training_errors_from_the_pools(problem, ro
     plain = problem.candidates["boosting"].fit(examples.train)
     expected = fare._errors_by_round(plain, replace(examples, pools=None))
     assert found == [pytest.approx(list(errors), rel=1e-9) for errors in expected]
+
+
+def counting_reads(pools):
+    reads = pools.blocks.context.accumulator(0)
+
+    def counted(block):
+        reads.add(1)
+        return block
+
+    return replace(pools, blocks=pools.blocks.map(counted)), reads
+
+
+def test_all_candidates_share_one_read_of_the_stored_rows(problem, rows, monkeypatch):
+    examples = problem.examples(rows)
+    pools, reads = counting_reads(examples.pools)
+    monkeypatch.setattr(Problem, "examples", lambda *_: replace(examples, pools=pools))
+    compare(problem, rows)
+    assert reads.value == examples.pools.blocks.count()
+    assert not pools.blocks.is_cached
+
+
+def test_the_next_trees_are_drawn_without_waiting_for_those_before(problem, rows, monkeypatch):
+    stored = problem.examples(rows).pools
+    (pools, reads), both_groups = counting_reads(stored), 2 * stored.blocks.count()
+    grow = ensembles._grow_gathered
+
+    def grow_after_all_draws(*arguments):
+        deadline = time.monotonic() + 60
+        while reads.value < both_groups:
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+        return grow(*arguments)
+
+    monkeypatch.setattr(ensembles, "_grow_gathered", grow_after_all_draws)
+    ensembles.fit(GBTRegressor(maxIter=4, maxDepth=2, subsamplingRate=0.8, seed=1), pools)
+    assert reads.value == both_groups
+
+
+def test_pools_in_several_tasks_give_the_same_trees_and_right_scores(problem, rows, monkeypatch):
+    gathered = compare(problem, rows)
+    monkeypatch.setattr(ensembles, "_MAX_GATHERED_POOLS", 0)
+    monkeypatch.setattr("meterhouse.models.pooling._POOLS_PER_TASK", 50)
+    test = compare(problem, rows).predicted.where("split = 'test'").toPandas()
+    for name, score in gathered.scores.items():
+        errors = test[f"pred_{name}"] - test.price
+        r2 = 1 - (errors**2).mean() / test.price.var(ddof=0)
+        assert (score.r2, score.mae) == pytest.approx((r2, errors.abs().mean()), rel=1e-9)
