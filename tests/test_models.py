@@ -141,6 +141,15 @@ def test_training_without_rows_fails_clearly(spark, empty_dir, query):
         query(spark, empty_dir)
 
 
+def test_a_small_fleet_is_pooled_too_and_loses_no_row(spark):
+    features = (f"double(id % {kinds}) AS {name}" for kinds, name in enumerate(FARE_FEATURES, 2))
+    split = "if(id < 60000, 'train', 'test') AS split"
+    rows = spark.range(75_000).selectExpr(*features, "double(id % 97) AS total_amount", split)
+    pools = fare.fare_problem().examples(rows).pools
+    assert pools.size == np.lcm.reduce(range(2, 9))
+    assert sum(int(block.copies.sum()) for block in pools.blocks.collect()) == 60_000
+
+
 def test_modelling_needs_a_warehouse_and_scoring_a_model(lake):
     with pytest.raises(MissingInputError, match="build the warehouse"):
         run_predictive_analysis(lake)
