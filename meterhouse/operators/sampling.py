@@ -7,13 +7,14 @@ partitioned and after any task is run again, and a stuck meter's copies fall lik
 
 from __future__ import annotations
 
+import math
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_SEED
-from meterhouse.functions.frames import lowest_rows
+from meterhouse.functions.frames import broadcast_if_small, lowest_rows
 from meterhouse.functions.numeric import uniform_hash
 from meterhouse.session import materialize_as_table
 
@@ -21,6 +22,8 @@ DEFAULT_TEST_SHARE = 0.2
 DEFAULT_SAMPLE_SIZE = 100_000
 
 _COPIES_PER_PIECE = 100_000
+_FEW_COPIES = 4
+_SPARE_DEVIATIONS = 6
 
 
 def train_test_split(
@@ -38,11 +41,11 @@ def sample_rows(
 ) -> DataFrame:
     """Draw exactly ``size`` rows without replacement, or all rows if there are no more.
 
-    The sample is the rows with the lowest lots.
+    The sample is the rows with the lowest lots. ``rows`` is read twice.
     """
     if size < 0:
         raise ValueError("size must not be negative")
-    lots = draw_lots(rows, seed, "sample")
+    lots = _low_lots(rows, size, seed, "sample")
     return lowest_rows(lots, size, F.col("lot") + sys.float_info.min, *rows.columns).drop("lot")
 
 
@@ -57,10 +60,44 @@ def draw_lots(
     copies, first, piece = F.col("copies"), F.col("first_copy"), F.lit(copies_per_piece)
     pieces = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, piece)))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    lot = uniform_hash(seed, F.lit(purpose), "copy", *rows.columns)
+    lot = _lot(rows, seed, purpose, F.col("copy"))
     return (
         pieces.where(copies <= piece)
         .unionByName(pieces.where(copies > piece).repartition(tasks, "first_copy", *rows.columns))
         .withColumn("copy", F.explode(F.sequence(first, F.least(first + piece, copies) - 1)))
         .select(*rows.columns, lot.alias("lot"))
     )
+
+
+def _lot(rows: DataFrame, seed: int, purpose: str, copy: Column) -> Column:
+    return uniform_hash(seed, F.lit(purpose), copy.cast("long"), *rows.columns)
+
+
+def _low_lots(rows: DataFrame, size: int, seed: int, purpose: str) -> DataFrame:
+    """A part of :func:`draw_lots` that holds its ``size`` lowest lots, without shuffling all rows.
+
+    A count of fingerprints finds the rows that may have more than a few copies. Any other row only
+    matters if one of its first few lots is low. Should too few lots be low, all are drawn.
+    """
+    fingerprint, copies = F.xxhash64(*rows.columns), F.col("count")
+    counts = materialize_as_table(
+        rows.groupBy(fingerprint.alias("fingerprint"))
+        .count()
+        .groupBy(F.when(copies > _FEW_COPIES, F.col("fingerprint")).alias("frequent_fingerprint"))
+        .agg(F.sum(copies).alias("count"))
+    )
+    population, groups = counts.agg(F.zeroifnull(F.sum(copies)), F.count("*")).first()
+    wanted = size + _SPARE_DEVIATIONS * math.sqrt(size)
+    if wanted * _FEW_COPIES < population:
+        bound = wanted / population
+        frequent = broadcast_if_small(counts.drop("count"), groups)
+        lowest = F.least(*(_lot(rows, seed, purpose, F.lit(copy)) for copy in range(_FEW_COPIES)))
+        candidates = (
+            rows.join(frequent, fingerprint == F.col("frequent_fingerprint"), "left")
+            .where(F.isnotnull("frequent_fingerprint") | (lowest < bound))
+            .select(*rows.columns)
+        )
+        lots = draw_lots(candidates, seed, purpose).where(F.col("lot") < bound)
+        if lots.count() >= size:
+            return lots
+    return draw_lots(rows, seed, purpose)

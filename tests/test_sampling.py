@@ -103,3 +103,25 @@ def test_a_full_size_sample_keeps_the_share_of_every_month_and_fleet(spark, larg
         expected = {key: count / size for key, count in sizes}
         found = {key: count / 100_000 for key, count in sample.groupBy(stratum).count().collect()}
         assert found == pytest.approx(expected, abs=0.005)
+
+
+@pytest.mark.parametrize("spare", [6, -6])
+def test_a_sample_is_the_lowest_of_all_lots(spark, monkeypatch, spare):
+    monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", spare)
+    value = "nullif(id div (id div 2000 + 1), 7) * if(id % 10 = 0, 0, 1) AS value"
+    rows = spark.range(16_000).selectExpr(value, "id div 2000 AS kind")
+    expected = sampling.draw_lots(rows, 1, "sample").orderBy("lot").limit(500).drop("lot")
+    assert Counter(sampling.sample_rows(rows, 500, 1).collect()) == Counter(expected.collect())
+
+
+def test_a_small_sample_shuffles_and_stores_few_of_the_rows(spark, monkeypatch):
+    store, sizes = sampling.materialize_as_table, []
+
+    def measured(frame):
+        stored = store(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(sampling, "materialize_as_table", measured)
+    assert sampling.sample_rows(spark.range(SIZE), 100).count() == 100
+    assert sum(sizes) < SIZE / 50
