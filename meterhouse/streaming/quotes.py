@@ -8,6 +8,7 @@ from meterhouse.analytics.star import Star
 from meterhouse.config import DEFAULT_SELECTION, Selection
 from meterhouse.models import pricing
 from meterhouse.models.fare import FareModelStore
+from meterhouse.session import materialize
 from meterhouse.sources.inputs import Inputs
 from meterhouse.sources.lake import Lake
 from meterhouse.streaming.sinks import Stream, append_once, start
@@ -27,7 +28,7 @@ def price_quotes(
     no state and shuffles nothing.
     """
     model = FareModelStore(lake, selection).load()
-    typical = pricing.typical_trips(star, selection)
+    typical = materialize(pricing.typical_trips(star, selection))
     answered = lake.streamed("price_quotes")
 
     def answer(requests: DataFrame, load_no: int) -> None:
