@@ -21,6 +21,7 @@ from meterhouse.models.features import (
     fare_features,
     sampled_fare_statistics,
 )
+from meterhouse.session import materialize
 from meterhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -76,9 +77,13 @@ def price_map(
     """Price each zone's typical trip with the selection's fare model, training it if it has none.
 
     The zones are looked up first, so that absent coordinates fail before any training starts.
+    Their typical trips are then computed beside the training, and only once.
     """
-    profile = pricing.zone_profile(star, selection)
-    model = FareModelStore(lake, selection).load_or_train(star)
+    steps = {
+        "profile": partial(materialize, pricing.zone_profile(star, selection)),
+        "model": partial(FareModelStore(lake, selection).load_or_train, star),
+    }
+    profile, model = run_together(lake.spark, steps).values()
     return pricing.zone_price_map(profile, model, day_types, weathers, temperature)
 
 
