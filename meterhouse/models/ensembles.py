@@ -38,6 +38,8 @@ _TREES_AT_ONCE = 10
 _MAX_GATHERED_POOLS = 2_000_000
 # Gains this close count as equal, so that the order of additions does not choose between them.
 _TIE = 1e-9
+# Taking away a sum that is this many times the remainder would cost the remainder too many digits.
+_MAX_SUBTRACTED_RATIO = 1e4
 _REQUIRED_SETTINGS = {
     "featureSubsetStrategy": "all",
     "lossType": "squared",
@@ -152,7 +154,8 @@ def _draw_and_grow(
         def drawn(numbers: range, trees: Sequence[Tree]) -> RDD[Sample]:
             sample = partial(_samples, numbers=numbers, draw=draw, trees=trees)
             samples = stack.enter_context(_cached(pools.blocks.mapPartitions(sample)))
-            samples.count()
+            # Counted in the JVM, as RDD.count would send every sample to a second Python worker.
+            samples._jrdd.count()
             return samples
 
         samples = drawn(groups[0], [])
@@ -182,7 +185,7 @@ def _grow(
             splits = [(number, choose(histogram))]
         else:
             splits = parts.reduceByKey(np.add, len(numbers)).mapValues(choose).collect()
-        for number, (features, bins, values, gain) in splits:
+        for number, (features, bins, values, _, gain) in splits:
             trees[number] = Tree((*trees[number].levels, (features, bins)), values)
             gains[number] += np.bincount(features, gain, len(widths))
     return [(trees[number], gains[number]) for number in numbers]
@@ -199,6 +202,7 @@ def _grow_gathered(
     """Grow trees in one job. With a boosting ``step``, each fits what those before it left."""
 
     def grow(parts: Iterable[Sample]) -> Iterator[Grown]:
+        _freeze_loaded_modules()
         parts = [part.after(unseen) for part in parts]
         bins = np.hstack([part.bins for part in parts])
         predicted = np.hstack([np.broadcast_to(p.predicted, p.bins.shape[1]) for p in parts])
@@ -223,16 +227,48 @@ def _tree(
     widths: Sequence[int],
 ) -> tuple[Grown, np.ndarray]:
     """The tree for the ``totals`` of all pools, and the leaf of each pool."""
-    levels, gains, nodes = [], np.zeros(len(widths)), np.zeros(bins.shape[1], np.intp)
-    for level in range(depth):
-        histogram = _histogram(bundles, totals, nodes, 2**level)
-        features, last_bins, values, gain = _best_splits(histogram, widths)
+    levels, gains, nodes = [], np.zeros(len(widths)), np.zeros(bins.shape[1], np.uint8)
+    histogram = _histogram(bundles, totals, nodes, 1)
+    for level in range(1, depth + 1):
+        features, last_bins, values, rows, gain = _best_splits(histogram, widths)
         levels.append((features, last_bins))
         gains += np.bincount(features, gain, len(widths))
-        descend(nodes, features, last_bins.astype(bins.dtype), bins)
+        nodes = descend(nodes, features, last_bins.astype(bins.dtype), bins)
+        if level < depth:
+            histogram = _of_children(histogram, _to_add_up(rows, values), bundles, totals, nodes)
     return (Tree(levels, values), gains), nodes
 
 
+def _to_add_up(rows: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Mark one of every two siblings: that with fewer rows, unless its sum dwarfs the other's."""
+    sums, siblings = abs(rows * means), np.arange(len(rows)) ^ 1
+    cost = np.where(sums / _MAX_SUBTRACTED_RATIO > sums[siblings], np.inf, rows)
+    right = cost[1::2] < cost[::2]
+    return np.stack([~right, right], axis=1).ravel()
+
+
+def _of_children(
+    parents: np.ndarray,
+    marked: np.ndarray,
+    bundles: Sequence[Bundle],
+    totals: Sequence[np.ndarray],
+    nodes: np.ndarray,
+) -> np.ndarray:
+    """The next level's histogram: ``marked`` nodes are added up, their siblings get the rest."""
+    chosen = np.flatnonzero(marked.take(nodes))
+    added = _histogram(
+        [(codes.take(chosen), shape) for codes, shape in bundles],
+        [total.take(chosen) for total in totals],
+        nodes.take(chosen) >> 1,
+        parents.shape[1],
+    )
+    rest = parents - added
+    rest[1, rest[0] == 0] = 0
+    children = rest.repeat(2, axis=1)
+    children[:, marked] = added
+    return children
+
+
 def _samples(
     blocks: Iterable[Block],
     numbers: Sequence[int],
@@ -278,8 +314,9 @@ def _histogram(
     """Add up the pools' ``totals`` by bin, for each of ``size`` nodes."""
     parts = []
     for codes, shape in bundles:
-        places = nodes * math.prod(shape)
-        places += codes
+        places = codes.astype(np.intp)
+        if size > 1:
+            places += np.multiply(nodes, math.prod(shape), dtype=np.intp)
         joint = np.stack([np.bincount(places, t, size * math.prod(shape)) for t in totals])
         parts += _margins(joint.reshape(2, size, -1), shape)
     return np.concatenate(parts, axis=2)
@@ -301,8 +338,8 @@ def _margins(joint: np.ndarray, shape: Sequence[int]) -> Iterator[np.ndarray]:
     """The histogram of each feature of a bundle, from that of their shared code."""
     for width in shape:
         cells = joint.reshape(*joint.shape[:2], width, -1)
-        yield cells.sum(axis=3)
-        joint = cells.sum(axis=2)
+        yield np.einsum("tnbr->tnb", cells)
+        joint = np.einsum("tnbr->tnr", cells)
 
 
 @cache
@@ -313,7 +350,7 @@ def _freeze_loaded_modules() -> None:
 
 
 def _best_splits(histogram: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, ...]:
-    """Each leaf's best feature and last bin to the left, its children's means, and the gain.
+    """Each leaf's best feature and last bin to the left, its children's means and rows, its gain.
 
     A leaf that nothing improves sends all bins of the first feature to the left.
     """
@@ -327,7 +364,9 @@ def _best_splits(histogram: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarr
     chosen = np.where(best > 0, (gains.T >= best * (1 - _TIE)).argmax(axis=0), widths[0] - 1)
     features = np.repeat(np.arange(len(widths)), widths)[chosen]
     bins = np.concatenate([np.arange(width) for width in widths])[chosen]
-    return features, bins, means[np.arange(len(chosen)), chosen].ravel(), best
+    places = np.arange(len(chosen)), chosen
+    rows = np.stack([side[0][places] for side in (left, right)], axis=1)
+    return features, bins, means[places].ravel(), rows.ravel(), best
 
 
 def _by_feature(histogram: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:

@@ -15,7 +15,7 @@ from meterhouse.analytics.star import Star
 from meterhouse.config import DEFAULT_SEED, DEFAULT_SELECTION, Selection
 from meterhouse.execution import run_together
 from meterhouse.functions.frames import local_table
-from meterhouse.models.features import FARE_FEATURES, fare_split
+from meterhouse.models.features import FARE_FEATURES, SharedSplit, fare_split
 from meterhouse.models.training import Comparison, Examples, Problem, compare, forest
 from meterhouse.sources.dataset import Manifest, VersionedFolder, require
 from meterhouse.sources.lake import Lake
@@ -60,9 +60,18 @@ class FareModelStore(VersionedFolder):
         super().__init__(lake.spark, lake.path("models", f"fare-{selection.name}-{years}"))
         self.selection = selection
 
-    def train(self, star: Star, seed: int = DEFAULT_SEED) -> Comparison:
-        """Compare the candidates on the selected trips, and store the winner."""
-        comparison = compare(fare_problem(), fare_split(star, self.selection, seed=seed), seed)
+    def train(
+        self, star: Star, seed: int = DEFAULT_SEED, shared: SharedSplit | None = None
+    ) -> Comparison:
+        """Compare the candidates on the selected trips, and store the winner.
+
+        Selections that train side by side take their trips from one ``shared`` split.
+        """
+        problem, selection = fare_problem(), self.selection
+        if shared:
+            comparison = compare(problem, shared.rows(selection), seed, shared.sizes(selection))
+        else:
+            comparison = compare(problem, fare_split(star, selection, seed=seed), seed)
         best, version, commit = comparison.best, self.manifest().version, self.next_commit()
         comparison.problem.pipeline(comparison.models[best]).save(self.folder / commit)
         notes = {
@@ -78,10 +87,10 @@ class FareModelStore(VersionedFolder):
         manifest = self.manifest()
         return FareModel(self.folder / manifest.folders[0], **manifest.notes)
 
-    def load_or_train(self, star: Star) -> FareModel:
+    def load_or_train(self, star: Star, shared: SharedSplit | None = None) -> FareModel:
         """The stored model, which is trained first only if this selection has none."""
         if not self.exists():
-            self.train(star)
+            self.train(star, shared=shared)
         return self.load()
 
 

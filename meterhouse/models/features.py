@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +92,34 @@ def fare_split(
     return train_test_split(fare_features(star, selection), test_share, seed)
 
 
+class SharedSplit:
+    """:func:`fare_split` for several selections, whose trips are split and counted once.
+
+    A row's side follows from its own values, so it is the same in every selection that has it.
+    """
+
+    def __init__(self, star: Star, selections: Collection[Selection], seed: int = DEFAULT_SEED):
+        whole = Selection.of(
+            [taxi_type for selection in selections for taxi_type in selection.taxi_types],
+            [year for selection in selections for year in selection.years],
+        )
+        rows = fare_split(star, whole, seed=seed)
+        self._rows = rows.withColumn("trip_year", F.year("trip_date"))
+        self._counts = self._rows.groupBy("taxi_type", "trip_year", "split").count().collect()
+
+    def rows(self, selection: Selection) -> DataFrame:
+        """The :func:`fare_split` of one of the selections."""
+        return self._rows.where(is_selected(selection)).drop("trip_year")
+
+    def sizes(self, selection: Selection) -> Counter[str]:
+        """How many of those rows are on each side."""
+        sizes = Counter()
+        for taxi_type, year, side, count in self._counts:
+            if taxi_type in selection.taxi_types and year in selection.years:
+                sizes[side] += count
+        return sizes
+
+
 def fare_sample(star: Star, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of trips of any duration; ``in_model_frame`` marks the modelled ones."""
     sample = sample_rows(_with_conditions(star.trips(), star), size, seed)

@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.config import DEFAULT_SEED
@@ -30,8 +29,9 @@ log = logging.getLogger(__name__)
 _MAX_BINS = 128
 _MIN_ROWS_PER_TASK = 32_000
 _MAX_ROWS_PER_TASK = 2_000_000
-# With fewer rows or more features, few rows share all their bins.
-_MIN_POOLED_ROWS = 50_000
+# Pools pay from the first row on: however few the rows, Spark ML runs a job per tree level.
+_MIN_POOLED_ROWS = 1
+# With more features, few rows share all their bins.
 _MAX_POOLED_FEATURES = 8
 
 
@@ -79,9 +79,14 @@ class Problem:
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         return PipelineModel([finite, assembler, *models])
 
-    def examples(self, rows: DataFrame, seed: int = DEFAULT_SEED) -> Examples:
-        """Prepare all rows for the candidates. Fails unless there are training and test rows."""
-        sizes = dict(rows.groupBy("split").count().collect())
+    def examples(
+        self, rows: DataFrame, seed: int = DEFAULT_SEED, sizes: Mapping[str, int] | None = None
+    ) -> Examples:
+        """Prepare all rows for the candidates. Fails unless there are training and test rows.
+
+        Pass the ``sizes`` of the sides that have rows, if they were counted before.
+        """
+        sizes = dict(rows.groupBy("split").count().collect()) if sizes is None else sizes
         for side in ("train", "test"):
             if side not in sizes:
                 raise NotEnoughDataError(f"the {self.name} model has no rows to {side} on")
@@ -130,7 +135,7 @@ class Problem:
 class Examples:
     """Both sides of a split as ``features`` and ``label``, and their sizes.
 
-    Many training rows also come as ``pools``, which spare the trees a pass over them per level.
+    Where the candidates allow it, the training rows also come as ``pools``, which train faster.
     """
 
     train: DataFrame
@@ -139,6 +144,10 @@ class Examples:
     test_rows: int
     pools: Pools | None = None
 
+    def pool_test_rows(self) -> Pools:
+        """The test rows, in the bins of the training ``pools``."""
+        return Pools.cut_at(self.pools.edges, self.test, self.pools.features, self.test_rows)
+
 
 @dataclass(frozen=True)
 class Score:
@@ -195,16 +204,26 @@ class Comparison:
         )
 
 
-def compare(problem: Problem, rows: DataFrame, seed: int = DEFAULT_SEED) -> Comparison:
+def compare(
+    problem: Problem,
+    rows: DataFrame,
+    seed: int = DEFAULT_SEED,
+    sizes: Mapping[str, int] | None = None,
+) -> Comparison:
     """Train all candidates side by side and score them. ``rows`` should be stored."""
-    examples = problem.examples(rows, seed)
+    examples = problem.examples(rows, seed, sizes)
     steps = {name: partial(problem.fit, name, examples, seed) for name in problem.candidates}
-    with examples.pools.cached() if examples.pools else nullcontext():
-        models = run_together(rows.sparkSession, steps)
+    train = partial(run_together, rows.sparkSession, steps)
+    if examples.pools:
+        with examples.pools.cached():
+            sides = {"train": train, "test": examples.pool_test_rows}
+            models, test_pools = run_together(rows.sparkSession, sides).values()
+    else:
+        models, test_pools = train(), None
     predicted = problem.pipeline(*models.values()).transform(rows)
     predicted = predicted.select(*rows.columns, *(f"pred_{name}" for name in models))
-    if examples.pools:
-        scores = _score_pooled(models, examples)
+    if test_pools:
+        scores = _score_pooled(rows.sparkSession, models, test_pools)
     else:
         scores = _score(problem, predicted.where("split = 'test'"))
     for name, score in scores.items():
@@ -228,12 +247,12 @@ def _score(problem: Problem, predicted: DataFrame) -> dict[str, Score]:
     return {candidate: Score(*scores[candidate]) for candidate in problem.candidates}
 
 
-def _score_pooled(models: Mapping[str, TreeSum], examples: Examples) -> dict[str, Score]:
+def _score_pooled(
+    spark: SparkSession, models: Mapping[str, TreeSum], pools: Pools
+) -> dict[str, Score]:
     """Score on every test row. Rows that share their bins share one prediction."""
-    learned = examples.pools
-    pools = Pools.cut_at(learned.edges, examples.test, learned.features, examples.test_rows)
     steps = {name: partial(model.errors, pools) for name, model in models.items()}
-    errors, variance = run_together(examples.test.sparkSession, steps), pools.variance()
+    errors, variance = run_together(spark, steps), pools.variance()
     return {
         name: Score(mse, mae, 1 - mse / variance if variance else None)
         for name, (mse, mae) in errors.items()

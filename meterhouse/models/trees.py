@@ -39,7 +39,7 @@ class Tree:
         top = _COMPARED_LEVELS if inputs.itemsize == 1 else 0
         nodes = _compared(self.levels[:top], inputs)
         for features, thresholds in self.levels[top:]:
-            descend(nodes, features, thresholds, inputs)
+            nodes = descend(nodes, features, thresholds, inputs)
         return nodes
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -179,16 +179,22 @@ class TreeSum(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, Defa
 
 def descend(
     nodes: np.ndarray, features: np.ndarray, thresholds: np.ndarray, inputs: np.ndarray
-) -> None:
-    """Move the ``nodes`` of the columns of ``inputs`` one level down, in place."""
+) -> np.ndarray:
+    """The nodes of the columns of ``inputs`` one level below ``nodes``, which may be reused."""
     if len(features) == 1:
         above = inputs[features[0]] > thresholds[0]
+    elif nodes.itemsize == inputs.itemsize == 1 and len(features) < 2**_COMPARED_LEVELS:
+        above = np.zeros(len(nodes), bool)
+        for node, (feature, threshold) in enumerate(zip(features, thresholds, strict=True)):
+            above |= (nodes == node) & (inputs[feature] > threshold)
     else:
+        nodes = nodes.astype(np.intp, copy=False)
         places = (features * len(nodes)).take(nodes)
         places += np.arange(len(nodes))
         above = inputs.take(places) > thresholds.take(nodes)
     nodes += nodes
-    nodes += above
+    nodes += above.view(np.uint8)
+    return nodes
 
 
 def _bin_ends(block: Block, edges: Sequence[np.ndarray]) -> np.ndarray:

@@ -16,7 +16,7 @@ from meterhouse.functions.frames import local_table
 from meterhouse.models import demand, fare, pricing
 from meterhouse.models.daily_revenue import compare_daily_revenue_models
 from meterhouse.models.fare import FareModelStore
-from meterhouse.models.features import DAILY_FEATURES, fare_features
+from meterhouse.models.features import DAILY_FEATURES, SharedSplit, fare_features
 from meterhouse.plans import analysis
 from meterhouse.queries.warehouse import build_warehouse
 from meterhouse.sources.lake import Lake
@@ -92,14 +92,17 @@ def fare_model_per_selection(
 ) -> DataFrame:
     """Serve a series of taxi type choices from the price page, training only for new ones.
 
-    Calls for the same choice are served in order. Different choices don't wait for each other.
+    Calls for the same choice are served in order. New choices share one split of the trips, and
+    then don't wait for each other.
     """
     star, lake = InputStar(spark, input_dir), Lake(spark, lake_dir)
     calls = list(enumerate(map(Selection.of, choices), start=1))
+    new = {chosen for _, chosen in calls if not FareModelStore(lake, chosen).exists()}
+    shared = SharedSplit(star, new) if new else None
 
     def serve(selection: Selection) -> list[tuple]:
         numbers = [call_no for call_no, chosen in calls if chosen == selection]
-        return [(call_no, *_serve(star, FareModelStore(lake, selection))) for call_no in numbers]
+        return [(n, *_serve(star, FareModelStore(lake, selection), shared)) for n in numbers]
 
     served = run_together(spark, {chosen: partial(serve, chosen) for _, chosen in calls})
     return local_table(
@@ -115,11 +118,11 @@ def zone_demand_forecast(spark: SparkSession, input_dir: str, month: date = DECE
     return demand.zone_demand_forecast(InputStar(spark, input_dir), month)
 
 
-def _serve(star: Star, store: FareModelStore) -> tuple:
+def _serve(star: Star, store: FareModelStore, shared: SharedSplit | None) -> tuple:
     """Whether the selection needed training, its model's rating, and its price for a clear day."""
     name, trained = store.selection.name, not store.exists()
     try:
-        model = store.load_or_train(star)
+        model = store.load_or_train(star, shared)
     except NotEnoughDataError:
         return name, trained, fare_features(star, store.selection).count(), None, None, None
     probe = pricing.scenario_trips(star.spark).where("scenario = 'weekday_clear'")

@@ -2,21 +2,25 @@
 
 import os
 import time
+from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from meterhouse import Lake, Selection
 from meterhouse.analytics.star import InputStar
 from meterhouse.cli import main
 from meterhouse.errors import MissingInputError, NotEnoughDataError
-from meterhouse.models import daily_revenue, fare
+from meterhouse.models import daily_revenue, fare, features
 from meterhouse.models.fare import FareModelStore
 from meterhouse.models.features import DAILY_FEATURES, FARE_FEATURES, fare_split
-from meterhouse.models.training import compare
+from meterhouse.models.training import compare, forest
+from meterhouse.models.trees import TreeSum
 from meterhouse.plans.analysis import run_predictive_analysis
 from meterhouse.queries import models, streams
 from tests import awkward
@@ -150,6 +154,34 @@ def test_a_small_fleet_is_pooled_too_and_loses_no_row(spark):
     assert sum(int(block.copies.sum()) for block in pools.blocks.collect()) == 60_000
 
 
+def test_small_selections_share_one_split_and_are_pooled(spark, tmp_path, lake, monkeypatch):
+    trips = [trip("2025-03-03", trip_distance=1.0 + n, total_amount=9.0 + n) for n in range(90)]
+    weather = [(at("2025-03-03"), 5.0, None, None, 0.0, None)]
+    input_dir = write_inputs(tmp_path / "in", yellow=trips, green=trips[:30], weather_daily=weather)
+    problem = replace(fare.fare_problem(), candidates={"forest": forest(trees=2, depth=2)})
+    split = Mock(wraps=features.train_test_split)
+    monkeypatch.setattr(features, "train_test_split", split)
+    monkeypatch.setattr(fare, "fare_problem", lambda: problem)
+    first, restarted = (
+        models.fare_model_per_selection(spark, input_dir, lake.root, ["all", "green"]).collect()
+        for _ in range(2)
+    )
+    assert [call[1:4] for call in first] == [("all", True, 120), ("green", True, 30)]
+    assert [call[2:] for call in restarted] == [(False, *call[3:]) for call in first]
+    green = PipelineModel.load(FareModelStore(lake, Selection.of("green")).load().path)
+    assert (split.call_count, type(green.stages[-1])) == (1, TreeSum)
+
+
+def test_a_shared_split_gives_each_selection_its_own_rows_and_sides(spark, awkward_dir):
+    star = InputStar(spark, awkward_dir)
+    selections = [Selection.of("yellow"), Selection.of("green"), Selection.of("all", [2024])]
+    shared = features.SharedSplit(star, selections)
+    for selection in selections:
+        alone = records(fare_split(star, selection))
+        assert_same_rows(records(shared.rows(selection)), alone)
+        assert shared.sizes(selection) == Counter(row["split"] for row in alone)
+
+
 def test_modelling_needs_a_warehouse_and_scoring_a_model(lake):
     with pytest.raises(MissingInputError, match="build the warehouse"):
         run_predictive_analysis(lake)

@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,14 @@ def test_without_draws_the_trees_are_those_of_spark_ml(problem, rows, boosted):
     assert pooled.featureImportances.toArray() == pytest.approx(plain.featureImportances.toArray())
 
 
+def test_a_lone_training_row_is_learned(spark, problem):
+    lone = [(1.0, 0.0, 1, 7.0, "train"), (2.0, 0.0, 1, 9.0, "test")]
+    rows = spark.createDataFrame(lone, [*problem.features, "price", "split"]).coalesce(1)
+    scores = compare(problem, rows).scores
+    assert scores["boosting"] == training.Score(mse=4, mae=2, r2=None)
+    assert all(np.isfinite(score.mse) for score in scores.values())
+
+
 def test_the_errors_by_round_are_those_of_spark_ml(problem, rows):
     examples = problem.examples(rows)
     pooled = problem.fit("boosting", examples)
@@ -145,6 +154,26 @@ def test_flags_that_share_a_code_keep_their_own_histograms(monkeypatch, depth):
     assert np.allclose(found, expected)
 
 
+@pytest.mark.parametrize("outlier", [None, 1e18])
+def test_a_level_adds_up_one_of_two_siblings_and_finds_the_same_tree(monkeypatch, outlier):
+    random, widths, depth = np.random.default_rng(3), [32, 16, 2, 2], 7
+    bins = np.array([random.integers(width, size=4000) for width in widths], np.uint8)
+    totals = np.ones(4000), 9.0 + bins[0] + 5 * bins[2] + random.normal(size=4000)
+    totals[1][0] = outlier or totals[1][0]
+    bundles, histogram = ensembles._bundles(bins, widths, 64), ensembles._histogram
+    expected = Tree([], np.zeros(1))
+    for level in range(depth):
+        whole = histogram(bundles, totals, expected.leaves(bins), 2**level)
+        features, last_bins, values, *_ = ensembles._best_splits(whole, widths)
+        expected = Tree([*expected.levels, (features, last_bins)], values)
+    monkeypatch.setattr(ensembles, "_histogram", Mock(wraps=histogram))
+    (tree, _), leaves = ensembles._tree(bins, bundles, totals, depth, widths)
+    apart = (leaves ^ leaves[0]) >> (depth - 1) > 0 if outlier else slice(None)
+    assert tree.values[leaves][apart] == pytest.approx(expected.predict(bins)[apart], rel=1e-9)
+    added = sum(len(call.args[2]) for call in ensembles._histogram.call_args_list)
+    assert added < 0.7 * 4000 * depth
+
+
 def test_rows_are_priced_once_a_cell_and_as_if_one_by_one(spark, monkeypatch):
     random, thresholds = np.random.default_rng(2), np.array([-1.5, 0, 2, np.inf])
     grown = [random_tree(random, depth, 2, thresholds) for depth in (1, 5, 8)]
